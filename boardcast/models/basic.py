@@ -2,13 +2,13 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardcast.models.saved import require_pieces, tree_model_pieces
+from boardcast.models.ensembles import BoostedTrees, BoostingClassifier, ensemble_pieces
+from boardcast.models.saved import require_pieces
 from boardcast.operators.basic_features import BASIC_NUMBERS
 from boardcast.operators.partitioning import laid_out_for_training
 from boardcast.operators.sampling import SEED
@@ -72,7 +72,7 @@ class BasicModel:
     """The fitted encodings together with the classifier that was fitted on them."""
 
     encoder: BasicEncoder
-    classifier: GBTClassificationModel
+    classifier: BoostedTrees
 
     @classmethod
     def fit(
@@ -83,7 +83,7 @@ class BasicModel:
             rows, settings.min_leaf_share * row_count, settings.vocabulary_size
         )
         encoded = encoder.transform(rows).select("task_id", "is_late", "features")
-        boosting = GBTClassifier(
+        boosting = BoostingClassifier(
             labelCol="is_late",
             maxIter=settings.trees,
             maxDepth=settings.depth,
@@ -107,7 +107,7 @@ class BasicModel:
     def load(cls, spark: SparkSession, path: str) -> "BasicModel":
         """Read the model last published at ``path``."""
         folder = current_folder(spark, path)
-        require_pieces(spark, folder, ["encodings.json", *tree_model_pieces("classifier")])
+        require_pieces(spark, folder, ["encodings.json", *ensemble_pieces("classifier")])
         saved = files.read_json(spark, f"{folder}/encodings.json")
         encoder = BasicEncoder(**{**saved, "text": TextEncoder(**saved["text"])})
-        return cls(encoder, GBTClassificationModel.load(f"{folder}/classifier"))
+        return cls(encoder, BoostedTrees.load(f"{folder}/classifier"))

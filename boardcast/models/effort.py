@@ -34,9 +34,11 @@ class NetworkSettings:
     """How the network is trained.
 
     Training ends once ``patience`` passes in a row have each failed to lower the training loss by
-    the share ``tolerance``. Each assignee flag has weights of its own up to ``most_flags``
-    assignees. Beyond that, flags share weights as in feature hashing, which bounds the model that
-    is sent to every task (4 MB by default) while each assignee keeps their own history inputs.
+    ``tolerance`` times the target's variance.
+
+    Each assignee flag has weights of its own up to ``most_flags`` assignees. Beyond that, flags
+    share weights as in feature hashing, which bounds the model that is sent to every task (4 MB by
+    default) while each assignee keeps their own history inputs.
     """
 
     hidden_layers: tuple[int, ...] = (64, 32)

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from boardcast.concurrency import side_by_side
 from boardcast.errors import NotEnoughData
 from boardcast.functions.numbers import logistic
-from boardcast.models.saved import tree_model_pieces
+from boardcast.models.ensembles import Forest, ForestClassifier, ensemble_pieces
 from boardcast.models.sigmoid import fit_sigmoids
 from boardcast.operators.extended_features import FIRST_ASSIGNEE_FLAG, model_inputs
 from boardcast.operators.partitioning import laid_out_for_training
@@ -25,6 +24,9 @@ log = logging.getLogger(__name__)
 
 # Declaring both classes keeps a forest's output two wide even if it met only one of them.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Rows sorted by the inputs that trees split on most follow each other down the same branches,
+# which keeps those branches in the processor's cache and about halves the time to score them.
+ALIKE_BY = ("is_alta", "is_baja", "late_rate", "points")
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class ForestSettings:
     """How each forest is grown. ``min_leaf_share`` is the least share of row weight in a leaf."""
 
     trees: int = 200
-    depth: int = 8
+    depth: int = 6
     min_leaf_share: float = 0.005
     seed: int = SEED
 
@@ -47,7 +49,7 @@ def _with_features(rows: DataFrame, flagged: Sequence[int]) -> DataFrame:
     return rows.select("*", vector.alias("features", metadata=width))
 
 
-def _with_vote(rows: DataFrame, forest: RandomForestClassificationModel, name: str) -> DataFrame:
+def _with_vote(rows: DataFrame, forest: Forest, name: str) -> DataFrame:
     late_share = vector_to_array("probability")[1]
     return forest.transform(rows).select(*rows.columns, late_share.alias(name))
 
@@ -61,13 +63,14 @@ class RiskModel:
     """
 
     flagged: list[int]
-    forests: list[RandomForestClassificationModel]
+    forests: list[Forest]
     sigmoids: list[tuple[float, float]] | None = None
 
     def score(self, encoded: DataFrame, name: str = "risk") -> DataFrame:
         """Add the risk of each encoded row."""
         names = [f"_vote_{place}" for place in range(len(self.forests))]
-        voted = _with_features(encoded, self.flagged)
+        alike = encoded.sortWithinPartitions([c for c in ALIKE_BY if c in encoded.columns])
+        voted = _with_features(alike, self.flagged)
         for vote, forest in zip(names, self.forests, strict=True):
             voted = _with_vote(voted, forest, vote)
         votes = [F.col(vote) for vote in names]
@@ -93,7 +96,7 @@ class RiskModel:
         """What a complete model in ``folder`` consists of."""
         layout = f"{folder}/layout.json"
         count = files.read_json(spark, layout)["forests"] if files.exists(spark, layout) else 1
-        forests = (tree_model_pieces(f"forest-{place}") for place in range(count))
+        forests = (ensemble_pieces(f"forest-{place}") for place in range(count))
         return ["layout.json", *(piece for forest in forests for piece in forest)]
 
     @classmethod
@@ -101,7 +104,7 @@ class RiskModel:
         """Read the model in ``folder``."""
         layout = files.read_json(spark, f"{folder}/layout.json")
         loads = [
-            partial(RandomForestClassificationModel.load, f"{folder}/forest-{place}")
+            partial(Forest.load, f"{folder}/forest-{place}")
             for place in range(layout["forests"])
         ]
         return cls(layout["flagged"], side_by_side(spark, loads), layout["sigmoids"])
@@ -128,13 +131,14 @@ class ForestTrainer:
             .where(F.col("weight") >= settings.min_leaf_share * balance.total)
         )
         self._flagged = sorted(row.user_index for row in heavy.collect())
+        label = F.col("is_late").alias("is_late", metadata=TWO_CLASSES)
         vectors = _with_features(rows, self._flagged).select(
-            "task_id", "fold", F.col("is_late").alias("is_late", metadata=TWO_CLASSES), "features"
+            "task_id", "fold", label, "features", *ALIKE_BY
         )
-        self._rows = laid_out_for_training(vectors, balance.total)
+        self._rows = laid_out_for_training(vectors, balance.total, *ALIKE_BY)
 
-    def _fit(self, rows: DataFrame) -> RandomForestClassificationModel:
-        forest = RandomForestClassifier(
+    def _fit(self, rows: DataFrame) -> Forest:
+        forest = ForestClassifier(
             labelCol="is_late",
             weightCol="weight",
             numTrees=self._settings.trees,
@@ -146,7 +150,7 @@ class ForestTrainer:
         return forest.fit(rows.withColumn("weight", ClassBalance.of(rows).weight()))
 
     @cached_property
-    def _fold_forests(self) -> list[RandomForestClassificationModel]:
+    def _fold_forests(self) -> list[Forest]:
         """For each fold, a forest fitted on all the others."""
         fits = [
             partial(self._fit, self._rows.where(F.col("fold") != fold))

@@ -7,14 +7,6 @@ from pyspark.sql import SparkSession
 from boardcast.errors import MissingModel
 from boardcast.sources import files
 
-# The folders in which Spark saves an ensemble of trees.
-TREE_MODEL_PARTS = ("metadata", "treesMetadata", "data")
-
-
-def tree_model_pieces(name: str) -> list[str]:
-    """The pieces of the ensemble saved under ``name``."""
-    return [f"{name}/{part}" for part in TREE_MODEL_PARTS]
-
 
 def require_pieces(spark: SparkSession, folder: str, pieces: Iterable[str]) -> None:
     """Raise an error that names every piece missing from ``folder``."""

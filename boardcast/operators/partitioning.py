@@ -19,14 +19,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
-def laid_out_for_training(rows: DataFrame, row_count: int) -> DataFrame:
+def laid_out_for_training(rows: DataFrame, row_count: int, *order_by: str) -> DataFrame:
     """Checkpoint the rows in even partitions of bounded size and in a fixed order.
 
     Training makes hundreds of passes, so each must start from a short lineage that survives a
     lost executor. Seeded draws depend on a row's place, so fixing it makes training repeatable.
+    The ``order_by`` columns sort the rows ahead of ``task_id`` and are then dropped.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
         2, min(cores, row_count // FEWEST_TRAINING_ROWS), math.ceil(row_count / MOST_TRAINING_ROWS)
     )
-    return checkpointed(rows.repartition(partitions, "task_id").sortWithinPartitions("task_id"))
+    shared_out = rows.repartition(partitions, "task_id")
+    return checkpointed(shared_out.sortWithinPartitions(*order_by, "task_id").drop(*order_by))

@@ -29,6 +29,11 @@ class Source(ABC):
         """Several tables, in the order given."""
         return [self.read(table) for table in tables]
 
+    def read_checked(self, table: str) -> DataFrame:
+        """One table, after :meth:`check`."""
+        self.check(table)
+        return self.read(table)
+
     def accepts(self, stored: str, declared: str) -> bool:
         """Whether a column stored as one type can be read as the other without loss."""
         return stored == declared or (stored, declared) == ("int", "bigint")

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -57,3 +59,10 @@ def assert_same_rows(found: DataFrame | Iterable[dict], expected: DataFrame | It
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for row, expected_row in zip(found, expected):
         assert _same(row, expected_row), f"\nfound    {row}\nexpected {expected_row}"
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the rows have been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
