@@ -51,11 +51,15 @@ class NetworkSettings:
     seed: int = SEED
 
 
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 @dataclass(frozen=True)
 class Scaling:
     """The (mean, standard deviation) of each input and of the target over the train rows.
 
-    Inputs pass through ``asinh`` first, which tames very long texts and very busy assignees.
+    Inputs are first put on a log scale, which tames very long texts and very busy assignees.
     """
 
     inputs: list[tuple[float, float]]
@@ -64,12 +68,12 @@ class Scaling:
     def scaled_inputs(self, rows: DataFrame) -> Column:
         """The rows' inputs as one array, centred and at unit spread."""
         pairs = zip(model_inputs(rows), self.inputs, strict=True)
-        return F.array(*((F.asinh(value) - mean) / spread for value, (mean, spread) in pairs))
+        return F.array(*((_signed_log(value) - mean) / spread for value, (mean, spread) in pairs))
 
 
 def _measure(rows: DataFrame) -> tuple[int, int, Scaling]:
     """The numbers of train rows and of assignee flags, and the scaling, from one pass."""
-    values = [*map(F.asinh, model_inputs(rows)), F.col("actual_days")]
+    values = [*map(_signed_log, model_inputs(rows)), F.col("actual_days")]
     moments = F.array(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values))
     row_count, last_flag, found = rows.agg(F.count("*"), F.max("user_index"), moments).first()
     if row_count == 0:

@@ -59,7 +59,7 @@ class ClassBalance:
 
     def weight(self) -> Column:
         """Row weights that add up to the number of rows, and to the same for each label."""
-        return F.lit(self.total) / (self.of_own_label() * (2 if self.has_both else 1))
+        return F.try_divide(F.lit(self.total), self.of_own_label() * (2 if self.has_both else 1))
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +11,9 @@ from boardcast.errors import SourceError
 from boardcast.sources.base import Source
 from boardcast.sources.schemas import TABLES, column_types
 
-# How drivers present integer columns. An unsigned BIGINT arrives as decimal(20,0).
+# How Spark reports a table that the database does not know, as opposed to a failed login.
+UNKNOWN_TABLE_ERROR = "JDBC_EXTERNAL_ENGINE_SYNTAX_ERROR"
+# How databases present integer columns. An unsigned BIGINT arrives as decimal(20,0).
 INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint", "decimal(20,0)"}
 
 
@@ -96,17 +98,18 @@ class JdbcSource(Source):
             upperBound=int(high or 0),
             numPartitions=self.partitions,
         ).load()
-        return rows.select(
-            F.col(columns[column]).cast(kind).alias(column) for column, kind in TABLES[table].items()
-        )
+        declared = TABLES[table].items()
+        return rows.select([F.col(columns[name]).cast(kind).alias(name) for name, kind in declared])
 
     def stored_types(self, table: str) -> dict[str, str] | None:
         if table not in self.layout:
             return None
         try:
             schema = self._reader(dbtable=self.layout[table].name).load().schema
-        except AnalysisException:
-            return None
+        except Py4JJavaError as error:
+            if UNKNOWN_TABLE_ERROR in str(error):
+                return None
+            raise
         types = {name.lower(): kind for name, kind in column_types(schema).items()}
         return {
             column: types[stored.lower()]

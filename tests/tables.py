@@ -33,15 +33,15 @@ AWKWARD_TEXTS = [
     'barra final \\"',
     "#sin comentario",
     "  con bordes\t",
-    "　\xa0Revisión ÑANDÚ \x85",
+    "\u3000\xa0Revisión ÑANDÚ\u2003\x85",
     'dijo "hola", y se fue',
     "dos\nlíneas\n",
     "ventana\r\nsegunda\r\n",
     "retorno\rsolo",
     "\r",
-    "revisión año m² 3.14 a_b x",
-    "🚀 👩‍💻 设置页面 ПРОВЕРКА",
-    "﻿marca ​cero",
+    "revisio\u0301n an\u0303o m² 3.14 a_b x",
+    "🚀 👩\u200d💻 设置页面 ПРОВЕРКА",
+    "\ufeffmarca \u200bcero",
     "pago pago PAGO informe " * 400,
 ]
 
