@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from boardcast.models.bundle import ModelBundle
 from boardcast.models.scoring import reassign_backlog, replay
-from boardcast.operators.audits import select_ids
 from boardcast.operators.extended_features import FEATURE_NAMES
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES, read_lifecycle
 from boardcast.sources.base import Source
@@ -28,12 +27,10 @@ def replay_predictions(
     """
     bundle = ModelBundle.load(source.spark, bundle_path)
     source.check(*LIFECYCLE_TABLES)
-    lifecycle = read_lifecycle(source)
     with publishing(source.spark, output) as draft:
         bundle.catalog().write.parquet(f"{draft.folder}/features")
         log.info("the bundle expects %s and one flag per assignee", list(FEATURE_NAMES.values()))
-        predictions = replay(select_ids(lifecycle, "task_id", task_ids), lifecycle, bundle)
-        return stored(predictions, f"{draft.folder}/predictions")
+        return stored(replay(source, bundle, task_ids), f"{draft.folder}/predictions")
 
 
 def plan_backlog(bundle_path: str, source: Source, output: str) -> DataFrame:

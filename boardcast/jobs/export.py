@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardcast.concurrency import side_by_side
 from boardcast.errors import NotEnoughData
-from boardcast.operators.dataset import dataset_tasks, task_dataset
+from boardcast.operators.dataset import dataset_tasks, task_dataset, with_profile
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES, with_due_date
 from boardcast.operators.reports import DeliveryReport, delivery_report
 from boardcast.sources.base import Source
 from boardcast.sources.dataset_csv import CSV_OPTIONS, read_dataset_csv, write_dataset_csv
-from boardcast.sources.scratch import stored
+from boardcast.sources.scratch import checkpointed
 from boardcast.sources.versions import current_folder, publishing
 
 
@@ -54,15 +54,16 @@ def export_dataset(
     if with_due_date(source.read("tasks")).isEmpty():
         raise NotEnoughData("nothing to export: no task has a due date")
 
-    tasks = stored(dataset_tasks(*source.read_all(LIFECYCLE_TABLES), limit=limit))
-    dataset = task_dataset(tasks)
+    tasks = checkpointed(dataset_tasks(*source.read_all(LIFECYCLE_TABLES), limit=limit))
+    profiled = with_profile(tasks)
+    in_order = task_dataset(profiled.orderBy("task_id"))
     with publishing(spark, output) as draft:
         writes = [
-            partial(write_dataset_csv, dataset, f"{draft.folder}/dataset", language),
+            partial(write_dataset_csv, in_order, f"{draft.folder}/dataset", language),
             partial(_write_report, tasks, f"{draft.folder}/report"),
         ]
         _, report = side_by_side(spark, writes)
-    return Export(dataset, report, draft.folder)
+    return Export(task_dataset(profiled), report, draft.folder)
 
 
 def read_export(spark: SparkSession, output: str, language: str = "en") -> DataFrame:

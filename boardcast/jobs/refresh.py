@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardcast.operators.dataset import before_any_load, merge_load, with_dataset_columns
+from boardcast.operators.dataset import before_any_load, merge_load, task_dataset, with_profile
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES, milestones
 from boardcast.sources.base import Source
 from boardcast.sources.schemas import DATASET_COLUMNS, ddl
 from boardcast.sources.versions import current_folder, current_version, publishing
 
-STORED_COLUMNS = {**DATASET_COLUMNS, "first_move_at": "timestamp_ntz", "settled_load": "int"}
+LOAD_COLUMNS = {"first_move_at": "timestamp_ntz", "settled_load": "int"}
+STORED_COLUMNS = {**DATASET_COLUMNS, **LOAD_COLUMNS}
 
 
 def read_refreshed(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +50,7 @@ def refresh_dataset(source: Source, path: str, until: datetime | None = None) ->
     load = previous.number + 1 if previous else 1
     merged = merge_load(known, milestones(moves, source.read("board_columns")), load)
     with publishing(spark, path) as draft:
-        dataset = with_dataset_columns(merged).select(*STORED_COLUMNS)
+        dataset = task_dataset(with_profile(merged), *LOAD_COLUMNS)
         dataset.write.parquet(f"{draft.folder}/dataset")
         draft.details["until"] = until.isoformat()
     return read_refreshed(spark, draft.folder)

@@ -5,7 +5,7 @@ from boardcast.models.bundle import ModelBundle
 from boardcast.models.effort import NetworkSettings
 from boardcast.models.forest import ForestSettings
 from boardcast.models.training import Trained, train_basic, train_extended
-from boardcast.operators.lifecycle import LIFECYCLE_TABLES, read_lifecycle
+from boardcast.operators.lifecycle import LIFECYCLE_TABLES
 from boardcast.operators.training_sets import basic_training_set, extended_tasks
 from boardcast.sources import files
 from boardcast.sources.base import Source
@@ -42,7 +42,7 @@ def publish_bundle(
 ) -> Trained[ModelBundle]:
     """Train the extended models and replace the bundle at ``path``, with ``report.json`` in it."""
     source.check(*LIFECYCLE_TABLES)
-    tasks = extended_tasks(read_lifecycle(source))
+    tasks = extended_tasks(*source.read_all(LIFECYCLE_TABLES))
     trained = train_extended(tasks, forest, network, history_from_train)
     _publish(source, trained, path)
     return trained

@@ -1,5 +1,7 @@
 """Applying the models: to requests, to the open backlog and, for diagnosis, to stored tasks."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,13 @@ from boardcast.functions.dates import suggested_due_date
 from boardcast.models.basic import BasicModel
 from boardcast.models.bundle import ModelBundle
 from boardcast.operators import candidates, extended_features
+from boardcast.operators.audits import select_ids
 from boardcast.operators.history import HISTORY_COLUMNS, attach_history, serving_history
 from boardcast.operators.imports import import_inputs
-from boardcast.operators.lifecycle import labelled
+from boardcast.operators.lifecycle import labelled, read_lifecycle
 from boardcast.operators.partitioning import spread
-from boardcast.operators.training_sets import (
-    extended_tasks,
-    extended_training_set,
-    training_history,
-)
+from boardcast.operators.training_sets import training_history
+from boardcast.sources.base import Source
 from boardcast.sources.scratch import checkpointed
 
 
@@ -34,7 +34,7 @@ def answer_basic(requests: DataFrame, model: BasicModel) -> DataFrame:
 
 def score_slots(slots: DataFrame, bundle: ModelBundle) -> DataFrame:
     """Risk, effort and due date for the slots of extended requests, which carry their history."""
-    encoded = extended_features.serving_inputs(slots, bundle.assignees, "request_id")
+    encoded = extended_features.serving_inputs(slots, bundle.assignees)
     due_date = suggested_due_date(F.col("received_at"), F.col("effort_days"))
     scored = bundle.score(encoded).withColumn("suggested_due_date", due_date)
     return scored.select("request_id", *candidates.SLOT_COLUMNS)
@@ -45,7 +45,7 @@ def score_extended(
 ) -> DataFrame:
     """The scored slots of each valid extended request, given the serving history."""
     slots = extended_features.request_slots(requests, use_text_length)
-    return score_slots(extended_features.with_serving_history(slots, history, "request_id"), bundle)
+    return score_slots(extended_features.with_serving_history(slots, history), bundle)
 
 
 def reassign_backlog(lifecycle: DataFrame, users: DataFrame, bundle: ModelBundle) -> DataFrame:
@@ -53,9 +53,9 @@ def reassign_backlog(lifecycle: DataFrame, users: DataFrame, bundle: ModelBundle
     tasks = checkpointed(lifecycle.drop("title", "description"))
     requests = checkpointed(candidates.backlog_requests(tasks, users))
     slots = extended_features.with_serving_history(
-        candidates.expand_slots(requests), serving_history(tasks), "task_id"
+        candidates.expand_slots(requests), serving_history(tasks)
     )
-    scored = bundle.score(extended_features.serving_inputs(slots, bundle.assignees, "task_id"))
+    scored = bundle.score(extended_features.serving_inputs(slots, bundle.assignees))
     return (
         candidates.recommendations(scored, "task_id")
         .join(requests.select("task_id", "candidates"), "task_id")
@@ -71,18 +71,16 @@ def reassign_backlog(lifecycle: DataFrame, users: DataFrame, bundle: ModelBundle
     )
 
 
-def replay(chosen: DataFrame, lifecycle: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Score the ``chosen`` rows of the lifecycle as the audit does, and flag low risks.
+def replay(source: Source, bundle: ModelBundle, task_ids: Collection[int] | None = None) -> DataFrame:
+    """Score the given stored tasks, or all, as the audit does, and flag low risks.
 
     The audit feeds the models no assignee history. ``risk_with_history`` shows what difference
     the history that training saw would have made.
     """
-    tasks = chosen.select(
-        "task_id", "title", "description", "assigned_to", "priority", "points", "is_late"
-    )
+    encoded = extended_features.audit_inputs(source.read("tasks"), bundle.assignees)
+    lifecycle = checkpointed(read_lifecycle(source, encoded))
     history = training_history(labelled(lifecycle)).select("assignee_id", *HISTORY_COLUMNS)
-    encoded = extended_features.audit_inputs(tasks, bundle.assignees)
-    informed = spread(checkpointed(attach_history(encoded, history, spread_by="task_id")))
+    informed = attach_history(spread(select_ids(lifecycle, "task_id", task_ids)), history)
     uninformed = bundle.risk.score(informed, "risk_with_history").drop(*HISTORY_COLUMNS)
     return bundle.risk.score(bundle.effort.score(uninformed)).select(
         "task_id",
@@ -95,10 +93,9 @@ def replay(chosen: DataFrame, lifecycle: DataFrame, bundle: ModelBundle) -> Data
     )
 
 
-def diagnose_assignees(lifecycle: DataFrame, users: DataFrame, bundle: ModelBundle) -> DataFrame:
+def diagnose_assignees(training_set: DataFrame, users: DataFrame, bundle: ModelBundle) -> DataFrame:
     """Each assignee's mean predicted risk beside their real late rate, over the training set."""
-    rows = extended_training_set(extended_tasks(lifecycle))
-    encoded = extended_features.encode(rows, bundle.assignees, "task_id")
+    encoded = extended_features.encode(training_set, bundle.assignees)
     missed = (F.col("is_late") == 1) & advice.is_low_risk(F.col("risk"))
     return (
         bundle.risk.score(spread(checkpointed(encoded)))

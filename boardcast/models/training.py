@@ -79,7 +79,7 @@ def prepare_extended(split: Split, history_from_train: bool = False) -> tuple[Sp
     split = replace(split, rows=checkpointed(split.rows))
     assignees = checkpointed(assignee_index(split.rows))
     history = training_history(split.train if history_from_train else split.rows)
-    rows = encode(attach_history(split.rows, history, spread_by="task_id"), assignees, "task_id")
+    rows = encode(attach_history(split.rows, history), assignees)
     return replace(split, rows=checkpointed(rows)), assignees
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from boardcast.functions import dates
 from boardcast.functions.numbers import percentage
-from boardcast.operators.joins import lookup
-from boardcast.operators.lifecycle import finished, with_due_date, with_is_final
+from boardcast.operators.joins import lookup, salted_join
+from boardcast.operators.lifecycle import final_columns, finished, with_due_date
 from boardcast.operators.ordering import with_row_number
 
 
@@ -18,10 +18,10 @@ def select_ids(rows: DataFrame, column: str, ids: Collection[int] | None) -> Dat
     return rows if ids is None else rows.where(F.col(column).isin(list(ids)))
 
 
-def with_user(rows: DataFrame, users: DataFrame, column: str, spread_by: str) -> DataFrame:
+def with_user(rows: DataFrame, users: DataFrame, column: str) -> DataFrame:
     """Add ``user_name`` and ``in_users`` for the user whose id is in ``column``."""
     accounts = users.select(F.col("user_id").alias(column), "user_name", "user_id")
-    joined = lookup(rows, accounts, column, spread_by=spread_by)
+    joined = lookup(rows, accounts, column)
     return joined.withColumn("in_users", F.col("user_id").isNotNull()).drop("user_id")
 
 
@@ -30,7 +30,7 @@ def task_audit(
 ) -> DataFrame:
     """Each task's fields, assignee's name, milestones and lateness."""
     chosen = select_ids(lifecycle, "task_id", task_ids)
-    return with_user(chosen, users, "assigned_to", spread_by="task_id").select(
+    return with_user(chosen, users, "assigned_to").select(
         "task_id",
         "title",
         "description",
@@ -120,10 +120,11 @@ def label_disagreements(milestones: DataFrame, as_of: date) -> DataFrame:
 
 def reopened_tasks(tasks: DataFrame, transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
     """Tasks that went back to a working column after finishing, labelled by both finishes."""
-    columns = with_is_final(board_columns).select(
-        F.col("column_id").alias("to_column_id"), "is_final"
+    finals = final_columns(board_columns).select("column_id", F.lit(True).alias("is_final"))
+    columns = board_columns.join(finals, "column_id", "left").select(
+        F.col("column_id").alias("to_column_id"), F.col("is_final").isNotNull().alias("is_final")
     )
-    moves = lookup(transitions, columns, "to_column_id", spread_by="changed_at", how="inner")
+    moves = lookup(transitions, columns, "to_column_id", how="inner")
     finishes = (
         moves.where("is_final")
         .groupBy("task_id")
@@ -131,7 +132,7 @@ def reopened_tasks(tasks: DataFrame, transitions: DataFrame, board_columns: Data
     )
     working_moves = moves.where(~F.col("is_final"))
     reopened = (
-        lookup(working_moves, finishes, "task_id", spread_by="changed_at", how="inner", salts=1)
+        salted_join(working_moves, finishes, "task_id", how="inner")
         .where(F.col("changed_at") > F.col("finished_at"))
         .groupBy("task_id", "finished_at", "last_finished_at")
         .agg(

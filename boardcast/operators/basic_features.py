@@ -36,7 +36,7 @@ def basic_feature_matrix(training_set: DataFrame, documents: DataFrame) -> DataF
 
     numbers = [(first_number + place, F.col(name)) for place, name in enumerate(BASIC_NUMBERS)]
     fields = matrix_cells(
-        lookup(training_set, priorities, "priority", spread_by="task_id"),
+        lookup(training_set, priorities, "priority"),
         [(F.col("priority_index"), F.lit(1)), *numbers],
     )
     words = matrix_cells(
@@ -61,7 +61,7 @@ def basic_request_features(requests: DataFrame, documents: DataFrame) -> DataFra
         )
 
     priorities = documents.select("priority").distinct()
-    flagged = lookup(requests, priorities, "priority", spread_by="request_id", how="left_semi")
+    flagged = lookup(requests, priorities, "priority", how="left_semi")
     numbers = requests.unpivot("request_id", list(BASIC_NUMBERS), "name", "value")
     words = TextEncoder.fit(documents).weights(requests, "request_id")
     return (

@@ -160,7 +160,7 @@ def most_experienced(lifecycle: DataFrame, users: DataFrame, count: int) -> Data
         .groupBy("project_id", F.col("assigned_to").alias("user_id"))
         .agg(F.count("*").alias("finished_count"))
     )
-    known = lookup(experience, users, "user_id", spread_by="project_id", how="left_semi", salts=1)
+    known = lookup(experience, users, "user_id", how="left_semi")
     # Spark applies a limit on a row number before the shuffle too, so a huge project stays spread.
     by_experience = Window.partitionBy("project_id").orderBy(F.desc("finished_count"), "user_id")
     shortlist = F.sort_array(F.collect_list(F.struct("place", "user_id")))["user_id"]
@@ -176,7 +176,7 @@ def backlog_requests(lifecycle: DataFrame, users: DataFrame, count: int = 5) ->
     """Every open task as a request whose candidates are its project's most experienced people."""
     backlog = with_defaults(lifecycle.where(F.col("finished_at").isNull()))
     shortlists = most_experienced(lifecycle, users, count)
-    return lookup(backlog, shortlists, "project_id", spread_by="task_id").select(
+    return lookup(backlog, shortlists, "project_id").select(
         "task_id",
         "assignee_id",
         "priority",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boardcast.functions import dates, text
 from boardcast.operators.history import assignee_profile, attach_history
+from boardcast.operators.joins import lookup
 from boardcast.operators.lifecycle import task_lifecycle, with_defaults, with_due_date, with_outcome
 from boardcast.operators.ordering import with_row_number
 from boardcast.sources.schemas import DATASET_COLUMNS
@@ -32,12 +33,20 @@ def dataset_tasks(
     tasks = with_due_date(tasks)
     if limit is not None:
         tasks = first_tasks(tasks, limit)
-        transitions = transitions.join(tasks.select("task_id"), "task_id", "left_semi")
+        transitions = lookup(transitions, tasks.select("task_id"), "task_id", how="left_semi")
     return with_defaults(task_lifecycle(tasks, transitions, board_columns))
 
 
-def with_dataset_columns(tasks: DataFrame) -> DataFrame:
-    """Add the derived columns to :func:`dataset_tasks`. Assignee figures cover these tasks only."""
+def with_profile(tasks: DataFrame) -> DataFrame:
+    """Add each assignee's six figures over the given tasks, which are read twice for it."""
+    return attach_history(tasks, assignee_profile(tasks))
+
+
+def task_dataset(profiled_tasks: DataFrame, *also_kept: str) -> DataFrame:
+    """The dataset's columns, from :func:`dataset_tasks` with their profile.
+
+    This doubles the width of the rows but keeps their order, so any sorting belongs before it.
+    """
     created_at = F.col("created_at")
     started_at = F.coalesce("started_at", created_at)
     derived = {
@@ -51,17 +60,12 @@ def with_dataset_columns(tasks: DataFrame) -> DataFrame:
         "days_available": dates.fractional_days(created_at, F.col("due_date")),
     }
     return (
-        attach_history(tasks, assignee_profile(tasks), spread_by="task_id")
-        .withColumns(derived)
+        profiled_tasks.withColumns(derived)
         .withColumn("text_length", F.length("full_text"))
+        .select(*DATASET_COLUMNS, *also_kept)
     )
 
 
-def task_dataset(tasks: DataFrame) -> DataFrame:
-    """The dataset of the rows of :func:`dataset_tasks`."""
-    return with_dataset_columns(tasks).select(*DATASET_COLUMNS)
-
-
 def before_any_load(tasks: DataFrame) -> DataFrame:
     """The dataset's tasks as :func:`merge_load` takes them while no move is known."""
     no_time = F.lit(None).cast("timestamp_ntz")
@@ -71,7 +75,7 @@ def before_any_load(tasks: DataFrame) -> DataFrame:
 
 
 def merge_load(dataset: DataFrame, new_milestones: DataFrame, load: int) -> DataFrame:
-    """The dataset's tasks after one more load of moves, ready for :func:`with_dataset_columns`.
+    """The dataset's tasks after one more load of moves, ready for :func:`with_profile`.
 
     Two columns are kept beside the dataset's own. ``first_move_at`` is the real start, since
     ``started_at`` shows the creation time of a task never moved. ``settled_load`` is the last
@@ -83,7 +87,7 @@ def merge_load(dataset: DataFrame, new_milestones: DataFrame, load: int) -> Data
     start = F.least("first_move_at", "new_start")
     finish = F.least("finished_at", "new_finish")
     unchanged = start.eqNullSafe(F.col("first_move_at")) & finish.eqNullSafe(F.col("finished_at"))
-    merged = dataset.join(news, "task_id", "left").select(
+    merged = lookup(dataset, news, "task_id").select(
         "task_id",
         "title",
         "description",

@@ -39,16 +39,16 @@ def assignee_index(training_rows: DataFrame) -> DataFrame:
 
 
 def encode(
-    rows: DataFrame, assignees: DataFrame, key: str, other_priorities_as: str | None = None
+    rows: DataFrame, assignees: DataFrame, other_priorities_as: str | None = None
 ) -> DataFrame:
-    """Add the priority flags and ``user_index`` to rows identified by ``key``.
+    """Add the priority flags and ``user_index``.
 
     A priority that is none of the three sets no flag, or that of ``other_priorities_as``.
     """
     sent = F.col("priority")
     priority = F.when(sent.isin(*PRIORITY_FLAGS.values()), sent).otherwise(other_priorities_as)
     flags = {flag: priority.eqNullSafe(name).cast("int") for flag, name in PRIORITY_FLAGS.items()}
-    return lookup(rows.withColumns(flags), assignees, "assignee_id", spread_by=key)
+    return lookup(rows.withColumns(flags), assignees, "assignee_id")
 
 
 def model_inputs(rows: DataFrame) -> list[Column]:
@@ -103,7 +103,7 @@ def audit_inputs(tasks: DataFrame, assignees: DataFrame) -> DataFrame:
             "text_length": F.length(text.strip(text.full_text())),
         }
     )
-    return encode(sized.drop("title", "description"), assignees, "task_id", DEFAULT_PRIORITY)
+    return encode(sized.drop("title", "description"), assignees, DEFAULT_PRIORITY)
 
 
 def request_slots(requests: DataFrame, use_text_length: bool = False) -> DataFrame:
@@ -124,11 +124,11 @@ def request_slots(requests: DataFrame, use_text_length: bool = False) -> DataFra
     return expand_slots(sized.drop("title", "description"))
 
 
-def with_serving_history(slots: DataFrame, history: DataFrame, key: str) -> DataFrame:
+def with_serving_history(slots: DataFrame, history: DataFrame) -> DataFrame:
     """Look up each slot's serving history. Nobody, and the unassigned pool, get zeros."""
-    return attach_history(slots, of_people(history), spread_by=key)
+    return attach_history(slots, of_people(history))
 
 
-def serving_inputs(slots: DataFrame, assignees: DataFrame, key: str) -> DataFrame:
+def serving_inputs(slots: DataFrame, assignees: DataFrame) -> DataFrame:
     """Encode slots as the service does, which reads any unknown priority as the default one."""
-    return encode(slots, assignees, key, DEFAULT_PRIORITY)
+    return encode(slots, assignees, DEFAULT_PRIORITY)

@@ -8,7 +8,7 @@ from boardcast.functions.dates import suggested_due_date
 from boardcast.functions.numbers import is_finite, is_probability, logistic, or_zero
 from boardcast.operators.audits import with_user
 from boardcast.operators.history import of_people, task_tallies, with_history_before
-from boardcast.operators.joins import lookup
+from boardcast.operators.joins import salted_join
 from boardcast.operators.lifecycle import labelled
 
 
@@ -29,7 +29,7 @@ def with_outcomes(forecasts: DataFrame, lifecycle: DataFrame) -> DataFrame:
     outcomes = labelled(lifecycle).select(
         "task_id", "assigned_to", "finished_at", "actual_days", "days_late", "is_late"
     )
-    return lookup(forecasts, outcomes, "task_id", spread_by="forecast_id", how="inner", salts=1)
+    return salted_join(forecasts, outcomes, "task_id", how="inner")
 
 
 def forecast_advice(task_forecasts: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def missed_delays(task_forecasts: DataFrame, lifecycle: DataFrame, users: DataFr
         .agg(latest.alias("last"))
         .where(advice.is_low_risk(F.col("last.risk")))
     )
-    return with_user(missed, users, "assigned_to", spread_by="task_id").select(
+    return with_user(missed, users, "assigned_to").select(
         "task_id",
         "last.forecast_id",
         "last.model_version",

@@ -32,10 +32,10 @@ def assignee_profile(tasks: DataFrame) -> DataFrame:
     )
 
 
-def attach_history(rows: DataFrame, history: DataFrame, spread_by: str) -> DataFrame:
+def attach_history(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Give each row the figures of its ``assignee_id``, or zeros if ``history`` has none."""
     figures = [column for column in history.columns if column != "assignee_id"]
-    joined = lookup(rows, history, "assignee_id", spread_by=spread_by)
+    joined = lookup(rows, history, "assignee_id")
     return joined.withColumns({column: or_zero(column) for column in figures})
 
 

@@ -32,7 +32,7 @@ def import_inputs(imports: DataFrame, assignees: DataFrame) -> DataFrame:
         finite_or_zero(parse_decimal(F.col("points_text"))).alias("points"),
         F.length(text.strip(text.full_text())).alias("text_length"),
     )
-    return encode(cleaned, assignees, "import_id").select(
+    return encode(cleaned, assignees).select(
         "import_id",
         "assignee_id",
         "points",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boardcast.functions.numbers import or_zero
 from boardcast.operators.audits import with_user
-from boardcast.operators.joins import lookup
+from boardcast.operators.joins import lookup, salted_join
 from boardcast.operators.lifecycle import board_shapes
 
 
@@ -48,30 +48,24 @@ def _move_checks(tasks: DataFrame, transitions: DataFrame, board_columns: DataFr
     columns = board_columns.select(
         F.col("column_id").alias("to_column_id"), F.col("project_id").alias("board")
     )
-    moves = transitions.groupBy("task_id", "to_column_id", "changed_at").count()
-    moves = lookup(moves, columns, "to_column_id", spread_by="changed_at")
-    moves = lookup(moves, tasks, "task_id", spread_by="changed_at", salts=1)
-
-    def moves_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")))
-
-    found = {
-        "move_unknown_task": moves_where(F.col("project_id").isNull()),
-        "move_unknown_column": moves_where(F.col("board").isNull()),
-        "move_other_board": moves_where(F.col("board") != F.col("project_id")),
-        "move_before_creation": moves_where(F.col("changed_at") < F.col("created_at")),
-        "move_repeated": F.sum(F.col("count") - 1),
+    moves = salted_join(lookup(transitions, columns, "to_column_id"), tasks, "task_id")
+    broken = {
+        "move_unknown_task": F.count_if(F.col("project_id").isNull()),
+        "move_unknown_column": F.count_if(F.col("board").isNull()),
+        "move_other_board": F.count_if(F.col("board") != F.col("project_id")),
+        "move_before_creation": F.count_if(F.col("changed_at") < F.col("created_at")),
     }
-    return _checks(moves, F.sum("count"), found)
+    copies = transitions.groupBy("task_id", "to_column_id", "changed_at").count()
+    repeated = {"move_repeated": F.sum(F.col("count") - 1)}
+    return _checks(moves, F.count("*"), broken).unionByName(_checks(copies, F.sum("count"), repeated))
 
 
 def _task_checks(
     tasks: DataFrame, transitions: DataFrame, boards: DataFrame, users: DataFrame
 ) -> DataFrame:
     moved = transitions.groupBy("task_id").agg(F.count("*").alias("move_count"))
+    tasks = with_user(lookup(tasks, boards, "project_id"), users, "assigned_to")
     tasks = tasks.join(moved, "task_id", "left")
-    tasks = lookup(tasks, boards, "project_id", spread_by="task_id")
-    tasks = with_user(tasks, users, "assigned_to", spread_by="task_id")
     found = {
         "task_unknown_assignee": F.count_if(F.col("assigned_to").isNotNull() & ~F.col("in_users")),
         "task_without_board": F.count_if(F.col("final_count").isNull()),

@@ -1,31 +1,83 @@
-"""Looking up one row per key when a few keys hold much of the table."""
+"""Joins to a table with one row per key, for rows among which a few keys are very common."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-SALTS = 8
+from boardcast.functions.numbers import or_zero
+from boardcast.sources.scratch import checkpointed
 
+MOST_BROADCAST_BYTES = 64 * 2**20
+WORD_BYTES = 8
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    *,
-    spread_by: str,
-    how: str = "left",
-    salts: int = SALTS,
-) -> DataFrame:
-    """Join ``rows`` to ``table``, which has at most one row per ``key``.
+# Hot keys are looked for among one row in a hundred. Any key but the thousand commonest holds
+# under a thousandth of the rows, and needs no salt.
+PROBED_SHARE = 0.01
+FEWEST_HOT_ROWS = 1000
+MOST_HOT_KEYS = 1000
+MOST_SALTS = 1000
 
-    Nothing is broadcast by force: Spark does so only while it finds ``table`` small enough.
-    Beyond that, a hot key (null too) is salted over ``salts`` partitions by a hash of
-    ``spread_by``, a column that varies among that key's rows, and adaptive execution splits
-    whatever is still too large. The salt is also what allows that split. Spark splits a join only
-    if both sides are shuffled just for it, and a ``table`` grouped by ``key`` would not be.
 
-    ``table`` is repeated once per salt, so pass ``salts=1`` when it is as large as ``rows``.
+def _join(rows: DataFrame, table: DataFrame, how: str, *keys: str) -> DataFrame:
+    """An ordinary join that leaves the columns of ``rows`` in their order."""
+    joined = rows.join(table, list(keys), how)
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    """The session's own limit for broadcasts in bytes, negative if they are switched off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _is_plainly_small(rows: DataFrame) -> bool:
+    """Whether Spark can tell from file sizes alone that the rows are within its limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_threshold(rows)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    counts = rows.select(key).dropna().sample(PROBED_SHARE, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= FEWEST_HOT_ROWS * PROBED_SHARE)
+    return [row[key] for row in hot.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A shuffle join in which the rows of each hot key, and of null, go to many partitions.
+
+    Only the hot keys' rows of ``table`` are repeated, once per salt. Which keys are taken for hot
+    decides where a row is joined, never what it is joined to. The salt is the row's input
+    partition, which a retried task gets again and which also parts exact copies.
+    """
+    if _is_plainly_small(rows):
+        return _join(rows, table, how, key)
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_SALTS)
+    is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key))
+    salt_count = F.when(is_hot, salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return _join(salted, repeated, how, key, "_salt").drop("_salt")
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    """The size of a table of numbers, texts and lists of numbers, in Spark's row format."""
+    row_bytes = F.lit(WORD_BYTES * (len(table.columns) + 2)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes += or_zero(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes += WORD_BYTES * (or_zero(F.array_size(field.name)) + 2)
+    return table.agg(or_zero(F.sum(row_bytes))).first()[0]
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``table`` that is usually far smaller, but grows with the data.
+
+    The table is broadcast only if its size has been checked; otherwise this is a
+    :func:`salted_join`. Spark cannot estimate a table that comes out of joins, and would shuffle
+    all ``rows`` before finding it small. Such a table is therefore computed and measured first.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    added = [] if how == "left_semi" else [column for column in table.columns if column != key]
-    return salted.join(repeated, [key, "_salt"], how).select(*rows.columns, *added)
+    if not _is_plainly_small(table):
+        table = checkpointed(table)
+        if _broadcast_threshold(rows) < 0 or _measured_bytes(table) > MOST_BROADCAST_BYTES:
+            return salted_join(rows, table, key, how)
+    return _join(rows, F.broadcast(table), how, key)

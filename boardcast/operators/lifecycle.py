@@ -5,7 +5,7 @@ Both are minima, so repeated, late and reordered moves change nothing, reopening
 finish, and a task with millions of moves is reduced before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardcast.functions import dates
@@ -20,47 +20,32 @@ DEFAULT_PRIORITY = "Media"
 DEFAULT_POINTS = 1
 
 
-def with_is_final(board_columns: DataFrame) -> DataFrame:
-    """Mark the columns that mean "done": those in their project's last place, ties included."""
-    last = board_columns.groupBy("project_id").agg(F.max("column_order").alias("last_order"))
-    return (
-        lookup(board_columns, last, "project_id", spread_by="column_id", how="inner", salts=1)
-        .withColumn("is_final", F.col("column_order") == F.col("last_order"))
-        .drop("last_order")
-    )
+def final_columns(board_columns: DataFrame) -> DataFrame:
+    """The columns that mean "done": those in their project's last place, ties included."""
+    # Spark applies a limit on a rank before the shuffle too, so a huge board is cut down early.
+    from_the_end = F.rank().over(Window.partitionBy("project_id").orderBy(F.desc("column_order")))
+    return board_columns.withColumn("place", from_the_end).where(F.col("place") == 1).drop("place")
 
 
 def board_shapes(board_columns: DataFrame) -> DataFrame:
-    """Each project's last place, the number of columns in that place and of all its columns."""
+    """Each project's numbers of final columns and of all columns."""
     return (
         board_columns.groupBy("project_id", "column_order")
         .count()
         .groupBy("project_id")
         .agg(
-            F.max("column_order").alias("last_order"),
             F.max_by("count", "column_order").alias("final_count"),
             F.sum("count").alias("column_count"),
         )
     )
 
 
-def final_columns(board_columns: DataFrame) -> DataFrame:
-    """The final columns, each with the shape of its board."""
-    boards = board_shapes(board_columns)
-    return (
-        lookup(board_columns, boards, "project_id", spread_by="column_id", how="inner", salts=1)
-        .where(F.col("column_order") == F.col("last_order"))
-        .select("column_id", "project_id", "column_order", "final_count", "column_count")
-    )
-
-
 def _with_finished_board(transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
     """Add ``finished_board``: the project whose final column a move reaches, else null."""
-    finals = with_is_final(board_columns).where("is_final")
-    boards = finals.select(
+    finals = final_columns(board_columns).select(
         F.col("column_id").alias("to_column_id"), F.col("project_id").alias("finished_board")
     )
-    return lookup(transitions, boards, "to_column_id", spread_by="changed_at")
+    return lookup(transitions, finals, "to_column_id")
 
 
 def milestones(transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
@@ -129,9 +114,13 @@ def task_lifecycle(tasks: DataFrame, transitions: DataFrame, board_columns: Data
     return with_outcome(tasks.join(milestones(transitions, board_columns), "task_id", "left"))
 
 
-def read_lifecycle(source: Source) -> DataFrame:
-    """:func:`task_lifecycle` of a source's tables."""
-    return task_lifecycle(*source.read_all(LIFECYCLE_TABLES))
+def read_lifecycle(source: Source, tasks: DataFrame | None = None) -> DataFrame:
+    """:func:`task_lifecycle` of a source's tables.
+
+    ``tasks`` stands in for the source's own, so that they can be slimmed down before the join.
+    """
+    tasks = source.read("tasks") if tasks is None else tasks
+    return task_lifecycle(tasks, source.read("transitions"), source.read("board_columns"))
 
 
 def with_due_date(tasks: DataFrame) -> DataFrame:

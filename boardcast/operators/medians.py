@@ -20,7 +20,7 @@ def exact_medians(rows: DataFrame, value: str, by: str) -> DataFrame:
     rows_below = F.col("last_place") - F.col("count")
     rows_above = F.col("size") - F.col("last_place")
     return (
-        lookup(places, sizes, by, spread_by=value, how="inner")
+        lookup(places, sizes, by, how="inner")
         .where(2 * F.greatest(rows_below, rows_above) <= F.col("size"))
         .groupBy(by)
         .agg(F.avg(value).alias("median"))

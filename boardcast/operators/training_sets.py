@@ -8,7 +8,14 @@ from boardcast.functions.numbers import or_zero, percentage
 from boardcast.functions.text import full_text
 from boardcast.operators.audits import with_user
 from boardcast.operators.history import attach_history
-from boardcast.operators.lifecycle import UNASSIGNED, labelled, with_due_date, with_own_finish
+from boardcast.operators.lifecycle import (
+    UNASSIGNED,
+    labelled,
+    task_lifecycle,
+    with_due_date,
+    with_own_finish,
+)
+from boardcast.sources.scratch import checkpointed
 
 FEWEST_EXTENDED_ROWS = 10
 
@@ -31,7 +38,7 @@ def basic_training_set(
     ``days_to_due`` is measured from the finish, so it all but gives the label away.
     """
     finish, due_date = F.col("own_finished_at"), F.col("due_date")
-    known = with_user(with_due_date(tasks), users, "assigned_to", spread_by="task_id")
+    known = with_user(with_due_date(tasks), users, "assigned_to")
     return (
         with_own_finish(known, transitions, board_columns)
         .withColumns(_basic_wording())
@@ -61,10 +68,10 @@ def basic_numbers_with_gaps(
     )
 
 
-def extended_tasks(lifecycle: DataFrame) -> DataFrame:
+def extended_tasks(tasks: DataFrame, transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
     """The tasks that the extended models learn from, before history is attached."""
-    tasks = labelled(lifecycle).withColumn("text_length", F.length(full_text()))
-    return tasks.select(
+    measured = tasks.withColumn("text_length", F.length(full_text()))
+    return labelled(task_lifecycle(measured, transitions, board_columns)).select(
         "task_id",
         "assignee_id",
         "priority",
@@ -86,9 +93,12 @@ def training_history(tasks: DataFrame) -> DataFrame:
     )
 
 
-def extended_training_set(tasks: DataFrame) -> DataFrame:
+def extended_training_set(
+    tasks: DataFrame, transitions: DataFrame, board_columns: DataFrame
+) -> DataFrame:
     """:func:`extended_tasks` with their assignee's record, which includes the row's own outcome."""
-    return attach_history(tasks, training_history(tasks), spread_by="task_id")
+    rows = checkpointed(extended_tasks(tasks, transitions, board_columns))
+    return attach_history(rows, training_history(rows))
 
 
 def training_readiness(milestones: DataFrame) -> DataFrame:

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardcast.jobs.snapshot import take_snapshot
 from boardcast.operators.integrity import integrity_report
-from boardcast.operators.lifecycle import LIFECYCLE_TABLES, final_columns, milestones_by_both_rules
+from boardcast.operators.joins import lookup
+from boardcast.operators.lifecycle import (
+    LIFECYCLE_TABLES,
+    board_shapes,
+    final_columns,
+    milestones_by_both_rules,
+)
 from boardcast.sources.folder import FolderSource
 from boardcast.sources.schemas import BOARD_TABLES
 from boardcast.sources.scratch import scratch_path
@@ -21,8 +27,9 @@ def source_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def board_final_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns that mean "done" on each project's board."""
-    return final_columns(FolderSource(spark, folder).read("board_columns"))
+    """The columns that mean "done" on each project's board, with the board's shape."""
+    columns = FolderSource(spark, folder).read("board_columns")
+    return lookup(final_columns(columns), board_shapes(columns), "project_id", how="inner")
 
 
 def task_milestones(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from boardcast.jobs.imports import date_imports
 from boardcast.operators import basic_features, extended_features, requests, training_sets
 from boardcast.operators.history import serving_history
 from boardcast.operators.imports import import_inputs
-from boardcast.operators.lifecycle import labelled, read_lifecycle
+from boardcast.operators.lifecycle import LIFECYCLE_TABLES, labelled, read_lifecycle
 from boardcast.sources.folder import FolderSource
 from boardcast.sources.schemas import BOARD_TABLES
 from boardcast.sources.scratch import checkpointed, scratch_path
@@ -36,10 +36,9 @@ def basic_request_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def extended_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The extended training set's non-zero cells: six numbers, priority and assignee flags."""
-    tasks = checkpointed(training_sets.extended_tasks(read_lifecycle(FolderSource(spark, folder))))
-    encoded = extended_features.encode(
-        training_sets.extended_training_set(tasks), extended_features.assignee_index(tasks), "task_id"
-    )
+    tables = FolderSource(spark, folder).read_all(LIFECYCLE_TABLES)
+    rows = training_sets.extended_training_set(*tables)
+    encoded = extended_features.encode(rows, extended_features.assignee_index(rows))
     return extended_features.feature_matrix(encoded)
 
 
@@ -48,13 +47,10 @@ def extended_request_features(spark: SparkSession, folder: str) -> DataFrame:
     source = FolderSource(spark, folder)
     lifecycle = checkpointed(read_lifecycle(source).drop("title", "description"))
     checked = requests.validate_extended(requests.distinct_requests(source.read("extended_requests")))
-    slots = extended_features.with_serving_history(
-        extended_features.request_slots(requests.accepted(checked)),
-        serving_history(lifecycle),
-        "request_id",
-    )
+    slots = checkpointed(extended_features.request_slots(requests.accepted(checked)))
+    informed = extended_features.with_serving_history(slots, serving_history(lifecycle))
     assignees = extended_features.assignee_index(labelled(lifecycle))
-    return extended_features.serving_inputs(slots, assignees, "request_id").select(
+    return extended_features.serving_inputs(informed, assignees).select(
         "request_id",
         "slot",
         "assignee_id",

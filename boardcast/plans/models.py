@@ -14,7 +14,7 @@ from boardcast.models.effort import EffortModel
 from boardcast.models.forest import ForestTrainer
 from boardcast.models.training import prepare_extended, train_basic, train_extended
 from boardcast.operators.evaluation import effort_error
-from boardcast.operators.lifecycle import read_lifecycle
+from boardcast.operators.lifecycle import LIFECYCLE_TABLES
 from boardcast.operators.partitioning import spread
 from boardcast.operators.sampling import deal_into_folds, held_out, stratify
 from boardcast.operators.training_sets import basic_training_set, extended_tasks
@@ -25,7 +25,7 @@ from boardcast.sources.scratch import checkpointed
 
 
 def _extended_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    return extended_tasks(read_lifecycle(FolderSource(spark, folder)))
+    return extended_tasks(*FolderSource(spark, folder).read_all(LIFECYCLE_TABLES))
 
 
 def basic_model_training(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,8 @@ def basic_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def extended_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Finished tasks with their label, real duration and assignee's history."""
-    tasks = training_sets.extended_tasks(read_lifecycle(FolderSource(spark, folder)))
-    return training_sets.extended_training_set(tasks)
+    tables = FolderSource(spark, folder).read_all(LIFECYCLE_TABLES)
+    return training_sets.extended_training_set(*tables)
 
 
 def training_readiness(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,9 +55,9 @@ HEADERS = {
 
 
 def write_dataset_csv(dataset: DataFrame, folder: str, language: str = "en") -> None:
-    """Write the dataset to a new folder. Taken in name order, its files run by ascending task id."""
-    in_order = dataset.select(*DATASET_COLUMNS).orderBy("task_id")
-    in_order.toDF(*HEADERS[language]).write.options(**CSV_OPTIONS).csv(folder)
+    """Write the dataset to a new folder. Taken in name order, its files keep the rows' order."""
+    headed = dataset.select(*DATASET_COLUMNS).toDF(*HEADERS[language])
+    headed.write.options(**CSV_OPTIONS).csv(folder)
 
 
 def read_dataset_csv(spark: SparkSession, folder: str, language: str = "en") -> DataFrame:

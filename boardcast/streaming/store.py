@@ -22,6 +22,8 @@ from boardcast.sources.versions import Draft, current_version
 DEFAULT_BUCKETS = 256
 # Ids are handed out in order, so a batch's ids mostly share a few runs of this length.
 IDS_PER_RUN = 2**20
+# A batch often touches a single bucket, which is still shared among this many tasks.
+WRITERS_PER_BUCKET = 8
 # A bucket that has been appended to this often is rewritten as one piece.
 MOST_PIECES = 16
 # Superseded files stay for this many batches, so that readers in progress can finish.
@@ -121,7 +123,12 @@ class Update:
     def _write(self, table: Table, rows: DataFrame, replacing: Iterable[str]) -> None:
         folder = f"{self._path}/{self._name}/{table.name}"
         # Rebalancing gathers small buckets into few files and splits large ones over many tasks.
-        bucketed = rows.select("*", self._bucket(table)).hint("rebalance", "bucket")
+        writer = F.pmod(F.hash(*table.key), F.lit(WRITERS_PER_BUCKET)).alias("_writer")
+        bucketed = (
+            rows.select("*", self._bucket(table), writer)
+            .hint("rebalance", "bucket", "_writer")
+            .drop("_writer")
+        )
         bucketed.write.partitionBy("bucket").parquet(folder)
         pieces = self._pieces(table)
         for bucket in replacing:

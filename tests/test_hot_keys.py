@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from boardcast.operators import joins
 from boardcast.operators.candidates import most_experienced
-from boardcast.operators.joins import lookup
+from boardcast.operators.joins import lookup, salted_join
 from boardcast.operators.lifecycle import read_lifecycle
 from boardcast.operators.medians import exact_medians, fill_with_medians
 from boardcast.operators.ordering import with_row_number, with_running_totals
@@ -48,36 +49,33 @@ def test_row_numbers_over_a_whole_table(skewed):
     assert largest_partition_share(numbered) < 0.4
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["salted", "broadcast"])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_lookup_equals_a_plain_join(skewed, how):
-    sizes = skewed.where("key < 500").groupBy("key").count()
-    found = lookup(skewed, sizes, "key", spread_by="id", how=how)
+def test_lookup_equals_a_plain_join(skewed, configure, how, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    sizes = skewed.where("key < 500 OR key IS NULL").groupBy("key").count()
+    found = lookup(skewed, sizes, "key", how)
     assert_same_rows(found, skewed.join(sizes, "key", how).select(found.columns))
 
 
-def test_lookup_salts_hot_keys(skewed):
-    sizes = skewed.groupBy("key").count()
-    assert largest_partition_share(skewed.join(sizes, "key", "left")) > 0.5
-    assert largest_partition_share(lookup(skewed, sizes, "key", spread_by="id")) < 0.3
+def test_lookup_broadcasts_only_a_table_measured_to_fit(skewed, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 100_000)
+    keys = skewed.select("key").distinct()
 
+    def is_broadcast(payload):
+        joined = lookup(skewed, keys.withColumn("payload", payload), "key")
+        return "BroadcastHashJoin" in executed_plan(joined)
 
-def test_lookup_lets_spark_split_what_is_still_too_large(skewed, configure):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    sizes = skewed.groupBy("key").count()
+    assert is_broadcast(F.lit("short"))
+    assert not is_broadcast(F.lit("long" * 30))
+    assert not is_broadcast(F.lit([1] * 20))
 
-    def is_split(joined):
-        regrouped = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
-        regrouped.collect()
-        return "skew=true" in executed_plan(regrouped)
 
-    assert not is_split(skewed.join(sizes, "key", "left"))
-    assert is_split(lookup(skewed, sizes, "key", spread_by="id", salts=1))
+def test_hot_keys_are_spread_even_when_their_rows_are_exact_copies(skewed):
+    copies, sizes = skewed.select("key"), skewed.groupBy("key").count()
+    assert largest_partition_share(copies.join(sizes, "key", "left")) > 0.5
+    assert largest_partition_share(salted_join(copies, sizes, "key")) < 0.3
 
 
 def test_shortlists_are_cut_before_the_shuffle(spark, small):
