@@ -34,7 +34,7 @@ OPTIONS = {
     "--until": {"type": datetime.fromisoformat, "help": "load only moves logged before this time"},
     "--task-ids": {"type": int, "nargs": "+", "help": "only these tasks"},
     "--assignee-ids": {"type": int, "nargs": "+", "help": "list only these assignees' tasks"},
-    "--no-days-to-due": {"action": "store_true", "help": "leave out the input that leaks the label"},
+    "--no-days-to-due": {"action": "store_true", "help": "omit the input that leaks the label"},
     "--history-from-train": {"action": "store_true", "help": "keep held-out tasks out of history"},
     "--use-text-length": {"action": "store_true", "help": "feed the real text length instead of 0"},
     "--history": {"help": "the output of stream-history, to read instead of the whole move log"},
@@ -76,7 +76,9 @@ COMMANDS: dict[str, tuple[str, Sequence[str], Job]] = {
     "audit": (
         "audit tasks, assignees and the tables' integrity",
         ("--task-ids", "--assignee-ids"),
-        lambda source, args: audit.audit_board(source, args.output, args.task_ids, args.assignee_ids),
+        lambda source, args: audit.audit_board(
+            source, args.output, args.task_ids, args.assignee_ids
+        ),
     ),
     "date-imports": (
         "parse the dates of spreadsheet rows",

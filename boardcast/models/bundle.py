@@ -19,6 +19,7 @@ CLASSIFIER = "classifier"
 REGRESSOR = "regressor.json"
 FEATURES = "feature_names.json"
 ASSIGNEES = "assignees"
+ASSIGNEES_SCHEMA = "assignee_id bigint, user_index int"
 
 
 @dataclass(frozen=True)
@@ -68,5 +69,5 @@ class ModelBundle:
         return cls(
             RiskModel.load(spark, classifier),
             EffortModel.load(spark, f"{folder}/{REGRESSOR}"),
-            spark.read.schema("assignee_id bigint, user_index int").parquet(f"{folder}/{ASSIGNEES}"),
+            spark.read.schema(ASSIGNEES_SCHEMA).parquet(f"{folder}/{ASSIGNEES}"),
         )

@@ -88,7 +88,10 @@ class RiskModel:
         """Write the model into a folder that holds none yet."""
         layout = {"flagged": self.flagged, "forests": len(self.forests), "sigmoids": self.sigmoids}
         files.write_json(spark, f"{folder}/layout.json", layout)
-        saves = [partial(f.save, f"{folder}/forest-{place}") for place, f in enumerate(self.forests)]
+        saves = [
+            partial(forest.save, f"{folder}/forest-{place}")
+            for place, forest in enumerate(self.forests)
+        ]
         side_by_side(spark, saves)
 
     @staticmethod

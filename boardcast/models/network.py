@@ -89,7 +89,7 @@ class Network:
         batches: list[tuple[np.ndarray, np.ndarray, np.ndarray]],
         rate: float,
     ) -> tuple[np.ndarray, float]:
-        """The weights after one step per (inputs, flags, targets) batch, and the squared error met."""
+        """Step once per (inputs, flags, targets) batch. Gives the weights and squared error."""
         weights = weights.copy()
         layers, flag_rows = self._views(weights)
         layer_steps = _Adam(weights[: sum(self._layer_sizes)], rate)

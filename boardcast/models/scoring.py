@@ -71,7 +71,9 @@ def reassign_backlog(lifecycle: DataFrame, users: DataFrame, bundle: ModelBundle
     )
 
 
-def replay(source: Source, bundle: ModelBundle, task_ids: Collection[int] | None = None) -> DataFrame:
+def replay(
+    source: Source, bundle: ModelBundle, task_ids: Collection[int] | None = None
+) -> DataFrame:
     """Score the given stored tasks, or all, as the audit does, and flag low risks.
 
     The audit feeds the models no assignee history. ``risk_with_history`` shows what difference

@@ -114,7 +114,7 @@ def _newton_sums(counts: DataFrame, searches: dict[Hashable, _Search]) -> list[R
 
 
 def fit_sigmoids(scored: DataFrame, by: str) -> dict[Hashable, SigmoidFit]:
-    """For each value of ``by``, the sigmoid that best turns ``risk`` into the odds of ``is_late``."""
+    """For each value of ``by``, the sigmoid of ``risk`` that best predicts ``is_late``."""
     counts = checkpointed(
         scored.groupBy(F.col(by).alias("model"), "risk").agg(
             F.count_if(F.col("is_late") == 1).alias("late"),

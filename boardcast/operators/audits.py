@@ -125,12 +125,10 @@ def reopened_tasks(tasks: DataFrame, transitions: DataFrame, board_columns: Data
         F.col("column_id").alias("to_column_id"), F.col("is_final").isNotNull().alias("is_final")
     )
     moves = lookup(transitions, columns, "to_column_id", how="inner")
-    finishes = (
-        moves.where("is_final")
-        .groupBy("task_id")
-        .agg(F.min("changed_at").alias("finished_at"), F.max("changed_at").alias("last_finished_at"))
+    finishing_moves, working_moves = moves.where("is_final"), moves.where(~F.col("is_final"))
+    finishes = finishing_moves.groupBy("task_id").agg(
+        F.min("changed_at").alias("finished_at"), F.max("changed_at").alias("last_finished_at")
     )
-    working_moves = moves.where(~F.col("is_final"))
     reopened = (
         salted_join(working_moves, finishes, "task_id", how="inner")
         .where(F.col("changed_at") > F.col("finished_at"))

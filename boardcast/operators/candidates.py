@@ -104,7 +104,8 @@ def responses(scored: DataFrame, key: str) -> DataFrame:
         "effort_days",
         F.col("suggested_due_date").cast("string").alias("suggested_due_date"),
     )
-    in_order = F.struct((F.col("slot") > 0).alias("is_candidate"), *PREFERENCE, entry.alias("entry"))
+    is_candidate = (F.col("slot") > 0).alias("is_candidate")
+    in_order = F.struct(is_candidate, *PREFERENCE, entry.alias("entry"))
     calls = scored.groupBy(key).agg(F.sort_array(F.collect_list(in_order)).alias("slots"))
 
     entries = F.col("slots.entry")
@@ -137,7 +138,7 @@ def response_json(key: str) -> Column:
 
 
 def response_overview(nested: DataFrame, *kept: str) -> DataFrame:
-    """Responses as flat rows: the ``kept`` columns, the assignee's scores and the best candidate."""
+    """Flat rows of the ``kept`` columns, the assignee's scores and the best candidate."""
     best = F.get("candidates", 0)
     return nested.select(
         *kept,

@@ -79,8 +79,8 @@ def risk_distribution(scored: DataFrame, by: str) -> DataFrame:
 def approximate_risk_quantiles(
     scored: DataFrame, by: str, percents: tuple[int, ...] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
-    """Percentiles of the risks from one pass, each within 0.05% of the rows of its true rank."""
-    quantiles = F.percentile_approx("risk", [percent / 100 for percent in percents], 2000)
+    """Percentiles of the risks from one pass, each within 0.02% of the rows of its true rank."""
+    quantiles = F.percentile_approx("risk", [percent / 100 for percent in percents], 5000)
     return (
         scored.groupBy(by)
         .agg(F.count("*").alias("row_count"), quantiles.alias("risk"))

@@ -54,7 +54,7 @@ def encode(
 def model_inputs(rows: DataFrame) -> list[Column]:
     """The nine fixed inputs in the models' order. Absent columns and non-finite values give 0."""
     present = set(rows.columns)
-    return [finite_or_zero(F.col(name)) if name in present else F.lit(0.0) for name in FEATURE_NAMES]
+    return [finite_or_zero(F.col(name) if name in present else F.lit(0)) for name in FEATURE_NAMES]
 
 
 def _flag_name() -> Column:

@@ -85,7 +85,9 @@ def of_people(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("assignee_id") != UNASSIGNED)
 
 
-def with_history_before(rows: DataFrame, tallies: DataFrame, time: str, row_id: Column) -> DataFrame:
+def with_history_before(
+    rows: DataFrame, tallies: DataFrame, time: str, row_id: Column
+) -> DataFrame:
     """Give each row the serving history its assignee had just before the row's ``time``.
 
     Rows and finishes are sorted into one timeline per assignee and the tallies are summed along

@@ -80,4 +80,5 @@ def import_durations(imports: DataFrame) -> DataFrame:
 def unreadable_imports(imports: DataFrame) -> DataFrame:
     """The rows with an unreadable date, as they came, with an ``error`` naming the columns."""
     error = F.concat(F.lit("unreadable date in "), "unreadable").alias("error")
-    return _with_parsed_times(imports).where(F.col("unreadable") != "").select(*imports.columns, error)
+    unreadable = _with_parsed_times(imports).where(F.col("unreadable") != "")
+    return unreadable.select(*imports.columns, error)

@@ -56,8 +56,8 @@ def _move_checks(tasks: DataFrame, transitions: DataFrame, board_columns: DataFr
         "move_before_creation": F.count_if(F.col("changed_at") < F.col("created_at")),
     }
     copies = transitions.groupBy("task_id", "to_column_id", "changed_at").count()
-    repeated = {"move_repeated": F.sum(F.col("count") - 1)}
-    return _checks(moves, F.count("*"), broken).unionByName(_checks(copies, F.sum("count"), repeated))
+    repeats = _checks(copies, F.sum("count"), {"move_repeated": F.sum(F.col("count") - 1)})
+    return _checks(moves, F.count("*"), broken).unionByName(repeats)
 
 
 def _task_checks(

@@ -58,14 +58,9 @@ def milestones(transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
     )
 
 
-def earliest_milestones(partial_milestones: DataFrame) -> DataFrame:
-    """Combine the milestones of several parts of the log into those of the whole."""
-    return partial_milestones.groupBy("task_id").agg(
-        F.min("started_at").alias("started_at"), F.min("finished_at").alias("finished_at")
-    )
-
-
-def with_own_finish(tasks: DataFrame, transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
+def with_own_finish(
+    tasks: DataFrame, transitions: DataFrame, board_columns: DataFrame
+) -> DataFrame:
     """Add ``own_finished_at``: the first arrival in a final column of the task's own project."""
     finishes = (
         _with_finished_board(transitions, board_columns)

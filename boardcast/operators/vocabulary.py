@@ -20,20 +20,22 @@ def term_frequencies(documents: DataFrame) -> DataFrame:
     Each document lists its different terms and then all of them, so one aggregation by term gives
     both counts, and only per-partition totals are shuffled.
     """
+    both_lists = F.posexplode(F.concat("different", "all")).alias("place", "term")
     listed = (
         documents.select(terms(F.col("full_text")).alias("all"))
         .withColumn("different", F.array_distinct("all"))
-        .select(F.size("different").alias("different_count"), "different", "all")
-        .select("different_count", F.posexplode(F.concat("different", "all")).alias("place", "term"))
+        .withColumn("different_count", F.size("different"))
+        .select("different_count", both_lists)
     )
     in_first_list = F.col("place") < F.col("different_count")
     return listed.groupBy("term").agg(
-        F.count_if(~in_first_list).alias("total_count"), F.count_if(in_first_list).alias("doc_count")
+        F.count_if(~in_first_list).alias("total_count"),
+        F.count_if(in_first_list).alias("doc_count"),
     )
 
 
 def learn_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` most frequent terms, indexed in code point order, with their smoothed ``idf``."""
+    """The ``size`` most frequent terms, indexed in code point order, with their ``idf``."""
     document_count = documents.agg(F.count("*")).scalar()
     kept = term_frequencies(documents).orderBy(F.desc("total_count"), "term").limit(size)
     return kept.select(

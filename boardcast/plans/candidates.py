@@ -15,7 +15,8 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every call's candidates ranked, lowest risk first, each with a suggested due date."""
-    return candidates.rank_candidates(candidates.logged_slots(_log(spark, folder)), "call_id").select(
+    slots = candidates.logged_slots(_log(spark, folder))
+    return candidates.rank_candidates(slots, "call_id").select(
         "call_id",
         "slot",
         "assignee_id",

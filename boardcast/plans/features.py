@@ -46,7 +46,8 @@ def extended_request_features(spark: SparkSession, folder: str) -> DataFrame:
     """The models' inputs for the assignee and each candidate of every valid extended request."""
     source = FolderSource(spark, folder)
     lifecycle = checkpointed(read_lifecycle(source).drop("title", "description"))
-    checked = requests.validate_extended(requests.distinct_requests(source.read("extended_requests")))
+    deliveries = source.read("extended_requests")
+    checked = requests.validate_extended(requests.distinct_requests(deliveries))
     slots = checkpointed(extended_features.request_slots(requests.accepted(checked)))
     informed = extended_features.with_serving_history(slots, serving_history(lifecycle))
     assignees = extended_features.assignee_index(labelled(lifecycle))

@@ -55,14 +55,9 @@ def extended_model_without_test_history(spark: SparkSession, folder: str) -> Dat
 def forest_out_of_fold_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Every training task's risk according to a forest that was fitted without it."""
     split, _ = prepare_extended(deal_into_folds(_extended_tasks(spark, folder)))
-    risk = F.col("risk")
-    return (
-        ForestTrainer(split.train, split.train_balance)
-        .out_of_fold()
-        .select(
-            "task_id", "is_late", "fold", risk.alias("raw_risk"), predicted_late(risk).alias("predicted")
-        )
-    )
+    scored = ForestTrainer(split.train, split.train_balance).out_of_fold()
+    predicted = predicted_late(F.col("risk")).alias("predicted")
+    return scored.select("task_id", "is_late", "fold", F.col("risk").alias("raw_risk"), predicted)
 
 
 def calibrated_risk_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,10 +89,11 @@ def saved_models_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Every model's predictions fresh from training, and after loading it from its folder."""
     source = FolderSource(spark, folder)
     model_at, bundle_at = basic_model_path(source), bundle_path(source)
-    basic, extended = side_by_side(
-        spark,
-        [partial(publish_basic_model, source, model_at), partial(publish_bundle, source, bundle_at)],
-    )
+    trainings = [
+        partial(publish_basic_model, source, model_at),
+        partial(publish_bundle, source, bundle_at),
+    ]
+    basic, extended = side_by_side(spark, trainings)
     bundle, inputs = ModelBundle.load(spark, bundle_at), spread(extended.inputs)
     comparisons = [
         ("basic_risk", basic.inputs, basic.model, BasicModel.load(spark, model_at)),

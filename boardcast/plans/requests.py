@@ -17,14 +17,14 @@ from boardcast.sources.scratch import scratch_path
 def basic_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each basic request with its defaulted inputs or its error. Invalid ones are quarantined."""
     deliveries = FolderSource(spark, folder).read("basic_requests")
-    checked = check_requests(deliveries, validate_basic, scratch_path(spark, "basic-requests"))
+    checked = check_requests(deliveries, validate_basic, scratch_path(spark, "checked"))
     return checked.drop("received_at", "body")
 
 
 def extended_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each extended request with its parsed fields or its error. Invalid ones are quarantined."""
     deliveries = FolderSource(spark, folder).read("extended_requests")
-    checked = check_requests(deliveries, validate_extended, scratch_path(spark, "extended-requests"))
+    checked = check_requests(deliveries, validate_extended, scratch_path(spark, "checked"))
     return checked.drop("received_at", "body")
 
 

@@ -19,7 +19,8 @@ from boardcast.sources.versions import current_version
 def _path_for(source: FolderSource, label: str, tables: tuple[str, ...]) -> str:
     source.check(*tables)
     state = [(path, files.change_stamp(source.spark, path)) for path in map(source.path, tables)]
-    return f"{scratch_root(source.spark)}/{label}-{hashlib.sha256(repr(state).encode()).hexdigest()}"
+    digest = hashlib.sha256(repr(state).encode()).hexdigest()
+    return f"{scratch_root(source.spark)}/{label}-{digest}"
 
 
 def basic_model_path(source: FolderSource) -> str:

@@ -10,6 +10,14 @@ from boardcast.concurrency import side_by_side
 from boardcast.errors import SourceError
 from boardcast.sources.schemas import TABLES
 
+# Stored types that Spark reads as a declared type without loss. An instant is read as its UTC time.
+WIDENED_FROM = {
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("float",),
+    "timestamp_ntz": ("timestamp",),
+}
+
 
 class Source(ABC):
     """A place that holds input tables."""
@@ -36,7 +44,7 @@ class Source(ABC):
 
     def accepts(self, stored: str, declared: str) -> bool:
         """Whether a column stored as one type can be read as the other without loss."""
-        return stored == declared or (stored, declared) == ("int", "bigint")
+        return stored == declared or stored in WIDENED_FROM.get(declared, ())
 
     def check(self, *tables: str) -> None:
         """Raise an error naming every missing table and every missing or mistyped column.

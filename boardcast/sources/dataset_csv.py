@@ -1,6 +1,7 @@
 """The task dataset as CSV files that keep awkward text intact."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boardcast.sources.schemas import DATASET_COLUMNS, ddl
 
@@ -18,6 +19,9 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd '00:00:00'",
 }
 
+# Files written by pandas hold these integers as 1.0, because it stores columns with gaps as floats.
+INTEGERS_AS_FLOATS = ("is_late", "days_late", "is_on_time", "completed_count", "late_count")
+
 # The header row in each language, in column order. The tracker's own tools read the Spanish one.
 HEADERS = {
     "en": tuple(DATASET_COLUMNS),
@@ -65,10 +69,11 @@ def read_dataset_csv(spark: SparkSession, folder: str, language: str = "en") ->
 
     CSV cannot tell empty text from null, so empty text comes back as null.
     """
-    as_written = dict(zip(HEADERS[language], DATASET_COLUMNS.values(), strict=True))
+    types = {**DATASET_COLUMNS, **dict.fromkeys(INTEGERS_AS_FLOATS, "double")}
     return (
-        spark.read.schema(ddl(as_written))
+        spark.read.schema(ddl(dict(zip(HEADERS[language], types.values(), strict=True))))
         .options(**CSV_OPTIONS, multiLine="true", enforceSchema="false", mode="FAILFAST")
         .csv(folder)
         .toDF(*DATASET_COLUMNS)
+        .withColumns({name: F.col(name).cast(DATASET_COLUMNS[name]) for name in INTEGERS_AS_FLOATS})
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from boardcast.operators.forecasts import daily_forecast_figures
 from boardcast.sources.folder import FolderSource
 from boardcast.streaming.runner import StreamSettings, run_stream
-from boardcast.streaming.store import Table, read_table
+from boardcast.streaming.store import Table, Update, read_table
 
 DAILY_FIGURES = Table(
     "daily_figures",
@@ -25,6 +25,9 @@ def monitor_forecasts(
     small row per model and day.
     """
     source.check("task_forecasts")
-    changed_days = daily_forecast_figures(source.stream("task_forecasts"))
-    run_stream(changed_days, path, lambda days, update: update.upsert(DAILY_FIGURES, days), settings)
+
+    def apply(changed_days: DataFrame, update: Update) -> None:
+        update.upsert(DAILY_FIGURES, changed_days)
+
+    run_stream(daily_forecast_figures(source.stream("task_forecasts")), path, apply, settings)
     return read_table(source.spark, path, DAILY_FIGURES)

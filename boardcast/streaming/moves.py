@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 
 from boardcast.functions.dates import whole_days
 from boardcast.operators import history
-from boardcast.operators.lifecycle import (
-    LIFECYCLE_TABLES,
-    earliest_milestones,
-    milestones,
-    with_outcome,
-)
+from boardcast.operators.joins import lookup
+from boardcast.operators.lifecycle import LIFECYCLE_TABLES, milestones, with_outcome
 from boardcast.sources.base import Source
 from boardcast.sources.folder import FolderSource
 from boardcast.sources.scratch import checkpointed
@@ -38,9 +34,24 @@ def stream_of_moves(source: FolderSource) -> DataFrame:
     return source.stream("transitions").select("task_id", "to_column_id", "changed_at")
 
 
-def _combine_milestones(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    combined = earliest_milestones(stored.select(*arrived.columns).unionByName(arrived))
-    return combined.withColumn("actual_days", whole_days(F.col("started_at"), F.col("finished_at")))
+def _changed_milestones(
+    moves: DataFrame, update: Update, table: Table, source: Source
+) -> DataFrame:
+    """The new milestones of the tasks whose stored ones the moves bring forward.
+
+    Most moves bring nothing forward, so a card that loops for ever causes no further writes.
+    """
+    arrived = milestones(moves, source.read("board_columns"))
+    stored = update.read(table, near=moves).select(
+        "task_id", F.struct("started_at", "finished_at").alias("stored")
+    )
+    earliest = {name: F.least(name, f"stored.{name}") for name in ("started_at", "finished_at")}
+    return (
+        arrived.join(stored, "task_id", "left")
+        .withColumns(earliest)
+        .where(~F.struct(*earliest).eqNullSafe(F.col("stored")))
+        .drop("stored")
+    )
 
 
 def track_milestones(
@@ -50,18 +61,23 @@ def track_milestones(
     source.check("transitions", "board_columns")
 
     def apply(moves: DataFrame, update: Update) -> None:
-        arrived = milestones(moves, source.read("board_columns"))
-        update.merge(MILESTONES, arrived, _combine_milestones)
+        changed = _changed_milestones(moves, update, MILESTONES, source)
+        duration = whole_days(F.col("started_at"), F.col("finished_at"))
+        update.upsert(MILESTONES, changed.withColumn("actual_days", duration))
 
     run_stream(stream_of_moves(source), path, apply, settings)
     return read_table(source.spark, path, MILESTONES)
 
 
 def count_moves(moves: DataFrame, update: Update, source: Source) -> None:
-    """Recount the moved tasks, and correct their assignees' tallies by the difference."""
-    arrived = checkpointed(milestones(moves, source.read("board_columns")))
-    before = update.read(COUNTED_TASKS, near=arrived).join(arrived, "task_id", "left_semi")
-    known = _combine_milestones(before, arrived).join(source.read("tasks"), "task_id", "left")
+    """Recount the changed tasks, and correct their assignees' tallies by the difference."""
+    changed = checkpointed(_changed_milestones(moves, update, COUNTED_TASKS, source))
+
+    def of_changed_tasks(rows: DataFrame) -> DataFrame:
+        return lookup(rows, changed.select("task_id"), "task_id", how="left_semi")
+
+    before = of_changed_tasks(update.read(COUNTED_TASKS, near=changed))
+    known = changed.join(of_changed_tasks(source.read("tasks")), "task_id", "left")
     after = checkpointed(with_outcome(known).select(*before.columns))
     update.upsert(COUNTED_TASKS, after)
     taken_back = history.negated(history.task_tallies(before))

@@ -119,8 +119,8 @@ def serve_extended_live(
         requests = accepted(admit(delivered, update, EXTENDED, RESPONSES))
         slots = checkpointed(_slots_with_history_then(requests, update))
         update.append(RESPONSES, responses(score_slots(slots, bundle), "request_id"))
-        own = slots.where(F.col("slot") == 0)
-        update.append(HISTORY_USED, own.select("request_id", "received_at", *history.HISTORY_COLUMNS))
+        used = ("request_id", "received_at", *history.HISTORY_COLUMNS)
+        update.append(HISTORY_USED, slots.where(F.col("slot") == 0).select(*used))
 
     run_stream(moves.unionByName(deliveries, allowMissingColumns=True), path, apply, settings)
     used = read_table(source.spark, path, HISTORY_USED)

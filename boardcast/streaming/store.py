@@ -77,32 +77,31 @@ class Update:
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The whole table, or only the buckets in which the keys of ``near`` fall."""
-        return self._read(table, self._pieces(table) if near is None else self._touched(table, near))
+        buckets = self._pieces(table) if near is None else self._touched(table, near)
+        return self._read(table, buckets)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are new."""
         crowded = [b for b, pieces in self._pieces(table).items() if len(pieces) >= MOST_PIECES]
         self._write(table, self._read(table, crowded).unionByName(rows), replacing=crowded)
 
-    def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the stored rows near ``rows`` with ``combine(stored, rows)``."""
-        if self._pieces(table):
-            rows = checkpointed(rows)
-        touched = self._touched(table, rows)
-        self._write(table, combine(self._read(table, touched), rows), replacing=touched)
-
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add the rows, in place of any stored ones with the same key."""
-        self.merge(
-            table, rows, lambda old, new: old.join(new, list(table.key), "left_anti").unionByName(new)
-        )
+        rows, touched = self._prepare(table, rows)
+        kept = self._read(table, touched).join(rows, list(table.key), "left_anti")
+        self._write(table, kept.unionByName(rows), replacing=touched)
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Add the rows' figures to the stored figures with the same key."""
+        rows, touched = self._prepare(table, rows)
         sums = [F.sum(column).alias(column) for column in rows.columns if column not in table.key]
-        self.merge(table, rows, lambda old, new: old.unionByName(new).groupBy(*table.key).agg(*sums))
+        summed = self._read(table, touched).unionByName(rows).groupBy(*table.key).agg(*sums)
+        self._write(table, summed, replacing=touched)
+
+    def _prepare(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows, computed once if they have to be read twice, and the buckets they touch."""
+        rows = checkpointed(rows) if self._pieces(table) else rows
+        return rows, self._touched(table, rows)
 
     def _pieces(self, table: Table) -> dict[str, list[str]]:
         return self.layout.setdefault(table.name, {})
@@ -178,8 +177,8 @@ class StoreWriter:
 
     def _remove_superseded(self, newest: Draft, layout: Layout) -> None:
         """Remove the versions written by this run that no recent version refers to."""
-        holding = {name for table in layout.values() for pieces in table.values() for name in pieces}
+        buckets = (pieces for table in layout.values() for pieces in table.values())
         self._written[newest.name] = newest
-        self._recently_needed.append({newest.name, *holding})
+        self._recently_needed.append({newest.name}.union(*buckets))
         for name in self._written.keys() - set().union(*self._recently_needed):
             self._written.pop(name).remove()

@@ -82,7 +82,8 @@ PARSERS = {"basic": parse_basic, "extended": parse_extended}
 
 def valid_requests(folder: str, service: str) -> dict[int, dict]:
     """A service's valid requests by id, parsed, each with its time."""
-    parsed = ((row, PARSERS[service](row["body"])) for row in read_rows(folder, f"{service}_requests"))
+    deliveries = read_rows(folder, f"{service}_requests")
+    parsed = ((row, PARSERS[service](row["body"])) for row in deliveries)
     return {
         row["request_id"]: {**fields, "received_at": row["received_at"]}
         for row, fields in parsed

@@ -114,8 +114,10 @@ def awkward_tables() -> dict[str, list[dict]]:
     pick = draw.choice
     people = [1, 1, 1, 1, 1, None, None, -1, -7, 0, 2, 10, 99, 2**35]
     priorities = ["Alta", "Media", "Baja", None, "", "alta", "Media ", "Ａ", "🚀"]
-    risks = [None, math.nan, math.inf, -0.1, 1.5, 0.0, 0.2, 0.29, 0.3, 0.45, 0.5, 0.6, 0.7, 0.8, 1.0]
-    efforts = [None, math.nan, math.inf, -math.inf, 1e300, 3e6, -8e5, -1.5, -0.0, 0.5, 2.5, 2.5, 3.5]
+    no_number = [None, math.nan, math.inf]
+    risks = [*no_number, -0.1, 1.5, 0.0, 0.2, 0.29, 0.3, 0.45, 0.5, 0.6, 0.7, 0.8, 1.0]
+    efforts = [*no_number, -math.inf, 1e300, 3e6, -8e5, -1.5, -0.0, 0.5, 2.5, 2.5, 3.5]
+    shortlists = [None, [], [1], [2, 1, 2, -1, 555], [1, None]]
     task_ids = [-3, *range(1, 120), 2**33, 2**62]
 
     def moment() -> datetime:
@@ -147,10 +149,11 @@ def awkward_tables() -> dict[str, list[dict]]:
         return {key: value for key, value in keys.items() if draw.random() < 0.92}
 
     def time_text() -> str | None:
-        good = ["2025-03-04", " 2025-03-30 02:30:00 ", "2024-02-29T23:59:59", "0001-01-01", "", None]
+        good = ["2025-03-04", " 2025-03-30 02:30:00 ", "2024-02-29T23:59:59", "0001-01-01"]
         bad = ["2025-02-30", "0000-01-01", "2025-03-04 24:00:00", "2025-3-4", "2025-03-04\n"]
         worse = ["2025-03-04 09:30", "2025-03-04 09:30:60", "2025-03-04t09:30:00", "٢٠٢٥-03-04"]
-        return pick([*good, "9999-12-31 23:59:59"] if draw.random() < 0.85 else bad + worse)
+        readable = [*good, "", None, "9999-12-31 23:59:59"]
+        return pick(readable if draw.random() < 0.85 else bad + worse)
 
     points_texts = ["3", " 2.5 ", ".5", "5.", "+1E1", "-1", "1e999", "3d", "2,5", "NaN", "", None]
     columns = [10, 10, 11, 12, 12, 20, 21, 22, 2**40, 404, None]
@@ -172,16 +175,15 @@ def awkward_tables() -> dict[str, list[dict]]:
             for task_id in task_ids
         ],
         "transitions": repeated(
-            [move(often_first([*task_ids, 500]), pick(columns), moment(), moment()) for _ in range(600)]
+            [
+                move(often_first([*task_ids, 500]), pick(columns), moment(), moment())
+                for _ in range(600)
+            ]
         ),
         "basic_requests": repeated([request(number, body(), moment()) for number in range(80)]),
         "extended_requests": repeated(
             [
-                request(
-                    number,
-                    {"t": body(), "candidates": pick([None, [], [1], [2, 1, 2, -1, 555], [1, None]])},
-                    moment(),
-                )
+                request(number, {"t": body(), "candidates": pick(shortlists)}, moment())
                 for number in range(80)
             ]
         ),

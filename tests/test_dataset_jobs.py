@@ -89,6 +89,12 @@ def test_an_unreadable_record_fails_the_read(spark, tmp_path, record):
         read_dataset_csv(spark, str(tmp_path)).collect()
 
 
+def test_integers_written_as_floats_are_read(spark, tmp_path):
+    cells = {**dict.fromkeys(DATASET_COLUMNS, ""), "task_id": "1", "days_late": "-2.0"}
+    (tmp_path / "part-0.csv").write_text(f"{','.join(cells)}\n{','.join(cells.values())}\n")
+    assert read_dataset_csv(spark, str(tmp_path)).first().days_late == -2
+
+
 def test_breakdowns_are_empty_while_nothing_is_finished(spark, tmp_path):
     output = str(tmp_path / "report")
     deliver_report(FolderSource(spark, write_tables(tmp_path, tasks=[task(1)])), output)
@@ -102,7 +108,8 @@ def test_each_load_equals_a_full_export_of_the_moves_so_far(spark, awkward, tmp_
     moves, stored = read_rows(awkward, "transitions"), str(tmp_path / "stored")
     still = {"tasks": read_rows(awkward, "tasks"), "board_columns": BOARDS}
     since = datetime.min
-    for load, until in enumerate([datetime(2025, 1, 1), datetime(2025, 3, 30), datetime(2026, 1, 1)]):
+    load_ends = [datetime(2025, 1, 1), datetime(2025, 3, 30), datetime(2026, 1, 1)]
+    for load, until in enumerate(load_ends):
         so_far = [row for row in moves if row["logged_at"] < until]
         only_new = [row for row in so_far if row["logged_at"] >= since]
         whole = write_tables(tmp_path / f"whole-{load}", transitions=so_far, **still)
@@ -113,8 +120,8 @@ def test_each_load_equals_a_full_export_of_the_moves_so_far(spark, awkward, tmp_
 
 
 def test_a_load_survives_a_stop_and_can_be_applied_twice(spark, tmp_path, monkeypatch):
-    moves = [move(1, 12, january(9)), move(2, 10, january(9))]
-    folder = write_tables(tmp_path, tasks=[task(1), task(2)], transitions=moves, board_columns=BOARDS)
+    tasks, moves = [task(1), task(2)], [move(1, 12, january(9)), move(2, 10, january(9))]
+    folder = write_tables(tmp_path, tasks=tasks, transitions=moves, board_columns=BOARDS)
     source, stored = FolderSource(spark, folder), str(tmp_path / "stored")
     first = records(refresh_dataset(source, stored))
     add_file(folder, "transitions", [move(1, 12, january(2), logged_at=january(9))])

@@ -22,7 +22,7 @@ def dated_tasks(folder):
 
 
 def true_term_counts(folder):
-    cells = (row[column] or "" for row in dated_tasks(folder) for column in ("title", "description"))
+    cells = (row[name] or "" for row in dated_tasks(folder) for name in ("title", "description"))
     return count_terms(" ".join(cells))
 
 
@@ -31,7 +31,8 @@ def assert_frequent_terms(rows, counts, size, error):
     rows.sort(key=lambda row: (-row["estimated_count"], row["term"]))
     assert [row["term_rank"] for row in rows] == list(range(1, min(size, len(counts)) + 1))
     for row in rows:
-        assert max(1, counts[row["term"]] - allowed) <= row["estimated_count"] <= counts[row["term"]]
+        true_count = counts[row["term"]]
+        assert max(1, true_count - allowed) <= row["estimated_count"] <= true_count
     rarest_kept = min((counts[row["term"]] for row in rows), default=0)
     omitted = counts.keys() - {row["term"] for row in rows}
     assert all(counts[term] <= rarest_kept + allowed for term in omitted)

@@ -27,7 +27,7 @@ def skewed(spark):
     row = F.col("id")
     key = F.when(row % 2 == 0, 0).when(row % 4 == 1, row % 997 + 1)
     amount = F.when(row % 5 > 0, row % 7 - 3)
-    return spark.range(ROWS, numPartitions=16).select("id", key.alias("key"), amount.alias("amount"))
+    return spark.range(ROWS, numPartitions=16).withColumns({"key": key, "amount": amount})
 
 
 def largest_partition_share(rows):
@@ -101,7 +101,8 @@ def test_medians_are_exact(spark):
 
 
 def test_a_column_without_values_keeps_its_gaps(spark):
-    rows = spark.createDataFrame([(1, 2, None), (2, None, None), (3, 5, None)], "id int, a int, b int")
+    values = [(1, 2, None), (2, None, None), (3, 5, None)]
+    rows = spark.createDataFrame(values, "id int, a int, b int")
     filled = keyed(fill_with_medians(rows, ["a", "b"]), "id")
     assert filled[2] == {"id": 2, "a": 3.5, "b": None, "missing_count": 2}
     assert records(fill_with_medians(rows.limit(0), ["a"])) == []

@@ -132,7 +132,8 @@ def test_training_is_repeatable(results):
         (models.calibrated_risk_model, "risk"),
         (models.effort_network_training, "effort_days"),
     ]:
-        assert scores(alone, column) == pytest.approx(scores(models.extended_model_training, column))
+        together = scores(models.extended_model_training, column)
+        assert scores(alone, column) == pytest.approx(together)
 
 
 def test_saving_and_loading_changes_no_prediction(results):
@@ -179,7 +180,8 @@ def test_larger_tasks_are_given_more_days(spark, results, medium):
     rows = records(scoring.extended_request_scoring(spark, medium))
 
     def mean_effort(low, high):
-        return mean(r["effort_days"] for r in rows if low <= sent[r["request_id"]]["points"] <= high)
+        sized = (row for row in rows if low <= sent[row["request_id"]]["points"] <= high)
+        return mean(row["effort_days"] for row in sized)
 
     assert mean_effort(8, 21) > 2 * mean_effort(1, 3) > 0
 

@@ -56,7 +56,8 @@ VALIDATIONS = {
 @pytest.fixture(scope="module")
 def borderline(tmp_path_factory):
     rows = [request(number, body) for number, body in enumerate(BODIES)] * 2
-    return write_tables(tmp_path_factory.mktemp("bodies"), basic_requests=rows, extended_requests=rows)
+    folder = tmp_path_factory.mktemp("bodies")
+    return write_tables(folder, basic_requests=rows, extended_requests=rows)
 
 
 @pytest.mark.parametrize("service", VALIDATIONS)

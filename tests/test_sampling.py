@@ -67,6 +67,7 @@ def test_sample_tasks_are_drawn_evenly(spark, medium):
             (r["task_id"], r["is_late"]) for r in expected
         )
     middle = statistics.median(row["task_id"] for row in split)
-    assert 0.42 < statistics.mean(r["task_id"] < middle for r in split if r["split"] == "test") < 0.58
+    in_lower_half = [row["task_id"] < middle for row in split if row["split"] == "test"]
+    assert 0.42 < statistics.mean(in_lower_half) < 0.58
     assert {row["fold_count"] for row in folds} == {5}
     assert_even_folds(folds, 5)

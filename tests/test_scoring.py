@@ -114,7 +114,8 @@ def test_leaving_out_unsplittable_inputs_changes_no_tree(spark):
         encoded = encoder.transform(rows)
         trees = BoostingClassifier(maxIter=3, maxDepth=3, minInstancesPerNode=20).fit(encoded)
         scored = trees.transform(encoded).select(vector_to_array("probability")[1])
-        return len(encoder.priorities), len(encoder.splittable_terms), [r[0] for r in scored.collect()]
+        widths = len(encoder.priorities), len(encoder.splittable_terms)
+        return *widths, [risk for (risk,) in scored.collect()]
 
     narrow, full = risks(20), risks(0)
     assert (narrow[:2], full[:2]) == ((2, 3), (3, 43))
@@ -140,7 +141,8 @@ def test_every_basic_request_is_answered_or_quarantined(spark, awkward, basic):
     for request_id, answer in answers.items():
         risk = answer["risk"]
         assert 0 <= risk <= 1
-        assert answer["suggestion"] == ["ok", "revisar", "subir_prioridad"][(risk > 0.5) + (risk > 0.7)]
+        urgency = (risk > 0.5) + (risk > 0.7)
+        assert answer["suggestion"] == ["ok", "revisar", "subir_prioridad"][urgency]
         assert answer["assignee_id"] == sent[request_id]["assignee_id"]
 
 
@@ -162,7 +164,8 @@ def test_extended_answers_follow_from_the_scores(spark, awkward, extended):
         people = [call["assignee_id"], *(call["candidates"] or [])]
         own, *others = rows = [slots.pop((request_id, slot)) for slot in range(len(people))]
         assert [row["assignee_id"] for row in rows] == people
-        assert len({(r["assignee_id"], r["risk"], r["effort_days"]) for r in rows}) == len(set(people))
+        scores = {(row["assignee_id"], row["risk"], row["effort_days"]) for row in rows}
+        assert len(scores) == len(set(people))
         for row in rows:
             due = call["received_at"].date() + timedelta(round(row["effort_days"]))
             assert 0 <= row["risk"] <= 1 and row["suggested_due_date"] == due
@@ -197,7 +200,8 @@ def test_the_backlog_is_scored_like_requests(spark, source, awkward, extended, t
             "prioridad": row["priority"] or "Media",
             "puntos": 1 if row["points"] is None else row["points"],
         }
-        calls.append(request(row["task_id"], {"t": fields, "candidates": shortlists[row["task_id"]]}))
+        body = {"t": fields, "candidates": shortlists[row["task_id"]]}
+        calls.append(request(row["task_id"], body))
     asked = FolderSource(spark, write_tables(tmp_path, extended_requests=calls))
     score_extended_requests(extended.path, asked.read("extended_requests"), source, str(tmp_path))
     expected = response_overview(read_responses(spark, str(tmp_path)), "request_id")
@@ -205,7 +209,8 @@ def test_the_backlog_is_scored_like_requests(spark, source, awkward, extended, t
     found = plan_backlog(extended.path, source, str(tmp_path / "backlog"))
     assert dict(found.select("task_id", "candidates").collect()) == shortlists
     scores = found.drop("candidates")
-    assert_same_rows(scores, expected.withColumnRenamed("request_id", "task_id").select(scores.columns))
+    as_tasks = expected.withColumnRenamed("request_id", "task_id")
+    assert_same_rows(scores, as_tasks.select(scores.columns))
 
 
 def test_replay_differs_only_where_there_is_history(spark, source, awkward, extended, tmp_path):
@@ -260,7 +265,8 @@ def test_the_basic_stream_equals_the_batch_job(spark, awkward, basic, tmp_path):
     def job(source, path):
         return serve_basic(source, basic.path, path)
 
-    assert_same_rows(run_with_mishaps(spark, awkward, "basic_requests", job, tmp_path), basic.answers)
+    found = run_with_mishaps(spark, awkward, "basic_requests", job, tmp_path)
+    assert_same_rows(found, basic.answers)
     assert_same_rows(
         read_table(spark, str(tmp_path / "stored"), QUARANTINE),
         spark.read.parquet(f"{current_folder(spark, basic.output)}/quarantine"),
@@ -276,9 +282,9 @@ def test_the_extended_stream_equals_the_batch_job(spark, awkward, extended, tmp_
 
 
 def test_the_extended_stream_can_read_a_tracked_history(spark, source, extended, tmp_path):
-    history_path = str(tmp_path / "history")
+    history_path, path = str(tmp_path / "history"), str(tmp_path / "stored")
     track_assignee_history(source, history_path)
-    found = serve_extended(source, extended.path, str(tmp_path / "stored"), history_path=history_path)
+    found = serve_extended(source, extended.path, path, history_path=history_path)
     assert_same_rows(found, read_responses(spark, extended.output))
 
 

@@ -39,7 +39,7 @@ DATABASE = [
 
 @pytest.fixture(scope="module")
 def database(spark, tmp_path_factory):
-    """The URL of Spark's bundled Derby, embedded in memory: no server runs and no port is opened."""
+    """The URL of Spark's bundled Derby, embedded in memory: there is no server and no port."""
     java = spark._jvm.java
     log_file = tmp_path_factory.mktemp("derby") / "derby.log"
     java.lang.System.setProperty("derby.stream.error.file", str(log_file))
@@ -104,7 +104,7 @@ def test_folder_faults_are_named_and_nothing_is_published(spark, tmp_path):
 def test_a_snapshot_is_an_exact_copy_and_replaces_the_earlier_one(spark, empty, awkward, tmp_path):
     described = records(take_snapshot(FolderSource(spark, empty), str(tmp_path)))
     assert len(described) == 18
-    assert {(r["row_count"], r["null_count"], r["distinct_count"]) for r in described} == {(0, 0, 0)}
+    assert all(r["row_count"] == r["null_count"] == r["distinct_count"] == 0 for r in described)
 
     take_snapshot(FolderSource(spark, awkward), str(tmp_path))
     for table in BOARD_TABLES:

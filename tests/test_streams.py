@@ -1,7 +1,6 @@
 """Streams end with the batch result, whatever the batches, repeats and restarts."""
 
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +29,8 @@ from tests.tables import BOARDS, add_file, january, move, read_rows, task, write
     ids=["milestones", "history", "monitor"],
 )
 def test_restarts_lose_and_double_nothing(spark, awkward, tmp_path, job, table, statement):
-    assert_same_rows(run_with_mishaps(spark, awkward, table, job, tmp_path), duck(awkward, statement))
+    found = run_with_mishaps(spark, awkward, table, job, tmp_path)
+    assert_same_rows(found, duck(awkward, statement))
 
 
 def intake_counts(folder, service):
@@ -123,7 +123,7 @@ def test_appends_are_compacted_and_a_run_clears_only_its_own_files(spark, tmp_pa
         write(ones(spark, batch), batch)
 
     assert keyed(read_table(spark, str(tmp_path), COUNTS), "id").keys() == set(range(5))
-    assert sorted(folder.name[:9] for folder in Path(tmp_path).iterdir()) == ["v00000001", "v00000005"]
+    assert sorted(folder.name[:9] for folder in tmp_path.iterdir()) == ["v00000001", "v00000005"]
 
 
 def test_a_checkpoint_behind_the_tables_is_refused(spark, tmp_path):
