@@ -30,7 +30,8 @@ def replay_predictions(
     with publishing(source.spark, output) as draft:
         bundle.catalog().write.parquet(f"{draft.folder}/features")
         log.info("the bundle expects %s and one flag per assignee", list(FEATURE_NAMES.values()))
-        return stored(replay(source, bundle, task_ids), f"{draft.folder}/predictions")
+        predictions = replay(*source.read_all(LIFECYCLE_TABLES), bundle, task_ids)
+        return stored(predictions, f"{draft.folder}/predictions")
 
 
 def plan_backlog(bundle_path: str, source: Source, output: str) -> DataFrame:

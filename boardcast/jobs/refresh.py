@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boardcast.operators.dataset import before_any_load, merge_load, task_dataset, with_profile
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES, milestones
+from boardcast.operators.partitioning import spread
 from boardcast.sources.base import Source
 from boardcast.sources.schemas import DATASET_COLUMNS, ddl
 from boardcast.sources.versions import current_folder, current_version, publishing
@@ -46,8 +47,10 @@ def refresh_dataset(source: Source, path: str, until: datetime | None = None) ->
         # The next load starts at this instant again, in case more moves are logged within it.
         until = moves.agg(F.max("logged_at")).first()[0] or since
 
-    known = read_refreshed(spark, path) if previous else before_any_load(source.read("tasks"))
-    load = previous.number + 1 if previous else 1
+    if previous:
+        known, load = read_refreshed(spark, previous.folder), previous.number + 1
+    else:
+        known, load = before_any_load(spread(source.read("tasks"))), 1
     merged = merge_load(known, milestones(moves, source.read("board_columns")), load)
     with publishing(spark, path) as draft:
         dataset = task_dataset(with_profile(merged), *LOAD_COLUMNS)

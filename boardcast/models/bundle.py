@@ -16,7 +16,7 @@ from boardcast.sources.scratch import checkpointed
 from boardcast.sources.versions import current_folder
 
 CLASSIFIER = "classifier"
-REGRESSOR = "regressor.json"
+REGRESSOR = "regressor"
 FEATURES = "feature_names.json"
 ASSIGNEES = "assignees"
 ASSIGNEES_SCHEMA = "assignee_id bigint, user_index int"
@@ -24,7 +24,7 @@ ASSIGNEES_SCHEMA = "assignee_id bigint, user_index int"
 
 @dataclass(frozen=True)
 class ModelBundle:
-    """Both models are of bounded size. The assignee index grows with the data and stays a table."""
+    """Whatever grows with the number of assignees stays a table; the rest is of bounded size."""
 
     risk: RiskModel
     effort: EffortModel
@@ -63,7 +63,8 @@ class ModelBundle:
         folder = current_folder(spark, path)
         classifier = f"{folder}/{CLASSIFIER}"
         forests = [f"{CLASSIFIER}/{piece}" for piece in RiskModel.pieces(spark, classifier)]
-        require_pieces(spark, folder, [*forests, REGRESSOR, FEATURES, ASSIGNEES])
+        network = [f"{REGRESSOR}/{piece}" for piece in EffortModel.PIECES]
+        require_pieces(spark, folder, [*forests, *network, FEATURES, ASSIGNEES])
         if files.read_json(spark, f"{folder}/{FEATURES}") != list(FEATURE_NAMES.values()):
             raise BoardcastError(f"the bundle in {folder} was trained on other features")
         return cls(

@@ -4,6 +4,9 @@ Spark has no neural regressor, so training is data-parallel by weight averaging
 2017). In each pass every partition runs mini-batch Adam over its own rows from the same starting
 weights, and an aggregation averages the changes. Rows never leave the executors, and a pass is an
 ordinary deterministic job that Spark can retry in part.
+
+Every assignee's flag has its own weights, so those grow with the data. They are kept in a table
+and joined to the rows to score. Only the layers and a bounded number of flags are sent to tasks.
 """
 
 import logging
@@ -17,16 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardcast.errors import NotEnoughData
-from boardcast.models.network import NO_FLAG, Network
+from boardcast.models.network import Network, shuffled_batches, to_lists, to_matrix
 from boardcast.operators.extended_features import FEATURE_NAMES, model_inputs
+from boardcast.operators.joins import lookup
 from boardcast.operators.partitioning import laid_out_for_training
 from boardcast.operators.sampling import SEED
 from boardcast.sources import files
+from boardcast.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
-# Small partitions use smaller batches, so that a pass still takes about this many steps.
-FEWEST_STEPS = 40
+FLAGS_SCHEMA = "user_index int, flag_weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -36,9 +40,8 @@ class NetworkSettings:
     Training ends once ``patience`` passes in a row have each failed to lower the training loss by
     ``tolerance`` times the target's variance.
 
-    Each assignee flag has weights of its own up to ``most_flags`` assignees. Beyond that, flags
-    share weights as in feature hashing, which bounds the model that is sent to every task (4 MB by
-    default) while each assignee keeps their own history inputs.
+    The flags of the ``joint_flags`` busiest assignees are trained together with the layers, which
+    makes 4 MB of weights by default. Any others are fitted afterwards, where their rows lie.
     """
 
     hidden_layers: tuple[int, ...] = (64, 32)
@@ -47,9 +50,13 @@ class NetworkSettings:
     batch_size: int = 200
     tolerance: float = 0.002
     patience: int = 3
-    most_flags: int = 16_384
+    joint_flags: int = 16_384
     seed: int = SEED
 
+    def rate(self, pass_number: int) -> float:
+        """The learning rate of a pass, which falls so that the weights settle."""
+        return self.learning_rate / math.sqrt(pass_number)
+
 
 def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
@@ -62,125 +69,186 @@ class Scaling:
     Inputs are first put on a log scale, which tames very long texts and very busy assignees.
     """
 
+    row_count: int
     inputs: list[tuple[float, float]]
     target: tuple[float, float]
 
+    @classmethod
+    def fit(cls, rows: DataFrame) -> "Scaling":
+        """Measure the train rows."""
+        values = [*map(_signed_log, model_inputs(rows)), F.col("actual_days")]
+        moments = F.array(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values))
+        row_count, found = rows.agg(F.count("*"), moments).first()
+        if row_count == 0:
+            raise NotEnoughData("the effort network has no train rows to learn from")
+        *inputs, target = [(mean, spread if spread > 1e-9 else 1.0) for mean, spread in found]
+        return cls(row_count, inputs, target)
+
     def scaled_inputs(self, rows: DataFrame) -> Column:
         """The rows' inputs as one array, centred and at unit spread."""
         pairs = zip(model_inputs(rows), self.inputs, strict=True)
         return F.array(*((_signed_log(value) - mean) / spread for value, (mean, spread) in pairs))
 
 
-def _measure(rows: DataFrame) -> tuple[int, int, Scaling]:
-    """The numbers of train rows and of assignee flags, and the scaling, from one pass."""
-    values = [*map(_signed_log, model_inputs(rows)), F.col("actual_days")]
-    moments = F.array(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values))
-    row_count, last_flag, found = rows.agg(F.count("*"), F.max("user_index"), moments).first()
-    if row_count == 0:
-        raise NotEnoughData("the effort network has no train rows to learn from")
-    *inputs, target = [(mean, spread if spread > 1e-9 else 1.0) for mean, spread in found]
-    return row_count, last_flag + 1, Scaling(inputs, target)
-
-
-def _flag(network: Network) -> Column:
-    return F.coalesce(F.col("user_index") % network.flag_count, F.lit(NO_FLAG))
-
-
-def _training_pass(
-    examples: DataFrame,
-    row_count: int,
-    network: Network,
-    weights: np.ndarray,
-    number: int,
-    settings: NetworkSettings,
-) -> tuple[np.ndarray, float]:
-    """The weights after pass ``number`` over all examples, and its mean squared error."""
-    rate = settings.learning_rate / math.sqrt(number)
-    batch_size, seed = settings.batch_size, [settings.seed, number]
-
-    def train_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = list(chunks)
-        if not chunks:
-            return
-        rows = pa.concat_batches(chunks)
-        inputs = rows["inputs"].flatten().to_numpy().reshape(len(rows), -1)
-        flags, targets = rows["flag"].to_numpy(), rows["target"].to_numpy()
-        steps = min(len(rows), max(FEWEST_STEPS, len(rows) // batch_size))
-        draws = np.array_split(np.random.default_rng(seed).permutation(len(rows)), steps)
-        batches = [(inputs[draw], flags[draw], targets[draw]) for draw in draws]
-        trained, squared_error = network.train(weights, batches, rate)
-        # The error travels as one more position after the weights' changes.
-        amounts = np.append((trained - weights).astype(np.float64) * len(rows), squared_error)
-        positions = np.flatnonzero(amounts)
-        yield pa.record_batch({"position": positions, "amount": amounts[positions]})
-
-    sums = (
-        examples.mapInArrow(train_partition, "position bigint, amount double")
-        .groupBy("position")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    means = np.zeros(len(weights) + 1)
-    means[sums["position"].to_numpy()] = sums["amount"].to_numpy() / row_count
-    return (weights + means[:-1]).astype(np.float32), float(means[-1])
+class _Trainer:
+    """Runs passes over the scaled train rows.
+
+    A row's ``flag`` is its assignee's place among the busiest. All other assignees share one more
+    flag, until :meth:`flag_table` gives each their own.
+    """
+
+    def __init__(self, rows: DataFrame, scaling: Scaling, settings: NetworkSettings):
+        self._spark, self._scaling, self._settings = rows.sparkSession, scaling, settings
+        self.network = Network((len(FEATURE_NAMES), *settings.hidden_layers, 1))
+
+        workloads = rows.groupBy("user_index").count().orderBy(F.desc("count"), "user_index")
+        busiest = workloads.limit(settings.joint_flags).toArrow()
+        self._busiest = busiest["user_index"]
+        self._has_others = busiest["count"].to_numpy().sum() < scaling.row_count
+        self.weights = self.network.initial_weights(len(busiest) + 1, settings.seed)
+
+        places = pa.table({"user_index": self._busiest, "flag": np.arange(len(busiest))})
+        mean, spread = scaling.target
+        scaled = lookup(rows, self._spark.createDataFrame(places), "user_index").select(
+            "task_id",
+            "user_index",
+            F.coalesce("flag", F.lit(len(busiest))).alias("flag"),
+            scaling.scaled_inputs(rows).cast("array<float>").alias("inputs"),
+            ((F.col("actual_days") - mean) / spread).cast("float").alias("target"),
+        )
+        self._examples = laid_out_for_training(scaled, scaling.row_count)
+
+    def run_pass(self, number: int) -> float:
+        """Update the weights by one pass over all rows, and return its mean squared error."""
+        network, weights, settings = self.network, self.weights, self._settings
+        rate, batch_size, seed = settings.rate(number), settings.batch_size, settings.seed
+
+        def train_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (chunks := list(chunks)):
+                return
+            rows = pa.concat_batches(chunks)
+            inputs = to_matrix(rows["inputs"], network.widths[0])
+            columns = inputs, rows["flag"].to_numpy(), rows["target"].to_numpy()
+            batches = shuffled_batches(columns, batch_size, [seed, number])
+            trained, squared_error = network.train(weights, batches, rate)
+            # The error travels as one more position after the weights' changes.
+            amounts = np.append((trained - weights).astype(np.float64) * len(rows), squared_error)
+            positions = np.flatnonzero(amounts)
+            yield pa.record_batch({"position": positions, "amount": amounts[positions]})
+
+        sums = (
+            self._examples.mapInArrow(train_partition, "position bigint, amount double")
+            .groupBy("position")
+            .agg(F.sum("amount").alias("amount"))
+            .toArrow()
+        )
+        means = np.zeros(len(weights) + 1)
+        means[sums["position"].to_numpy()] = sums["amount"].to_numpy() / self._scaling.row_count
+        self.weights = (weights + means[:-1]).astype(np.float32)
+        return float(means[-1])
+
+    def flag_table(self, passes: int) -> DataFrame:
+        """Every train assignee's flag weights, once the joint training has ended."""
+        joint = self.network.parts(self.weights)[1][:-1]
+        columns = {"user_index": self._busiest, "flag_weights": to_lists(joint)}
+        table = self._spark.createDataFrame(pa.table(columns))
+        return table.unionByName(self._fit_other_flags(passes)) if self._has_others else table
+
+    def _fit_other_flags(self, passes: int) -> DataFrame:
+        """Train each remaining assignee's flag on from the shared one, for as many passes.
+
+        With the layers fixed, flags are independent of each other, so a partition can finish its
+        own. None of these assignees holds more than ``1 / joint_flags`` of the rows.
+        """
+        network, settings = self.network, self._settings
+        rate, batch_size, seed = settings.rate(passes), settings.batch_size, settings.seed
+        layers, flags = network.parts(self.weights)
+        shared_flag = flags[-1].copy()
+
+        def fit_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (chunks := list(chunks)):
+                return
+            rows = pa.concat_batches(chunks)
+            people, places = np.unique(rows["user_index"].to_numpy(), return_inverse=True)
+            inputs = to_matrix(rows["inputs"], network.widths[0])
+            columns = inputs, places, rows["target"].to_numpy()
+            weights = np.concatenate([layers, np.tile(shared_flag, len(people))])
+            for number in range(passes):
+                batches = shuffled_batches(columns, batch_size, [seed, number])
+                weights, _ = network.train(weights, batches, rate, flags_only=True)
+            own_flags = to_lists(network.parts(weights)[1])
+            yield pa.record_batch({"user_index": people, "flag_weights": own_flags})
+
+        return checkpointed(
+            self._examples.where(F.col("flag") == len(self._busiest))
+            .repartition(self._examples.rdd.getNumPartitions(), "user_index")
+            .sortWithinPartitions("task_id")
+            .mapInArrow(fit_partition, FLAGS_SCHEMA)
+        )
 
 
 @dataclass(frozen=True)
 class EffortModel:
-    """A trained network, the scaling it expects and the number of passes it took."""
+    """A trained network: its layers' weights, its table of flag weights and its scaling."""
+
+    PIECES = ("network.json", "flags")
 
     network: Network
-    weights: np.ndarray
+    layers: np.ndarray
+    flags: DataFrame
     scaling: Scaling
     passes: int
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: NetworkSettings = NetworkSettings()) -> "EffortModel":
         """Learn ``actual_days`` from encoded train rows by squared error."""
-        row_count, flag_count, scaling = _measure(rows)
-        widths = (len(FEATURE_NAMES), *settings.hidden_layers, 1)
-        network = Network(widths, min(flag_count, settings.most_flags))
-        mean, spread = scaling.target
-        scaled = rows.select(
-            "task_id",
-            scaling.scaled_inputs(rows).cast("array<float>").alias("inputs"),
-            _flag(network).alias("flag"),
-            ((F.col("actual_days") - mean) / spread).cast("float").alias("target"),
-        )
-        examples = laid_out_for_training(scaled, row_count).drop("task_id")
-
-        weights = network.initial_weights(settings.seed)
+        scaling = Scaling.fit(rows)
+        trainer = _Trainer(rows, scaling, settings)
         lowest_loss, stalled, passes = math.inf, 0, 0
         while passes < settings.most_passes and stalled < settings.patience:
             passes += 1
-            weights, loss = _training_pass(examples, row_count, network, weights, passes, settings)
+            loss = trainer.run_pass(passes)
             stalled = 0 if loss < lowest_loss - settings.tolerance else stalled + 1
             lowest_loss = min(loss, lowest_loss)
             log.debug("effort network pass %d: loss %.5f", passes, loss)
         log.info("effort network trained in %d passes", passes)
-        return cls(network, weights, scaling, passes)
+        layers = trainer.network.parts(trainer.weights)[0].copy()
+        return cls(trainer.network, layers, trainer.flag_table(passes), scaling, passes)
 
     def score(self, encoded: DataFrame, name: str = "effort_days") -> DataFrame:
         """Add each encoded row's estimated days, neither rounded nor clamped."""
-        network, weights = self.network, self.weights
+        network, layers = self.network, self.layers
 
         @F.arrow_udf("double")
-        def forward(inputs: pa.Array, flags: pa.Array) -> pa.Array:
-            matrix = inputs.flatten().to_numpy().reshape(len(inputs), network.widths[0])
-            return pa.array(network.predict(weights, matrix, flags.to_numpy()))
+        def forward(inputs: pa.Array, own_flags: pa.Array) -> pa.Array:
+            matrices = map(to_matrix, (inputs, own_flags), network.widths)
+            return pa.array(network.predict(layers, *matrices))
 
+        no_flag = F.array_repeat(F.lit(0).cast("float"), network.widths[1])
+        output = forward(self.scaling.scaled_inputs(encoded), F.coalesce("flag_weights", no_flag))
         mean, spread = self.scaling.target
-        output = forward(self.scaling.scaled_inputs(encoded), _flag(network))
-        return encoded.withColumn(name, output * spread + mean)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one new JSON file."""
-        files.write_json(spark, path, {**asdict(self), "weights": self.weights.tolist()})
+        flagged = lookup(encoded, self.flags, "user_index")
+        return flagged.select(*encoded.columns, (output * spread + mean).alias(name))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a folder that holds none yet."""
+        network = {
+            "widths": self.network.widths,
+            "layers": self.layers.tolist(),
+            "scaling": asdict(self.scaling),
+            "passes": self.passes,
+        }
+        files.write_json(spark, f"{folder}/network.json", network)
+        self.flags.write.parquet(f"{folder}/flags")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "EffortModel":
-        """Read the file that :meth:`save` wrote."""
-        saved = files.read_json(spark, path)
-        network = Network(tuple(saved["network"]["widths"]), saved["network"]["flag_count"])
-        weights = np.array(saved["weights"], np.float32)
-        return cls(network, weights, Scaling(**saved["scaling"]), saved["passes"])
+    def load(cls, spark: SparkSession, folder: str) -> "EffortModel":
+        """Read the model in ``folder``."""
+        saved = files.read_json(spark, f"{folder}/network.json")
+        return cls(
+            Network(tuple(saved["widths"])),
+            np.array(saved["layers"], np.float32),
+            spark.read.schema(FLAGS_SCHEMA).parquet(f"{folder}/flags"),
+            Scaling(**saved["scaling"]),
+            saved["passes"],
+        )

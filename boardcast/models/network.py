@@ -1,10 +1,12 @@
 """The arithmetic that one task does for the effort network: a forward pass and a pass of Adam."""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from boardcast.shipping import ship_with_tasks
 
@@ -15,7 +17,29 @@ MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.999
 EPSILON = 1e-8
 
-NO_FLAG = -1
+# Small partitions use smaller batches, so that a pass still takes this many steps.
+FEWEST_STEPS = 40
+
+# The inputs, flags and targets of a few rows.
+Batch = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """A column of lists of numbers as a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), width)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column of lists of numbers."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def shuffled_batches(rows: Batch, batch_size: int, seed: list[int]) -> Iterator[Batch]:
+    """All the rows once, in random order."""
+    count = len(rows[0])
+    steps = min(count, max(FEWEST_STEPS, count // batch_size))
+    for drawn in np.array_split(np.random.default_rng(seed).permutation(count), steps):
+        yield tuple(column[drawn] for column in rows)
 
 
 class _Adam:
@@ -28,76 +52,74 @@ class _Adam:
     def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
         """Move the given rows of the weights, in place, against their gradient."""
         self.steps += 1
-        self.mean[rows] = mean = MEAN_DECAY * self.mean[rows] + (1 - MEAN_DECAY) * gradient
+        mean = MEAN_DECAY * self.mean[rows] + (1 - MEAN_DECAY) * gradient
         square = SQUARE_DECAY * self.square[rows] + (1 - SQUARE_DECAY) * gradient**2
-        self.square[rows] = square
+        self.mean[rows], self.square[rows] = mean, square
         warm_up = math.sqrt(1 - SQUARE_DECAY**self.steps) / (1 - MEAN_DECAY**self.steps)
         self.weights[rows] -= self.rate * warm_up * mean / (np.sqrt(square) + EPSILON)
 
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a rectified network whose weights are kept in one flat array.
+    """The shape of a rectified network, with ``widths`` from the numeric inputs to the output.
 
-    ``widths`` runs from the numeric inputs to the single output. Besides those inputs a row sets
-    at most one of ``flag_count`` flags. It names that flag by number, or gives ``NO_FLAG``, so
-    that the first layer picks one row of weights instead of multiplying by zeros.
+    Besides those inputs a row sets one flag out of many. Rather than multiply by all the zeros,
+    the first layer adds that flag's row of weights. Weights are one flat array: the layers, then
+    as many flags' rows as are being trained.
     """
 
     widths: tuple[int, ...]
-    flag_count: int
 
     @property
     def _layer_sizes(self) -> list[int]:
         return [(fan_in + 1) * fan_out for fan_in, fan_out in pairwise(self.widths)]
 
-    def _views(self, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Each layer's matrix, whose last row is its bias, and the flags' matrix."""
-        *layers, flags = np.split(weights, np.cumsum(self._layer_sizes))
-        matrices = [layer.reshape(-1, width) for layer, width in zip(layers, self.widths[1:])]
-        return matrices, flags.reshape(self.flag_count, self.widths[1])
+    def parts(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Views of the layers' weights, still flat, and of the flags' rows."""
+        size = sum(self._layer_sizes)
+        return weights[:size], weights[size:].reshape(-1, self.widths[1])
+
+    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        """A view of each layer's matrix, whose last row is its bias."""
+        flat = np.split(weights, np.cumsum(self._layer_sizes))
+        return [layer.reshape(-1, width) for layer, width in zip(flat, self.widths[1:])]
 
-    def initial_weights(self, seed: int) -> np.ndarray:
+    def initial_weights(self, flag_count: int, seed: int) -> np.ndarray:
         """Glorot's uniform weights, with biases and flags starting at no effect."""
         random = np.random.default_rng(seed)
-        weights = np.zeros(sum(self._layer_sizes) + self.flag_count * self.widths[1], np.float32)
-        for layer in self._views(weights)[0]:
+        weights = np.zeros(sum(self._layer_sizes) + flag_count * self.widths[1], np.float32)
+        for layer in self._layers(weights):
             bound = math.sqrt(6 / sum(layer[:-1].shape))
             layer[:-1] = random.uniform(-bound, bound, layer[:-1].shape)
         return weights
 
-    def predict(self, weights: np.ndarray, inputs: np.ndarray, flags: np.ndarray) -> np.ndarray:
-        """The output for each row.
+    def predict(self, weights: np.ndarray, inputs: np.ndarray, own_flags: np.ndarray) -> np.ndarray:
+        """The output for each row, given its inputs and the weights of its own flag.
 
         A matrix product rounds a row differently depending on its neighbours. Adding the terms
         one by one gives equal rows exactly equal outputs, which ranking candidates relies on.
         """
-        layers, flag_rows = self._views(weights.astype(np.float64))
         signal = np.ascontiguousarray(inputs.T)
-        for depth, layer in enumerate(layers):
+        for depth, layer in enumerate(self._layers(weights.astype(np.float64))):
             total = np.repeat(layer[-1][:, None], len(inputs), axis=1)
             if depth == 0:
-                total += flag_rows[flags].T * (flags != NO_FLAG)
+                total += own_flags.T
             for unit, outgoing in zip(signal, layer):
                 total += outgoing[:, None] * unit
             signal = np.maximum(total, 0)
         return total[0]
 
     def train(
-        self,
-        weights: np.ndarray,
-        batches: list[tuple[np.ndarray, np.ndarray, np.ndarray]],
-        rate: float,
+        self, weights: np.ndarray, batches: Iterable[Batch], rate: float, flags_only: bool = False
     ) -> tuple[np.ndarray, float]:
-        """Step once per (inputs, flags, targets) batch. Gives the weights and squared error."""
+        """The weights after one step per batch, and the squared error met on the way."""
         weights = weights.copy()
-        layers, flag_rows = self._views(weights)
-        layer_steps = _Adam(weights[: sum(self._layer_sizes)], rate)
-        flag_steps = _Adam(flag_rows, rate)
+        layers = self._layers(weights)
+        layer_steps, flag_steps = (_Adam(part, rate) for part in self.parts(weights))
         squared_error = 0.0
         for inputs, flags, targets in batches:
             signals = [inputs]
-            total = inputs @ layers[0][:-1] + layers[0][-1] + flag_rows[flags]
+            total = inputs @ layers[0][:-1] + layers[0][-1] + flag_steps.weights[flags]
             for layer in layers[1:]:
                 signals.append(np.maximum(total, 0))
                 total = signals[-1] @ layer[:-1] + layer[-1]
@@ -106,10 +128,11 @@ class Network:
 
             blame, gradients = error / len(targets), []
             for depth in reversed(range(len(layers))):
-                gradients[:0] = (signals[depth].T @ blame).ravel(), blame.sum(axis=0)
+                gradients = [(signals[depth].T @ blame).ravel(), blame.sum(axis=0), *gradients]
                 if depth > 0:
                     blame = (blame @ layers[depth][:-1].T) * (signals[depth] > 0)
-            layer_steps.step(np.concatenate(gradients))
+            if not flags_only:
+                layer_steps.step(np.concatenate(gradients))
             raised = np.unique(flags)
             flag_steps.step((raised[:, None] == flags).astype(blame.dtype) @ blame, raised)
         return weights, squared_error

@@ -13,10 +13,9 @@ from boardcast.operators import candidates, extended_features
 from boardcast.operators.audits import select_ids
 from boardcast.operators.history import HISTORY_COLUMNS, attach_history, serving_history
 from boardcast.operators.imports import import_inputs
-from boardcast.operators.lifecycle import labelled, read_lifecycle
+from boardcast.operators.lifecycle import labelled, task_lifecycle
 from boardcast.operators.partitioning import spread
 from boardcast.operators.training_sets import training_history
-from boardcast.sources.base import Source
 from boardcast.sources.scratch import checkpointed
 
 
@@ -72,15 +71,19 @@ def reassign_backlog(lifecycle: DataFrame, users: DataFrame, bundle: ModelBundle
 
 
 def replay(
-    source: Source, bundle: ModelBundle, task_ids: Collection[int] | None = None
+    tasks: DataFrame,
+    transitions: DataFrame,
+    board_columns: DataFrame,
+    bundle: ModelBundle,
+    task_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """Score the given stored tasks, or all, as the audit does, and flag low risks.
 
     The audit feeds the models no assignee history. ``risk_with_history`` shows what difference
     the history that training saw would have made.
     """
-    encoded = extended_features.audit_inputs(source.read("tasks"), bundle.assignees)
-    lifecycle = checkpointed(read_lifecycle(source, encoded))
+    encoded = extended_features.audit_inputs(tasks, bundle.assignees)
+    lifecycle = checkpointed(task_lifecycle(encoded, transitions, board_columns))
     history = training_history(labelled(lifecycle)).select("assignee_id", *HISTORY_COLUMNS)
     informed = attach_history(spread(select_ids(lifecycle, "task_id", task_ids)), history)
     uninformed = bundle.risk.score(informed, "risk_with_history").drop(*HISTORY_COLUMNS)

@@ -7,11 +7,16 @@ from boardcast.operators import basic_features, extended_features, requests, tra
 from boardcast.operators.history import serving_history
 from boardcast.operators.imports import import_inputs
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES, labelled, read_lifecycle
+from boardcast.operators.partitioning import spread
 from boardcast.sources.folder import FolderSource
 from boardcast.sources.schemas import BOARD_TABLES
 from boardcast.sources.scratch import checkpointed, scratch_path
 
 
+def _documents(source: FolderSource) -> DataFrame:
+    return spread(training_sets.task_documents(source.read("tasks")))
+
+
 def _training_assignees(source: FolderSource) -> DataFrame:
     return extended_features.assignee_index(labelled(read_lifecycle(source)))
 
@@ -20,8 +25,7 @@ def basic_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The basic training set's non-zero cells: priority flags, three numbers and text weights."""
     source = FolderSource(spark, folder)
     return basic_features.basic_feature_matrix(
-        training_sets.basic_training_set(*source.read_all(BOARD_TABLES)),
-        training_sets.task_documents(source.read("tasks")),
+        training_sets.basic_training_set(*source.read_all(BOARD_TABLES)), _documents(source)
     )
 
 
@@ -30,7 +34,7 @@ def basic_request_features(spark: SparkSession, folder: str) -> DataFrame:
     source = FolderSource(spark, folder)
     checked = requests.validate_basic(requests.distinct_requests(source.read("basic_requests")))
     return basic_features.basic_request_features(
-        checkpointed(requests.accepted(checked)), training_sets.task_documents(source.read("tasks"))
+        checkpointed(requests.accepted(checked)), _documents(source)
     )
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boardcast.operators.estimates import encoder_sizes, frequent_terms
+from boardcast.operators.partitioning import spread
 from boardcast.operators.training_sets import task_documents
 from boardcast.operators.vocabulary import TextEncoder, learn_vocabulary
 from boardcast.sources.folder import FolderSource
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return task_documents(FolderSource(spark, folder).read("tasks"))
+    return spread(task_documents(FolderSource(spark, folder).read("tasks")))
 
 
 def text_vocabulary(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardcast.errors import SourceError
@@ -21,14 +23,16 @@ INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint", "decimal(20,0)"}
 class DatabaseTable:
     """A table's name in the database, and the database column behind each declared column.
 
-    The first column is the id by whose ranges the table is read in parallel.
+    ``split_by`` is the id or time column by whose ranges the table is read in parallel.
     """
 
     name: str
     columns: Mapping[str, str]
+    split_by: str = "id"
 
 
-# Table and column names in the tracker's database. Its move log keeps no separate arrival time.
+# Table and column names in the tracker's database. Its move log keeps no separate arrival time,
+# and is split by time because a single task can hold much of it.
 TRACKER_LAYOUT = {
     "tasks": DatabaseTable(
         "tarea",
@@ -52,6 +56,7 @@ TRACKER_LAYOUT = {
             "changed_at": "cambiado_en",
             "logged_at": "cambiado_en",
         },
+        split_by="cambiado_en",
     ),
     "board_columns": DatabaseTable(
         "columna_kanban", {"column_id": "id", "project_id": "proyecto_id", "column_order": "orden"}
@@ -60,8 +65,18 @@ TRACKER_LAYOUT = {
 }
 
 
+def _ranges(column: str, low, high, count: int) -> list[str]:
+    """Conditions that between them match every row once, also nulls and rows added meanwhile."""
+    if low is None:
+        return ["1 = 1"]
+    cuts = sorted({low + (high - low) * place // count for place in range(1, count)}) or [low]
+    cuts = [f"'{cut}'" if isinstance(cut, datetime) else cut for cut in cuts]
+    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
 class JdbcSource(Source):
-    """A database read over JDBC, each table in ``partitions`` id ranges at once.
+    """A database read over JDBC, each table in ``partitions`` ranges at once.
 
     ``options`` go to Spark's JDBC reader, which is how the caller supplies credentials.
     """
@@ -77,35 +92,26 @@ class JdbcSource(Source):
         super().__init__(spark)
         self.layout = layout
         self.partitions = partitions
-        self._options = {
-            "url": url,
-            "preferTimestampNTZ": "true",
-            "fetchsize": "10000",
-            **(options or {}),
-        }
+        self._url = url
+        self._options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **(options or {})}
 
     def read(self, table: str) -> DataFrame:
         if table not in self.layout:
             raise SourceError(f"table {table} is missing")
-        columns = self.layout[table].columns
-        key = next(iter(columns.values()))
-        id_range = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.layout[table].name}"
-        low, high = self._reader(query=id_range).load().first()
-        rows = self._reader(
-            dbtable=self.layout[table].name,
-            partitionColumn=key,
-            lowerBound=int(low or 0),
-            upperBound=int(high or 0),
-            numPartitions=self.partitions,
-        ).load()
-        declared = TABLES[table].items()
-        return rows.select([F.col(columns[name]).cast(kind).alias(name) for name, kind in declared])
+        stored = self.layout[table]
+        split_by = stored.split_by
+        extent = f"SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {stored.name}"
+        low, high = self._load(f"({extent}) extent").first()
+        rows = self._load(stored.name, _ranges(split_by, low, high, self.partitions))
+        return rows.select(
+            [F.col(stored.columns[c]).cast(kind).alias(c) for c, kind in TABLES[table].items()]
+        )
 
     def stored_types(self, table: str) -> dict[str, str] | None:
         if table not in self.layout:
             return None
         try:
-            schema = self._reader(dbtable=self.layout[table].name).load().schema
+            schema = self._load(self.layout[table].name).schema
         except Py4JJavaError as error:
             if UNKNOWN_TABLE_ERROR in str(error):
                 return None
@@ -124,5 +130,5 @@ class JdbcSource(Source):
             or (stored.startswith("timestamp") and declared in ("timestamp_ntz", "date"))
         )
 
-    def _reader(self, **options: str | int) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**{**self._options, **options})
+    def _load(self, table: str, ranges: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self._url, table, predicates=ranges, properties=self._options)

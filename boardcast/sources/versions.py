@@ -46,7 +46,7 @@ class Draft:
         return Version(self._number, self.folder, self.details)
 
     def remove(self) -> None:
-        """Remove the folder, once later versions no longer need it."""
+        """Remove the folder, because it was abandoned or no later version needs it."""
         self._own.remove()
 
 
@@ -73,5 +73,9 @@ def current_folder(spark: SparkSession, path: str) -> str:
 def publishing(spark: SparkSession, path: str) -> Iterator[Draft]:
     """Replace the output at ``path`` with what the block writes, unless the block fails."""
     draft = Draft(spark, path, current_version(spark, path))
-    yield draft
+    try:
+        yield draft
+    except Exception:
+        draft.remove()
+        raise
     draft.publish()

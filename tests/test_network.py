@@ -5,16 +5,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardcast.models.effort import EffortModel, NetworkSettings
-from boardcast.models.network import NO_FLAG, Network
-from tests.comparison import records
+from boardcast.models.network import Network
+from tests.comparison import keyed, records
 
-NETWORK = Network(widths=(3, 5, 4, 1), flag_count=4)
+NETWORK = Network(widths=(3, 5, 4, 1))
+
+
+def predict(weights, inputs, flags):
+    layers, flag_weights = NETWORK.parts(weights)
+    return NETWORK.predict(layers, inputs, flag_weights[flags])
 
 
 @pytest.fixture
 def example():
     random = np.random.default_rng(3)
-    weights = random.normal(size=len(NETWORK.initial_weights(0)))
+    weights = random.normal(size=len(NETWORK.initial_weights(flag_count=4, seed=0)))
     return weights, random.normal(size=(50, 3)), random.integers(0, 3, 50), random.normal(size=50)
 
 
@@ -22,7 +27,7 @@ def test_a_step_goes_against_the_numerical_gradient(example):
     weights, inputs, flags, targets = example
 
     def loss(at):
-        return np.square(NETWORK.predict(at, inputs, flags) - targets).sum()
+        return np.square(predict(at, inputs, flags) - targets).sum()
 
     nudges = np.eye(len(weights)) * 1e-6
     gradient = np.array([loss(weights + nudge) - loss(weights - nudge) for nudge in nudges])
@@ -33,16 +38,17 @@ def test_a_step_goes_against_the_numerical_gradient(example):
 
 def test_a_rows_output_is_exactly_the_same_in_any_batch(example):
     weights, inputs, flags, _ = example
-    together = NETWORK.predict(weights, inputs, flags)
-    alone = [NETWORK.predict(weights, inputs[[row]], flags[[row]])[0] for row in range(50)]
+    together = predict(weights, inputs, flags)
+    alone = [predict(weights, inputs[[row]], flags[[row]])[0] for row in range(50)]
     assert together.tolist() == alone
 
 
-def test_no_flag_adds_nothing(example):
-    weights, inputs, flags, _ = example
-    without_flags = np.concatenate([weights[:-20], np.zeros(20)])
-    unflagged = NETWORK.predict(weights, inputs, np.full(50, NO_FLAG))
-    assert unflagged.tolist() == NETWORK.predict(without_flags, inputs, flags).tolist()
+def test_flags_can_be_trained_with_the_layers_fixed(example):
+    weights, *batch = example
+    trained, _ = NETWORK.train(weights, [batch], rate=0.01, flags_only=True)
+    layer_changes, flag_changes = NETWORK.parts(trained - weights)
+    assert not layer_changes.any()
+    assert flag_changes.any(axis=1).tolist() == [True, True, True, False]
 
 
 @pytest.fixture
@@ -57,15 +63,24 @@ def tasks(spark):
     )
 
 
-@pytest.mark.parametrize("most_flags", [100, 4])
-def test_it_learns_curves_and_assignees_on_held_out_tasks(tasks, most_flags):
-    model = EffortModel.fit(tasks.where("task_id >= 500"), NetworkSettings(most_flags=most_flags))
+def held_out_error(model, tasks):
     unseen = records(model.score(tasks.where("task_id < 500")))
-    assert np.mean([abs(row["effort_days"] - row["actual_days"]) for row in unseen]) < 0.3
-    assert model.network.flag_count == min(10, most_flags)
+    return np.mean([abs(row["effort_days"] - row["actual_days"]) for row in unseen])
+
+
+def test_it_learns_curves_and_assignees_on_held_out_tasks(tasks):
+    model = EffortModel.fit(tasks.where("task_id >= 500"))
+    assert held_out_error(model, tasks) < 0.3
     assert 1 < model.passes < 100
 
 
+def test_assignees_beyond_the_joint_flags_get_their_own_weights_too(tasks):
+    model = EffortModel.fit(tasks.where("task_id >= 500"), NetworkSettings(joint_flags=6))
+    flags = keyed(model.flags, "user_index")
+    assert len({tuple(row["flag_weights"]) for row in flags.values()}) == len(flags) == 10
+    assert held_out_error(model, tasks.where("user_index >= 6")) < 0.3
+
+
 def test_training_stops_at_the_most_passes_and_extreme_inputs_stay_finite(spark, tasks):
     model = EffortModel.fit(tasks, NetworkSettings(most_passes=2))
     extremes = [(2.0**63, None), (-(2.0**63), 3), (float("nan"), 0), (None, 9)]

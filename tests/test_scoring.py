@@ -123,9 +123,9 @@ def test_leaving_out_unsplittable_inputs_changes_no_tree(spark):
 
 
 def test_loading_names_every_missing_piece(spark, extended, tmp_path):
-    lost = shutil.ignore_patterns("forest-2", "regressor.json", "assignees")
+    lost = shutil.ignore_patterns("forest-2", "flags", "assignees")
     shutil.copytree(current_folder(spark, extended.path), tmp_path / "damaged", ignore=lost)
-    with pytest.raises(MissingModel, match="classifier/forest-2/data, regressor.json, assignees$"):
+    with pytest.raises(MissingModel, match="classifier/forest-2/data, regressor/flags, assignees$"):
         ModelBundle.load(spark, str(tmp_path / "damaged"))
     with pytest.raises(MissingModel, match="classifier.*regressor.*feature_names.*assignees"):
         ModelBundle.load(spark, str(tmp_path / "nowhere"))

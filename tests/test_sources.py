@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from boardcast.cli import open_source
 from boardcast.errors import BoardcastError, SourceError
@@ -53,7 +54,8 @@ def database(spark, tmp_path_factory):
 
 def test_a_snapshot_of_a_database_feeds_the_other_jobs(spark, database, tmp_path):
     source = JdbcSource(spark, database, partitions=3)
-    assert source.read("tasks").rdd.getNumPartitions() == 3
+    for table in ("tasks", "transitions"):
+        assert source.read(table).select(F.spark_partition_id()).collect() == [(0,), (2,)]
     take_snapshot(source, str(tmp_path))
 
     tasks = keyed(read_lifecycle(open_source(spark, str(tmp_path))), "task_id")
