@@ -31,9 +31,11 @@ def answer_basic(requests: DataFrame, model: BasicModel) -> DataFrame:
     )
 
 
-def score_slots(slots: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Risk, effort and due date for the slots of extended requests, which carry their history."""
-    encoded = extended_features.serving_inputs(slots, bundle.assignees)
+def score_slots(
+    slots: DataFrame, bundle: ModelBundle, history: DataFrame | None = None
+) -> DataFrame:
+    """Risk, effort and due date for request slots, which carry their history unless it is given."""
+    encoded = extended_features.serving_inputs(slots, bundle.assignees, history)
     due_date = suggested_due_date(F.col("received_at"), F.col("effort_days"))
     scored = bundle.score(encoded).withColumn("suggested_due_date", due_date)
     return scored.select("request_id", *candidates.SLOT_COLUMNS)
@@ -43,20 +45,18 @@ def score_extended(
     requests: DataFrame, history: DataFrame, bundle: ModelBundle, use_text_length: bool = False
 ) -> DataFrame:
     """The scored slots of each valid extended request, given the serving history."""
-    slots = extended_features.request_slots(requests, use_text_length)
-    return score_slots(extended_features.with_serving_history(slots, history), bundle)
+    return score_slots(extended_features.request_slots(requests, use_text_length), bundle, history)
 
 
 def reassign_backlog(lifecycle: DataFrame, users: DataFrame, bundle: ModelBundle) -> DataFrame:
     """For every open task, whether one of its project's most experienced people should take it."""
     tasks = checkpointed(lifecycle.drop("title", "description"))
     requests = checkpointed(candidates.backlog_requests(tasks, users))
-    slots = extended_features.with_serving_history(
-        candidates.expand_slots(requests), serving_history(tasks)
+    encoded = extended_features.serving_inputs(
+        candidates.expand_slots(requests), bundle.assignees, serving_history(tasks)
     )
-    scored = bundle.score(extended_features.serving_inputs(slots, bundle.assignees))
     return (
-        candidates.recommendations(scored, "task_id")
+        candidates.recommendations(bundle.score(encoded), "task_id")
         .join(requests.select("task_id", "candidates"), "task_id")
         .select(
             "task_id",
@@ -98,12 +98,13 @@ def replay(
     )
 
 
-def diagnose_assignees(training_set: DataFrame, users: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Each assignee's mean predicted risk beside their real late rate, over the training set."""
-    encoded = extended_features.encode(training_set, bundle.assignees)
+def diagnose_assignees(tasks: DataFrame, users: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Each assignee's mean predicted risk beside their real late rate, over ``extended_tasks``."""
+    tasks = checkpointed(tasks)
+    encoded = extended_features.encode(spread(tasks), bundle.assignees, training_history(tasks))
     missed = (F.col("is_late") == 1) & advice.is_low_risk(F.col("risk"))
     return (
-        bundle.risk.score(spread(checkpointed(encoded)))
+        bundle.risk.score(encoded)
         .groupBy("assignee_id")
         .agg(
             F.count("*").alias("completed_count"),

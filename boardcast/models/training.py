@@ -16,7 +16,6 @@ from boardcast.models.effort import EffortModel, NetworkSettings
 from boardcast.models.forest import ForestSettings, ForestTrainer
 from boardcast.operators import evaluation
 from boardcast.operators.extended_features import assignee_index, encode
-from boardcast.operators.history import attach_history
 from boardcast.operators.partitioning import spread
 from boardcast.operators.sampling import Split, held_out, stratify
 from boardcast.operators.training_sets import FEWEST_EXTENDED_ROWS, training_history
@@ -79,7 +78,7 @@ def prepare_extended(split: Split, history_from_train: bool = False) -> tuple[Sp
     split = replace(split, rows=checkpointed(split.rows))
     assignees = checkpointed(assignee_index(split.rows))
     history = training_history(split.train if history_from_train else split.rows)
-    rows = encode(attach_history(split.rows, history), assignees)
+    rows = encode(split.rows, assignees, history)
     return replace(split, rows=checkpointed(rows)), assignees
 
 

@@ -11,6 +11,7 @@ from boardcast.functions.numbers import percentage
 from boardcast.operators.joins import lookup, salted_join
 from boardcast.operators.lifecycle import final_columns, finished, with_due_date
 from boardcast.operators.ordering import with_row_number
+from boardcast.sources.scratch import checkpointed
 
 
 def select_ids(rows: DataFrame, column: str, ids: Collection[int] | None) -> DataFrame:
@@ -120,18 +121,17 @@ def label_disagreements(milestones: DataFrame, as_of: date) -> DataFrame:
 
 def reopened_tasks(tasks: DataFrame, transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
     """Tasks that went back to a working column after finishing, labelled by both finishes."""
-    finals = final_columns(board_columns).select("column_id", F.lit(True).alias("is_final"))
-    columns = board_columns.join(finals, "column_id", "left").select(
-        F.col("column_id").alias("to_column_id"), F.col("is_final").isNotNull().alias("is_final")
-    )
-    moves = lookup(transitions, columns, "to_column_id", how="inner")
-    finishing_moves, working_moves = moves.where("is_final"), moves.where(~F.col("is_final"))
+    target = F.col("column_id").alias("to_column_id")
+    final = final_columns(board_columns).select(target)
+    working = board_columns.select(target).join(final, "to_column_id", "left_anti")
+    finishing_moves = lookup(transitions, final, "to_column_id", how="left_semi")
     finishes = finishing_moves.groupBy("task_id").agg(
         F.min("changed_at").alias("finished_at"), F.max("changed_at").alias("last_finished_at")
     )
+    moves = salted_join(transitions, finishes, "task_id", how="inner")
+    later_moves = moves.where(F.col("changed_at") > F.col("finished_at")).drop("logged_at")
     reopened = (
-        salted_join(working_moves, finishes, "task_id", how="inner")
-        .where(F.col("changed_at") > F.col("finished_at"))
+        lookup(checkpointed(later_moves), working, "to_column_id", how="left_semi")
         .groupBy("task_id", "finished_at", "last_finished_at")
         .agg(
             F.min("changed_at").alias("reopened_at"),

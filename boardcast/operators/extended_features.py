@@ -12,7 +12,7 @@ from boardcast.functions import text
 from boardcast.functions.numbers import finite_or_zero, or_zero
 from boardcast.operators.basic_features import matrix_cells
 from boardcast.operators.candidates import expand_slots
-from boardcast.operators.history import attach_history, of_people
+from boardcast.operators.history import HISTORY_COLUMNS, of_people
 from boardcast.operators.joins import lookup
 from boardcast.operators.lifecycle import DEFAULT_PRIORITY, with_assignee_id
 from boardcast.operators.ordering import index_of_values
@@ -39,16 +39,24 @@ def assignee_index(training_rows: DataFrame) -> DataFrame:
 
 
 def encode(
-    rows: DataFrame, assignees: DataFrame, other_priorities_as: str | None = None
+    rows: DataFrame,
+    assignees: DataFrame,
+    history: DataFrame | None = None,
+    other_priorities_as: str | None = None,
 ) -> DataFrame:
-    """Add the priority flags and ``user_index``.
+    """Add the priority flags, ``user_index`` and, from a ``history``, its figures or else zeros.
 
     A priority that is none of the three sets no flag, or that of ``other_priorities_as``.
     """
     sent = F.col("priority")
     priority = F.when(sent.isin(*PRIORITY_FLAGS.values()), sent).otherwise(other_priorities_as)
     flags = {flag: priority.eqNullSafe(name).cast("int") for flag, name in PRIORITY_FLAGS.items()}
-    return lookup(rows.withColumns(flags), assignees, "assignee_id")
+    if history is None:
+        return lookup(rows, assignees, "assignee_id").withColumns(flags)
+    # Joining the two tables of people first leaves a single join for the far more numerous rows.
+    people = assignees.join(history.select("assignee_id", *HISTORY_COLUMNS), "assignee_id", "full")
+    figures = {column: or_zero(column) for column in HISTORY_COLUMNS}
+    return lookup(rows, people, "assignee_id").withColumns({**flags, **figures})
 
 
 def model_inputs(rows: DataFrame) -> list[Column]:
@@ -103,7 +111,8 @@ def audit_inputs(tasks: DataFrame, assignees: DataFrame) -> DataFrame:
             "text_length": F.length(text.strip(text.full_text())),
         }
     )
-    return encode(sized.drop("title", "description"), assignees, DEFAULT_PRIORITY)
+    without_text = sized.drop("title", "description")
+    return encode(without_text, assignees, other_priorities_as=DEFAULT_PRIORITY)
 
 
 def request_slots(requests: DataFrame, use_text_length: bool = False) -> DataFrame:
@@ -124,11 +133,10 @@ def request_slots(requests: DataFrame, use_text_length: bool = False) -> DataFra
     return expand_slots(sized.drop("title", "description"))
 
 
-def with_serving_history(slots: DataFrame, history: DataFrame) -> DataFrame:
-    """Look up each slot's serving history. Nobody, and the unassigned pool, get zeros."""
-    return attach_history(slots, of_people(history))
+def serving_inputs(slots: DataFrame, assignees: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Encode slots as the service does. Without a ``history`` they must carry their own figures.
 
-
-def serving_inputs(slots: DataFrame, assignees: DataFrame) -> DataFrame:
-    """Encode slots as the service does, which reads any unknown priority as the default one."""
-    return encode(slots, assignees, DEFAULT_PRIORITY)
+    Any unknown priority is read as the default one, and the unassigned pool has no history.
+    """
+    history = None if history is None else of_people(history)
+    return encode(slots, assignees, history, other_priorities_as=DEFAULT_PRIORITY)

@@ -7,7 +7,8 @@ from pyspark.sql.types import ArrayType, StringType
 from boardcast.functions.numbers import or_zero
 from boardcast.sources.scratch import checkpointed
 
-MOST_BROADCAST_BYTES = 64 * 2**20
+# The most of a table that is held in memory at once, whether broadcast or as one task's share.
+MOST_HASHED_BYTES = 64 * 2**20
 WORD_BYTES = 8
 
 # Hot keys are looked for among one row in a hundred. Any key but the thousand commonest holds
@@ -29,6 +30,10 @@ def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_plainly_small(rows: DataFrame) -> bool:
     """Whether Spark can tell from file sizes alone that the rows are within its limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -50,7 +55,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     """
     if _is_plainly_small(rows):
         return _join(rows, table, how, key)
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_SALTS)
+    salts = min(_shuffle_partitions(rows), MOST_SALTS)
     is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key))
     salt_count = F.when(is_hot, salts).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
@@ -76,8 +81,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     :func:`salted_join`. Spark cannot estimate a table that comes out of joins, and would shuffle
     all ``rows`` before finding it small. Such a table is therefore computed and measured first.
     """
-    if not _is_plainly_small(table):
-        table = checkpointed(table)
-        if _broadcast_threshold(rows) < 0 or _measured_bytes(table) > MOST_BROADCAST_BYTES:
-            return salted_join(rows, table, key, how)
-    return _join(rows, F.broadcast(table), how, key)
+    if _is_plainly_small(table):
+        return _join(rows, F.broadcast(table), how, key)
+    table = checkpointed(table)
+    size = _measured_bytes(table)
+    if size <= MOST_HASHED_BYTES and _broadcast_threshold(rows) >= 0:
+        return _join(rows, F.broadcast(table), how, key)
+    if size <= MOST_HASHED_BYTES * _shuffle_partitions(rows):
+        # Each task's share of the table fits in memory, which spares sorting the rows.
+        table = table.hint("shuffle_hash")
+    return salted_join(rows, table, key, how)

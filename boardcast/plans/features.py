@@ -41,8 +41,10 @@ def basic_request_features(spark: SparkSession, folder: str) -> DataFrame:
 def extended_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The extended training set's non-zero cells: six numbers, priority and assignee flags."""
     tables = FolderSource(spark, folder).read_all(LIFECYCLE_TABLES)
-    rows = training_sets.extended_training_set(*tables)
-    encoded = extended_features.encode(rows, extended_features.assignee_index(rows))
+    tasks = checkpointed(training_sets.extended_tasks(*tables))
+    encoded = extended_features.encode(
+        tasks, extended_features.assignee_index(tasks), training_sets.training_history(tasks)
+    )
     return extended_features.feature_matrix(encoded)
 
 
@@ -53,9 +55,8 @@ def extended_request_features(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = source.read("extended_requests")
     checked = requests.validate_extended(requests.distinct_requests(deliveries))
     slots = checkpointed(extended_features.request_slots(requests.accepted(checked)))
-    informed = extended_features.with_serving_history(slots, serving_history(lifecycle))
     assignees = extended_features.assignee_index(labelled(lifecycle))
-    return extended_features.serving_inputs(informed, assignees).select(
+    return extended_features.serving_inputs(slots, assignees, serving_history(lifecycle)).select(
         "request_id",
         "slot",
         "assignee_id",

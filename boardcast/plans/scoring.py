@@ -8,7 +8,7 @@ from boardcast.models.bundle import ModelBundle
 from boardcast.models.scoring import diagnose_assignees, score_imports
 from boardcast.operators.candidates import advised_slots
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES
-from boardcast.operators.training_sets import extended_training_set
+from boardcast.operators.training_sets import extended_tasks
 from boardcast.plans.trained import trained_basic_model, trained_bundle
 from boardcast.sources.folder import FolderSource
 from boardcast.sources.scratch import scratch_path
@@ -45,8 +45,8 @@ def assignee_model_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the risk model has learned each assignee's pattern of delays."""
     source = FolderSource(spark, folder)
     bundle = ModelBundle.load(spark, trained_bundle(source))
-    training_set = extended_training_set(*source.read_all(LIFECYCLE_TABLES))
-    return diagnose_assignees(training_set, source.read("users"), bundle)
+    training_rows = extended_tasks(*source.read_all(LIFECYCLE_TABLES))
+    return diagnose_assignees(training_rows, source.read("users"), bundle)
 
 
 def backlog_reassignment(spark: SparkSession, folder: str) -> DataFrame:

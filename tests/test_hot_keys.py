@@ -60,16 +60,16 @@ def test_lookup_equals_a_plain_join(skewed, configure, how, threshold):
 
 def test_lookup_broadcasts_only_a_table_measured_to_fit(skewed, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
-    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 100_000)
+    monkeypatch.setattr(joins, "MOST_HASHED_BYTES", 100_000)
     keys = skewed.select("key").distinct()
 
-    def is_broadcast(payload):
-        joined = lookup(skewed, keys.withColumn("payload", payload), "key")
-        return "BroadcastHashJoin" in executed_plan(joined)
+    def plan(payload):
+        return executed_plan(lookup(skewed, keys.withColumn("payload", payload), "key"))
 
-    assert is_broadcast(F.lit("short"))
-    assert not is_broadcast(F.lit("long" * 30))
-    assert not is_broadcast(F.lit([1] * 20))
+    assert "BroadcastHashJoin" in plan(F.lit("short"))
+    assert "ShuffledHashJoin" in plan(F.lit("long" * 30))
+    assert "ShuffledHashJoin" in plan(F.lit([1] * 20))
+    assert "SortMergeJoin" in plan(F.lit("very long" * 200))
 
 
 def test_hot_keys_are_spread_even_when_their_rows_are_exact_copies(skewed):

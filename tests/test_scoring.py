@@ -23,7 +23,7 @@ from boardcast.models.forest import ForestSettings
 from boardcast.models.scoring import diagnose_assignees, score_imports
 from boardcast.operators.candidates import advised_slots, response_overview
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES
-from boardcast.operators.training_sets import extended_training_set
+from boardcast.operators.training_sets import extended_tasks
 from boardcast.plans.boards_sql import LIFECYCLE
 from boardcast.plans.features_sql import FEATURE_CATALOG, IMPORTED_TASK_FEATURES
 from boardcast.sources.folder import FolderSource
@@ -248,8 +248,8 @@ def test_diagnosis_summarises_the_training_predictions(source, awkward, extended
         }
         for person, rows in tasks.items()
     ]
-    training_set = extended_training_set(*source.read_all(LIFECYCLE_TABLES))
-    found = diagnose_assignees(training_set, source.read("users"), extended.trained.model)
+    training_rows = extended_tasks(*source.read_all(LIFECYCLE_TABLES))
+    found = diagnose_assignees(training_rows, source.read("users"), extended.trained.model)
     assert_same_rows(found, expected)
 
 
