@@ -7,16 +7,17 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from boardcast.errors import BoardcastError, SourceError
 from boardcast.jobs import audit, diagnose, export, imports, refresh, score, snapshot, train
+from boardcast.plans.catalog import all_queries
 from boardcast.session import build_session
 from boardcast.sources.base import Source
 from boardcast.sources.dataset_csv import HEADERS
 from boardcast.sources.folder import FolderSource
 from boardcast.sources.jdbc import JdbcSource
-from boardcast.sources.versions import current_folder
+from boardcast.sources.versions import current_folder, publishing
 from boardcast.streaming import forecasts, intake, moves, scoring
 from boardcast.streaming.runner import StreamSettings
 
@@ -25,6 +26,7 @@ log = logging.getLogger("boardcast")
 Job = Callable[[Source, argparse.Namespace], object]
 
 OPTIONS = {
+    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "--source": {"required": True, "help": "a folder of Parquet tables, a snapshot or a jdbc: URL"},
     "--jdbc-options": {"type": Path, "help": "a JSON file of JDBC options, such as the login"},
     "--output": {"required": True, "help": "where the result is published"},
@@ -45,10 +47,26 @@ COMMON = ("--source", "--jdbc-options", "--output")
 STREAM = ("--interval", "--buckets")
 
 
-def _streaming(args: argparse.Namespace) -> StreamSettings:
-    if args.source.startswith("jdbc:"):
-        raise SourceError("streams read folders of Parquet files, not databases")
-    return StreamSettings(args.interval, args.buckets)
+def _as_folder(source: Source) -> FolderSource:
+    if not isinstance(source, FolderSource):
+        raise SourceError("this job reads a folder of Parquet tables, not a database")
+    return source
+
+
+def _stream_job(job: Callable[..., DataFrame], *options: str) -> Job:
+    """A streaming job whose arguments are its source, these options' values and its settings."""
+
+    def run(source: Source, args: argparse.Namespace) -> None:
+        settings = StreamSettings(args.interval, args.buckets)
+        job(_as_folder(source), *(getattr(args, name) for name in options), settings=settings)
+
+    return run
+
+
+def _publish_query(source: Source, args: argparse.Namespace) -> None:
+    result = all_queries()[args.name](source.spark, _as_folder(source).folder)
+    with publishing(source.spark, args.output) as draft:
+        result.write.parquet(f"{draft.folder}/{args.name}")
 
 
 # Each subcommand's description, its own options and the job that it runs.
@@ -132,42 +150,39 @@ COMMANDS: dict[str, tuple[str, Sequence[str], Job]] = {
     "stream-milestones": (
         "keep every card's start and finish current",
         STREAM,
-        lambda source, args: moves.track_milestones(source, args.output, _streaming(args)),
+        _stream_job(moves.track_milestones, "output"),
     ),
     "stream-history": (
         "keep the assignees' serving history current",
         STREAM,
-        lambda source, args: moves.track_assignee_history(source, args.output, _streaming(args)),
+        _stream_job(moves.track_assignee_history, "output"),
     ),
     "stream-forecasts": (
         "keep each model's daily figures current",
         STREAM,
-        lambda source, args: forecasts.monitor_forecasts(source, args.output, _streaming(args)),
+        _stream_job(forecasts.monitor_forecasts, "output"),
     ),
     "stream-intake": (
         "validate, route and count arriving requests",
         STREAM,
-        lambda source, args: intake.take_in_requests(source, args.output, _streaming(args)),
+        _stream_job(intake.take_in_requests, "output"),
     ),
     "serve-basic": (
         "answer basic requests as they arrive",
         ("--model", *STREAM),
-        lambda source, args: scoring.serve_basic(source, args.model, args.output, _streaming(args)),
+        _stream_job(scoring.serve_basic, "model", "output"),
     ),
     "serve-extended": (
         "answer extended requests as they arrive",
         ("--model", "--history", *STREAM),
-        lambda source, args: scoring.serve_extended(
-            source, args.model, args.output, _streaming(args), args.history
-        ),
+        _stream_job(scoring.serve_extended, "model", "output", "history"),
     ),
     "serve-live": (
         "answer extended requests with the history of their moment, while moves arrive too",
         ("--model", *STREAM),
-        lambda source, args: scoring.serve_extended_live(
-            source, args.model, args.output, _streaming(args)
-        ),
+        _stream_job(scoring.serve_extended_live, "model", "output"),
     ),
+    "query": ("run a ready-made query and write its result as Parquet", ("name",), _publish_query),
 }
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardcast.errors import BoardcastError
@@ -10,6 +10,7 @@ from boardcast.models.effort import EffortModel
 from boardcast.models.forest import RiskModel
 from boardcast.models.saved import require_pieces
 from boardcast.operators.extended_features import FEATURE_NAMES, feature_catalog
+from boardcast.operators.ordering import top_rows
 from boardcast.operators.partitioning import spread
 from boardcast.sources import files
 from boardcast.sources.scratch import checkpointed
@@ -41,14 +42,10 @@ class ModelBundle:
     def top_features(self, count: int = 10) -> DataFrame:
         """The features that the risk forests rely on most."""
         shares = F.create_map(*(F.lit(x) for pair in self.risk.importances().items() for x in pair))
-        most_first = (F.desc("importance"), "feature_index")
-        return (
-            self.catalog()
-            .withColumn("importance", F.coalesce(shares[F.col("feature_index")], F.lit(0.0)))
-            .orderBy(*most_first)
-            .limit(count)
-            .select(F.row_number().over(Window.orderBy(*most_first)).alias("importance_rank"), "*")
-        )
+        importance = F.coalesce(shares[F.col("feature_index")], F.lit(0.0))
+        features = self.catalog().withColumn("importance", importance)
+        top = top_rows(features, count, [F.desc("importance"), "feature_index"], "importance_rank")
+        return top.select("importance_rank", *features.columns)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the bundle into a folder that holds none yet."""

@@ -4,11 +4,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardcast.functions.text import full_text, terms
 from boardcast.operators.lifecycle import with_assignee_id, with_due_date
+from boardcast.operators.ordering import top_rows
 from boardcast.operators.vocabulary import VOCABULARY_SIZE
 from boardcast.shipping import ship_with_tasks
 
@@ -76,13 +77,10 @@ def frequent_terms(
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_frequent_in_block(block, error, size) for block in _blocks(batches, block_size))
 
-    commonest_first = (F.desc("estimated_count"), "term")
-    return (
+    counts = (
         documents.select(terms(F.col("full_text")).alias("terms"))
         .mapInArrow(count_partition, "term string, count bigint")
         .groupBy("term")
         .agg(F.sum("count").alias("estimated_count"))
-        .orderBy(*commonest_first)
-        .limit(size)
-        .withColumn("term_rank", F.row_number().over(Window.orderBy(*commonest_first)))
     )
+    return top_rows(counts, size, [F.desc("estimated_count"), "term"], "term_rank")

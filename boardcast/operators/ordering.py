@@ -29,6 +29,7 @@ def with_running_totals(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
     ).withColumn("_part", F.struct("_slice", *group_by))
 
+    # This window sees one row per slice of a group, however many rows the group has.
     earlier_slices = (
         Window.partitionBy(*(f"_part.{column}" for column in group_by))
         .orderBy("_part._slice")
@@ -75,3 +76,12 @@ def index_of_values(rows: DataFrame, column: str, name: str) -> DataFrame:
     """The different values of a column, each with its place in ascending order, from 0."""
     numbered = with_row_number(rows.select(column).distinct(), name, [column])
     return numbered.withColumn(name, (F.col(name) - 1).cast("int"))
+
+
+def top_rows(rows: DataFrame, count: int, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """The first few rows in the given order, with their places from 1.
+
+    Each partition passes on only its own first ``count`` rows, and the window sees no more.
+    """
+    first = rows.orderBy(*order_by).limit(count)
+    return first.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from boardcast.sources.schemas import DATASET_COLUMNS, ddl
 
-# Quotes are doubled rather than escaped, so a backslash is an ordinary character. Naming the
+# Quotes are doubled rather than escaped, so no other character has a special meaning. Naming the
 # line separator keeps Spark from rewriting the CRLFs inside quoted text.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardcast.errors import SourceError
 from boardcast.models.basic import BasicModel
 from boardcast.models.bundle import ModelBundle
 from boardcast.models.scoring import answer_basic, score_extended, score_slots
@@ -22,7 +23,7 @@ from boardcast.streaming.moves import (
     stream_of_moves,
 )
 from boardcast.streaming.runner import StreamSettings, run_stream
-from boardcast.streaming.store import Table, Update, read_table
+from boardcast.streaming.store import Table, Update, has_table, read_table
 
 ANSWERS = Table.by_id(
     "answers",
@@ -57,8 +58,8 @@ def serve_extended(
     source: FolderSource,
     bundle_path: str,
     path: str,
-    settings: StreamSettings = StreamSettings(),
     history_path: str | None = None,
+    settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Answer extended requests into the tables at ``path``, and return the nested responses.
 
@@ -67,6 +68,8 @@ def serve_extended(
     """
     bundle = ModelBundle.load(source.spark, bundle_path)
     source.check(EXTENDED.deliveries, *LIFECYCLE_TABLES)
+    if history_path and not has_table(source.spark, history_path, TALLIES):
+        raise SourceError(f"no assignee history has been tracked at {history_path}")
 
     def apply(deliveries: DataFrame, update: Update) -> None:
         requests = accepted(admit(deliveries, update, EXTENDED, RESPONSES))

@@ -23,7 +23,7 @@ DEFAULT_BUCKETS = 256
 # Ids are handed out in order, so a batch's ids mostly share a few runs of this length.
 IDS_PER_RUN = 2**20
 # A batch often touches a single bucket, which is still shared among this many tasks.
-WRITERS_PER_BUCKET = 8
+WRITERS_PER_BUCKET = 16
 # A bucket that has been appended to this often is rewritten as one piece.
 MOST_PIECES = 16
 # Superseded files stay for this many batches, so that readers in progress can finish.
@@ -61,10 +61,19 @@ def _read(
     return rows if folders else rows.limit(0)
 
 
+def _current_layout(spark: SparkSession, path: str) -> Layout:
+    version = current_version(spark, path)
+    return version.details.get("layout", {}) if version else {}
+
+
+def has_table(spark: SparkSession, path: str, table: Table) -> bool:
+    """Whether a stream has completed a batch for this table at ``path``."""
+    return table.name in _current_layout(spark, path)
+
+
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A table of the stream stored at ``path``, as of its last complete batch."""
-    version = current_version(spark, path)
-    layout = version.details["layout"] if version else {}
+    layout = _current_layout(spark, path)
     return _read(spark, path, layout, table, layout.get(table.name, ()))
 
 
@@ -121,13 +130,8 @@ class Update:
 
     def _write(self, table: Table, rows: DataFrame, replacing: Iterable[str]) -> None:
         folder = f"{self._path}/{self._name}/{table.name}"
-        # Rebalancing gathers small buckets into few files and splits large ones over many tasks.
-        writer = F.pmod(F.hash(*table.key), F.lit(WRITERS_PER_BUCKET)).alias("_writer")
-        bucketed = (
-            rows.select("*", self._bucket(table), writer)
-            .hint("rebalance", "bucket", "_writer")
-            .drop("_writer")
-        )
+        writer = F.pmod(F.xxhash64(*table.key), F.lit(WRITERS_PER_BUCKET))
+        bucketed = rows.select("*", self._bucket(table)).repartition("bucket", writer)
         bucketed.write.partitionBy("bucket").parquet(folder)
         pieces = self._pieces(table)
         for bucket in replacing:

@@ -39,6 +39,7 @@ AWKWARD_TEXTS = [
     "ventana\r\nsegunda\r\n",
     "retorno\rsolo",
     "\r",
+    'nulo\x00 "y" comillas',
     "revisio\u0301n an\u0303o m² 3.14 a_b x",
     "🚀 👩\u200d💻 设置页面 ПРОВЕРКА",
     "\ufeffmarca \u200bcero",

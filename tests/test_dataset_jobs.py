@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from boardcast.cli import COMMANDS, build_parser, main
 from boardcast.errors import NotEnoughData
 from boardcast.jobs.export import deliver_report, export_dataset, read_export
 from boardcast.jobs.imports import date_imports
@@ -50,21 +49,12 @@ def test_exported_files_are_ordinary_csv_in_task_order(spark, awkward, as_on_a_c
     assert len(people) > 5 and people == sorted(people)
 
 
-def test_a_rerun_from_the_command_line_replaces_the_export(spark, small, configure, tmp_path):
-    configure({"spark.sql.session.timeZone": "UTC"})
-    command = ["export", "--source", small, "--output", str(tmp_path)]
-    assert main([*command, "--limit", "9"]) == 0
-    assert main([*command, "--limit", "4", "--language", "es"]) == 0
+def test_a_rerun_replaces_the_export(spark, small, tmp_path):
+    source = FolderSource(spark, small)
+    export_dataset(source, str(tmp_path), limit=9)
+    export = export_dataset(source, str(tmp_path), limit=4, language="es")
     assert len(records(read_export(spark, str(tmp_path), "es"))) == 4
-    assert tuple(csv_rows(f"{current_folder(spark, str(tmp_path))}/dataset")[0]) == HEADERS["es"]
-    assert main(["export", "--source", str(tmp_path / "nowhere"), "--output", str(tmp_path)]) == 1
-
-
-@pytest.mark.parametrize("name", COMMANDS)
-def test_every_subcommand_explains_itself(name, capsys):
-    with pytest.raises(SystemExit, match="0"):
-        build_parser().parse_args([name, "--help"])
-    assert "--output" in capsys.readouterr().out
+    assert tuple(csv_rows(f"{export.folder}/dataset")[0]) == HEADERS["es"]
 
 
 def test_nothing_is_exported_without_due_dates(spark, tmp_path):

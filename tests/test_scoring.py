@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from boardcast.errors import MissingModel, NotEnoughData
+from boardcast.errors import MissingModel, NotEnoughData, SourceError
 from boardcast.jobs.diagnose import plan_backlog, replay_predictions
 from boardcast.jobs.score import read_responses, score_basic_requests, score_extended_requests
 from boardcast.jobs.train import publish_basic_model, publish_bundle
@@ -283,6 +283,8 @@ def test_the_extended_stream_equals_the_batch_job(spark, awkward, extended, tmp_
 
 def test_the_extended_stream_can_read_a_tracked_history(spark, source, extended, tmp_path):
     history_path, path = str(tmp_path / "history"), str(tmp_path / "stored")
+    with pytest.raises(SourceError, match="no assignee history"):
+        serve_extended(source, extended.path, path, history_path=history_path)
     track_assignee_history(source, history_path)
     found = serve_extended(source, extended.path, path, history_path=history_path)
     assert_same_rows(found, read_responses(spark, extended.output))
