@@ -11,9 +11,8 @@ from boardcast.models.forest import RiskModel
 from boardcast.models.saved import require_pieces
 from boardcast.operators.extended_features import FEATURE_NAMES, feature_catalog
 from boardcast.operators.ordering import top_rows
-from boardcast.operators.partitioning import spread
+from boardcast.operators.partitioning import laid_out_for_scoring
 from boardcast.sources import files
-from boardcast.sources.scratch import checkpointed
 from boardcast.sources.versions import current_folder
 
 CLASSIFIER = "classifier"
@@ -33,7 +32,7 @@ class ModelBundle:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``risk`` and ``effort_days`` to rows encoded with this bundle's assignee index."""
-        return self.risk.score(self.effort.score(spread(checkpointed(encoded))))
+        return self.risk.score(self.effort.score(laid_out_for_scoring(encoded)))
 
     def catalog(self) -> DataFrame:
         """The features that the models expect, and the assignee behind each assignee flag."""

@@ -14,7 +14,7 @@ from boardcast.operators.audits import select_ids
 from boardcast.operators.history import HISTORY_COLUMNS, attach_history, serving_history
 from boardcast.operators.imports import import_inputs
 from boardcast.operators.lifecycle import labelled, task_lifecycle
-from boardcast.operators.partitioning import spread
+from boardcast.operators.partitioning import laid_out_for_scoring
 from boardcast.operators.training_sets import training_history
 from boardcast.sources.scratch import checkpointed
 
@@ -85,7 +85,8 @@ def replay(
     encoded = extended_features.audit_inputs(tasks, bundle.assignees)
     lifecycle = checkpointed(task_lifecycle(encoded, transitions, board_columns))
     history = training_history(labelled(lifecycle)).select("assignee_id", *HISTORY_COLUMNS)
-    informed = attach_history(spread(select_ids(lifecycle, "task_id", task_ids)), history)
+    chosen = select_ids(lifecycle, "task_id", task_ids)
+    informed = laid_out_for_scoring(attach_history(chosen, history))
     uninformed = bundle.risk.score(informed, "risk_with_history").drop(*HISTORY_COLUMNS)
     return bundle.risk.score(bundle.effort.score(uninformed)).select(
         "task_id",
@@ -101,10 +102,10 @@ def replay(
 def diagnose_assignees(tasks: DataFrame, users: DataFrame, bundle: ModelBundle) -> DataFrame:
     """Each assignee's mean predicted risk beside their real late rate, over ``extended_tasks``."""
     tasks = checkpointed(tasks)
-    encoded = extended_features.encode(spread(tasks), bundle.assignees, training_history(tasks))
+    encoded = extended_features.encode(tasks, bundle.assignees, training_history(tasks))
     missed = (F.col("is_late") == 1) & advice.is_low_risk(F.col("risk"))
     return (
-        bundle.risk.score(encoded)
+        bundle.risk.score(laid_out_for_scoring(encoded))
         .groupBy("assignee_id")
         .agg(
             F.count("*").alias("completed_count"),

@@ -6,8 +6,18 @@ from pyspark.sql import DataFrame
 
 from boardcast.sources.scratch import checkpointed
 
-FEWEST_TRAINING_ROWS = 4_000
-MOST_TRAINING_ROWS = 500_000
+# The fewest rows worth a task of their own, and the most that one task should be given.
+TRAINING_ROWS_PER_TASK = (4_000, 500_000)
+SCORING_ROWS_PER_TASK = (1_000, 200_000)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _task_count(rows: DataFrame, row_count: int, rows_per_task: tuple[int, int]) -> int:
+    fewest, most = rows_per_task
+    return max(2, min(_cores(rows), row_count // fewest), math.ceil(row_count / most))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -15,8 +25,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Meant for files and checkpoints, whose partitions can be counted without running anything.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() >= _cores(rows) else rows.repartition(_cores(rows))
+
+
+def laid_out_for_scoring(rows: DataFrame) -> DataFrame:
+    """Deal the rows evenly into tasks of bounded length, however unevenly they arose."""
+    rows = checkpointed(rows)
+    return rows.repartition(_task_count(rows, rows.count(), SCORING_ROWS_PER_TASK))
 
 
 def laid_out_for_training(rows: DataFrame, row_count: int, *order_by: str) -> DataFrame:
@@ -26,9 +41,5 @@ def laid_out_for_training(rows: DataFrame, row_count: int, *order_by: str) -> Da
     lost executor. Seeded draws depend on a row's place, so fixing it makes training repeatable.
     The ``order_by`` columns sort the rows ahead of ``task_id`` and are then dropped.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        2, min(cores, row_count // FEWEST_TRAINING_ROWS), math.ceil(row_count / MOST_TRAINING_ROWS)
-    )
-    shared_out = rows.repartition(partitions, "task_id")
+    shared_out = rows.repartition(_task_count(rows, row_count, TRAINING_ROWS_PER_TASK), "task_id")
     return checkpointed(shared_out.sortWithinPartitions(*order_by, "task_id").drop(*order_by))

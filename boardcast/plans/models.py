@@ -15,7 +15,7 @@ from boardcast.models.forest import ForestTrainer
 from boardcast.models.training import prepare_extended, train_basic, train_extended
 from boardcast.operators.evaluation import effort_error
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES
-from boardcast.operators.partitioning import spread
+from boardcast.operators.partitioning import laid_out_for_scoring
 from boardcast.operators.sampling import deal_into_folds, held_out, stratify
 from boardcast.operators.training_sets import basic_training_set, extended_tasks
 from boardcast.plans.trained import basic_model_path, bundle_path, trained_bundle
@@ -65,7 +65,7 @@ def calibrated_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     split, _ = prepare_extended(stratify(_extended_tasks(spark, folder)))
     trainer = ForestTrainer(split.train, split.train_balance)
     plain, calibrated = side_by_side(spark, [trainer.plain, trainer.calibrated])
-    scored = calibrated.score(plain.score(spread(split.rows), "raw_risk"))
+    scored = calibrated.score(plain.score(laid_out_for_scoring(split.rows), "raw_risk"))
     return scored.select("task_id", "is_late", "split", "raw_risk", "risk")
 
 
@@ -94,7 +94,7 @@ def saved_models_reload(spark: SparkSession, folder: str) -> DataFrame:
         partial(publish_bundle, source, bundle_at),
     ]
     basic, extended = side_by_side(spark, trainings)
-    bundle, inputs = ModelBundle.load(spark, bundle_at), spread(extended.inputs)
+    bundle, inputs = ModelBundle.load(spark, bundle_at), laid_out_for_scoring(extended.inputs)
     comparisons = [
         ("basic_risk", basic.inputs, basic.model, BasicModel.load(spark, model_at)),
         ("extended_risk", inputs, extended.model.risk, bundle.risk),
