@@ -32,7 +32,7 @@ class ModelBundle:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``risk`` and ``effort_days`` to rows encoded with this bundle's assignee index."""
-        return self.risk.score(self.effort.score(laid_out_for_scoring(encoded)))
+        return self.risk.score(laid_out_for_scoring(self.effort.score(encoded)))
 
     def catalog(self) -> DataFrame:
         """The features that the models expect, and the assignee behind each assignee flag."""

@@ -85,10 +85,10 @@ def replay(
     encoded = extended_features.audit_inputs(tasks, bundle.assignees)
     lifecycle = checkpointed(task_lifecycle(encoded, transitions, board_columns))
     history = training_history(labelled(lifecycle)).select("assignee_id", *HISTORY_COLUMNS)
-    chosen = select_ids(lifecycle, "task_id", task_ids)
+    chosen = bundle.effort.score(select_ids(lifecycle, "task_id", task_ids))
     informed = laid_out_for_scoring(attach_history(chosen, history))
     uninformed = bundle.risk.score(informed, "risk_with_history").drop(*HISTORY_COLUMNS)
-    return bundle.risk.score(bundle.effort.score(uninformed)).select(
+    return bundle.risk.score(uninformed).select(
         "task_id",
         "assignee_id",
         "is_late",

@@ -80,9 +80,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     The table is broadcast only if its size has been checked; otherwise this is a
     :func:`salted_join`. Spark cannot estimate a table that comes out of joins, and would shuffle
     all ``rows`` before finding it small. Such a table is therefore computed and measured first.
+    When the rows are the small side, as in a micro-batch, their keys filter the table instead.
     """
     if _is_plainly_small(table):
         return _join(rows, F.broadcast(table), how, key)
+    if _is_plainly_small(rows):
+        wanted = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+        return _join(rows, wanted, how, key)
     table = checkpointed(table)
     size = _measured_bytes(table)
     if size <= MOST_HASHED_BYTES and _broadcast_threshold(rows) >= 0:

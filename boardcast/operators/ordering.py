@@ -35,18 +35,14 @@ def with_running_totals(
         .orderBy("_part._slice")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    earlier_totals = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts))
+    has_earlier = F.count("*").over(earlier_slices) > 0
     # Only a slice's first group can have begun earlier, so this has at most one row per slice.
     carried = (
         sliced.groupBy("_part")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            "_part",
-            F.count("*").over(earlier_slices).alias("_earlier"),
-            F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts)).alias(
-                "_carried"
-            ),
-        )
-        .where(F.col("_earlier") > 0)
+        .select("_part", F.when(has_earlier, earlier_totals).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
     )
 
     so_far = (
@@ -61,7 +57,7 @@ def with_running_totals(
     return (
         sliced.join(F.broadcast(carried), "_part", "left")
         .withColumns(totals)
-        .drop("_slice", "_part", "_earlier", "_carried")
+        .drop("_slice", "_part", "_carried")
     )
 
 

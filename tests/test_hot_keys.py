@@ -72,6 +72,15 @@ def test_lookup_broadcasts_only_a_table_measured_to_fit(skewed, configure, monke
     assert "SortMergeJoin" in plan(F.lit("very long" * 200))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_few_rows_filter_a_large_table_by_their_keys(spark, skewed, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    few = spark.range(-2, 6).select((F.col("id") % 4).alias("id"))
+    found = lookup(few, skewed, "id", how)
+    assert "BroadcastHashJoin LeftSemi" in executed_plan(found)
+    assert_same_rows(found, few.join(skewed, "id", how))
+
+
 def test_hot_keys_are_spread_even_when_their_rows_are_exact_copies(skewed):
     copies, sizes = skewed.select("key"), skewed.groupBy("key").count()
     assert largest_partition_share(copies.join(sizes, "key", "left")) > 0.5
