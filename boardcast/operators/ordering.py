@@ -27,7 +27,9 @@ def with_running_totals(
     # Range boundaries come from a sample. The checkpoint fixes them for both readers below.
     sliced = checkpointed(
         rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_part", F.struct("_slice", *group_by))
+    )
+    slice_count = max(sliced.rdd.getNumPartitions(), 1)
+    part = F.struct("_slice", *group_by).alias("_part")
 
     # This window sees one row per slice of a group, however many rows the group has.
     earlier_slices = (
@@ -39,7 +41,7 @@ def with_running_totals(
     has_earlier = F.count("*").over(earlier_slices) > 0
     # Only a slice's first group can have begun earlier, so this has at most one row per slice.
     carried = (
-        sliced.groupBy("_part")
+        sliced.groupBy(part)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select("_part", F.when(has_earlier, earlier_totals).alias("_carried"))
         .where(F.col("_carried").isNotNull())
@@ -54,8 +56,11 @@ def with_running_totals(
         name: or_zero(F.sum(amount).over(so_far)) + or_zero(F.col("_carried")[name])
         for name, amount in amounts.items()
     }
+    # Handing each slice to a task of its own keeps them even, where hashing would pair some up.
     return (
-        sliced.join(F.broadcast(carried), "_part", "left")
+        sliced.repartitionById(slice_count, "_slice")
+        .select("*", part)
+        .join(F.broadcast(carried), "_part", "left")
         .withColumns(totals)
         .drop("_slice", "_part", "_carried")
     )

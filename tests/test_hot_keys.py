@@ -40,13 +40,14 @@ def test_running_totals_equal_a_plain_window(skewed):
     expected = skewed.withColumn("total", F.coalesce(F.sum("amount").over(so_far), F.lit(0)))
     found = with_running_totals(skewed, {"total": F.col("amount")}, [F.desc("id")], ["key"])
     assert_same_rows(found, expected)
-    assert largest_partition_share(found) < 0.4 < largest_partition_share(expected)
+    assert largest_partition_share(expected) > 0.5
+    assert largest_partition_share(found) < 0.2
 
 
 def test_row_numbers_over_a_whole_table(skewed):
     numbered = with_row_number(skewed, "place", ["id"])
     assert numbered.where(F.col("place") == F.col("id") + 1).count() == ROWS
-    assert largest_partition_share(numbered) < 0.4
+    assert largest_partition_share(numbered) < 0.2
 
 
 @pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["salted", "broadcast"])
