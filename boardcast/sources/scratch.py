@@ -19,15 +19,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, whose executors share this machine's disk, may leave it unset.
     """
     context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
     with _lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise BoardcastError("set spark.checkpoint.dir to a folder that executors share")
-            folder = tempfile.mkdtemp(prefix="boardcast-")
         if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
-    return folder
+            if not named and not context.master.startswith("local"):
+                raise BoardcastError("set spark.checkpoint.dir to a folder that executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="boardcast-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_root(spark: SparkSession) -> str:
