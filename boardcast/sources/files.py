@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_empty_folder(spark: SparkSession, path: str) -> bool:
     """Whether the existing ``path`` is a folder with nothing in it."""
     system, location = _locate(spark, path)
