@@ -1,0 +1,49 @@
+"""Intermediate tables of jobs that take many steps.
+
+Each lies in the cluster's shared folder, so a lost executor costs at most the step under way.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from boardcast.sources.files import OwnFolder
+from boardcast.sources.scratch import scratch_path
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free an action's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+class Step:
+    """Rows computed once into a folder of their own.
+
+    ``rows`` reads them back and ``count`` is their number. ``totals`` holds the named aggregates,
+    which are taken while writing.
+    """
+
+    def __init__(self, rows: DataFrame, options: Mapping[str, str] | None = None, **totals: Column):
+        spark, seen = rows.sparkSession, Observation()
+        self._folder = OwnFolder(spark, scratch_path(spark, "step"))
+        path = f"{self._folder.path}/rows"
+        named = [total.alias(name) for name, total in {**totals, "count": F.count("*")}.items()]
+        with releasing_shuffles(spark):
+            rows.observe(seen, *named).write.options(**(options or {})).parquet(path)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+        self.totals = seen.get
+        self.count = self.totals["count"]
+
+    def drop(self) -> None:
+        """Free the space, once nothing that is still to be computed reads these rows."""
+        self._folder.remove()
