@@ -18,10 +18,11 @@ SPACE_MARK = "▁".encode()
 
 
 class Aligned(NamedTuple):
-    """Normalised texts, the source position of each of their bytes, and where each source ends."""
+    """Normalised texts, the source position of each of their bytes, and each source's bounds."""
 
     texts: Texts
     origins: np.ndarray
+    source_starts: np.ndarray
     source_ends: np.ndarray
 
     def without(self, places: np.ndarray) -> "Aligned":
@@ -30,7 +31,7 @@ class Aligned(NamedTuple):
             return self
         data, offsets = self.texts
         texts = Texts(np.delete(data, places), offsets - np.searchsorted(places, offsets))
-        return Aligned(texts, np.delete(self.origins, places), self.source_ends)
+        return self._replace(texts=texts, origins=np.delete(self.origins, places))
 
 
 class CharacterMap:
@@ -113,12 +114,8 @@ class Normalizer:
         aligned = _with_marks_as_spaces(aligned)
         if self.squeeze_spaces:
             aligned = _without_trailing_spaces(aligned)
-        if not self.add_prefix:
-            return aligned
-        if self.squeeze_spaces:
-            filled = aligned.texts.lengths > 0
-            return _prefixed(aligned, filled, aligned.origins[aligned.texts.offsets[:-1][filled]])
-        return _prefixed(aligned, texts.lengths > 0, texts.offsets[:-1][texts.lengths > 0])
+        filled = (aligned.texts if self.squeeze_spaces else texts).lengths > 0
+        return _prefixed(aligned, filled) if self.add_prefix else aligned
 
     def _rewritten(self, texts: Texts) -> Aligned:
         lengths, values = self._map.longest_matches(texts)
@@ -128,16 +125,25 @@ class Normalizer:
                 for match in self._reserved.finditer(data, start, end):
                     lengths[match.start()], values[match.start()] = len(match[1]), -1
         origins, starts = _character_starts(texts.data), np.flatnonzero(lengths)
-        if not len(starts):
-            return Aligned(texts, origins, texts.offsets[1:])
+        if not len(starts) and not self.squeeze_spaces:
+            return Aligned(texts, origins, texts.offsets[:-1], texts.offsets[1:])
         starts = starts[_leftmost(starts, starts + lengths[starts]) & (values[starts] >= 0)]
-        sizes = self._map.replacement_lengths(values[starts])
-        yields = (~covered(starts, starts + lengths[starts], len(texts.data))).astype(np.int64)
+        lengths, values = lengths[starts], values[starts]
+        sizes, replacements = self._map.replacement_lengths(values), self._map.replacements
+        yields = (~covered(starts, starts + lengths, len(texts.data))).astype(np.int64)
         yields[starts] = sizes
         places, data = offsets_of(yields), np.repeat(texts.data, yields)
-        data[ranges(places[starts], sizes)] = self._map.replacements[ranges(values[starts], sizes)]
+        data[ranges(places[starts], sizes)] = replacements[ranges(values, sizes)]
+
+        firsts = texts.offsets[:-1]
+        if self.squeeze_spaces:
+            is_blank = np.append(texts.data == SPACE, False)
+            gives_space = (sizes == 1) & (replacements[values] == SPACE)
+            is_blank[ranges(starts, lengths)] = np.repeat(gives_space, lengths)
+            solid = np.flatnonzero(~is_blank)
+            firsts = solid[np.searchsorted(solid, firsts)]
         rewritten = Texts(data, places[texts.offsets])
-        return Aligned(rewritten, np.repeat(origins, yields), texts.offsets[1:])
+        return Aligned(rewritten, np.repeat(origins, yields), firsts, texts.offsets[1:])
 
 
 def _without_extra_spaces(aligned: Aligned) -> Aligned:
@@ -166,8 +172,10 @@ def _without_trailing_spaces(aligned: Aligned) -> Aligned:
     return aligned._replace(source_ends=source_ends).without(ranges(cuts, offsets[1:] - cuts))
 
 
-def _prefixed(aligned: Aligned, chosen: np.ndarray, origins: np.ndarray) -> Aligned:
+def _prefixed(aligned: Aligned, chosen: np.ndarray) -> Aligned:
     data, offsets = aligned.texts
     places = offsets[:-1][chosen]
-    texts = Texts(np.insert(data, places, SPACE), offsets + offsets_of(chosen))
-    return Aligned(texts, np.insert(aligned.origins, places, origins), aligned.source_ends)
+    return aligned._replace(
+        texts=Texts(np.insert(data, places, SPACE), offsets + offsets_of(chosen)),
+        origins=np.insert(aligned.origins, places, aligned.source_starts[chosen]),
+    )

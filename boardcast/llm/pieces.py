@@ -104,6 +104,9 @@ class Tokenizer:
         ids = np.where((ids < 0) | (ids >= len(self._sizes)), self._segmenter.unk_id(), ids)
         firsts = offsets_of(column.value_lengths().fill_null(0).to_numpy()).tolist()
         data, places = Texts.of(self._surfaces.take(ids))
+        # A control piece ends a run of byte pieces, so no character goes on after one.
+        data, after_control = np.append(data, np.uint8(0)), places[:-1][self._sizes[ids] == 0]
+        data[after_control[data[after_control] & 0xC0 == 0x80]] = 0xFF
         return pa.array(
             [
                 _as_text(data[places[first] + self._prefix_bytes(ids[first:end]) : places[end]])
