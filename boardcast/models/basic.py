@@ -2,69 +2,73 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardcast.functions.vectors import sparse_features
 from boardcast.models.ensembles import BoostedTrees, BoostingClassifier, ensemble_pieces
 from boardcast.models.saved import require_pieces
 from boardcast.operators.basic_features import BASIC_NUMBERS
+from boardcast.operators.joins import lookup
+from boardcast.operators.ordering import index_of_values
 from boardcast.operators.partitioning import laid_out_for_training
-from boardcast.operators.sampling import SEED
+from boardcast.operators.sampling import MOST_FITTED_ROWS, SEED, ClassBalance, at_most
 from boardcast.operators.vocabulary import VOCABULARY_SIZE, TextEncoder
 from boardcast.sources import files
+from boardcast.sources.scratch import stored
 from boardcast.sources.versions import current_folder
 
+PRIORITIES_SCHEMA = "priority string, priority_index int"
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the basic model is trained. ``min_leaf_share`` is the least share of rows in a leaf."""
+    """How the basic model is trained.
+
+    MLlib holds every input of every row while it fits, so the trees learn from a stratified draw
+    of at most ``most_rows``. The encodings always learn from all rows.
+    """
 
     trees: int = 100
     depth: int = 3
     learning_rate: float = 0.1
-    min_leaf_share: float = 0.005
     vocabulary_size: int = VOCABULARY_SIZE
+    most_rows: int = MOST_FITTED_ROWS
     seed: int = SEED
 
 
 @dataclass(frozen=True)
 class BasicEncoder:
-    """Turns the five inputs into the vector that the trees read.
+    """Turns the five inputs into one flag per priority, three numbers and one weight per term.
 
-    A priority or term found in fewer rows than a leaf must hold can never be split on. Spark
-    stores tree inputs densely, so the vector leaves those out: the trees come out the same, at a
-    fraction of the memory, and the number of flags is bounded however many priorities there are.
-    Every vocabulary term still counts towards the unit length of a text's weights.
+    Priorities are free text, so their index stays a table.
     """
 
-    priorities: list[str]
+    priorities: DataFrame
+    priority_count: int
     text: TextEncoder
-    splittable_terms: list[int]
 
     @classmethod
-    def fit(cls, rows: DataFrame, fewest_rows: float, vocabulary_size: int) -> "BasicEncoder":
-        """Learn the vocabulary, and which priorities and terms are in ``fewest_rows`` rows."""
-        common = rows.groupBy("priority").count().where(F.col("count") >= fewest_rows)
-        text = TextEncoder.fit(rows, vocabulary_size)
-        splittable = [index for index, count in enumerate(text.doc_counts) if count >= fewest_rows]
-        return cls(sorted(row.priority for row in common.collect()), text, splittable)
+    def fit(cls, rows: DataFrame, vocabulary_size: int) -> "BasicEncoder":
+        """Learn the priorities and the vocabulary."""
+        priorities = stored(index_of_values(rows, "priority", "priority_index"))
+        return cls(priorities, priorities.count(), TextEncoder.fit(rows, vocabulary_size))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``. Unseen priorities and words contribute nothing."""
-        flags = {
-            f"_priority_{place}": F.col("priority").eqNullSafe(priority)
-            for place, priority in enumerate(self.priorities)
-        }
-        encoded, blocks = rows.withColumns(flags), [*flags, *BASIC_NUMBERS]
-        if self.splittable_terms:
-            words = VectorSlicer(
-                inputCol="term_weights", outputCol="_words", indices=self.splittable_terms
-            )
-            encoded, blocks = words.transform(self.text.transform(encoded)), [*blocks, "_words"]
-        assembled = VectorAssembler(inputCols=blocks, outputCol="features").transform(encoded)
-        return assembled.select(*rows.columns, "features")
+        """Add the sparse vector ``features``. Unseen priorities and words contribute nothing."""
+        first_term = self.priority_count + len(BASIC_NUMBERS)
+        flag, terms = F.array_compact(F.array("priority_index")), F.unwrap_udt("term_weights")
+        positions = F.concat(
+            flag,
+            F.lit(list(range(self.priority_count, first_term))),
+            F.transform(terms["indices"], lambda index: first_term + index),
+        )
+        numbers = F.array(*(F.col(name).cast("double") for name in BASIC_NUMBERS))
+        values = F.concat(F.array_repeat(F.lit(1.0), F.size(flag)), numbers, terms["values"])
+        features = sparse_features(first_term + len(self.text.terms), positions, values)
+        encoded = self.text.transform(lookup(rows, self.priorities, "priority"))
+        return encoded.select(*rows.columns, features)
 
 
 @dataclass(frozen=True)
@@ -76,38 +80,42 @@ class BasicModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, row_count: int, settings: BoostingSettings = BoostingSettings()
+        cls, rows: DataFrame, balance: ClassBalance, settings: BoostingSettings = BoostingSettings()
     ) -> "BasicModel":
-        """Learn encodings and trees from ``row_count`` rows of the basic training set."""
-        encoder = BasicEncoder.fit(
-            rows, settings.min_leaf_share * row_count, settings.vocabulary_size
-        )
-        encoded = encoder.transform(rows).select("task_id", "is_late", "features")
+        """Learn encodings and trees from rows of the basic training set with that ``balance``."""
+        encoder = BasicEncoder.fit(rows, settings.vocabulary_size)
+        fitted = at_most(rows, balance, settings.most_rows, settings.seed)
+        encoded = encoder.transform(fitted).select("task_id", "is_late", "features")
         boosting = BoostingClassifier(
             labelCol="is_late",
             maxIter=settings.trees,
             maxDepth=settings.depth,
             stepSize=settings.learning_rate,
-            minWeightFractionPerNode=settings.min_leaf_share,
             seed=settings.seed,
         )
+        row_count = min(balance.total, settings.most_rows)
         return cls(encoder, boosting.fit(laid_out_for_training(encoded, row_count)))
 
     def score(self, rows: DataFrame, name: str = "risk") -> DataFrame:
-        """Add the probability of finishing late to a table or a stream."""
+        """Add each row's probability of finishing late."""
         predicted = self.classifier.transform(self.encoder.transform(rows))
         return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a folder that holds none yet."""
-        files.write_json(spark, f"{folder}/encodings.json", asdict(self.encoder))
+        encoder = self.encoder
+        encodings = {"priority_count": encoder.priority_count, "text": asdict(encoder.text)}
+        files.write_json(spark, f"{folder}/encodings.json", encodings)
+        encoder.priorities.write.parquet(f"{folder}/priorities")
         self.classifier.save(f"{folder}/classifier")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BasicModel":
         """Read the model last published at ``path``."""
         folder = current_folder(spark, path)
-        require_pieces(spark, folder, ["encodings.json", *ensemble_pieces("classifier")])
+        pieces = ["encodings.json", *ensemble_pieces("classifier"), "priorities"]
+        require_pieces(spark, folder, pieces)
         saved = files.read_json(spark, f"{folder}/encodings.json")
-        encoder = BasicEncoder(**{**saved, "text": TextEncoder(**saved["text"])})
+        priorities = spark.read.schema(PRIORITIES_SCHEMA).parquet(f"{folder}/priorities")
+        encoder = BasicEncoder(priorities, saved["priority_count"], TextEncoder(**saved["text"]))
         return cls(encoder, BoostedTrees.load(f"{folder}/classifier"))

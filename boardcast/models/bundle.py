@@ -9,10 +9,12 @@ from boardcast.errors import BoardcastError
 from boardcast.models.effort import EffortModel
 from boardcast.models.forest import RiskModel
 from boardcast.models.saved import require_pieces
-from boardcast.operators.extended_features import FEATURE_NAMES, feature_catalog
+from boardcast.operators.extended_features import FEATURE_NAMES, feature_catalog, model_inputs
+from boardcast.operators.joins import lookup
 from boardcast.operators.ordering import top_rows
 from boardcast.operators.partitioning import laid_out_for_scoring
 from boardcast.sources import files
+from boardcast.sources.scratch import checkpointed, stored
 from boardcast.sources.versions import current_folder
 
 CLASSIFIER = "classifier"
@@ -34,15 +36,24 @@ class ModelBundle:
         """Add ``risk`` and ``effort_days`` to rows encoded with this bundle's assignee index."""
         return self.risk.score(laid_out_for_scoring(self.effort.score(encoded)))
 
+    def score_repeating(self, encoded: DataFrame) -> DataFrame:
+        """:meth:`score` for rows whose inputs often repeat: each different input is scored once."""
+        inputs = [value.alias(name) for value, name in zip(model_inputs(encoded), FEATURE_NAMES)]
+        rows = checkpointed(encoded.withColumn("_inputs", F.concat_ws(",", *inputs, "user_index")))
+        scores = self.score(rows.select("_inputs", *inputs, "user_index").distinct())
+        scores = stored(scores.select("_inputs", "effort_days", "risk"))
+        return lookup(rows, scores, "_inputs").drop("_inputs")
+
     def catalog(self) -> DataFrame:
         """The features that the models expect, and the assignee behind each assignee flag."""
         return feature_catalog(self.assignees)
 
     def top_features(self, count: int = 10) -> DataFrame:
         """The features that the risk forests rely on most."""
-        shares = F.create_map(*(F.lit(x) for pair in self.risk.importances().items() for x in pair))
-        importance = F.coalesce(shares[F.col("feature_index")], F.lit(0.0))
-        features = self.catalog().withColumn("importance", importance)
+        shares = self.assignees.sparkSession.createDataFrame(
+            list(self.risk.importances().items()), "feature_index int, importance double"
+        )
+        features = lookup(self.catalog(), shares, "feature_index").fillna({"importance": 0.0})
         top = top_rows(features, count, [F.desc("importance"), "feature_index"], "importance_rank")
         return top.select("importance_rank", *features.columns)
 

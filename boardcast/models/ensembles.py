@@ -6,6 +6,7 @@ each tree in turn and costs several seconds per ensemble on every fit and load.
 """
 
 from pyspark.ml import classification
+from pyspark.sql import SparkSession
 
 # The folders in which Spark saves an ensemble.
 SAVED_PARTS = ("metadata", "treesMetadata", "data")
@@ -33,6 +34,8 @@ class ForestClassifier(classification.RandomForestClassifier):
     """Fits a :class:`Forest`."""
 
     def _create_model(self, java_model) -> Forest:
+        # The training summary holds the session, which cannot be sent to tasks with the model.
+        java_model.setSummary(SparkSession.active()._jvm.scala.Option.empty())
         return Forest(java_model)
 
 

@@ -1,23 +1,23 @@
 """The extended delay model: class-balanced random forests, calibrated across folds."""
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardcast.concurrency import side_by_side
 from boardcast.errors import NotEnoughData
 from boardcast.functions.numbers import logistic
+from boardcast.functions.vectors import sparse_features
 from boardcast.models.ensembles import Forest, ForestClassifier, ensemble_pieces
 from boardcast.models.sigmoid import fit_sigmoids
 from boardcast.operators.extended_features import FIRST_ASSIGNEE_FLAG, model_inputs
 from boardcast.operators.partitioning import laid_out_for_training
-from boardcast.operators.sampling import SEED, ClassBalance
+from boardcast.operators.sampling import MOST_FITTED_ROWS, SEED, ClassBalance, Split, at_most
 from boardcast.sources import files
 
 log = logging.getLogger(__name__)
@@ -31,22 +31,24 @@ ALIKE_BY = ("is_alta", "is_baja", "late_rate", "points")
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How each forest is grown. ``min_leaf_share`` is the least share of row weight in a leaf."""
+    """How each forest is grown.
+
+    MLlib holds every input of every row while it fits, so the forests learn from a stratified draw
+    of at most ``most_rows``. History, calibration and scoring always cover all rows.
+    """
 
     trees: int = 200
-    depth: int = 6
-    min_leaf_share: float = 0.005
+    depth: int = 12
+    most_rows: int = MOST_FITTED_ROWS
     seed: int = SEED
 
 
-def _with_features(rows: DataFrame, flagged: Sequence[int]) -> DataFrame:
-    flags = F.transform(
-        F.lit(list(flagged)).cast("array<int>"),
-        lambda place: place.eqNullSafe(F.col("user_index")).cast("double"),
-    )
-    vector = array_to_vector(F.concat(F.array(*model_inputs(rows)), flags))
-    width = {"ml_attr": {"num_attrs": FIRST_ASSIGNEE_FLAG + len(flagged)}}
-    return rows.select("*", vector.alias("features", metadata=width))
+def _with_features(rows: DataFrame, width: int) -> DataFrame:
+    """Add the sparse vector of the nine fixed inputs and the one assignee flag that is set."""
+    flag = F.array_compact(F.array(FIRST_ASSIGNEE_FLAG + F.col("user_index")))
+    positions = F.concat(F.lit(list(range(FIRST_ASSIGNEE_FLAG))), flag)
+    values = F.concat(F.array(*model_inputs(rows)), F.array_repeat(F.lit(1.0), F.size(flag)))
+    return rows.select("*", sparse_features(width, positions, values))
 
 
 def _with_vote(rows: DataFrame, forest: Forest, name: str) -> DataFrame:
@@ -59,10 +61,9 @@ class RiskModel:
     """Forests whose mean vote is the risk of finishing late.
 
     A calibrated model passes each forest's vote through that forest's (slope, intercept) sigmoid
-    first. ``flagged`` lists the ``user_index`` behind each assignee flag that the forests read.
+    first.
     """
 
-    flagged: list[int]
     forests: list[Forest]
     sigmoids: list[tuple[float, float]] | None = None
 
@@ -70,7 +71,7 @@ class RiskModel:
         """Add the risk of each encoded row."""
         names = [f"_vote_{place}" for place in range(len(self.forests))]
         alike = encoded.sortWithinPartitions([c for c in ALIKE_BY if c in encoded.columns])
-        voted = _with_features(alike, self.flagged)
+        voted = _with_features(alike, self.forests[0].numFeatures)
         for vote, forest in zip(names, self.forests, strict=True):
             voted = _with_vote(voted, forest, vote)
         votes = [F.col(vote) for vote in names]
@@ -78,15 +79,18 @@ class RiskModel:
             votes = [logistic(a * vote + b) for vote, (a, b) in zip(votes, self.sigmoids)]
         return voted.select(*encoded.columns, (sum(votes) / len(votes)).alias(name))
 
-    def importances(self) -> dict[int, float]:
-        """Each feature's mean share of a forest's impurity reduction, by catalog position."""
-        shares = np.mean([forest.featureImportances.toArray() for forest in self.forests], axis=0)
-        flags = (FIRST_ASSIGNEE_FLAG + place for place in self.flagged)
-        return dict(zip([*range(FIRST_ASSIGNEE_FLAG), *flags], shares.tolist(), strict=True))
+    def importances(self) -> Counter[int]:
+        """Each used feature's mean share of a forest's impurity reduction, by catalog position."""
+        shares = Counter()
+        for forest in self.forests:
+            found = forest.featureImportances
+            mean_parts = (found.values / len(self.forests)).tolist()
+            shares.update(dict(zip(found.indices.tolist(), mean_parts, strict=True)))
+        return shares
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a folder that holds none yet."""
-        layout = {"flagged": self.flagged, "forests": len(self.forests), "sigmoids": self.sigmoids}
+        layout = {"forests": len(self.forests), "sigmoids": self.sigmoids}
         files.write_json(spark, f"{folder}/layout.json", layout)
         saves = [
             partial(forest.save, f"{folder}/forest-{place}")
@@ -110,35 +114,25 @@ class RiskModel:
             partial(Forest.load, f"{folder}/forest-{place}")
             for place in range(layout["forests"])
         ]
-        return cls(layout["flagged"], side_by_side(spark, loads), layout["sigmoids"])
+        return cls(side_by_side(spark, loads), layout["sigmoids"])
 
 
 class ForestTrainer:
-    """Fits forests to encoded train rows that carry ``is_late`` and ``fold``.
-
-    An assignee whose rows weigh less than a leaf must can never be split on by their flag. Spark
-    stores tree inputs densely, so only the other assignees' flags are materialised. There are at
-    most ``1 / min_leaf_share`` of those, however many assignees exist.
-    """
+    """Fits forests to a split's encoded train rows, with one flag for each of ``assignees``."""
 
     def __init__(
-        self, rows: DataFrame, balance: ClassBalance, settings: ForestSettings = ForestSettings()
+        self, split: Split, assignees: DataFrame, settings: ForestSettings = ForestSettings()
     ):
-        if balance.total < 2:
+        self._train, self._balance, self._settings = split.train, split.train_balance, settings
+        if self._balance.total < 2:
             raise NotEnoughData("a forest needs at least two finished tasks with a due date")
-        self._balance = balance
-        self._settings = settings
-        heavy = (
-            rows.groupBy("user_index")
-            .agg(F.sum(balance.weight()).alias("weight"))
-            .where(F.col("weight") >= settings.min_leaf_share * balance.total)
-        )
-        self._flagged = sorted(row.user_index for row in heavy.collect())
+        fitted = at_most(self._train, self._balance, settings.most_rows, settings.seed)
         label = F.col("is_late").alias("is_late", metadata=TWO_CLASSES)
-        vectors = _with_features(rows, self._flagged).select(
+        vectors = _with_features(fitted, FIRST_ASSIGNEE_FLAG + assignees.count()).select(
             "task_id", "fold", label, "features", *ALIKE_BY
         )
-        self._rows = laid_out_for_training(vectors, balance.total, *ALIKE_BY)
+        row_count = min(self._balance.total, settings.most_rows)
+        self._rows = laid_out_for_training(vectors, row_count, *ALIKE_BY)
 
     def _fit(self, rows: DataFrame) -> Forest:
         forest = ForestClassifier(
@@ -146,7 +140,6 @@ class ForestTrainer:
             weightCol="weight",
             numTrees=self._settings.trees,
             maxDepth=self._settings.depth,
-            minWeightFractionPerNode=self._settings.min_leaf_share,
             featureSubsetStrategy="sqrt",
             seed=self._settings.seed,
         )
@@ -164,14 +157,14 @@ class ForestTrainer:
     def out_of_fold(self) -> DataFrame:
         """Each train row's ``risk`` according to the forest that was fitted without its fold."""
         folds = (
-            _with_vote(self._rows.where(F.col("fold") == fold), forest, "risk")
+            RiskModel([forest]).score(self._train.where(F.col("fold") == fold))
             for fold, forest in enumerate(self._fold_forests)
         )
-        return reduce(DataFrame.unionByName, folds).drop("features")
+        return reduce(DataFrame.unionByName, folds)
 
     def plain(self) -> RiskModel:
         """One uncalibrated forest fitted on all train rows."""
-        return RiskModel(self._flagged, [self._fit(self._rows)])
+        return RiskModel([self._fit(self._rows)])
 
     def calibrated(self) -> RiskModel:
         """The fold forests, each with a sigmoid fitted on the fold it has not seen.
@@ -185,4 +178,4 @@ class ForestTrainer:
         fits = fit_sigmoids(self.out_of_fold(), by="fold")
         log.info("risk calibrated over %d folds", fold_count)
         sigmoids = [(fits[fold].slope, fits[fold].intercept) for fold in range(fold_count)]
-        return RiskModel(self._flagged, self._fold_forests, sigmoids)
+        return RiskModel(self._fold_forests, sigmoids)

@@ -17,9 +17,9 @@ from boardcast.models.forest import ForestSettings, ForestTrainer
 from boardcast.operators import evaluation
 from boardcast.operators.extended_features import assignee_index, encode
 from boardcast.operators.partitioning import spread
-from boardcast.operators.sampling import Split, held_out, stratify
+from boardcast.operators.sampling import Split, held_out, hold_out, stratify
 from boardcast.operators.training_sets import FEWEST_EXTENDED_ROWS, training_history
-from boardcast.sources.scratch import checkpointed
+from boardcast.sources.scratch import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +53,12 @@ def train_basic(
     """
     if not use_days_to_due:
         training_set = training_set.withColumn("days_to_due", F.lit(0))
-    split = stratify(training_set, seed=settings.seed)
+    split = hold_out(stored(training_set), seed=settings.seed)
     if not split.balance.has_both:
         raise NotEnoughData("the basic model needs both late and on-time tasks to learn from")
-    split = replace(split, rows=spread(checkpointed(split.rows)))
+    split = replace(split, rows=spread(split.rows))
 
-    model = BasicModel.fit(split.train, split.train_balance.total, settings)
+    model = BasicModel.fit(split.train, split.train_balance, settings)
     predicted = predicted_late(F.col("risk")).alias("predicted")
     predictions = checkpointed(
         model.score(split.rows).select("task_id", "is_late", "split", "risk", predicted)
@@ -76,7 +76,7 @@ def prepare_extended(split: Split, history_from_train: bool = False) -> tuple[Sp
     ``history_from_train`` keeps those out, for an honest measure on new tasks.
     """
     split = replace(split, rows=checkpointed(split.rows))
-    assignees = checkpointed(assignee_index(split.rows))
+    assignees = stored(assignee_index(split.rows))
     history = training_history(split.train if history_from_train else split.rows)
     rows = encode(split.rows, assignees, history)
     return replace(split, rows=checkpointed(rows)), assignees
@@ -119,7 +119,7 @@ def train_extended(
     split, assignees = prepare_extended(split, history_from_train)
 
     fits = [
-        lambda: ForestTrainer(split.train, split.train_balance, forest).calibrated(),
+        lambda: ForestTrainer(split, assignees, forest).calibrated(),
         lambda: EffortModel.fit(split.train, network),
     ]
     bundle = ModelBundle(*side_by_side(tasks.sparkSession, fits), assignees)

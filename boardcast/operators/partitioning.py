@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame
 from boardcast.sources.scratch import checkpointed
 
 # The fewest rows worth a task of their own, and the most that one task should be given.
-TRAINING_ROWS_PER_TASK = (4_000, 500_000)
+TRAINING_ROWS_PER_TASK = (4_000, 20_000)
 SCORING_ROWS_PER_TASK = (1_000, 200_000)
+# A model depends on how its rows were partitioned, so that must not depend on the cluster.
+TRAINING_TASKS = 8
 
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _task_count(rows: DataFrame, row_count: int, rows_per_task: tuple[int, int]) -> int:
+def _task_count(wanted: int, row_count: int, rows_per_task: tuple[int, int]) -> int:
     fewest, most = rows_per_task
-    return max(2, min(_cores(rows), row_count // fewest), math.ceil(row_count / most))
+    return max(2, min(wanted, row_count // fewest), math.ceil(row_count / most))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def spread(rows: DataFrame) -> DataFrame:
 def laid_out_for_scoring(rows: DataFrame) -> DataFrame:
     """Deal the rows evenly into tasks of bounded length, however unevenly they arose."""
     rows = checkpointed(rows)
-    return rows.repartition(_task_count(rows, rows.count(), SCORING_ROWS_PER_TASK))
+    return rows.repartition(_task_count(_cores(rows), rows.count(), SCORING_ROWS_PER_TASK))
 
 
 def laid_out_for_training(rows: DataFrame, row_count: int, *order_by: str) -> DataFrame:
@@ -41,5 +43,6 @@ def laid_out_for_training(rows: DataFrame, row_count: int, *order_by: str) -> Da
     lost executor. Seeded draws depend on a row's place, so fixing it makes training repeatable.
     The ``order_by`` columns sort the rows ahead of ``task_id`` and are then dropped.
     """
-    shared_out = rows.repartition(_task_count(rows, row_count, TRAINING_ROWS_PER_TASK), "task_id")
+    tasks = _task_count(TRAINING_TASKS, row_count, TRAINING_ROWS_PER_TASK)
+    shared_out = rows.repartition(tasks, "task_id")
     return checkpointed(shared_out.sortWithinPartitions(*order_by, "task_id").drop(*order_by))

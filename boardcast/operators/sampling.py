@@ -13,6 +13,8 @@ SEED = 42
 TEST_SHARE = Fraction(1, 5)
 FEWEST_FOLDS = 2
 MOST_FOLDS = 5
+# How many labelled rows a classifier is fitted on, unless its settings say otherwise.
+MOST_FITTED_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,40 @@ def held_out(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "test")
 
 
+def _turn(seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), "task_id").alias("draw"), "task_id")
+
+
+def _lined_up(rows: DataFrame, seed: int) -> DataFrame:
+    return with_row_number(rows, "_place", [_turn(seed)["draw"], "task_id"], ["is_late"])
+
+
+def _first_in_line(rows: DataFrame, quota: ClassBalance, seed: int) -> Column:
+    """Whether a row is among the first ``quota`` of its label. Only ids are sorted to tell."""
+    lined_up = _lined_up(rows.select("task_id", "is_late"), seed)
+    lasts = lined_up.where(F.col("_place") == quota.of_own_label()).select("is_late", _turn(seed))
+    chosen = F.lit(False)
+    for label, last in lasts.collect():
+        bound = F.struct(*(F.lit(last[name]).cast("long").alias(name) for name in last.asDict()))
+        chosen |= (F.col("is_late") == label) & (_turn(seed) <= bound)
+    return chosen
+
+
+def at_most(rows: DataFrame, balance: ClassBalance, count: int, seed: int = SEED) -> DataFrame:
+    """A seeded draw of ``count`` rows in label proportion, or all rows if they are no more."""
+    if balance.total <= count:
+        return rows
+    return rows.where(_first_in_line(rows, balance.share(Fraction(count, balance.total)), seed))
+
+
+def hold_out(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> Split:
+    """The split of :func:`stratify` without folds, for stored rows too wide to shuffle."""
+    balance = ClassBalance.of(rows)
+    test = balance.share(test_share)
+    split = F.when(_first_in_line(rows, test, seed), "test").otherwise("train")
+    return Split(rows.withColumn("split", split), balance, balance - test)
+
+
 def stratify(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> Split:
     """Hold out an exact share of each label at random, and deal the rest into balanced folds.
 
@@ -88,8 +124,7 @@ def stratify(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEE
     row order nor partitioning. The first in line are held out. The others are dealt like cards,
     the late rows carrying on where the on-time rows stopped.
     """
-    draw = F.xxhash64(F.lit(seed), "task_id")
-    lined_up = with_row_number(rows, "_place", [draw, "task_id"], ["is_late"])
+    lined_up = _lined_up(rows, seed)
     balance = ClassBalance.of(lined_up)
     test = balance.share(test_share)
     train = balance - test

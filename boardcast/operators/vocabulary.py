@@ -51,18 +51,17 @@ def learn_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataF
 class TextEncoder:
     """A learned vocabulary, which encodes any document without a shuffle.
 
-    The three lists run in term order and are no longer than the vocabulary size.
+    Both lists run in term order and are no longer than the vocabulary size.
     """
 
     terms: list[str]
     idf: list[float]
-    doc_counts: list[int]
 
     @classmethod
     def fit(cls, documents: DataFrame, size: int = VOCABULARY_SIZE) -> "TextEncoder":
         """Learn the vocabulary of the documents."""
         learned = learn_vocabulary(documents, size).toArrow().sort_by("term_index").to_pydict()
-        return cls(learned["term"], learned["idf"], learned["doc_count"])
+        return cls(learned["term"], learned["idf"])
 
     @cached_property
     def _stages(self) -> PipelineModel:

@@ -54,16 +54,16 @@ def extended_model_without_test_history(spark: SparkSession, folder: str) -> Dat
 
 def forest_out_of_fold_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Every training task's risk according to a forest that was fitted without it."""
-    split, _ = prepare_extended(deal_into_folds(_extended_tasks(spark, folder)))
-    scored = ForestTrainer(split.train, split.train_balance).out_of_fold()
+    split, assignees = prepare_extended(deal_into_folds(_extended_tasks(spark, folder)))
+    scored = ForestTrainer(split, assignees).out_of_fold()
     predicted = predicted_late(F.col("risk")).alias("predicted")
     return scored.select("task_id", "is_late", "fold", F.col("risk").alias("raw_risk"), predicted)
 
 
 def calibrated_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every training task's risk from the plain forest and from the calibrated forests."""
-    split, _ = prepare_extended(stratify(_extended_tasks(spark, folder)))
-    trainer = ForestTrainer(split.train, split.train_balance)
+    split, assignees = prepare_extended(stratify(_extended_tasks(spark, folder)))
+    trainer = ForestTrainer(split, assignees)
     plain, calibrated = side_by_side(spark, [trainer.plain, trainer.calibrated])
     scored = calibrated.score(plain.score(laid_out_for_scoring(split.rows), "raw_risk"))
     return scored.select("task_id", "is_late", "split", "raw_risk", "risk")

@@ -7,9 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from boardcast.operators.sampling import TEST_SHARE, ClassBalance, stratify
+from boardcast.operators.sampling import TEST_SHARE, ClassBalance, at_most, hold_out, stratify
 from boardcast.plans import training_data, training_data_sql
-from tests.comparison import assert_same_rows, duck, keyed, records
+from tests.comparison import assert_same_rows, duck, executed_plan, keyed, records
 
 
 def labels(spark, on_time, late):
@@ -58,6 +58,20 @@ def test_the_draw_depends_on_the_seed_alone(spark, configure):
     assert keyed(stratify(rows, seed=1).rows, "task_id") != {row["task_id"]: row for row in first}
 
 
+@pytest.mark.parametrize("on_time, late", [(0, 0), (9, 1), (702, 299)])
+def test_wide_rows_get_the_same_split_without_being_shuffled(spark, on_time, late):
+    rows = labels(spark, on_time, late)
+    split = hold_out(rows)
+    assert_same_rows(split.rows, stratify(rows).rows.drop("fold"))
+    assert "Exchange" not in executed_plan(split.rows)
+
+
+def test_a_bounded_draw_keeps_the_labels_in_proportion(spark):
+    rows, balance = labels(spark, 900, 100), ClassBalance(900, 100)
+    assert ClassBalance.of(at_most(rows, balance, 50)) == ClassBalance(45, 5)
+    assert at_most(rows, balance, 1000) is rows
+
+
 def test_sample_tasks_are_drawn_evenly(spark, medium):
     expected = duck(medium, training_data_sql.BALANCED_CLASS_WEIGHTS)
     split = records(training_data.stratified_holdout_split(spark, medium))
