@@ -1,36 +1,35 @@
 """The effort model: a small neural network that estimates a task's days of work.
 
 Spark has no neural regressor, so training is data-parallel by weight averaging (McMahan et al.,
-2017). In each pass every partition runs mini-batch Adam over its own rows from the same starting
-weights, and an aggregation averages the changes. Rows never leave the executors, and a pass is an
-ordinary deterministic job that Spark can retry in part.
+2017). In each pass every shard runs mini-batch Adam over its own rows from the same starting
+weights, and an aggregation averages the results. A pass is an ordinary deterministic job that Spark
+can retry in part.
 
-Every assignee's flag has its own weights, so those grow with the data. They are kept in a table
-and joined to the rows to score. Only the layers and a bounded number of flags are sent to tasks.
+Every assignee's flag has its own weights, so those grow with the data. All weights are therefore
+rows of a table, of which a shard gets the layers and the flags of its own assignees.
 """
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boardcast.errors import NotEnoughData
 from boardcast.models.network import Network, shuffled_batches, to_lists, to_matrix
 from boardcast.operators.extended_features import FEATURE_NAMES, model_inputs
 from boardcast.operators.joins import lookup
-from boardcast.operators.partitioning import laid_out_for_training
 from boardcast.operators.sampling import SEED
 from boardcast.sources import files
-from boardcast.sources.scratch import checkpointed
+from boardcast.sources.scratch import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
 FLAGS_SCHEMA = "user_index int, flag_weights array<float>"
+PROPOSALS_SCHEMA = "shard int, part int, weights array<float>, rows bigint, error double"
 
 
 @dataclass(frozen=True)
@@ -38,24 +37,23 @@ class NetworkSettings:
     """How the network is trained.
 
     Training ends once ``patience`` passes in a row have each failed to lower the training loss by
-    ``tolerance`` times the target's variance.
-
-    The flags of the ``joint_flags`` busiest assignees are trained together with the layers, which
-    makes 4 MB of weights by default. Any others are fitted afterwards, where their rows lie.
+    ``tolerance`` times the target's variance. Rows are dealt by their ids into shards of about
+    ``shard_rows``, so the model is the same on any cluster.
     """
 
     hidden_layers: tuple[int, ...] = (64, 32)
     most_passes: int = 2000
-    learning_rate: float = 0.003
-    batch_size: int = 200
-    tolerance: float = 0.002
-    patience: int = 3
-    joint_flags: int = 16_384
+    learning_rate: float = 0.004
+    rate_decay: float = 0.85
+    batch_size: int = 64
+    shard_rows: int = 4096
+    tolerance: float = 1e-4
+    patience: int = 10
     seed: int = SEED
 
     def rate(self, pass_number: int) -> float:
-        """The learning rate of a pass, which falls so that the weights settle."""
-        return self.learning_rate / math.sqrt(pass_number)
+        """The learning rate of a pass, counted from 0. It falls so that the weights settle."""
+        return self.learning_rate * self.rate_decay**pass_number
 
 
 def _signed_log(value: Column) -> Column:
@@ -93,103 +91,83 @@ class Scaling:
 class _Trainer:
     """Runs passes over the scaled train rows.
 
-    A row's ``flag`` is its assignee's place among the busiest. All other assignees share one more
-    flag, until :meth:`flag_table` gives each their own.
+    The weights are a table of equally wide *parts*. A flag's part is its ``user_index``, and the
+    layers are cut into parts with negative numbers. Each part lists the shards that use it.
     """
 
     def __init__(self, rows: DataFrame, scaling: Scaling, settings: NetworkSettings):
-        self._spark, self._scaling, self._settings = rows.sparkSession, scaling, settings
+        self._row_count, self._settings = scaling.row_count, settings
         self.network = Network((len(FEATURE_NAMES), *settings.hidden_layers, 1))
-
-        workloads = rows.groupBy("user_index").count().orderBy(F.desc("count"), "user_index")
-        busiest = workloads.limit(settings.joint_flags).toArrow()
-        self._busiest = busiest["user_index"]
-        self._has_others = busiest["count"].to_numpy().sum() < scaling.row_count
-        self.weights = self.network.initial_weights(len(busiest) + 1, settings.seed)
-
-        places = pa.table({"user_index": self._busiest, "flag": np.arange(len(busiest))})
+        self._first_layers = self.network.initial_weights(0, settings.seed)
+        shard_count = math.ceil(scaling.row_count / settings.shard_rows)
         mean, spread = scaling.target
-        scaled = lookup(rows, self._spark.createDataFrame(places), "user_index").select(
-            "task_id",
-            "user_index",
-            F.coalesce("flag", F.lit(len(busiest))).alias("flag"),
-            scaling.scaled_inputs(rows).cast("array<float>").alias("inputs"),
-            ((F.col("actual_days") - mean) / spread).cast("float").alias("target"),
+        self._examples = checkpointed(
+            rows.select(
+                F.pmod(F.xxhash64("task_id"), F.lit(shard_count)).cast("int").alias("shard"),
+                "task_id",
+                "user_index",
+                scaling.scaled_inputs(rows).cast("array<float>").alias("inputs"),
+                ((F.col("actual_days") - mean) / spread).cast("float").alias("target"),
+            )
+        )
+        self._proposals = rows.sparkSession.createDataFrame([], PROPOSALS_SCHEMA).limit(0)
+
+    def _weights(self) -> DataFrame:
+        """Each part's mean over the shards, weighted by the rows from which they learned it."""
+        places = range(self.network.widths[1])
+        means = ", ".join(f"sum(double(weights[{place}]) * rows) / sum(rows)" for place in places)
+        return self._proposals.groupBy("part").agg(
+            F.expr(f"array({means})").cast("array<float>").alias("weights"),
+            F.collect_list("shard").alias("shards"),
         )
-        self._examples = laid_out_for_training(scaled, scaling.row_count)
 
     def run_pass(self, number: int) -> float:
         """Update the weights by one pass over all rows, and return its mean squared error."""
-        network, weights, settings = self.network, self.weights, self._settings
+        network, first_layers, settings = self.network, self._first_layers, self._settings
         rate, batch_size, seed = settings.rate(number), settings.batch_size, settings.seed
-
-        def train_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not (chunks := list(chunks)):
-                return
-            rows = pa.concat_batches(chunks)
-            inputs = to_matrix(rows["inputs"], network.widths[0])
-            columns = inputs, rows["flag"].to_numpy(), rows["target"].to_numpy()
+        size, width = len(first_layers), network.widths[1]
+        layer_parts = np.arange(-math.ceil(size / width), 0, dtype=np.int32)
+        padding = np.arange(size, len(layer_parts) * width)
+
+        def train_shard(rows: pa.Table, parts: pa.Table) -> pa.Table:
+            [rows] = rows.sort_by("task_id").combine_chunks().to_batches()
+            people, _, flags, counts = np.unique_all(rows["user_index"].to_numpy())
+            weights = np.pad(first_layers, (0, len(people) * width))
+            if len(parts):
+                given = to_matrix(parts.sort_by("part")["weights"].combine_chunks(), width)
+                weights = np.delete(given.ravel(), padding)
+            columns = to_matrix(rows["inputs"], network.widths[0]), flags, rows["target"].to_numpy()
             batches = shuffled_batches(columns, batch_size, [seed, number])
             trained, squared_error = network.train(weights, batches, rate)
-            # The error travels as one more position after the weights' changes.
-            amounts = np.append((trained - weights).astype(np.float64) * len(rows), squared_error)
-            positions = np.flatnonzero(amounts)
-            yield pa.record_batch({"position": positions, "amount": amounts[positions]})
-
-        sums = (
-            self._examples.mapInArrow(train_partition, "position bigint, amount double")
-            .groupBy("position")
-            .agg(F.sum("amount").alias("amount"))
-            .toArrow()
-        )
-        means = np.zeros(len(weights) + 1)
-        means[sums["position"].to_numpy()] = sums["amount"].to_numpy() / self._scaling.row_count
-        self.weights = (weights + means[:-1]).astype(np.float32)
-        return float(means[-1])
-
-    def flag_table(self, passes: int) -> DataFrame:
-        """Every train assignee's flag weights, once the joint training has ended."""
-        joint = self.network.parts(self.weights)[1][:-1]
-        columns = {"user_index": self._busiest, "flag_weights": to_lists(joint)}
-        table = self._spark.createDataFrame(pa.table(columns))
-        return table.unionByName(self._fit_other_flags(passes)) if self._has_others else table
-
-    def _fit_other_flags(self, passes: int) -> DataFrame:
-        """Train each remaining assignee's flag on from the shared one, for as many passes.
-
-        With the layers fixed, flags are independent of each other, so a partition can finish its
-        own. None of these assignees holds more than ``1 / joint_flags`` of the rows.
-        """
-        network, settings = self.network, self._settings
-        rate, batch_size, seed = settings.rate(passes), settings.batch_size, settings.seed
-        layers, flags = network.parts(self.weights)
-        shared_flag = flags[-1].copy()
-
-        def fit_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not (chunks := list(chunks)):
-                return
-            rows = pa.concat_batches(chunks)
-            people, places = np.unique(rows["user_index"].to_numpy(), return_inverse=True)
-            inputs = to_matrix(rows["inputs"], network.widths[0])
-            columns = inputs, places, rows["target"].to_numpy()
-            weights = np.concatenate([layers, np.tile(shared_flag, len(people))])
-            for number in range(passes):
-                batches = shuffled_batches(columns, batch_size, [seed, number])
-                weights, _ = network.train(weights, batches, rate, flags_only=True)
-            own_flags = to_lists(network.parts(weights)[1])
-            yield pa.record_batch({"user_index": people, "flag_weights": own_flags})
-
-        return checkpointed(
-            self._examples.where(F.col("flag") == len(self._busiest))
-            .repartition(self._examples.rdd.getNumPartitions(), "user_index")
-            .sortWithinPartitions("task_id")
-            .mapInArrow(fit_partition, FLAGS_SCHEMA)
-        )
+            trained = np.insert(trained, size, np.zeros(len(padding))).reshape(-1, width)
+            return pa.table(
+                {
+                    "shard": pa.repeat(rows["shard"][0], len(trained)),
+                    "part": np.concatenate([layer_parts, people]),
+                    "weights": to_lists(trained),
+                    "rows": np.concatenate([np.full(len(layer_parts), len(rows)), counts]),
+                    "error": np.pad([squared_error], (0, len(trained) - 1)),
+                }
+            )
+
+        handed_out = self._weights().select(F.explode("shards").alias("shard"), "part", "weights")
+        shards = self._examples.groupBy("shard").cogroup(handed_out.groupBy("shard"))
+        seen = Observation()
+        proposals = shards.applyInArrow(train_shard, PROPOSALS_SCHEMA)
+        self._proposals = checkpointed(proposals.observe(seen, F.sum("error").alias("error")))
+        return seen.get["error"] / self._row_count
+
+    def result(self) -> tuple[np.ndarray, DataFrame]:
+        """The layers' weights, and the table of every train assignee's flag weights."""
+        weights = stored(self._weights().drop("shards"))
+        layers = weights.where(F.col("part") < 0).toArrow().sort_by("part")["weights"]
+        flags = weights.where(F.col("part") >= 0).toDF("user_index", "flag_weights")
+        return layers.combine_chunks().flatten().to_numpy()[: len(self._first_layers)], flags
 
 
 @dataclass(frozen=True)
 class EffortModel:
-    """A trained network: its layers' weights, its table of flag weights and its scaling."""
+    """A trained network: its layers, its table of flag weights, its scaling and its losses."""
 
     PIECES = ("network.json", "flags")
 
@@ -197,23 +175,27 @@ class EffortModel:
     layers: np.ndarray
     flags: DataFrame
     scaling: Scaling
-    passes: int
+    losses: list[float]
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: NetworkSettings = NetworkSettings()) -> "EffortModel":
         """Learn ``actual_days`` from encoded train rows by squared error."""
         scaling = Scaling.fit(rows)
         trainer = _Trainer(rows, scaling, settings)
-        lowest_loss, stalled, passes = math.inf, 0, 0
-        while passes < settings.most_passes and stalled < settings.patience:
-            passes += 1
-            loss = trainer.run_pass(passes)
-            stalled = 0 if loss < lowest_loss - settings.tolerance else stalled + 1
-            lowest_loss = min(loss, lowest_loss)
-            log.debug("effort network pass %d: loss %.5f", passes, loss)
-        log.info("effort network trained in %d passes", passes)
-        layers = trainer.network.parts(trainer.weights)[0].copy()
-        return cls(trainer.network, layers, trainer.flag_table(passes), scaling, passes)
+        losses, stalled = [], 0
+        while len(losses) < settings.most_passes and stalled < settings.patience:
+            loss = trainer.run_pass(len(losses))
+            improved = loss < min(losses, default=math.inf) - settings.tolerance
+            stalled = 0 if improved else stalled + 1
+            losses.append(loss)
+            log.debug("effort network pass %d: loss %.5f", len(losses), loss)
+        log.info("effort network trained in %d passes", len(losses))
+        return cls(trainer.network, *trainer.result(), scaling, losses)
+
+    @property
+    def passes(self) -> int:
+        """How many passes training took."""
+        return len(self.losses)
 
     def score(self, encoded: DataFrame, name: str = "effort_days") -> DataFrame:
         """Add each encoded row's estimated days, neither rounded nor clamped."""
@@ -236,7 +218,7 @@ class EffortModel:
             "widths": self.network.widths,
             "layers": self.layers.tolist(),
             "scaling": asdict(self.scaling),
-            "passes": self.passes,
+            "losses": self.losses,
         }
         files.write_json(spark, f"{folder}/network.json", network)
         self.flags.write.parquet(f"{folder}/flags")
@@ -250,5 +232,5 @@ class EffortModel:
             np.array(saved["layers"], np.float32),
             spark.read.schema(FLAGS_SCHEMA).parquet(f"{folder}/flags"),
             Scaling(**saved["scaling"]),
-            saved["passes"],
+            saved["losses"],
         )

@@ -17,9 +17,6 @@ MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.999
 EPSILON = 1e-8
 
-# Small partitions use smaller batches, so that a pass still takes this many steps.
-FEWEST_STEPS = 40
-
 # The inputs, flags and targets of a few rows.
 Batch = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -36,10 +33,9 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 def shuffled_batches(rows: Batch, batch_size: int, seed: list[int]) -> Iterator[Batch]:
     """All the rows once, in random order."""
-    count = len(rows[0])
-    steps = min(count, max(FEWEST_STEPS, count // batch_size))
-    for drawn in np.array_split(np.random.default_rng(seed).permutation(count), steps):
-        yield tuple(column[drawn] for column in rows)
+    order = np.random.default_rng(seed).permutation(len(rows[0]))
+    for first in range(0, len(order), batch_size):
+        yield tuple(column[order[first : first + batch_size]] for column in rows)
 
 
 class _Adam:
@@ -110,7 +106,7 @@ class Network:
         return total[0]
 
     def train(
-        self, weights: np.ndarray, batches: Iterable[Batch], rate: float, flags_only: bool = False
+        self, weights: np.ndarray, batches: Iterable[Batch], rate: float
     ) -> tuple[np.ndarray, float]:
         """The weights after one step per batch, and the squared error met on the way."""
         weights = weights.copy()
@@ -131,8 +127,7 @@ class Network:
                 gradients = [(signals[depth].T @ blame).ravel(), blame.sum(axis=0), *gradients]
                 if depth > 0:
                     blame = (blame @ layers[depth][:-1].T) * (signals[depth] > 0)
-            if not flags_only:
-                layer_steps.step(np.concatenate(gradients))
+            layer_steps.step(np.concatenate(gradients))
             raised = np.unique(flags)
             flag_steps.step((raised[:, None] == flags).astype(blame.dtype) @ blame, raised)
         return weights, squared_error

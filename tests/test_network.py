@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from boardcast.models.effort import EffortModel, NetworkSettings
 from boardcast.models.network import Network
-from tests.comparison import keyed, records
+from tests.comparison import records
 
 NETWORK = Network(widths=(3, 5, 4, 1))
 
@@ -43,12 +43,10 @@ def test_a_rows_output_is_exactly_the_same_in_any_batch(example):
     assert together.tolist() == alone
 
 
-def test_flags_can_be_trained_with_the_layers_fixed(example):
+def test_only_the_flags_of_a_batch_are_trained(example):
     weights, *batch = example
-    trained, _ = NETWORK.train(weights, [batch], rate=0.01, flags_only=True)
-    layer_changes, flag_changes = NETWORK.parts(trained - weights)
-    assert not layer_changes.any()
-    assert flag_changes.any(axis=1).tolist() == [True, True, True, False]
+    trained, _ = NETWORK.train(weights, [batch], rate=0.01)
+    assert NETWORK.parts(trained - weights)[1].any(axis=1).tolist() == [True, True, True, False]
 
 
 @pytest.fixture
@@ -72,13 +70,22 @@ def test_it_learns_curves_and_assignees_on_held_out_tasks(tasks):
     model = EffortModel.fit(tasks.where("task_id >= 500"))
     assert held_out_error(model, tasks) < 0.3
     assert 1 < model.passes < 100
+    assert min(model.losses[:-10]) - min(model.losses) < 10 * NetworkSettings.tolerance
 
 
-def test_assignees_beyond_the_joint_flags_get_their_own_weights_too(tasks):
-    model = EffortModel.fit(tasks.where("task_id >= 500"), NetworkSettings(joint_flags=6))
-    flags = keyed(model.flags, "user_index")
-    assert len({tuple(row["flag_weights"]) for row in flags.values()}) == len(flags) == 10
-    assert held_out_error(model, tasks.where("user_index >= 6")) < 0.3
+def test_any_number_of_assignees_is_trained_together_with_the_layers(spark):
+    person = (F.col("id") % 20_000).cast("int")
+    tasks = spark.range(60_000).select(
+        F.col("id").alias("task_id"),
+        (F.col("id") % 7).alias("points"),
+        person.alias("user_index"),
+        (5.0 * (person % 2)).alias("actual_days"),
+    )
+    model = EffortModel.fit(tasks, NetworkSettings(most_passes=6, learning_rate=0.01))
+    assert model.flags.where(F.array_max("flag_weights") > 0).count() == 20_000
+    by_parity = model.score(tasks).groupBy(F.col("user_index") % 2, F.col("user_index") > 17_000)
+    assert all((days > 2.5) == odd for odd, _, days in by_parity.avg("effort_days").collect())
+    assert model.losses[-1] < 0.5 * model.losses[0]
 
 
 def test_training_stops_at_the_most_passes_and_extreme_inputs_stay_finite(spark, tasks):
