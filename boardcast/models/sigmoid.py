@@ -1,159 +1,120 @@
-"""Sigmoid calibration (Platt, 1999) of several models at once.
+"""Sigmoid calibration (Platt, 1999) of any number of models at once.
 
-Each Newton step is one aggregation for all models together. Only a few sums per model leave the
-executors.
+Each model has a damped Newton search, on risks centred and scaled to keep it well conditioned. The
+searches are rows of a table, and a step is one join and one aggregation for all of them.
 """
 
-import math
 from collections.abc import Hashable
-from dataclasses import asdict, dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from boardcast.errors import BoardcastError
 from boardcast.functions.numbers import logistic
-from boardcast.sources.scratch import checkpointed
+from boardcast.operators.joins import lookup
+from boardcast.sources.scratch import checkpointed, stored
 
-MOST_MODELS = 100_000
 MOST_STEPS = 200
 # A fit is done when a further step would lower the mean cross-entropy by less than this.
 TOLERANCE = 1e-13
+FIGURES = ("row_count", "late_count", "slope", "intercept", "cross_entropy")
+
+
+def _flat_start(counts: DataFrame) -> DataFrame:
+    """Each model's search, standing at the best sigmoid without a slope."""
+    rows, late = F.sum(F.col("late") + F.col("on_time")), F.sum("late")
+    spread = F.max("risk") - F.min("risk")
+    # Aiming just short of 1 and 0 keeps the fit finite when the risks part the labels cleanly.
+    late_target, on_time_target = (late + 1) / (late + 2), 1 / (rows - late + 2)
+    mean = (late * late_target + (rows - late) * on_time_target) / rows
+    point = F.struct(F.lit(0.0).alias("slope"), F.log(mean / (1 - mean)).alias("intercept"))
+    is_determined = (spread > 0) & (late > 0) & (late < rows)
+    return counts.groupBy("model").agg(
+        rows.alias("row_count"),
+        late.alias("late_count"),
+        (F.sum((F.col("late") + F.col("on_time")) * F.col("risk")) / rows).alias("centre"),
+        F.when(spread > 0, spread).otherwise(1.0).alias("scale"),
+        late_target.alias("late_target"),
+        on_time_target.alias("on_time_target"),
+        is_determined.alias("is_determined"),
+        point.alias("best"),
+        point.alias("trial"),
+        (-mean * F.log(mean) - (1 - mean) * F.log(1 - mean)).alias("cross_entropy"),
+        (~is_determined).alias("done"),
+    )
 
 
-@dataclass(frozen=True)
-class SigmoidFit:
-    """``logistic(slope * risk + intercept)`` as fitted to one model's rows.
-
-    Unless ``is_determined``, the rows had a single label or a single risk, and the slope is 0.
-    """
-
-    row_count: int
-    late_count: int
-    slope: float
-    intercept: float
-    cross_entropy: float
-    is_determined: bool
-
-
-class _Search:
-    """One model's damped Newton search, on risks centred and scaled to keep it well conditioned."""
-
-    def __init__(self, totals: Row):
-        self.totals = totals
-        self.rows = totals.late + totals.on_time
-        self.scale = (totals.highest - totals.lowest) or 1.0
-        # Aiming just short of 1 and 0 keeps the fit finite when the risks part the labels cleanly.
-        self.late_target = (totals.late + 1) / (totals.late + 2)
-        self.on_time_target = 1 / (totals.on_time + 2)
-        mean = (totals.late * self.late_target + totals.on_time * self.on_time_target) / self.rows
-        self.best = self.trial = np.array([0.0, math.log(mean / (1 - mean))])
-        self.loss = -mean * math.log(mean) - (1 - mean) * math.log(1 - mean)
-        self.is_determined = totals.highest > totals.lowest and 0 < totals.late < self.rows
-        self.done = not self.is_determined
-
-    def parameters(self) -> dict[str, float]:
-        """What the executors need to evaluate the current trial."""
-        return {
-            "centre": self.totals.centre,
-            "scale": self.scale,
-            "late_target": self.late_target,
-            "on_time_target": self.on_time_target,
-            "slope": self.trial[0],
-            "intercept": self.trial[1],
-        }
-
-    def advance(self, sums: Row) -> None:
-        """Step on from the trial, or back towards the best point if the trial was worse."""
-        loss = sums.loss / self.rows
-        if loss > self.loss + 1e-10:
-            self.trial = (self.trial + self.best) / 2
-            return
-        gradient = np.array([sums.g_slope, sums.g_intercept])
-        hessian = np.array([[sums.h_slope, sums.h_both], [sums.h_both, sums.h_intercept]])
-        step = np.linalg.solve(hessian, gradient)
-        self.best, self.loss, self.trial = self.trial, loss, self.trial - step
-        self.done = gradient @ step / self.rows < TOLERANCE
-
-    def result(self) -> SigmoidFit:
-        """The fit in terms of the risks as they were given."""
-        slope = float(self.trial[0]) / self.scale
-        intercept = float(self.trial[1]) - slope * self.totals.centre
-        return SigmoidFit(
-            self.rows, self.totals.late, slope, intercept, self.loss, self.is_determined
-        )
-
-
-def _newton_sums(counts: DataFrame, searches: dict[Hashable, _Search]) -> list[Row]:
-    """Each searched model's loss, gradient and Hessian at its trial point."""
-    trials = pa.Table.from_pylist(
-        [{"model": model, **search.parameters()} for model, search in searches.items()]
-    )
+def _newton_steps(counts: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each open search's loss at its trial point, the Newton step there and what it would gain."""
     x = (F.col("risk") - F.col("centre")) / F.col("scale")
-    margin = F.col("slope") * x + F.col("intercept")
+    margin = F.col("trial.slope") * x + F.col("trial.intercept")
     rows = F.col("late") + F.col("on_time")
     target = F.col("late") * F.col("late_target") + F.col("on_time") * F.col("on_time_target")
     softplus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
     residual = rows * logistic(margin) - target
     curvature = rows * logistic(margin) * logistic(-margin)
+    g_slope, g_intercept = F.sum(residual * x), F.sum(residual)
+    h_slope, h_both, h_intercept = F.sum(curvature * x * x), F.sum(curvature * x), F.sum(curvature)
+    determinant = h_slope * h_intercept - h_both * h_both
+    slope_step = F.try_divide(h_intercept * g_slope - h_both * g_intercept, determinant)
+    intercept_step = F.try_divide(h_slope * g_intercept - h_both * g_slope, determinant)
     return (
-        counts.join(F.broadcast(counts.sparkSession.createDataFrame(trials)), "model")
+        lookup(counts, searches.where(~F.col("done")), "model", "inner")
         .groupBy("model")
         .agg(
-            F.sum(rows * softplus - target * margin).alias("loss"),
-            F.sum(residual * x).alias("g_slope"),
-            F.sum(residual).alias("g_intercept"),
-            F.sum(curvature * x * x).alias("h_slope"),
-            F.sum(curvature * x).alias("h_both"),
-            F.sum(curvature).alias("h_intercept"),
+            (F.sum(rows * softplus - target * margin) / F.sum(rows)).alias("loss"),
+            slope_step.alias("slope_step"),
+            intercept_step.alias("intercept_step"),
+            ((g_slope * slope_step + g_intercept * intercept_step) / F.sum(rows)).alias("gain"),
         )
-        .collect()
     )
 
 
-def fit_sigmoids(scored: DataFrame, by: str) -> dict[Hashable, SigmoidFit]:
-    """For each value of ``by``, the sigmoid of ``risk`` that best predicts ``is_late``."""
+def _advanced(counts: DataFrame, searches: DataFrame) -> DataFrame:
+    """Step on from each trial, or back towards the best point if the trial was worse."""
+    trial, best, names = F.col("trial"), F.col("best"), ("slope", "intercept")
+    accepted = F.col("loss") <= F.col("cross_entropy") + 1e-10
+    onwards = F.struct(*((trial[name] - F.col(f"{name}_step")).alias(name) for name in names))
+    halfway = F.struct(*(((trial[name] + best[name]) / 2).alias(name) for name in names))
+    changes = {
+        "trial": F.when(F.col("done"), trial).when(accepted, onwards).otherwise(halfway),
+        "best": F.when(accepted, trial).otherwise(best),
+        "cross_entropy": F.when(accepted, F.col("loss")).otherwise(F.col("cross_entropy")),
+        "done": F.when(accepted, F.col("gain") < TOLERANCE).otherwise(F.col("done")),
+    }
+    stepped = searches.join(_newton_steps(counts, searches), "model", "left")
+    return stepped.withColumns(changes).select(searches.columns)
+
+
+def _fits(scored: DataFrame, by: str) -> DataFrame:
+    """Each model's ``FIGURES``. One with a single label or risk is flat and not determined."""
     counts = checkpointed(
         scored.groupBy(F.col(by).alias("model"), "risk").agg(
             F.count_if(F.col("is_late") == 1).alias("late"),
             F.count_if(F.col("is_late") == 0).alias("on_time"),
         )
     )
-    rows = F.col("late") + F.col("on_time")
-    models = counts.groupBy("model").agg(
-        F.sum("late").alias("late"),
-        F.sum("on_time").alias("on_time"),
-        F.min("risk").alias("lowest"),
-        F.max("risk").alias("highest"),
-        (F.sum(rows * F.col("risk")) / F.sum(rows)).alias("centre"),
-    )
-    searches = {totals.model: _Search(totals) for totals in models.take(MOST_MODELS + 1)}
-    if len(searches) > MOST_MODELS:
-        raise BoardcastError(f"{by} has over {MOST_MODELS} values; is it really a model's name?")
-
+    searches = _flat_start(counts)
     for _ in range(MOST_STEPS):
-        unfinished = {model: search for model, search in searches.items() if not search.done}
-        if not unfinished:
-            return {model: search.result() for model, search in searches.items()}
-        for sums in _newton_sums(counts, unfinished):
-            searches[sums.model].advance(sums)
+        seen = Observation()
+        searches = stored(searches.observe(seen, F.count_if(~F.col("done")).alias("open")))
+        if not seen.get["open"]:
+            slope = F.col("trial.slope") / F.col("scale")
+            unscaled = {
+                "slope": slope,
+                "intercept": F.col("trial.intercept") - slope * F.col("centre"),
+            }
+            return searches.withColumns(unscaled).select("model", *FIGURES, "is_determined")
+        searches = _advanced(counts, searches)
     raise BoardcastError(f"calibration did not settle within {MOST_STEPS} steps")
 
 
+def fit_sigmoids(scored: DataFrame, by: str) -> dict[Hashable, Row]:
+    """For a few values of ``by``, such as folds, the sigmoid from ``risk`` to ``is_late``."""
+    return {fit.model: fit for fit in _fits(scored, by).collect()}
+
+
 def sigmoid_table(scored: DataFrame, by: str) -> DataFrame:
-    """:func:`fit_sigmoids` as a table, for the models whose rows determine a sigmoid."""
-    fits = {model: fit for model, fit in fit_sigmoids(scored, by).items() if fit.is_determined}
-    figures = pa.schema(
-        {
-            by: pa.string(),
-            "row_count": pa.int64(),
-            "late_count": pa.int64(),
-            "slope": pa.float64(),
-            "intercept": pa.float64(),
-            "cross_entropy": pa.float64(),
-        }
-    )
-    rows = [{by: str(model), **asdict(fit)} for model, fit in fits.items()]
-    return scored.sparkSession.createDataFrame(pa.Table.from_pylist(rows, figures))
+    """``logistic(slope * risk + intercept)`` for each value of ``by`` whose rows determine it."""
+    fits = _fits(scored, by).where("is_determined")
+    return fits.select(F.col("model").alias(by), *FIGURES)
