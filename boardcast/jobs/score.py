@@ -26,7 +26,7 @@ Validator = Callable[[DataFrame], DataFrame]
 
 
 def _check_and_quarantine(deliveries: DataFrame, validate: Validator, folder: str) -> DataFrame:
-    checked = checkpointed(validate(distinct_requests(deliveries)))
+    checked = validate(distinct_requests(deliveries))
     rejected(checked).write.parquet(f"{folder}/quarantine")
     return checked
 

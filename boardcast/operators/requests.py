@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from boardcast.functions import json_values
 from boardcast.functions.text import full_text
 from boardcast.operators.lifecycle import UNASSIGNED
+from boardcast.session import switched_on
+from boardcast.sources.scratch import checkpointed
 
 
 @dataclass(frozen=True)
@@ -80,8 +82,6 @@ def distinct_requests(deliveries: DataFrame) -> DataFrame:
 
 def _validate(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``is_valid``, ``error`` and one column per field, which is null on invalid rows."""
-    # Spark offers no option on the parse function itself to let the last of repeated keys count.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, document, sent, typed = map(F.col, ("body", "_document", "_sent", "_typed"))
 
     def per_field(value: Callable[[Field], Column]) -> Column:
@@ -96,7 +96,7 @@ def _validate(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
     values = per_field(lambda field: field.value(sent[field.column], typed[field.column]))
     is_valid = F.col("error").isNull()
-    return (
+    checked = (
         requests.withColumn("_document", json_values.parse_enclosed(body))
         .withColumn("_document", json_values.enclosed_value(document, body))
         .withColumn("_sent", per_field(lambda field: json_values.member(document, field.path)))
@@ -110,6 +110,9 @@ def _validate(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
             "error",
         )
     )
+    # Spark offers no option on the parse function itself to let the last of repeated keys count.
+    with switched_on(requests.sparkSession, "spark.sql.variant.allowDuplicateKeys"):
+        return checkpointed(checked)
 
 
 def validate_basic(requests: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and settings that hold only for a while."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +36,26 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+_lock = threading.Lock()
+_holders: Counter[tuple[str, str]] = Counter()
+_former_values: dict[tuple[str, str], str] = {}
+
+
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for the block. The last thread to leave gives it its former value back."""
+    key = (spark._jsparkSession.sessionUUID(), setting)
+    with _lock:
+        _former_values.setdefault(key, spark.conf.get(setting))
+        _holders[key] += 1
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            _holders[key] -= 1
+            if not _holders[key]:
+                del _holders[key]
+                spark.conf.set(setting, _former_values.pop(key))

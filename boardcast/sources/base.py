@@ -1,7 +1,7 @@
 """What the jobs need from a source of tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ class Source(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        self._sound: set[str] = set()
 
     @abstractmethod
     def read(self, table: str) -> DataFrame:
@@ -33,8 +34,9 @@ class Source(ABC):
     def stored_types(self, table: str) -> dict[str, str] | None:
         """The type in which each column is stored, or None if the table is missing."""
 
-    def read_all(self, tables: Iterable[str]) -> list[DataFrame]:
-        """Several tables, in the order given."""
+    def read_all(self, tables: Sequence[str]) -> list[DataFrame]:
+        """Several tables, in the order given, after :meth:`check`."""
+        self.check(*tables)
         return [self.read(table) for table in tables]
 
     def read_checked(self, table: str) -> DataFrame:
@@ -50,12 +52,15 @@ class Source(ABC):
         """Raise an error naming every missing table and every missing or mistyped column.
 
         Reading with a declared schema would silently fill a missing column with nulls, so jobs
-        call this first. It looks at metadata only.
+        call this first. It looks at metadata only, and at each table once.
         """
+        if not (tables := [table for table in tables if table not in self._sound]):
+            return
         found = side_by_side(self.spark, [partial(self._problems, table) for table in tables])
         problems = [problem for of_table in found for problem in of_table]
         if problems:
             raise SourceError("; ".join(problems))
+        self._sound.update(tables)
 
     def _problems(self, table: str) -> list[str]:
         stored = self.stored_types(table)

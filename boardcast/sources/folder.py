@@ -25,6 +25,7 @@ class FolderSource(Source):
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        self.check(table)
         return self.spark.read.schema(ddl(TABLES[table])).parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:

@@ -12,7 +12,7 @@ from boardcast.sources.folder import FolderSource
 from boardcast.sources.versions import current_folder
 from tests.brute_force import PARSERS, count_terms, valid_requests
 from tests.comparison import assert_same_rows, duck, executed_plan, keyed, records
-from tests.tables import read_rows, request, write_tables
+from tests.tables import january, read_rows, request, write_tables
 
 # Deliberately broken or borderline JSON, made up for the tests.
 VALUES = [
@@ -97,7 +97,20 @@ def test_quarantine_keeps_the_body_and_names_every_fault(spark, tmp_path):
 
 def test_a_filter_on_validity_does_not_parse_again(spark, small):
     valid = accepted(validate_basic(FolderSource(spark, small).read("basic_requests")))
-    assert executed_plan(valid).count("parseJson") == 1
+    assert "parseJson" not in executed_plan(valid)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_each_fault_has_its_first_and_last_sighting(spark, tmp_path):
+    sent = [(1, "{", 5), (2, "{", 2), (2, "{", 2), (3, "[", 9), (4, "[]", 7), (5, "{}", 1)]
+    calls = [request(request_id, body, january(day)) for request_id, body, day in sent]
+    reasons = requests.request_rejection_reasons(
+        spark, write_tables(tmp_path, basic_requests=calls)
+    )
+    assert sorted(map(tuple, reasons.collect())) == [
+        ("basic", "body is not JSON", 3, january(2), january(9)),
+        ("basic", "body is not a JSON object", 1, january(7), january(7)),
+    ]
 
 
 @pytest.mark.parametrize("tables", ["awkward", "small"])
