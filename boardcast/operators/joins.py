@@ -1,11 +1,13 @@
 """Joins to a table with one row per key, for rows among which a few keys are very common."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from boardcast.functions.numbers import or_zero
-from boardcast.sources.scratch import checkpointed
+from boardcast.sources.scratch import checkpointed, stored
 
 # The most of a table that is held in memory at once, whether broadcast or as one task's share.
 MOST_HASHED_BYTES = 64 * 2**20
@@ -40,6 +42,11 @@ def _is_plainly_small(rows: DataFrame) -> bool:
     return estimate <= _broadcast_threshold(rows)
 
 
+def _comes_from_a_join(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return re.search(r"^[ :+-]*Join ", plan, re.MULTILINE) is not None
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list:
     counts = rows.select(key).dropna().sample(PROBED_SHARE, seed=0).groupBy(key).count()
     hot = counts.where(F.col("count") >= FEWEST_HOT_ROWS * PROBED_SHARE)
@@ -55,6 +62,9 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     """
     if _is_plainly_small(rows):
         return _join(rows, table, how, key)
+    if _comes_from_a_join(rows):
+        # Looking for hot keys reads the rows once more, which must not repeat a join.
+        rows = stored(rows)
     salts = min(_shuffle_partitions(rows), MOST_SALTS)
     is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key))
     salt_count = F.when(is_hot, salts).otherwise(1)

@@ -11,7 +11,7 @@ from boardcast.operators.dataset import dataset_tasks, task_dataset, with_profil
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES
 from boardcast.sources.dataset_csv import read_dataset_csv, write_dataset_csv
 from boardcast.sources.folder import FolderSource
-from boardcast.sources.scratch import checkpointed, scratch_path
+from boardcast.sources.scratch import scratch_path, stored
 
 TRIAL_SIZE = 300
 LOAD_ENDS = (datetime(2025, 1, 1), datetime(2025, 10, 1))
@@ -31,7 +31,7 @@ def task_dataset_csv_read_back(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset as later analysis gets it: written as CSV and read from those files."""
     csv_folder = scratch_path(spark, "dataset")
     tasks = dataset_tasks(*FolderSource(spark, folder).read_all(LIFECYCLE_TABLES))
-    write_dataset_csv(task_dataset(with_profile(checkpointed(tasks))), csv_folder)
+    write_dataset_csv(task_dataset(with_profile(stored(tasks))), csv_folder)
     return read_dataset_csv(spark, csv_folder)
 
 

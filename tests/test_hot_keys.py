@@ -88,6 +88,19 @@ def test_hot_keys_are_spread_even_when_their_rows_are_exact_copies(skewed):
     assert largest_partition_share(salted_join(copies, sizes, "key")) < 0.3
 
 
+def test_looking_for_hot_keys_repeats_no_join(spark, skewed):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    joined = skewed.join(spark.range(ROWS).mapInArrow(counted, "id long"), "id")
+    assert salted_join(joined, skewed.groupBy("key").count(), "key").toArrow().num_rows == ROWS
+    assert evaluated.value == ROWS
+
+
 def test_shortlists_are_cut_before_the_shuffle(spark, small):
     source = FolderSource(spark, small)
     plan = executed_plan(most_experienced(read_lifecycle(source), source.read("users"), 5))
