@@ -1,17 +1,21 @@
 """Keep a stored task dataset current by merging in newly logged moves."""
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardcast.operators.dataset import before_any_load, merge_load, task_dataset, with_profile
-from boardcast.operators.lifecycle import LIFECYCLE_TABLES, milestones
+from boardcast.operators.lifecycle import LIFECYCLE_TABLES, logged_before, milestones
 from boardcast.operators.partitioning import spread
 from boardcast.sources.base import Source
 from boardcast.sources.schemas import DATASET_COLUMNS, ddl
+from boardcast.sources.scratch import stored
 from boardcast.sources.versions import current_folder, current_version, publishing
 
+log = logging.getLogger(__name__)
+
 LOAD_COLUMNS = {"first_move_at": "timestamp_ntz", "settled_load": "int"}
 STORED_COLUMNS = {**DATASET_COLUMNS, **LOAD_COLUMNS}
 
@@ -22,16 +26,16 @@ def read_refreshed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(STORED_COLUMNS)).parquet(f"{folder}/dataset")
 
 
-def _logged_before(moment: datetime) -> Column:
-    return F.col("logged_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
 def refresh_dataset(source: Source, path: str, until: datetime | None = None) -> DataFrame:
     """Merge the moves logged since the last load, and before ``until``, into the stored dataset.
 
     Earlier moves are not read again. A load becomes visible only when it is complete, and
     applying one twice changes nothing. Tasks are read by the first load only; rebuild at a new
     path to take in changes to them.
+
+    Some sources have no arrival times and give the time of the move instead, so that a late move
+    looks like an old one. The log's row count shows that: if it holds more earlier moves than the
+    last load saw, this load merges the whole log.
     """
     spark = source.spark
     previous = current_version(spark, path)
@@ -40,20 +44,26 @@ def refresh_dataset(source: Source, path: str, until: datetime | None = None) ->
         return read_refreshed(spark, path)
 
     source.check(*LIFECYCLE_TABLES)
-    moves = source.read("transitions").where(~_logged_before(since))
+    whole_log = source.read("transitions")
+    moves = whole_log.where(~logged_before(since))
+    new_count, latest = moves.agg(F.count("*"), F.max("logged_at")).first()
+    earlier_count = whole_log.count() - new_count
+    # Without an end, the next load starts at the last instant again, as more may be logged in it.
+    end = until or latest or since
+    seen_count = earlier_count + moves.where(logged_before(end)).count()
+    if previous and earlier_count > previous.details.get("moves_before", 0):
+        log.warning("moves dated before %s have arrived since; merging the whole log", since)
+        moves = whole_log
     if until:
-        moves = moves.where(_logged_before(until))
-    else:
-        # The next load starts at this instant again, in case more moves are logged within it.
-        until = moves.agg(F.max("logged_at")).first()[0] or since
+        moves = moves.where(logged_before(until))
 
     if previous:
         known, load = read_refreshed(spark, previous.folder), previous.number + 1
     else:
         known, load = before_any_load(spread(source.read("tasks"))), 1
-    merged = merge_load(known, milestones(moves, source.read("board_columns")), load)
+    merged = stored(merge_load(known, milestones(moves, source.read("board_columns")), load))
     with publishing(spark, path) as draft:
         dataset = task_dataset(with_profile(merged), *LOAD_COLUMNS)
         dataset.write.parquet(f"{draft.folder}/dataset")
-        draft.details["until"] = until.isoformat()
+        draft.details.update(until=end.isoformat(), moves_before=seen_count)
     return read_refreshed(spark, draft.folder)

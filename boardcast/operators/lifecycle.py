@@ -5,7 +5,9 @@ Both are minima, so repeated, late and reordered moves change nothing, reopening
 finish, and a task with millions of moves is reduced before the shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardcast.functions import dates
@@ -40,19 +42,29 @@ def board_shapes(board_columns: DataFrame) -> DataFrame:
     )
 
 
-def _with_finished_board(transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
+def _with_finished_board(transitions: DataFrame, finals: DataFrame) -> DataFrame:
     """Add ``finished_board``: the project whose final column a move reaches, else null."""
-    finals = final_columns(board_columns).select(
+    boards = finals.select(
         F.col("column_id").alias("to_column_id"), F.col("project_id").alias("finished_board")
     )
-    return lookup(transitions, finals, "to_column_id")
+    return lookup(transitions, boards, "to_column_id")
+
+
+def logged_before(moment: datetime) -> Column:
+    """Whether a move had reached the log before the moment."""
+    return F.col("logged_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def milestones(transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
     """``started_at`` and ``finished_at`` of every task in the log. Any board can finish a task."""
+    return milestones_given(transitions, final_columns(board_columns))
+
+
+def milestones_given(transitions: DataFrame, finals: DataFrame) -> DataFrame:
+    """:func:`milestones`, from final columns that have been found already."""
     finishing_at = F.when(F.col("finished_board").isNotNull(), F.col("changed_at"))
     return (
-        _with_finished_board(transitions, board_columns)
+        _with_finished_board(transitions, finals)
         .groupBy("task_id")
         .agg(F.min("changed_at").alias("started_at"), F.min(finishing_at).alias("finished_at"))
     )
@@ -63,7 +75,7 @@ def with_own_finish(
 ) -> DataFrame:
     """Add ``own_finished_at``: the first arrival in a final column of the task's own project."""
     finishes = (
-        _with_finished_board(transitions, board_columns)
+        _with_finished_board(transitions, final_columns(board_columns))
         .where(F.col("finished_board").isNotNull())
         .groupBy("task_id", F.col("finished_board").alias("project_id"))
         .agg(F.min("changed_at").alias("own_finished_at"))
@@ -76,7 +88,7 @@ def milestones_by_both_rules(
 ) -> DataFrame:
     """Every task's due date, start, any-board finish and own-board finish, from one log scan."""
     first_moves = (
-        _with_finished_board(transitions, board_columns)
+        _with_finished_board(transitions, final_columns(board_columns))
         .groupBy("task_id", "finished_board")
         .agg(F.min("changed_at").alias("changed_at"))
     )

@@ -128,6 +128,22 @@ def test_a_load_survives_a_stop_and_can_be_applied_twice(spark, tmp_path, monkey
     assert current_version(spark, stored).number == 2
 
 
+def test_a_back_dated_move_is_not_lost(spark, tmp_path, caplog):
+    moves = [move(1, 10, january(2)), move(2, 12, january(20))]
+    folder = write_tables(
+        tmp_path, tasks=[task(1), task(2)], transitions=moves, board_columns=BOARDS
+    )
+    source, stored = FolderSource(spark, folder), str(tmp_path / "stored")
+    refresh_dataset(source, stored)
+    add_file(folder, "transitions", [move(2, 10, january(21))])
+    refresh_dataset(source, stored)
+    assert "whole log" not in caplog.text
+    add_file(folder, "transitions", [move(1, 12, january(9))])
+    refreshed = refresh_dataset(source, stored).select(*DATASET_COLUMNS)
+    assert_same_rows(refreshed, duck(folder, TASK_DATASET_EXPORT))
+    assert "whole log" in caplog.text
+
+
 def test_imports_may_lack_columns_or_rows(spark):
     assignees = spark.createDataFrame([(-1, 0)], "assignee_id long, user_index int")
     bare = spark.createDataFrame([(1, "2.5")], "import_id long, points_text string")
