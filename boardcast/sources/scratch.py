@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from boardcast.sources.files import OwnFolder
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _lock = threading.RLock()
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +45,19 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under :func:`scratch_root`."""
-    return f"{scratch_root(spark)}/{label}-{uuid4().hex}"
+    return f"{_passing_folder.get() or scratch_root(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, the scratch tables that this thread makes in it."""
+    folder = OwnFolder(spark, scratch_path(spark, "passing"))
+    token = _passing_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(token)
+        folder.remove()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

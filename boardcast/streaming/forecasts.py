@@ -12,7 +12,7 @@ DAILY_FIGURES = Table(
     "model_version string, scored_date date, forecast_count bigint, risk_count bigint, "
     "mean_risk double, low_risk_count bigint, raise_priority_count bigint, reassign_count bigint",
     key=("model_version", "scored_date"),
-    run="year(scored_date)",
+    bucket="year(scored_date)",
 )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from boardcast.concurrency import side_by_side
 from boardcast.operators import requests
 from boardcast.sources.folder import FolderSource
-from boardcast.sources.scratch import checkpointed
 from boardcast.streaming.runner import StreamSettings, run_stream
 from boardcast.streaming.store import Table, Update, read_table
 
@@ -38,7 +37,7 @@ DAILY_COUNTS = Table(
     "received_date date, delivered_count bigint, request_count bigint, valid_count bigint, "
     "invalid_count bigint",
     key=("received_date",),
-    run="year(received_date)",
+    bucket="year(received_date)",
 )
 
 
@@ -64,7 +63,7 @@ def admit(deliveries: DataFrame, update: Update, service: Service, handled: Tabl
     seen = [update.read(table, near=deliveries) for table in (handled, QUARANTINE)]
     seen_ids = reduce(DataFrame.union, (rows.select("request_id") for rows in seen))
     new = requests.distinct_requests(deliveries).join(seen_ids, "request_id", "left_anti")
-    checked = checkpointed(service.validate(new))
+    checked = service.validate(new)
     update.append(QUARANTINE, requests.rejected(checked))
     return checked
 

@@ -3,7 +3,7 @@
 There is no watermark: a move may arrive months late and must still correct its task.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from boardcast.functions.dates import whole_days
 from boardcast.operators import history
 from boardcast.operators.joins import lookup
-from boardcast.operators.lifecycle import LIFECYCLE_TABLES, milestones, with_outcome
+from boardcast.operators.lifecycle import (
+    LIFECYCLE_TABLES,
+    final_columns,
+    milestones_given,
+    with_outcome,
+)
 from boardcast.sources.base import Source
 from boardcast.sources.folder import FolderSource
-from boardcast.sources.scratch import checkpointed
+from boardcast.sources.scratch import stored
 from boardcast.streaming.runner import StreamSettings, run_stream
 from boardcast.streaming.store import Table, Update, read_table
 
@@ -22,7 +27,9 @@ _MILESTONE_COLUMNS = "started_at timestamp_ntz, finished_at timestamp_ntz, actua
 MILESTONES = Table.by_id("milestones", "task_id", _MILESTONE_COLUMNS)
 # Each task as it was last counted, so that a correction can take exactly that count back.
 COUNTED_TASKS = Table.by_id(
-    "counted_tasks", "task_id", f"{_MILESTONE_COLUMNS}, assigned_to bigint, is_late int"
+    "counted_tasks",
+    "task_id",
+    f"{_MILESTONE_COLUMNS}, assigned_to bigint, due_date date, is_late int",
 )
 TALLIES = Table.by_id(
     "tallies", "assignee_id", "completed_count bigint, late_count bigint, total_days bigint"
@@ -34,23 +41,17 @@ def stream_of_moves(source: FolderSource) -> DataFrame:
     return source.stream("transitions").select("task_id", "to_column_id", "changed_at")
 
 
-def _changed_milestones(
-    moves: DataFrame, update: Update, table: Table, source: Source
-) -> DataFrame:
-    """The new milestones of the tasks whose stored ones the moves bring forward.
+def _changed_milestones(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The new milestones of the tasks whose ``known`` row, kept as ``before``, they bring forward.
 
     Most moves bring nothing forward, so a card that loops for ever causes no further writes.
     """
-    arrived = milestones(moves, source.read("board_columns"))
-    stored = update.read(table, near=moves).select(
-        "task_id", F.struct("started_at", "finished_at").alias("stored")
-    )
-    earliest = {name: F.least(name, f"stored.{name}") for name in ("started_at", "finished_at")}
+    names = ("started_at", "finished_at")
+    earliest = {name: F.least(name, f"before.{name}") for name in names}
     return (
-        arrived.join(stored, "task_id", "left")
+        arrived.join(known.select("task_id", F.struct("*").alias("before")), "task_id", "left")
         .withColumns(earliest)
-        .where(~F.struct(*earliest).eqNullSafe(F.col("stored")))
-        .drop("stored")
+        .where(F.struct(*names) != F.struct(*(f"before.{name}" for name in names)))
     )
 
 
@@ -59,34 +60,59 @@ def track_milestones(
 ) -> DataFrame:
     """Keep every card's start, finish and duration in a table at ``path``, and return it."""
     source.check("transitions", "board_columns")
+    finals = stored(final_columns(source.read("board_columns")))
 
     def apply(moves: DataFrame, update: Update) -> None:
-        changed = _changed_milestones(moves, update, MILESTONES, source)
+        arrived = stored(milestones_given(moves, finals))
+        changed = _changed_milestones(arrived, update.read(MILESTONES, near=arrived))
         duration = whole_days(F.col("started_at"), F.col("finished_at"))
-        update.upsert(MILESTONES, changed.withColumn("actual_days", duration))
+        update.upsert(MILESTONES, changed.drop("before").withColumn("actual_days", duration))
 
     run_stream(stream_of_moves(source), path, apply, settings)
     return read_table(source.spark, path, MILESTONES)
 
 
-def count_moves(moves: DataFrame, update: Update, source: Source) -> None:
-    """Recount the changed tasks, and correct their assignees' tallies by the difference."""
-    changed = checkpointed(_changed_milestones(moves, update, COUNTED_TASKS, source))
+def _with_task_facts(changed: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Add assignee and due date: from the stored row, or else from that range of ``tasks``."""
+    is_new = F.col("before").isNull()
+    known = changed.where(~is_new).select("*", "before.assigned_to", "before.due_date")
+    lowest, highest = changed.where(is_new).agg(F.min("task_id"), F.max("task_id")).first()
+    if lowest is None:
+        return known
+    in_range = tasks.where(F.col("task_id").between(lowest, highest))
+    return known.unionByName(lookup(changed.where(is_new), in_range, "task_id"))
 
-    def of_changed_tasks(rows: DataFrame) -> DataFrame:
-        return lookup(rows, changed.select("task_id"), "task_id", how="left_semi")
 
-    before = of_changed_tasks(update.read(COUNTED_TASKS, near=changed))
-    known = changed.join(of_changed_tasks(source.read("tasks")), "task_id", "left")
-    after = checkpointed(with_outcome(known).select(*before.columns))
-    update.upsert(COUNTED_TASKS, after)
-    taken_back = history.negated(history.task_tallies(before))
-    update.add(TALLIES, history.sum_tallies(history.task_tallies(after).unionByName(taken_back)))
+def move_counter(source: Source) -> Callable[[DataFrame, Update], None]:
+    """The step that recounts a batch's changed tasks, and corrects their assignees' tallies.
 
-
-def read_tracked_history(spark: SparkSession, path: str) -> DataFrame:
-    """The serving history that the stream at ``path`` has built up."""
-    tallies = read_table(spark, path, TALLIES).where(F.col("completed_count") > 0)
+    The first batch stores every task's assignee and due date. Later batches turn to ``tasks`` only
+    for the ids that they have not met.
+    """
+    finals = stored(final_columns(source.read("board_columns")))
+
+    def count_moves(moves: DataFrame, update: Update) -> None:
+        tasks = source.read("tasks").select("task_id", "assigned_to", "due_date")
+        arrived = stored(milestones_given(moves, finals))
+        known = update.read(COUNTED_TASKS, near=arrived)
+        if update.is_first:
+            before, after = known, arrived.join(tasks, "task_id", "full")
+        else:
+            changed = stored(_changed_milestones(arrived, known))
+            before, after = changed.select("before.*"), _with_task_facts(changed, tasks)
+        after = stored(with_outcome(after).select(*known.columns))
+        update.upsert(COUNTED_TASKS, after)
+        taken_back = history.negated(history.task_tallies(before))
+        update.add(TALLIES, history.sum_tallies(history.task_tallies(after).union(taken_back)))
+
+    return count_moves
+
+
+def read_tracked_history(
+    spark: SparkSession, path: str, near: DataFrame | None = None
+) -> DataFrame:
+    """The serving history built up at ``path``: all, or the part around the assignees ``near``."""
+    tallies = read_table(spark, path, TALLIES, near).where(F.col("completed_count") > 0)
     return history.history_from_tallies(tallies)
 
 
@@ -95,5 +121,5 @@ def track_assignee_history(
 ) -> DataFrame:
     """Keep the serving history at ``path`` current without rescanning the log, and return it."""
     source.check(*LIFECYCLE_TABLES)
-    run_stream(stream_of_moves(source), path, partial(count_moves, source=source), settings)
+    run_stream(stream_of_moves(source), path, move_counter(source), settings)
     return read_tracked_history(source.spark, path)

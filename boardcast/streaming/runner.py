@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from boardcast.streaming.store import DEFAULT_BUCKETS, StoreWriter, Update
+from boardcast.streaming.store import DEFAULT_BUCKET_IDS, StoreWriter, Update
 
 
 @dataclass(frozen=True)
@@ -13,12 +13,12 @@ class StreamSettings:
     """How a stream runs.
 
     With an ``interval`` such as ``"1 minute"`` it looks for new files that often until it is
-    stopped. Without one it works off what has arrived and returns. ``buckets`` is the number of
-    partitions in each stored table.
+    stopped. Without one it works off what has arrived and returns. ``bucket_ids`` is the number of
+    ids per bucket of a stored table, and so the most rows that one changed key can have rewritten.
     """
 
     interval: str | None = None
-    buckets: int = DEFAULT_BUCKETS
+    bucket_ids: int = DEFAULT_BUCKET_IDS
 
 
 def run_stream(
@@ -31,7 +31,7 @@ def run_stream(
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(StoreWriter(stream.sparkSession, path, apply, settings.buckets))
+        .foreachBatch(StoreWriter(stream.sparkSession, path, apply, settings.bucket_ids))
         .option("checkpointLocation", f"{path}/_checkpoint")
         .trigger(**trigger)
         .start()

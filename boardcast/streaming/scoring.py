@@ -1,24 +1,27 @@
 """The two scoring services as streams, which answer each arriving request once."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardcast.errors import SourceError
 from boardcast.models.basic import BasicModel
 from boardcast.models.bundle import ModelBundle
-from boardcast.models.scoring import answer_basic, score_extended, score_slots
+from boardcast.models.scoring import answer_basic, score_slots
 from boardcast.operators import history
 from boardcast.operators.candidates import RESPONSE_SCHEMA, responses
 from boardcast.operators.extended_features import request_slots
-from boardcast.operators.lifecycle import LIFECYCLE_TABLES, read_lifecycle
+from boardcast.operators.joins import lookup
+from boardcast.operators.lifecycle import LIFECYCLE_TABLES
 from boardcast.operators.requests import accepted
 from boardcast.sources.folder import FolderSource
-from boardcast.sources.scratch import checkpointed
+from boardcast.sources.scratch import stored
 from boardcast.streaming.intake import BASIC, EXTENDED, admit
 from boardcast.streaming.moves import (
     COUNTED_TASKS,
     TALLIES,
-    count_moves,
+    move_counter,
     read_tracked_history,
     stream_of_moves,
 )
@@ -63,39 +66,49 @@ def serve_extended(
 ) -> DataFrame:
     """Answer extended requests into the tables at ``path``, and return the nested responses.
 
-    Assignee history is read afresh for each batch: from the table that a history stream keeps at
-    ``history_path``, which is far cheaper on a large log, or else from the source's tables.
+    Each batch reads its people's history afresh from a tracked table. Given a ``history_path``,
+    another stream keeps that table. Otherwise this one does, by counting the moves that have
+    arrived since its last batch, so no move is read twice.
     """
-    bundle = ModelBundle.load(source.spark, bundle_path)
+    spark = source.spark
+    bundle = ModelBundle.load(spark, bundle_path)
     source.check(EXTENDED.deliveries, *LIFECYCLE_TABLES)
-    if history_path and not has_table(source.spark, history_path, TALLIES):
+    if history_path and not has_table(spark, history_path, TALLIES):
         raise SourceError(f"no assignee history has been tracked at {history_path}")
+    tracked = history_path or f"{path}/history"
+    count_moves = None if history_path else move_counter(source)
 
     def apply(deliveries: DataFrame, update: Update) -> None:
-        requests = accepted(admit(deliveries, update, EXTENDED, RESPONSES))
-        if history_path:
-            current = read_tracked_history(source.spark, history_path)
-        else:
-            current = history.serving_history(read_lifecycle(source))
-        update.append(RESPONSES, responses(score_extended(requests, current, bundle), "request_id"))
+        if count_moves:
+            run_stream(
+                stream_of_moves(source), tracked, count_moves, replace(settings, interval=None)
+            )
+        slots = request_slots(accepted(admit(deliveries, update, EXTENDED, RESPONSES)))
+        current = read_tracked_history(spark, tracked, near=slots)
+        update.append(RESPONSES, responses(score_slots(slots, bundle, current), "request_id"))
 
     run_stream(source.stream(EXTENDED.deliveries), path, apply, settings)
-    return read_table(source.spark, path, RESPONSES)
+    return read_table(spark, path, RESPONSES)
 
 
-def _slots_with_history_then(requests: DataFrame, update: Update) -> DataFrame:
-    """The requests' slots, each with the history its person had when the request was made.
+def _slots_with_history_then(slots: DataFrame, update: Update) -> DataFrame:
+    """Some request slots, each with the history its person had when the request was made.
 
-    Only the finishes since the oldest request are replayed. All earlier ones enter as a single
-    opening tally per assignee, whose null time sorts first.
+    Only these people's finishes since their own oldest request are replayed. All their earlier
+    ones enter as a single opening tally, whose null time sorts first.
     """
-    oldest = requests.agg(F.min("received_at")).scalar()
-    recent = history.task_tallies(update.read(COUNTED_TASKS).where(F.col("finished_at") >= oldest))
+    people = stored(slots.groupBy("assignee_id").agg(F.min("received_at").alias("since")))
+    oldest = people.agg(F.min("since").cast("string")).first()[0]
+    is_recent = F.col("finished_at") >= F.lit(oldest).cast("timestamp_ntz")
+    finishes = history.task_tallies(update.read(COUNTED_TASKS).where(is_recent))
+    theirs = lookup(finishes, people, "assignee_id", "inner")
+    recent = stored(theirs.where(F.col("finished_at") >= F.col("since")).drop("since"))
+    totals = lookup(update.read(TALLIES, near=people), people, "assignee_id", "left_semi")
     opening = history.sum_tallies(
-        update.read(TALLIES).unionByName(history.negated(recent), allowMissingColumns=True)
+        totals.unionByName(history.negated(recent), allowMissingColumns=True)
     )
     return history.with_history_before(
-        request_slots(requests),
+        slots,
         recent.unionByName(opening, allowMissingColumns=True),
         time="received_at",
         row_id=F.xxhash64("request_id", "slot"),
@@ -114,13 +127,15 @@ def serve_extended_live(
     bundle = ModelBundle.load(source.spark, bundle_path)
     source.check(EXTENDED.deliveries, *LIFECYCLE_TABLES)
     moves, deliveries = stream_of_moves(source), source.stream(EXTENDED.deliveries)
-    is_request = F.col("request_id").isNotNull()
+    is_request, count_moves = F.col("request_id").isNotNull(), move_counter(source)
 
     def apply(events: DataFrame, update: Update) -> None:
-        count_moves(events.where(~is_request).select(*moves.columns), update, source)
+        count_moves(events.where(~is_request).select(*moves.columns), update)
         delivered = events.where(is_request).select(*deliveries.columns)
+        if delivered.isEmpty():
+            return
         requests = accepted(admit(delivered, update, EXTENDED, RESPONSES))
-        slots = checkpointed(_slots_with_history_then(requests, update))
+        slots = stored(_slots_with_history_then(request_slots(requests), update))
         update.append(RESPONSES, responses(score_slots(slots, bundle), "request_id"))
         used = ("request_id", "received_at", *history.HISTORY_COLUMNS)
         update.append(HISTORY_USED, slots.where(F.col("slot") == 0).select(*used))

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from boardcast.errors import BoardcastError
 from boardcast.sources import files
-from boardcast.sources.scratch import checkpointed
+from boardcast.sources.scratch import checkpointed, passing_scratch
 from boardcast.sources.versions import Draft, current_version
 
-DEFAULT_BUCKETS = 256
-# Ids are handed out in order, so a batch's ids mostly share a few runs of this length.
-IDS_PER_RUN = 2**20
-# A batch often touches a single bucket, which is still shared among this many tasks.
-WRITERS_PER_BUCKET = 16
+# A bucket holds one range of this many ids, however large the table grows. Ids are handed out in
+# order, so those of a batch mostly share a few ranges.
+DEFAULT_BUCKET_IDS = 2**14
 # A bucket that has been appended to this often is rewritten as one piece.
 MOST_PIECES = 16
 # Superseded files stay for this many batches, so that readers in progress can finish.
@@ -35,18 +33,17 @@ Layout = dict[str, dict[str, list[str]]]
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Keys for which the SQL expression ``run`` is equal share a bucket."""
+    """A stored table, cut by the SQL expression ``bucket`` or else into ranges of its id."""
 
     name: str
     schema: str
     key: tuple[str, ...]
-    run: str
+    bucket: str | None = None
 
     @classmethod
     def by_id(cls, name: str, id_column: str, other_columns: str) -> "Table":
         """A table keyed by one numeric id."""
-        schema = f"{id_column} bigint, {other_columns}"
-        return cls(name, schema, (id_column,), f"{id_column} div {IDS_PER_RUN}")
+        return cls(name, f"{id_column} bigint, {other_columns}", (id_column,))
 
 
 def _read(
@@ -61,28 +58,33 @@ def _read(
     return rows if folders else rows.limit(0)
 
 
-def _current_layout(spark: SparkSession, path: str) -> Layout:
+def _current_state(spark: SparkSession, path: str, bucket_ids: int = DEFAULT_BUCKET_IDS) -> dict:
     version = current_version(spark, path)
-    return version.details.get("layout", {}) if version else {}
+    if version and "bucket_ids" not in version.details:
+        raise BoardcastError(f"{path} holds something other than a stream's tables in id ranges")
+    return version.details if version else {"batch_id": -1, "bucket_ids": bucket_ids, "layout": {}}
 
 
 def has_table(spark: SparkSession, path: str, table: Table) -> bool:
     """Whether a stream has completed a batch for this table at ``path``."""
-    return table.name in _current_layout(spark, path)
+    return table.name in _current_state(spark, path)["layout"]
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A table of the stream stored at ``path``, as of its last complete batch."""
-    layout = _current_layout(spark, path)
-    return _read(spark, path, layout, table, layout.get(table.name, ()))
+def read_table(
+    spark: SparkSession, path: str, table: Table, near: DataFrame | None = None
+) -> DataFrame:
+    """A table of the stream at ``path`` as of its last complete batch; see :meth:`Update.read`."""
+    return Update(spark, path, "", _current_state(spark, path)).read(table, near)
 
 
 class Update:
     """One batch's changes. It may write each table once, and reads what it has written."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str, layout: Layout, buckets: int):
-        self._spark, self._path, self._name, self._buckets = spark, path, name, buckets
-        self.layout = deepcopy(layout)
+    def __init__(self, spark: SparkSession, path: str, name: str, state: dict):
+        self._spark, self._path, self._name = spark, path, name
+        self._bucket_ids = state["bucket_ids"]
+        self.layout: Layout = deepcopy(state["layout"])
+        self.is_first = state["batch_id"] < 0
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """The whole table, or only the buckets in which the keys of ``near`` fall."""
@@ -116,7 +118,7 @@ class Update:
         return self.layout.setdefault(table.name, {})
 
     def _bucket(self, table: Table) -> Column:
-        return F.pmod(F.expr(table.run), F.lit(self._buckets)).alias("bucket")
+        return F.expr(table.bucket or f"{table.key[0]} div {self._bucket_ids}").alias("bucket")
 
     def _read(self, table: Table, buckets: Iterable[str]) -> DataFrame:
         return _read(self._spark, self._path, self.layout, table, buckets)
@@ -130,8 +132,8 @@ class Update:
 
     def _write(self, table: Table, rows: DataFrame, replacing: Iterable[str]) -> None:
         folder = f"{self._path}/{self._name}/{table.name}"
-        writer = F.pmod(F.xxhash64(*table.key), F.lit(WRITERS_PER_BUCKET))
-        bucketed = rows.select("*", self._bucket(table)).repartition("bucket", writer)
+        # Rebalancing sizes the writers by the data: small buckets share one, large get several.
+        bucketed = rows.select("*", self._bucket(table)).hint("rebalance", "bucket")
         bucketed.write.partitionBy("bucket").parquet(folder)
         pieces = self._pieces(table)
         for bucket in replacing:
@@ -144,7 +146,7 @@ class Update:
 class StoreWriter:
     """The ``foreachBatch`` function that applies each micro-batch to the tables at ``path`` once.
 
-    ``buckets`` takes effect when the tables are first created, and stays as it is from then on.
+    ``bucket_ids`` takes effect when the tables are first created, and stays as it is from then on.
     """
 
     def __init__(
@@ -152,12 +154,11 @@ class StoreWriter:
         spark: SparkSession,
         path: str,
         apply: Callable[[DataFrame, Update], None],
-        buckets: int = DEFAULT_BUCKETS,
+        bucket_ids: int = DEFAULT_BUCKET_IDS,
     ):
         self._spark, self._path, self._apply = spark, path, apply
         self._version = current_version(spark, path)
-        fresh = {"batch_id": -1, "buckets": buckets, "layout": {}}
-        self._state = self._version.details if self._version else fresh
+        self._state = _current_state(spark, path, bucket_ids)
         self._written: dict[str, Draft] = {}
         self._recently_needed: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
@@ -170,10 +171,9 @@ class StoreWriter:
             rows.write.format("noop").mode("append").save()
             return
         draft = Draft(self._spark, self._path, self._version)
-        update = Update(
-            self._spark, self._path, draft.name, self._state["layout"], self._state["buckets"]
-        )
-        self._apply(rows, update)
+        update = Update(self._spark, self._path, draft.name, self._state)
+        with passing_scratch(self._spark):
+            self._apply(rows, update)
         draft.details.update(self._state, batch_id=batch_id, layout=update.layout)
         self._version = draft.publish()
         self._state = draft.details

@@ -32,12 +32,18 @@ def run_with_mishaps(
     source, path = FolderSource(spark, folder, batch_bytes=1), str(folder / "stored")
     publish = Draft.publish
 
+    def stop_the_job(draft):
+        if draft.folder == f"{path}/{draft.name}":
+            raise OSError("stopped on purpose")
+
     def stop_after_publishing(draft):
-        publish(draft)
-        raise OSError("stopped on purpose")
+        version = publish(draft)
+        stop_the_job(draft)
+        return version
 
     def stop_before_publishing(draft):
-        raise OSError("stopped on purpose")
+        stop_the_job(draft)
+        return publish(draft)
 
     for part, stop in enumerate([stop_after_publishing, stop_before_publishing]):
         add_file(folder, streamed, rows[part::3])

@@ -1,18 +1,22 @@
 """Streams end with the batch result, whatever the batches, repeats and restarts."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from boardcast.errors import BoardcastError
 from boardcast.plans import assignees_sql, streams, streams_sql
 from boardcast.sources.folder import FolderSource
+from boardcast.sources.versions import current_folder
 from boardcast.streaming import store
 from boardcast.streaming.forecasts import monitor_forecasts
 from boardcast.streaming.intake import EXTENDED, QUARANTINE, take_in
 from boardcast.streaming.moves import track_assignee_history, track_milestones
-from boardcast.streaming.store import IDS_PER_RUN, StoreWriter, Table, read_table
+from boardcast.streaming.runner import StreamSettings
+from boardcast.streaming.store import StoreWriter, Table, read_table
 from tests.brute_force import PARSERS, valid_requests
 from tests.comparison import assert_same_rows, duck, keyed, records
 from tests.mishaps import run_with_mishaps
@@ -89,6 +93,41 @@ def test_a_late_move_replaces_the_tasks_contribution(spark, tmp_path):
     assert track_assignee_history(source, path).collect() == [(5, 1, 0.0, 2.0)]
 
 
+class UnreadableTasks(FolderSource):
+    """A source that fails any job that looks at a row of its tasks."""
+
+    def read(self, table):
+        rows = super().read(table)
+        return rows.where(F.assert_true(F.rand() < 0).isNull()) if table == "tasks" else rows
+
+
+@pytest.mark.parametrize("size", [200, 2000])
+@pytest.mark.parametrize("job", [track_milestones, track_assignee_history])
+def test_one_move_costs_the_same_in_a_table_of_any_size(spark, tmp_path, job, size):
+    folder = write_tables(
+        tmp_path,
+        tasks=[task(number, assigned_to=number) for number in range(size)],
+        transitions=[move(number, 12, january(9)) for number in range(size)],
+        board_columns=BOARDS,
+    )
+    path, settings = str(tmp_path / "stored"), StreamSettings(bucket_ids=100)
+    before = set(job(FolderSource(spark, folder), path, settings).collect())
+    add_file(folder, "transitions", [move(150, 12, january(2))])
+    after = set(job(UnreadableTasks(spark, folder), path, settings).collect())
+    assert [row[0] for row in after - before] == [150] and len(after) == size
+    tables = [table for table in Path(current_folder(spark, path)).iterdir() if table.is_dir()]
+    assert {len(pq.read_table(table)) for table in tables} == {100}
+
+
+def test_a_task_created_after_the_first_batch_is_counted(spark, tmp_path):
+    folder = write_tables(tmp_path, tasks=[task(1, assigned_to=5)], board_columns=BOARDS)
+    source, path = FolderSource(spark, folder), str(tmp_path / "stored")
+    assert track_assignee_history(source, path).isEmpty()
+    add_file(folder, "tasks", [task(2, assigned_to=6)])
+    add_file(folder, "transitions", [move(number, 12, january(9)) for number in (1, 2, 3)])
+    assert sorted(track_assignee_history(source, path).collect()) == [(5, 1, 1, 0), (6, 1, 1, 0)]
+
+
 COUNTS = Table.by_id("counts", "id", "count bigint")
 
 
@@ -100,13 +139,13 @@ def ones(spark, *ids):
 
 
 def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    write = StoreWriter(spark, str(tmp_path), lambda rows, update: update.add(COUNTS, rows))
-    write(ones(spark, 1, 2, IDS_PER_RUN, 2 * IDS_PER_RUN), 0)
+    write = StoreWriter(spark, str(tmp_path), lambda rows, update: update.add(COUNTS, rows), 100)
+    write(ones(spark, 1, 2, 100, 25_600), 0)
     files_before = set(read_table(spark, str(tmp_path), COUNTS).inputFiles())
     write(ones(spark, 2, 3), 1)
 
     table = read_table(spark, str(tmp_path), COUNTS)
-    assert dict(table.collect()) == {1: 1, 2: 2, 3: 1, IDS_PER_RUN: 1, 2 * IDS_PER_RUN: 1}
+    assert dict(table.collect()) == {1: 1, 2: 2, 3: 1, 100: 1, 25_600: 1}
     assert (len(files_before), len(files_before & set(table.inputFiles()))) == (3, 2)
 
 
