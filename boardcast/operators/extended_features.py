@@ -38,19 +38,21 @@ def assignee_index(training_rows: DataFrame) -> DataFrame:
     return index_of_values(training_rows, "assignee_id", "user_index")
 
 
+def priority_flags(other_priorities_as: str | None = None) -> dict[str, Column]:
+    """The three flags. Any other priority sets none, or that of ``other_priorities_as``."""
+    sent = F.col("priority")
+    priority = F.when(sent.isin(*PRIORITY_FLAGS.values()), sent).otherwise(other_priorities_as)
+    return {flag: priority.eqNullSafe(name).cast("int") for flag, name in PRIORITY_FLAGS.items()}
+
+
 def encode(
     rows: DataFrame,
     assignees: DataFrame,
     history: DataFrame | None = None,
     other_priorities_as: str | None = None,
 ) -> DataFrame:
-    """Add the priority flags, ``user_index`` and, from a ``history``, its figures or else zeros.
-
-    A priority that is none of the three sets no flag, or that of ``other_priorities_as``.
-    """
-    sent = F.col("priority")
-    priority = F.when(sent.isin(*PRIORITY_FLAGS.values()), sent).otherwise(other_priorities_as)
-    flags = {flag: priority.eqNullSafe(name).cast("int") for flag, name in PRIORITY_FLAGS.items()}
+    """Add the priority flags, ``user_index`` and, from a ``history``, its figures or else zeros."""
+    flags = priority_flags(other_priorities_as)
     if history is None:
         return lookup(rows, assignees, "assignee_id").withColumns(flags)
     # Joining the two tables of people first leaves a single join for the far more numerous rows.
@@ -65,7 +67,7 @@ def model_inputs(rows: DataFrame) -> list[Column]:
     return [finite_or_zero(F.col(name) if name in present else F.lit(0)) for name in FEATURE_NAMES]
 
 
-def _flag_name() -> Column:
+def flag_name() -> Column:
     return F.concat(F.lit("user_"), F.col("user_index").cast("string"))
 
 
@@ -76,7 +78,7 @@ def feature_catalog(assignees: DataFrame) -> DataFrame:
     )
     flags = assignees.select(
         (FIRST_ASSIGNEE_FLAG + F.col("user_index")).alias("feature_index"),
-        _flag_name().alias("feature_name"),
+        flag_name().alias("feature_name"),
         "assignee_id",
     )
     return fixed.unionByName(flags, allowMissingColumns=True)
@@ -93,7 +95,7 @@ def explain_features(encoded: DataFrame) -> DataFrame:
     fixed = zip(map(F.lit, FEATURE_NAMES.values()), model_inputs(encoded), strict=True)
     features = (
         F.struct(name.alias("feature_name"), value.alias("feature_value"))
-        for name, value in [*fixed, (_flag_name(), F.lit(1.0))]
+        for name, value in [*fixed, (flag_name(), F.lit(1.0))]
     )
     return (
         encoded.select("task_id", F.inline(F.array(*features)))

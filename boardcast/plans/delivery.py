@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boardcast.jobs.export import deliver_report
-from boardcast.operators import reports
-from boardcast.operators.lifecycle import labelled, read_lifecycle, with_due_date
+from boardcast.operators import dwell, reports
+from boardcast.operators.lifecycle import LIFECYCLE_TABLES, labelled, read_lifecycle, with_due_date
 from boardcast.sources.folder import FolderSource
 from boardcast.sources.scratch import scratch_path
 
@@ -34,3 +34,8 @@ def delivery_by_project_month(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_accuracy_by_points(spark: SparkSession, folder: str) -> DataFrame:
     """How well "one point is one day" holds for each task size."""
     return reports.estimate_accuracy(labelled(read_lifecycle(FolderSource(spark, folder))))
+
+
+def column_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """In which columns finished tasks spent their time, late tasks beside on-time ones."""
+    return dwell.dwell_times(dwell.stays(*FolderSource(spark, folder).read_all(LIFECYCLE_TABLES)))

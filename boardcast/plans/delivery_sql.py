@@ -41,3 +41,19 @@ SELECT points, count(*) AS completed_count, avg(actual_days) AS avg_actual_days,
     count(*) FILTER (actual_days > points) AS overrun_count, avg(is_late) AS late_rate
 FROM labelled GROUP BY points
 """
+
+COLUMN_DWELL_TIMES = f"""{LIFECYCLE}, moves AS (
+    SELECT DISTINCT task_id, coalesce(to_column_id, -1) AS column_id, changed_at FROM transitions
+), stays AS (
+    SELECT *, (epoch_us(lead(changed_at) OVER turns) - epoch_us(changed_at)) / 86400e6 AS days
+    FROM moves LEFT JOIN board_columns USING (column_id)
+    WINDOW turns AS (PARTITION BY task_id ORDER BY changed_at, column_order NULLS FIRST, column_id)
+), per_task AS (
+    SELECT column_id, is_late, s.project_id, column_order, task_id,
+        count(*) AS stay_count, sum(days) AS days
+    FROM stays s JOIN labelled USING (task_id) WHERE changed_at < finished_at GROUP BY ALL
+)
+SELECT column_id, is_late, project_id, column_order, sum(stay_count)::BIGINT AS stay_count,
+    count(*) AS task_count, sum(days) AS total_days, median(days) AS median_task_days
+FROM per_task GROUP BY ALL
+"""

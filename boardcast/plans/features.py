@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardcast.jobs.imports import date_imports
 from boardcast.operators import basic_features, extended_features, requests, training_sets
+from boardcast.operators.drift import ModelInputs, input_drift
 from boardcast.operators.history import serving_history
 from boardcast.operators.imports import import_inputs
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES, labelled, read_lifecycle
@@ -33,9 +34,7 @@ def basic_request_features(spark: SparkSession, folder: str) -> DataFrame:
     """Valid basic requests, encoded with the priorities and terms of the stored tasks."""
     source = FolderSource(spark, folder)
     checked = requests.validate_basic(requests.distinct_requests(source.read("basic_requests")))
-    return basic_features.basic_request_features(
-        checkpointed(requests.accepted(checked)), _documents(source)
-    )
+    return basic_features.basic_request_features(requests.accepted(checked), _documents(source))
 
 
 def extended_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,15 +47,38 @@ def extended_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return extended_features.feature_matrix(encoded)
 
 
-def extended_request_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The models' inputs for the assignee and each candidate of every valid extended request."""
-    source = FolderSource(spark, folder)
+def _serving_inputs(source: FolderSource) -> DataFrame:
     lifecycle = checkpointed(read_lifecycle(source).drop("title", "description"))
     deliveries = source.read("extended_requests")
     checked = requests.validate_extended(requests.distinct_requests(deliveries))
-    slots = checkpointed(extended_features.request_slots(requests.accepted(checked)))
+    slots = extended_features.request_slots(requests.accepted(checked))
     assignees = extended_features.assignee_index(labelled(lifecycle))
-    return extended_features.serving_inputs(slots, assignees, serving_history(lifecycle)).select(
+    return extended_features.serving_inputs(slots, assignees, serving_history(lifecycle))
+
+
+def request_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each input of the two services' requests has moved from what training saw."""
+    source = FolderSource(spark, folder)
+    checked = requests.validate_basic(requests.distinct_requests(source.read("basic_requests")))
+    basic = ModelInputs(
+        "basic",
+        {name: name for name in basic_features.BASIC_NUMBERS},
+        training_sets.basic_training_set(*source.read_all(BOARD_TABLES)),
+        requests.accepted(checked),
+    )
+    tasks = training_sets.extended_training_set(*source.read_all(LIFECYCLE_TABLES))
+    extended = ModelInputs(
+        "extended",
+        extended_features.FEATURE_NAMES,
+        tasks.withColumns(extended_features.priority_flags()),
+        _serving_inputs(source),
+    )
+    return input_drift([basic, extended])
+
+
+def extended_request_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The models' inputs for the assignee and each candidate of every valid extended request."""
+    return _serving_inputs(FolderSource(spark, folder)).select(
         "request_id",
         "slot",
         "assignee_id",

@@ -42,6 +42,7 @@ STATEMENTS = {
     delivery.delivery_by_priority: delivery_sql.DELIVERY_BY_PRIORITY,
     delivery.delivery_by_project_month: delivery_sql.DELIVERY_BY_PROJECT_MONTH,
     delivery.estimate_accuracy_by_points: delivery_sql.ESTIMATE_ACCURACY_BY_POINTS,
+    delivery.column_dwell_times: delivery_sql.COLUMN_DWELL_TIMES,
     assignees.assignee_profile: assignees_sql.ASSIGNEE_PROFILE,
     assignees.assignee_serving_history: assignees_sql.ASSIGNEE_SERVING_HISTORY,
     assignees.training_serving_history_gap: assignees_sql.TRAINING_SERVING_HISTORY_GAP,
