@@ -10,7 +10,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from boardcast.errors import BoardcastError, SourceError
-from boardcast.jobs import audit, diagnose, export, imports, refresh, score, snapshot, train
+from boardcast.jobs import (
+    audit,
+    backtest,
+    diagnose,
+    export,
+    imports,
+    refresh,
+    score,
+    snapshot,
+    train,
+)
 from boardcast.plans.catalog import all_queries
 from boardcast.session import build_session
 from boardcast.sources.base import Source
@@ -33,18 +43,26 @@ OPTIONS = {
     "--model": {"required": True, "help": "where the trained model or bundle was published"},
     "--limit": {"type": int, "help": "export only this many tasks, lowest ids first"},
     "--language": {"choices": sorted(HEADERS), "default": "en", "help": "of the CSV header"},
-    "--until": {"type": datetime.fromisoformat, "help": "load only moves logged before this time"},
+    "--until": {"type": datetime.fromisoformat, "help": "use only moves logged before this time"},
     "--task-ids": {"type": int, "nargs": "+", "help": "only these tasks"},
     "--assignee-ids": {"type": int, "nargs": "+", "help": "list only these assignees' tasks"},
     "--no-days-to-due": {"action": "store_true", "help": "omit the input that leaks the label"},
     "--history-from-train": {"action": "store_true", "help": "keep held-out tasks out of history"},
     "--use-text-length": {"action": "store_true", "help": "feed the real text length instead of 0"},
-    "--history": {"help": "the output of stream-history, to read instead of the whole move log"},
+    "--history": {"help": "the output of stream-history, to read instead of tracking the moves"},
     "--interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
-    "--buckets": {"type": int, "default": StreamSettings.buckets, "help": "per stored table"},
+    "--bucket-ids": {"type": int, "default": StreamSettings.bucket_ids, "help": "ids per bucket"},
+    "--with-imports": {"action": "store_true", "help": "also audit the spreadsheet rows"},
+    "--trained-at": {
+        "type": datetime.fromisoformat,
+        "nargs": 2,
+        "required": True,
+        "metavar": ("OLD", "RETRAINED"),
+        "help": "the two moments up to which the bundles know the log",
+    },
 }
 COMMON = ("--source", "--jdbc-options", "--output")
-STREAM = ("--interval", "--buckets")
+STREAM = ("--interval", "--bucket-ids")
 
 
 def _as_folder(source: Source) -> FolderSource:
@@ -57,7 +75,7 @@ def _stream_job(job: Callable[..., DataFrame], *options: str) -> Job:
     """A streaming job whose arguments are its source, these options' values and its settings."""
 
     def run(source: Source, args: argparse.Namespace) -> None:
-        settings = StreamSettings(args.interval, args.buckets)
+        settings = StreamSettings(args.interval, args.bucket_ids)
         job(_as_folder(source), *(getattr(args, name) for name in options), settings=settings)
 
     return run
@@ -112,9 +130,9 @@ COMMANDS: dict[str, tuple[str, Sequence[str], Job]] = {
     ),
     "train-extended": (
         "train and publish the risk and effort models",
-        ("--history-from-train",),
+        ("--history-from-train", "--until"),
         lambda source, args: train.publish_bundle(
-            source, args.output, history_from_train=args.history_from_train
+            source, args.output, history_from_train=args.history_from_train, until=args.until
         ),
     ),
     "score-basic": (
@@ -142,6 +160,22 @@ COMMANDS: dict[str, tuple[str, Sequence[str], Job]] = {
             args.model, source, args.output, args.task_ids
         ),
     ),
+    "diagnose-bundle": (
+        "show tasks, spreadsheet rows and assignees as a saved bundle sees them",
+        ("--model", "--task-ids", "--with-imports"),
+        lambda source, args: diagnose.diagnose_bundle(
+            args.model,
+            source,
+            args.output,
+            args.task_ids,
+            source.read_checked("task_imports") if args.with_imports else None,
+        ),
+    ),
+    "backtest": (
+        "compare an old and a retrained bundle on later tasks",
+        ("--trained-at",),
+        lambda source, args: backtest.backtest_retraining(source, *args.trained_at, args.output),
+    ),
     "plan-backlog": (
         "recommend who should take over risky open tasks",
         ("--model",),

@@ -6,9 +6,17 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from boardcast.models.bundle import ModelBundle
-from boardcast.models.scoring import reassign_backlog, replay
+from boardcast.models.scoring import (
+    audit_rows,
+    diagnose_assignees,
+    named_inputs,
+    reassign_backlog,
+    replay,
+)
+from boardcast.operators.audits import select_ids
 from boardcast.operators.extended_features import FEATURE_NAMES
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES, read_lifecycle
+from boardcast.operators.training_sets import extended_tasks
 from boardcast.sources.base import Source
 from boardcast.sources.schemas import BOARD_TABLES
 from boardcast.sources.scratch import stored
@@ -34,6 +42,35 @@ def replay_predictions(
         return stored(predictions, f"{draft.folder}/predictions")
 
 
+def diagnose_bundle(
+    bundle_path: str,
+    source: Source,
+    output: str,
+    task_ids: Collection[int] | None = None,
+    loose_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Show how a saved bundle sees the given tasks, or all, and any loose spreadsheet rows.
+
+    Replaces the diagnosis at ``output`` with the bundle's ``features``, each row's ``scores``
+    (also returned) and ``inputs`` by name, and the ``assignees`` with their mean risk beside their
+    real late rate. Flags are the bundle's own, whoever has joined or left since it was trained.
+    """
+    bundle = ModelBundle.load(source.spark, bundle_path)
+    tasks, transitions, board_columns, users = source.read_all(BOARD_TABLES)
+    with publishing(source.spark, output) as draft:
+        audited = audit_rows(select_ids(tasks, "task_id", task_ids), loose_rows, bundle)
+        scores = stored(audited, f"{draft.folder}/scores")
+        finished = extended_tasks(tasks, transitions, board_columns)
+        tables = {
+            "features": bundle.catalog(),
+            "inputs": named_inputs(scores),
+            "assignees": diagnose_assignees(finished, users, bundle),
+        }
+        for name, table in tables.items():
+            table.write.parquet(f"{draft.folder}/{name}")
+    return scores
+
+
 def plan_backlog(bundle_path: str, source: Source, output: str) -> DataFrame:
     """Replace the ``recommendations`` at ``output`` on who should take over each open task."""
     bundle = ModelBundle.load(source.spark, bundle_path)

@@ -1,11 +1,13 @@
 """Train the models from the source tables and publish them."""
 
+from datetime import datetime
+
 from boardcast.models.basic import BasicModel, BoostingSettings
 from boardcast.models.bundle import ModelBundle
 from boardcast.models.effort import NetworkSettings
 from boardcast.models.forest import ForestSettings
 from boardcast.models.training import Trained, train_basic, train_extended
-from boardcast.operators.lifecycle import LIFECYCLE_TABLES
+from boardcast.operators.lifecycle import LIFECYCLE_TABLES, logged_before
 from boardcast.operators.training_sets import basic_training_set, extended_tasks
 from boardcast.sources import files
 from boardcast.sources.base import Source
@@ -26,7 +28,6 @@ def publish_basic_model(
     use_days_to_due: bool = True,
 ) -> Trained[BasicModel]:
     """Train the basic model and replace the one at ``path``, with ``report.json`` beside it."""
-    source.check(*BOARD_TABLES)
     training_set = basic_training_set(*source.read_all(BOARD_TABLES))
     trained = train_basic(training_set, settings, use_days_to_due)
     _publish(source, trained, path)
@@ -39,10 +40,15 @@ def publish_bundle(
     forest: ForestSettings = ForestSettings(),
     network: NetworkSettings = NetworkSettings(),
     history_from_train: bool = False,
+    until: datetime | None = None,
 ) -> Trained[ModelBundle]:
-    """Train the extended models and replace the bundle at ``path``, with ``report.json`` in it."""
-    source.check(*LIFECYCLE_TABLES)
-    tasks = extended_tasks(*source.read_all(LIFECYCLE_TABLES))
-    trained = train_extended(tasks, forest, network, history_from_train)
+    """Train the extended models and replace the bundle at ``path``, with ``report.json`` in it.
+
+    With ``until``, the models learn from the log as it stood at that moment.
+    """
+    tasks, moves, board_columns = source.read_all(LIFECYCLE_TABLES)
+    moves = moves.where(logged_before(until)) if until else moves
+    rows = extended_tasks(tasks, moves, board_columns)
+    trained = train_extended(rows, forest, network, history_from_train)
     _publish(source, trained, path)
     return trained

@@ -13,10 +13,11 @@ from boardcast.operators import candidates, extended_features
 from boardcast.operators.audits import select_ids
 from boardcast.operators.history import HISTORY_COLUMNS, attach_history, serving_history
 from boardcast.operators.imports import import_inputs
-from boardcast.operators.lifecycle import labelled, task_lifecycle
+from boardcast.operators.joins import lookup
+from boardcast.operators.lifecycle import labelled, task_lifecycle, with_assignee_id
 from boardcast.operators.partitioning import laid_out_for_scoring
 from boardcast.operators.training_sets import training_history
-from boardcast.sources.scratch import checkpointed
+from boardcast.sources.scratch import checkpointed, stored
 
 
 def answer_basic(requests: DataFrame, model: BasicModel) -> DataFrame:
@@ -37,7 +38,7 @@ def score_slots(
     """Risk, effort and due date for request slots, which carry their history unless it is given."""
     encoded = extended_features.serving_inputs(slots, bundle.assignees, history)
     due_date = suggested_due_date(F.col("received_at"), F.col("effort_days"))
-    scored = bundle.score(encoded).withColumn("suggested_due_date", due_date)
+    scored = bundle.score_repeating(encoded).withColumn("suggested_due_date", due_date)
     return scored.select("request_id", *candidates.SLOT_COLUMNS)
 
 
@@ -56,7 +57,7 @@ def reassign_backlog(lifecycle: DataFrame, users: DataFrame, bundle: ModelBundle
         candidates.expand_slots(requests), bundle.assignees, serving_history(tasks)
     )
     return (
-        candidates.recommendations(bundle.score(encoded), "task_id")
+        candidates.recommendations(bundle.score_repeating(encoded), "task_id")
         .join(requests.select("task_id", "candidates"), "task_id")
         .select(
             "task_id",
@@ -82,10 +83,16 @@ def replay(
     The audit feeds the models no assignee history. ``risk_with_history`` shows what difference
     the history that training saw would have made.
     """
-    encoded = extended_features.audit_inputs(tasks, bundle.assignees)
-    lifecycle = checkpointed(task_lifecycle(encoded, transitions, board_columns))
+    wanted = select_ids(tasks, "task_id", task_ids)
+    encoded = extended_features.audit_inputs(wanted, bundle.assignees)
+    related = with_assignee_id(tasks.drop("title", "description"))
+    if task_ids is not None:
+        people = with_assignee_id(wanted).select("assignee_id").distinct()
+        related = stored(lookup(related, people, "assignee_id", "left_semi"))
+        transitions = lookup(transitions, related.select("task_id"), "task_id", "left_semi")
+    lifecycle = checkpointed(task_lifecycle(related, transitions, board_columns))
     history = training_history(labelled(lifecycle)).select("assignee_id", *HISTORY_COLUMNS)
-    chosen = bundle.effort.score(select_ids(lifecycle, "task_id", task_ids))
+    chosen = bundle.effort.score(encoded.join(lifecycle.select("task_id", "is_late"), "task_id"))
     informed = laid_out_for_scoring(attach_history(chosen, history))
     uninformed = bundle.risk.score(informed, "risk_with_history").drop(*HISTORY_COLUMNS)
     return bundle.risk.score(uninformed).select(
@@ -126,6 +133,45 @@ def diagnose_assignees(tasks: DataFrame, users: DataFrame, bundle: ModelBundle)
     )
 
 
+def audit_rows(tasks: DataFrame, imports: DataFrame | None, bundle: ModelBundle) -> DataFrame:
+    """Stored tasks and loose rows as the bundle itself encodes and scores them.
+
+    ``inputs`` holds the nine fixed values in the catalog's order. ``user_feature`` names the flag
+    of the assignee in the bundle's own index, and is null for one whom the bundle never met.
+    """
+
+    def labelled_as(source: str, key: str, encoded: DataFrame) -> DataFrame:
+        values = zip(extended_features.model_inputs(encoded), extended_features.FEATURE_NAMES)
+        inputs = (value.alias(name) for value, name in values)
+        origin = F.lit(source).alias("source"), F.col(key).alias("row_id")
+        return encoded.select(*origin, "assignee_id", "user_index", *inputs)
+
+    rows = labelled_as("task", "task_id", extended_features.audit_inputs(tasks, bundle.assignees))
+    if imports is not None:
+        loose = import_inputs(imports, bundle.assignees)
+        rows = rows.union(labelled_as("import", "import_id", loose))
+    return bundle.score(rows).select(
+        "source",
+        "row_id",
+        "assignee_id",
+        F.array(*extended_features.FEATURE_NAMES).alias("inputs"),
+        extended_features.flag_name().alias("user_feature"),
+        "risk",
+        "effort_days",
+        advice.is_low_risk(F.col("risk")).alias("low_risk"),
+    )
+
+
+def named_inputs(audited: DataFrame) -> DataFrame:
+    """The inputs of :func:`audit_rows`, one row per value, under the bundle's feature names."""
+    names = F.array_append(
+        F.lit(list(extended_features.FEATURE_NAMES.values())), F.col("user_feature")
+    )
+    pairs = F.inline(F.arrays_zip(names, F.array_append("inputs", 1.0)))
+    listed = audited.select("source", "row_id", pairs.alias("feature_name", "feature_value"))
+    return listed.where(F.col("feature_name").isNotNull())
+
+
 def score_imports(imports: DataFrame, bundle: ModelBundle) -> DataFrame:
     """The audit's risk, effort and warning for every spreadsheet row."""
     return bundle.score(import_inputs(imports, bundle.assignees)).select(

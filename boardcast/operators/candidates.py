@@ -80,15 +80,20 @@ def recommendations(scored: DataFrame, key: str) -> DataFrame:
 
 
 def advised_slots(scored: DataFrame, key: str) -> DataFrame:
-    """All slots as a flat table: the advice on slot 0 and a rank on each candidate."""
-    handovers = recommendations(scored, key).select(key, "recommend_reassign_to")
-    current = (
-        scored.where(F.col("slot") == 0)
-        .join(handovers, key)
-        .withColumn("suggestion", advice.extended_suggestion(F.col("risk")))
-    )
-    return current.unionByName(rank_candidates(scored, key), allowMissingColumns=True).select(
-        key, *SLOT_COLUMNS, "suggestion", "candidate_rank", "recommend_reassign_to"
+    """All slots of whole requests: the advice on slot 0 and a rank on each candidate.
+
+    A request's slots arrived in one row, so they fit one window.
+    """
+    is_current = F.col("slot") == 0
+    current_first = Window.partitionBy(key).orderBy(~is_current, *PREFERENCE)
+    best_risk, best = (F.lead(column).over(current_first) for column in ("risk", "assignee_id"))
+    handover = advice.reassign_to(F.col("risk"), best_risk, best)
+    return scored.select(
+        key,
+        *SLOT_COLUMNS,
+        F.when(is_current, advice.extended_suggestion(F.col("risk"))).alias("suggestion"),
+        F.when(~is_current, F.row_number().over(current_first) - 1).alias("candidate_rank"),
+        F.when(is_current, handover).alias("recommend_reassign_to"),
     )
 
 

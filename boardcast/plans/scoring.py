@@ -1,9 +1,13 @@
 """The trained models at work: on requests, stored tasks, the backlog and imported rows."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from boardcast.jobs.diagnose import plan_backlog, replay_predictions
+from boardcast.jobs.backtest import backtest_retraining
+from boardcast.jobs.diagnose import diagnose_bundle, plan_backlog, replay_predictions
 from boardcast.jobs.score import score_basic_requests, score_extended_requests
+from boardcast.jobs.train import publish_bundle
 from boardcast.models.bundle import ModelBundle
 from boardcast.models.scoring import diagnose_assignees, score_imports
 from boardcast.operators.candidates import advised_slots
@@ -13,6 +17,9 @@ from boardcast.plans.trained import trained_basic_model, trained_bundle
 from boardcast.sources.folder import FolderSource
 from boardcast.sources.scratch import scratch_path
 
+FIRST_TRAINED_AT = datetime(2024, 4, 1)
+RETRAINED_AT = datetime(2025, 10, 1)
+
 
 def basic_request_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """A delay risk and a suggested action for every valid basic request."""
@@ -60,3 +67,17 @@ def imported_task_scoring(spark: SparkSession, folder: str) -> DataFrame:
     source = FolderSource(spark, folder)
     bundle = ModelBundle.load(spark, trained_bundle(source))
     return score_imports(source.read("task_imports"), bundle)
+
+
+def saved_bundle_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's tasks and spreadsheet rows, as a bundle saved long ago encodes and scores them."""
+    source, path = FolderSource(spark, folder), scratch_path(spark, "bundle")
+    publish_bundle(source, path, until=FIRST_TRAINED_AT)
+    output = scratch_path(spark, "diagnosis")
+    return diagnose_bundle(path, source, output, loose_rows=source.read("task_imports"))
+
+
+def retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """An old and a retrained bundle side by side, on the later tasks that neither has seen."""
+    source, output = FolderSource(spark, folder), scratch_path(spark, "backtest")
+    return backtest_retraining(source, FIRST_TRAINED_AT, RETRAINED_AT, output)

@@ -36,8 +36,8 @@ def test_a_batch_job(spark, run, output):
 
 
 def test_a_stream(spark, run, small, output):
-    assert run("stream-milestones", "--buckets", "8") == 0
-    assert current_version(spark, output).details["buckets"] == 8
+    assert run("stream-milestones", "--bucket-ids", "256") == 0
+    assert current_version(spark, output).details["bucket_ids"] == 256
     assert_same_rows(read_table(spark, output, MILESTONES), duck(small, TASK_MILESTONES_STREAM))
 
 

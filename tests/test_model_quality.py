@@ -26,6 +26,8 @@ TRAININGS = [
     models.calibrated_risk_model,
     models.effort_network_training,
     models.saved_models_reload,
+    scoring.saved_bundle_diagnosis,
+    scoring.retraining_backtest,
 ]
 
 
@@ -196,3 +198,18 @@ def test_the_model_has_learned_each_assignees_pattern(spark, results, medium):
     rows = records(scoring.assignee_model_diagnosis(spark, medium))
     busy = [row for row in rows if row["completed_count"] >= 30]
     assert correlation([row["mean_risk"] for row in busy], [row["late_rate"] for row in busy]) > 0.8
+
+
+def test_both_backtested_bundles_predict_later_tasks(results):
+    rows = results[scoring.retraining_backtest]
+    assert roc_auc([row for row in rows if row["bundle"] == "old"]) > 0.6
+    assert roc_auc([row for row in rows if row["bundle"] == "retrained"]) > 0.65
+
+
+def test_an_old_bundle_gives_late_tasks_more_risk(results, medium):
+    labels = {row["task_id"]: row["is_late"] for row in duck(medium, audits_sql.TASK_AUDIT)}
+    risks = defaultdict(list)
+    for row in results[scoring.saved_bundle_diagnosis]:
+        if row["source"] == "task":
+            risks[labels[row["row_id"]]].append(row["risk"])
+    assert mean(risks[1]) > mean(risks[0])

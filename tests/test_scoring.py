@@ -3,31 +3,40 @@
 import math
 import shutil
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from statistics import mean
 from types import SimpleNamespace
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from boardcast.errors import MissingModel, NotEnoughData, SourceError
-from boardcast.jobs.diagnose import plan_backlog, replay_predictions
+from boardcast.jobs.backtest import backtest_retraining
+from boardcast.jobs.diagnose import diagnose_bundle, plan_backlog, replay_predictions
 from boardcast.jobs.score import read_responses, score_basic_requests, score_extended_requests
 from boardcast.jobs.train import publish_basic_model, publish_bundle
-from boardcast.models.basic import BasicEncoder, BasicModel, BoostingSettings
+from boardcast.models.basic import BasicModel, BoostingSettings
 from boardcast.models.bundle import ModelBundle
 from boardcast.models.effort import NetworkSettings
-from boardcast.models.ensembles import BoostingClassifier
 from boardcast.models.forest import ForestSettings
-from boardcast.models.scoring import diagnose_assignees, score_imports
+from boardcast.models.scoring import diagnose_assignees, score_imports, score_slots
 from boardcast.operators.candidates import advised_slots, response_overview
+from boardcast.operators.extended_features import FEATURE_NAMES, request_slots
+from boardcast.operators.history import HISTORY_COLUMNS
 from boardcast.operators.lifecycle import LIFECYCLE_TABLES
+from boardcast.operators.requests import accepted, validate_extended
 from boardcast.operators.training_sets import extended_tasks
 from boardcast.plans.boards_sql import LIFECYCLE
-from boardcast.plans.features_sql import FEATURE_CATALOG, IMPORTED_TASK_FEATURES
+from boardcast.plans.features_sql import (
+    AUDIT_FEATURE_EXPLANATION,
+    FEATURE_CATALOG,
+    IMPORTED_TASK_FEATURES,
+)
+from boardcast.plans.training_data_sql import EXTENDED_TRAINING_SET
+from boardcast.sources import files
 from boardcast.sources.folder import FolderSource
-from boardcast.sources.versions import current_folder
+from boardcast.sources.versions import Draft, current_folder
+from boardcast.streaming import moves as move_streams
 from boardcast.streaming.intake import QUARANTINE
 from boardcast.streaming.moves import track_assignee_history
 from boardcast.streaming.scoring import serve_basic, serve_extended, serve_extended_live
@@ -98,30 +107,6 @@ def test_tasks_without_any_text_can_be_learned_from(spark, tmp_path):
     assert trained.report["confusion"]["f1"] == 1
 
 
-def test_leaving_out_unsplittable_inputs_changes_no_tree(spark):
-    row = F.col("id")
-    rows = spark.range(400, numPartitions=2).select(
-        row.alias("assignee_id"),
-        F.when(row < 9, "rara").when(row % 2 == 0, "Alta").otherwise("").alias("priority"),
-        (row % 7).alias("points"),
-        F.lit(0).alias("days_to_due"),
-        F.format_string("comun%d raro%d", row % 3, row % 40).alias("full_text"),
-        ((row < 9) | (row % 40 == 1) | (row % 6 == 0) | (row % 35 == 4)).cast("int").alias("label"),
-    )
-
-    def risks(fewest_rows):
-        encoder = BasicEncoder.fit(rows, fewest_rows, 4000)
-        encoded = encoder.transform(rows)
-        trees = BoostingClassifier(maxIter=3, maxDepth=3, minInstancesPerNode=20).fit(encoded)
-        scored = trees.transform(encoded).select(vector_to_array("probability")[1])
-        widths = len(encoder.priorities), len(encoder.splittable_terms)
-        return *widths, [risk for (risk,) in scored.collect()]
-
-    narrow, full = risks(20), risks(0)
-    assert (narrow[:2], full[:2]) == ((2, 3), (3, 43))
-    assert narrow[2] == pytest.approx(full[2])
-
-
 def test_loading_names_every_missing_piece(spark, extended, tmp_path):
     lost = shutil.ignore_patterns("forest-2", "flags", "assignees")
     shutil.copytree(current_folder(spark, extended.path), tmp_path / "damaged", ignore=lost)
@@ -320,3 +305,131 @@ def test_live_answers_use_the_history_of_their_moment(spark, awkward, extended,
 
     assert len({row["completed_count"] for row in expected.values()}) > 3
     assert_same_rows(found.select(*history), expected.values())
+
+    sent = FolderSource(spark, folder).read("extended_requests").distinct()
+    own_slots = request_slots(accepted(validate_extended(sent))).where("slot = 0")
+    informed = own_slots.join(found.select("request_id", *HISTORY_COLUMNS), "request_id")
+    scores = score_slots(informed, extended.trained.model).select(
+        "request_id", "risk", "effort_days"
+    )
+    assert_same_rows(found.select("request_id", "for_user.risk", "for_user.effort_days"), scores)
+
+
+def test_the_extended_stream_reads_each_move_once_and_sees_new_ones(
+    spark, extended, tmp_path, monkeypatch
+):
+    body = {"t": {"asignado_id": 1, "prioridad": "Alta", "puntos": 3}}
+    folder = str(tmp_path)
+    add_file(folder, "tasks", [task(number, assigned_to=1) for number in (1, 2)])
+    add_file(folder, "transitions", [move(1, 12, january(2))])
+    add_file(folder, "board_columns", BOARDS)
+    for request_id in range(3):
+        add_file(folder, "extended_requests", [request(request_id, body)])
+    source, path = FolderSource(spark, folder, batch_bytes=1), f"{folder}/stored"
+    moves_read, reduce_moves, publish = [], move_streams.milestones_given, Draft.publish
+
+    def batch_effort():
+        calls = source.read("extended_requests")
+        return score_extended_requests(
+            extended.path, calls, source, f"{folder}/out"
+        ).first().effort_days
+
+    def counting(moves, finals):
+        moves_read.append(moves.count())
+        return reduce_moves(moves, finals)
+
+    def add_a_move_after_two_batches(draft):
+        if draft.folder == f"{path}/{draft.name}" and draft.details["batch_id"] == 1:
+            add_file(folder, "transitions", [move(2, 12, january(9))])
+        return publish(draft)
+
+    before = batch_effort()
+    monkeypatch.setattr(move_streams, "milestones_given", counting)
+    monkeypatch.setattr(Draft, "publish", add_a_move_after_two_batches)
+    answers = records(serve_extended(source, extended.path, path))
+    assert moves_read == [1, 1]
+    assert Counter(
+        row["for_user"]["effort_days"] for row in answers
+    ) == {before: 2, batch_effort(): 1}
+
+
+def test_the_text_length_counts_only_on_request(spark, source, extended, tmp_path):
+    texts = enumerate(["", "palabra " * 500])
+    calls = [
+        request(n, {"t": {"prioridad": "Alta", "puntos": 3, "titulo": text}}) for n, text in texts
+    ]
+    asked = FolderSource(spark, write_tables(tmp_path, extended_requests=calls))
+    for use_text_length, different_efforts in [(False, 1), (True, 2)]:
+        slots = score_extended_requests(
+            extended.path, asked.read("extended_requests"), source, str(tmp_path), use_text_length
+        )
+        assert slots.select("effort_days").distinct().count() == different_efforts
+
+
+def test_a_saved_bundle_keeps_its_own_flags_when_assignees_change(
+    spark, source, awkward, extended, tmp_path
+):
+    shutil.copytree(awkward, tmp_path / "later")
+    add_file(tmp_path / "later", "tasks", [task(777, assigned_to=-50)])
+    add_file(tmp_path / "later", "transitions", [move(777, 12, january(9))])
+    later, output = FolderSource(spark, tmp_path / "later"), str(tmp_path / "diagnosis")
+    scores = diagnose_bundle(extended.path, later, output, loose_rows=later.read("task_imports"))
+
+    def written(name):
+        return spark.read.parquet(f"{current_folder(spark, output)}/{name}")
+
+    assert keyed(scores, "source", "row_id")["task", 777]["user_feature"] is None
+    assert_same_rows(written("features"), duck(awkward, FEATURE_CATALOG))
+    inputs = written("inputs").where("source = 'task' AND row_id != 777").drop("source")
+    columns = "task_id AS row_id, feature_name, feature_value"
+    assert_same_rows(inputs, duck(awkward, f"SELECT {columns} FROM ({AUDIT_FEATURE_EXPLANATION})"))
+    imports = keyed(scores.where("source = 'import'"), "row_id")
+    risks = keyed(score_imports(source.read("task_imports"), extended.trained.model), "import_id")
+    for row in duck(awkward, IMPORTED_TASK_FEATURES):
+        found = imports.pop(row["import_id"])
+        assert found["inputs"] == [row.get(name, 0) for name in FEATURE_NAMES]
+        assert found["risk"] == risks[row["import_id"]]["risk"]
+    assert not imports and -50 in keyed(written("assignees"), "assignee_id")
+    assert keyed(diagnose_bundle(extended.path, later, output, [5]), "row_id").keys() == {5}
+
+
+def test_the_backtest_scores_unseen_tasks_with_the_history_of_the_retraining(
+    spark, source, awkward, tmp_path
+):
+    moments, output = (datetime(2025, 3, 1), datetime(2025, 6, 1)), str(tmp_path / "backtest")
+    known = {}
+    for name, until in zip(("old", "retrained"), moments):
+        moves = [row for row in read_rows(awkward, "transitions") if row["logged_at"] < until]
+        tables = {
+            "tasks": read_rows(awkward, "tasks"),
+            "transitions": moves,
+            "board_columns": BOARDS,
+        }
+        known[name] = duck(write_tables(tmp_path / name, **tables), EXTENDED_TRAINING_SET)
+    history = {row["assignee_id"]: row for row in known["retrained"]}
+    expected = [
+        {
+            "bundle": name,
+            **{
+                column: row[column]
+                for column in ("task_id", "assignee_id", "is_late", "actual_days")
+            },
+            **{
+                column: history.get(row["assignee_id"], {}).get(column, 0)
+                for column in HISTORY_COLUMNS
+            },
+            "known_assignee": any(
+                seen["assignee_id"] == row["assignee_id"] for seen in known[name]
+            ),
+        }
+        for name in known
+        for row in duck(awkward, EXTENDED_TRAINING_SET)
+        if all(seen["task_id"] != row["task_id"] for seen in known["retrained"])
+    ]
+    found = backtest_retraining(source, *moments, output, SMALL_FOREST, SHORT_TRAINING)
+    assert expected
+    assert_same_rows(found.drop("risk", "effort_days"), expected)
+    report = files.read_json(spark, f"{current_folder(spark, output)}/report.json")
+    assert [2 * line["row_count"] for line in report["effort_error"]] == [len(expected)] * 2
+    with pytest.raises(NotEnoughData):
+        backtest_retraining(source, datetime(2020, 1, 1), datetime(2020, 2, 1), output)
