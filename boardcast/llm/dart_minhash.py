@@ -109,7 +109,7 @@ def dart_signatures(sets: WeightedSets, size: int) -> np.ndarray:
 
 
 def paired_similarities(left: WeightedSets, right: WeightedSets) -> np.ndarray:
-    """The weighted Jaccard similarity of each set with the one in the same row of the other side."""
+    """The weighted Jaccard similarity of each set with its counterpart on the other side."""
     rows, elements = (np.concatenate(pair) for pair in zip(left[1:3], right[1:3]))
     ranks = dense_ranks([rows, elements >> 32, elements & 0xFFFFFFFF])
     in_right = np.zeros(len(ranks))

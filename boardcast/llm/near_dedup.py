@@ -53,7 +53,8 @@ class NearSettings:
 def _sketch(settings: NearSettings, texts: pa.Array) -> pa.Array:
     """Per text: 128 bits that identify its shingles, their number, and its buckets."""
     sets = shingle_sets(texts, settings.shingle_words)
-    parts, firsts = combine(sets.elements, sets.weights), np.searchsorted(sets.rows, range(sets.count))
+    parts = combine(sets.elements, sets.weights)
+    firsts = np.searchsorted(sets.rows, range(sets.count))
     halves = np.stack([np.add.reduceat(each, firsts) for each in (parts, mix(parts))], axis=1)
     signatures = dart_signatures(sets, settings.bands * settings.band_rows)
     buckets = np.tile(np.arange(settings.bands, dtype=np.uint64), sets.count)
@@ -126,7 +127,7 @@ def _tiles(members: DataFrame, roots: DataFrame, settings: NearSettings) -> Data
     tile = F.array("bucket", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
     return (
         salted_join(placed, once.select("first.*"), "bucket", "inner")
-        .select("bucket", "node", "root", chunk.alias("chunk"), F.explode(partners).alias("partner"))
+        .withColumns({"chunk": chunk, "partner": F.explode(partners)})
         .select(F.xxhash64(tile).alias("tile"), "node", "root")
     )
 
@@ -188,12 +189,15 @@ def _classes(docs: DataFrame, settings: NearSettings) -> tuple[DataFrame, bool]:
     roots = _node_roots(texts.distinct() if keys_repeat else texts, nodes, settings)
     rooted = Step(
         nodes.join(roots, "node", "left").select(
-            "content", F.coalesce("root", "node").alias("root"), F.struct(*KEY, "doc_id").alias("own")
+            "content",
+            F.coalesce("root", "node").alias("root"),
+            F.struct(*KEY, "doc_id").alias("own"),
         )
     ).rows
     firsts = rooted.groupBy("root").agg(F.min("own").alias("first"))
     by_content = salted_join(rooted, firsts, "root").select("content", "first")
-    return salted_join(sketches.select(*KEY, "doc_id", "content"), by_content, "content"), keys_repeat
+    classes = salted_join(sketches.select(*KEY, "doc_id", "content"), by_content, "content")
+    return classes, keys_repeat
 
 
 def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:

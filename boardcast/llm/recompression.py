@@ -6,9 +6,9 @@ that, by a new symbol. New symbols are named over the whole corpus, so equal run
 equal names everywhere.
 
 How the symbols at a window's ends are replaced depends on what surrounds it. The others are its
-*interior*, which is the same wherever the window occurs. A window whose interior holds a symbol that
-occurs only once therefore occurs only once, and two windows are equal exactly if their interiors
-and the words around those are.
+*interior*, which is the same wherever the window occurs. A window whose interior holds a symbol
+that occurs only once therefore occurs only once, and two windows are equal exactly if their
+interiors and the words around those are.
 """
 
 from typing import NamedTuple

@@ -76,7 +76,8 @@ def _look_alike(chance: random.Random, words: list[str]) -> tuple[str, str]:
         value = chance.choice([digest, digest.upper(), str(uuid.UUID(int=chance.getrandbits(128)))])
         return chance.choice(IDENTIFIER_LINES), value
     if kind < 0.35:
-        return chance.choice(["{}", "order {}"]), _draw(chance, string.digits, chance.randint(16, 20))
+        number = _draw(chance, string.digits, chance.randint(16, 20))
+        return chance.choice(["{}", "order {}"]), number
     if kind < 0.4:
         return 'integrity "sha512-{}=="', _draw(chance, BASE64, 86)
     if kind < 0.6:
@@ -109,7 +110,11 @@ def _examples_in(prose: str, path: str, seed: int, count: int) -> list[dict]:
 
 
 def starter_findings(
-    docs: DataFrame, path: str = "source", passages: int = 500, per_passage: int = 16, seed: int = 42
+    docs: DataFrame,
+    path: str = "source",
+    passages: int = 500,
+    per_passage: int = 16,
+    seed: int = 42,
 ) -> DataFrame:
     """About ``passages * per_passage`` labelled findings, amid a seeded draw of the documents.
 

@@ -53,7 +53,7 @@ class ScanSettings:
 
 
 class Forest(NamedTuple):
-    """The nodes of all trees. A leaf is its own child, and ``shares`` holds its share of secrets."""
+    """The nodes of all trees. A leaf is its own child, and has its ``shares`` of secrets."""
 
     roots: np.ndarray
     features: np.ndarray

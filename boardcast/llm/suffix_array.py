@@ -12,7 +12,7 @@ depth falls to a third with each level, so the number of levels does not grow wi
 up to four symbols by which a prefix outlasts its sampled rank are compared last. Neighbours in the
 merged order therefore tie exactly if their prefixes are equal.
 
-A block holds whole strings as the arrays ``lengths`` and ``symbols``. Every sort is over all blocks.
+A block holds whole strings as the arrays ``lengths`` and ``symbols``. Each sort spans all blocks.
 """
 
 from functools import partial

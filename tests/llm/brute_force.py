@@ -127,5 +127,7 @@ def best_matches(queries, candidates, k):
             for vec_id, vector in candidates.items()
             if vec_id != query_id
         )
-        rows += [(query_id, at + 1, vec_id, -score) for at, (score, vec_id) in enumerate(scored[:k])]
+        rows += [
+            (query_id, at + 1, vec_id, -score) for at, (score, vec_id) in enumerate(scored[:k])
+        ]
     return sorted(rows)

@@ -44,7 +44,7 @@ def edited(text, seed, edits):
 
 
 def odd_rows():
-    """Awkward and very long texts, copies, nulls in every column, repeated rows and repeated ids."""
+    """Awkward and very long texts, copies, nulls in every column, and repeated rows and ids."""
     passage, story = prose("passage", 90), prose("story", 300)
     texts = [*ODD_TEXTS, story, story, edited(story, 1, 2), prose("long", 40_000) + " " + passage]
     texts += [f"{prose(n, 60 + n)}\n{passage}\n{prose(-n, 150)}" for n in range(1, 7)]

@@ -25,7 +25,9 @@ def assert_meets_targets(report, rows):
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     for source, target in mix_targets(sizes, dict(zip(in_order, cycle([3, 1, 2])))).items():
         own = by_source[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
@@ -61,10 +63,14 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 def test_the_tree_splits_quotas_exactly_and_as_an_urn_would(spark):
     quotas, shards = {"hot": 20_000, "warm": 9_001, "rare": 3}, 201
-    total, listed = sum(quotas.values()), spark.createDataFrame(quotas.items(), ["source_key", "quota"])
+    total, listed = sum(quotas.values()), spark.createDataFrame(
+        quotas.items(), ["source_key", "quota"]
+    )
     leaves = split_quotas(listed, total, shards, MixSettings(fan_out=6)).collect()
     for source, quota in quotas.items():
-        own = (range(row.first, row.first + row.quota) for row in leaves if row.source_key == source)
+        own = (
+            range(row.first, row.first + row.quota) for row in leaves if row.source_key == source
+        )
         assert sorted(block for blocks in own for block in blocks) == list(range(quota))
     sizes = Counter()
     for row in leaves:

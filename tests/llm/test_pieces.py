@@ -49,13 +49,25 @@ def test_ids_spans_and_decoding_equal_the_librarys(changes):
     model, draw = model_bytes(**changes), random.Random(1)
     library, tokenizer = SentencePieceProcessor(model_proto=model), pieces.Tokenizer(model)
     texts = ODD_TEXTS[1:] + ["".join(draw.choices(CHARACTERS, k=n % 14)) for n in range(3000)]
-    ids, offsets = (column.to_pylist() for column in tokenizer.encode(pa.array(texts), add_end=False))
+    ids, offsets = (
+        column.to_pylist() for column in tokenizer.encode(pa.array(texts), add_end=False)
+    )
     for text, own_ids, own_offsets in zip(texts, ids, offsets):
         expected = library.encode_as_proto(text).pieces
         assert own_ids == [piece.id for piece in expected], text
         assert list(pairwise(own_offsets)) == [(piece.begin, piece.end) for piece in expected], text
 
-    some_ids = [0, 1, 2, 35, 198, 172, 229, 133, *map(library.piece_to_id, ["▁", "▁▁", "▁the", "a"])]
+    some_ids = [
+        0,
+        1,
+        2,
+        35,
+        198,
+        172,
+        229,
+        133,
+        *map(library.piece_to_id, ["▁", "▁▁", "▁the", "a"]),
+    ]
     ids += [draw.choices(some_ids, k=1 + n % 5) for n in range(3000)]
     decoded = tokenizer.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist()
     for own_ids, text in zip(ids, decoded):

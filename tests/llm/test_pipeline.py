@@ -34,10 +34,12 @@ def test_junk_copies_and_secrets_go_and_clean_documents_are_encoded(spark, mediu
 
     rows = corpus_pipeline.run(spark, folder).collect()
     library = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
-    texts, copies = {row.doc_id: library.decode(row.ids) for row in rows}, Counter(row.doc_id for row in rows)
+    texts = {row.doc_id: library.decode(row.ids) for row in rows}
+    copies = Counter(row.doc_id for row in rows)
     junk = [doc_id for doc_id, quality in labels.items() if not quality]
     assert sum(doc_id in texts for doc_id in junk) <= 0.05 * len(junk)
-    assert 10_000 not in texts and 10_001 not in texts and story[:200] in {text[:200] for text in texts.values()}
+    assert 10_000 not in texts and 10_001 not in texts
+    assert story[:200] in {text[:200] for text in texts.values()}
     assert texts[10_002] == leaky.replace(PASSWORD, "[REDACTED]")
     assert not any(re.search('AKIA[A-Z0-9]{16}|token = "[0-9a-f]', text) for text in texts.values())
     assert set(copies.values()) == {1, 2} and len(texts) > 0.7 * len(documents)

@@ -76,10 +76,14 @@ def test_the_classifier_takes_odd_rows(spark):
     docs = table(spark, odd_rows(), clashing=True)
     marks = [(row[0], int(len(row[1] or "") > 100)) for row in odd_rows()] + [(1, None), (8, 7)]
     labels = spark.createDataFrame(marks, "doc_id long, label int")
-    model = fit_quality_model(docs, labels, ClassifierSettings(most_examples=15, examples_per_shard=6))
+    model = fit_quality_model(
+        docs, labels, ClassifierSettings(most_examples=15, examples_per_shard=6)
+    )
     scored = model.score(docs).collect()
     assert len(scored) == len(odd_rows()) and all(0 < row.score < 1 for row in scored)
-    assert len({(row.text or "", row.score) for row in scored}) == len({row.text or "" for row in scored})
+    assert len(
+        {(row.text or "", row.score) for row in scored}
+    ) == len({row.text or "" for row in scored})
     accepted = model.accepted(docs, 0.7).collect()
     assert [row.score for row in accepted] == ["mine"] * sum(row.score >= 0.7 for row in scored)
     untaught = fit_quality_model(table(spark, []), labels)
@@ -132,7 +136,9 @@ def test_what_is_normal_depends_on_the_source(spark):
 
 def test_the_rules_keep_good_sample_documents_and_reject_junk(spark, medium):
     verdicts = keyed(queries.quality_rules(spark, medium), "doc_id")
-    judged = [row for row in sample_rows(medium, "labels") if not verdicts[row["doc_id"]]["base_failed"]]
+    judged = [
+        row for row in sample_rows(medium, "labels") if not verdicts[row["doc_id"]]["base_failed"]
+    ]
     for label in (0, 1):
         own = [row["doc_id"] for row in judged if row["quality"] == label]
         assert mean(verdicts[doc_id]["kept"] == label for doc_id in own) > 0.97

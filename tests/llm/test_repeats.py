@@ -33,7 +33,9 @@ def test_rows_are_ranked_in_order_and_survive_packing(rows):
 def test_suffixes_get_their_lexicographic_ranks_across_blocks(spark, depth):
     draw = random.Random(depth)
     blocks = [
-        [draw.choices([0, 0, 0, 0, 7, 255], k=draw.randrange(60)) for _ in range(9)] for _ in range(4)
+        [
+            draw.choices([0, 0, 0, 0, 7, 255], k=draw.randrange(60)) for _ in range(9)
+        ] for _ in range(4)
     ]
     arrays = ([np.array([*map(len, strings)]), np.array(sum(strings, []))] for strings in blocks)
     stored = spark.createDataFrame(list(enumerate(map(pack, arrays))), BLOCK).coalesce(2)

@@ -46,7 +46,9 @@ def test_odd_vectors(spark):
     rows = spark.createDataFrame([*enumerate(odd, 10), *good], "vec_id long, id array<float>")
     rows = rows.withColumns({"vector": quantized("id", 256), "score": rows.vec_id})
     score = 128 * 256 - 256
-    assert sorted(top_k_inner_product(rows, rows, 5).collect()) == [(1, 1, 2, score), (2, 1, 1, score)]
+    assert sorted(
+        top_k_inner_product(rows, rows, 5).collect()
+    ) == [(1, 1, 2, score), (2, 1, 1, score)]
     assert top_k_inner_product(rows, rows.limit(0), 5).collect() == []
     assert top_k_inner_product(rows.limit(0), rows.limit(0), 5).collect() == []
 

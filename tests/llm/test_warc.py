@@ -83,4 +83,6 @@ def test_a_cut_off_archive_is_an_error():
 
 def test_the_query_on_the_sample_pages(spark, small):
     pages = [tuple(row.values()) for row in sample_rows(small, "pages")]
-    assert Counter(map(tuple, queries.warc_round_trip(spark, small).collect())) == expected_records(pages)
+    assert Counter(
+        map(tuple, queries.warc_round_trip(spark, small).collect())
+    ) == expected_records(pages)
