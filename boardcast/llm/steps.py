@@ -3,27 +3,22 @@
 Each lies in the cluster's shared folder, so a lost executor costs at most the step under way.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from boardcast.session import switched_on
 from boardcast.sources.files import OwnFolder
 from boardcast.sources.scratch import scratch_path
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free an action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return switched_on(spark, SHUFFLE_CLEANUP)
 
 
 class Step:
