@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from boardcast.sources.schemas import TABLES
-
 
 def records(rows: DataFrame) -> list[dict]:
     """All rows as plain dictionaries."""
@@ -28,11 +26,10 @@ def keyed(rows: DataFrame, *key: str) -> dict:
 def duck(folder: str, statement: str) -> list[dict]:
     """The rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
