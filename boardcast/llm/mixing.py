@@ -89,25 +89,41 @@ def source_targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings)
     return sources.rows.select("source_key", "source_size", target.alias("target"))
 
 
-def _copies_in_blocks(sizes: DataFrame, targets: DataFrame, settings: MixSettings) -> DataFrame:
-    """One row per reading of a document whose middle lies before its source's target."""
+def _reading_order(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Each row with words, its source's figures, and its ``start`` in one reading of the source."""
     once = sizes.groupBy("source_key", *KEY, "size").agg(F.count("*").alias("rows"))
-    words = F.col("size") * F.col("rows")
-    order = [F.xxhash64(*KEY, F.lit(settings.seed)), *KEY]
+    words, order = F.col("size") * F.col("rows"), [F.xxhash64(*KEY, F.lit(seed)), *KEY]
     stream = with_running_totals(once.where(words > 0), {"end": words}, order, ["source_key"])
-    start = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("row") * F.col("size")
-    return (
-        lookup(stream, targets, "source_key", "inner")
-        .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(settings.most_epochs - 1))))
-        .where(start + F.col("size") / 2 < F.col("target"))
-        .select(
-            "source_key",
-            *KEY,
-            "size",
-            _whole_part(start, settings.block_words).alias("block"),
-            F.xxhash64(*KEY, start, F.lit(settings.seed)).alias("turn"),
-        )
+    starts = F.sequence(F.col("end") - words, F.col("end") - 1, F.col("size"))
+    placed = lookup(stream, targets, "source_key", "inner").withColumn("start", F.explode(starts))
+    return Step(placed).rows
+
+
+def _copies_in_blocks(order: DataFrame, settings: MixSettings) -> DataFrame:
+    """One row per reading of a document that ends within its source's target.
+
+    The gap that is left, less than one document, is filled from the shortest of the others.
+    """
+    size, start, columns = F.col("size"), F.col("start"), ["source_key", *KEY, "size", "start"]
+    epochs = F.explode(F.sequence(F.lit(0), F.lit(settings.most_epochs - 1)))
+    readings = (
+        order.withColumn("epoch", epochs)
+        .where(F.col("epoch") * F.col("source_size") < F.col("target"))
+        .withColumn("start", F.col("epoch") * F.col("source_size") + start)
+    )
+    fits, gap = start + size <= F.col("target"), F.col("target") - start
+    gaps = readings.where(~fits & (gap > 0)).select("source_key", "start")
+    unread = lookup(readings.where(~fits).drop("start"), Step(gaps).rows, "source_key", "inner")
+    short_enough = Step(unread.where(size < 2 * gap).select(*columns, "target")).rows
+    fillers = (
+        with_running_totals(short_enough, {"end": size}, [size, *KEY], ["source_key"])
+        .withColumn("start", start + F.col("end") - size)
+        .where(size < 2 * gap)
+    )
+    copies = readings.where(fits).select(columns).union(fillers.select(columns))
+    block = _whole_part(start, settings.block_words)
+    return copies.withColumns(
+        {"block": block, "turn": F.xxhash64(*KEY, start, F.lit(settings.seed))}
     )
 
 
@@ -152,7 +168,7 @@ def split_quotas(quotas: DataFrame, total: int, shards: int, settings: MixSettin
 
 def place_copies(sizes: DataFrame, targets: DataFrame, settings: MixSettings) -> DataFrame:
     """One row per copy in the mix, with its ``size``, its ``shard`` and its ``turn`` there."""
-    copies = Step(_copies_in_blocks(sizes, targets, settings)).rows
+    copies = Step(_copies_in_blocks(_reading_order(sizes, targets, settings.seed), settings)).rows
     quotas = Step(
         copies.groupBy("source_key").agg((F.max("block") + 1).alias("quota")), blocks=F.sum("quota")
     )

@@ -35,6 +35,8 @@ def test_the_query_on_the_sample_documents(spark, medium):
     report = queries.source_mix(spark, medium)
     rows = [(row["doc_id"], row["text"], row["source"]) for row in sample_rows(medium)]
     assert_meets_targets(report.collect(), rows)
+    missed_by = report.groupBy("source", "target").sum("taken").collect()
+    assert all(taken == pytest.approx(target, rel=0.04) for _, target, taken in missed_by)
     assert not any(word in executed_plan(report) for word in ("Python", "Pandas", "Arrow"))
 
 
