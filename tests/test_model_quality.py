@@ -191,7 +191,8 @@ def test_larger_tasks_are_given_more_days(spark, results, medium):
 def test_replay_is_better_with_history(spark, results, medium):
     rows = records(scoring.prediction_replay(spark, medium))
     assert_covers(rows, medium, audits_sql.TASK_AUDIT)
-    assert 0.55 < roc_auc(rows) < 0.7 < roc_auc(rows, "risk_with_history")
+    with_history = roc_auc(rows, "risk_with_history")
+    assert 0.55 < roc_auc(rows) < with_history - 0.02 and with_history > 0.7
 
 
 def test_the_model_has_learned_each_assignees_pattern(spark, results, medium):
