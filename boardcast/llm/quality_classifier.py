@@ -149,13 +149,9 @@ def is_held_out(doc_id: Column | str = "doc_id", folds: int = 5) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings) -> DataFrame:
-    drawn = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
-        .limit(settings.most_examples)
-    )
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    by_id = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    drawn = bounded_draw(by_id, F.xxhash64("doc_id", F.lit(settings.seed)), settings.most_examples)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 

@@ -42,3 +42,14 @@ class Step:
     def drop(self) -> None:
         """Free the space, once nothing that is still to be computed reads these rows."""
         self._folder.remove()
+
+
+def bounded_draw(rows: DataFrame, draw: Column, count: int) -> DataFrame:
+    """About ``count`` rows and no more: those with the lowest ``draw``, a 64-bit hash.
+
+    A plain sorted limit would gather ``count`` rows from every partition in one task. Here each
+    passes on only its likely share.
+    """
+    share = min((2 * count + 100) / max(rows.count(), 1), 1)
+    turn = F.shiftrightunsigned(draw, 2)
+    return rows.where(turn < int(share * 2**62)).orderBy(turn).limit(count)

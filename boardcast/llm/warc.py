@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from boardcast.llm import warc_format
-from boardcast.llm.steps import Step, releasing_shuffles
+from boardcast.llm.steps import Step, bounded_draw, releasing_shuffles
 from boardcast.llm.texts import CHUNK_BYTES, rechunked
 from boardcast.operators.joins import salted_join
 from boardcast.sources.files import OwnFolder, qualified
@@ -57,17 +57,10 @@ class ArchiveSettings:
     sample_record_bytes: int = 16_384
 
 
-def _dictionary(pages: DataFrame, page_count: int, settings: ArchiveSettings) -> bytes:
-    """Train on the pages whose hash is lowest. Each task passes on only its likely share."""
-    draw = F.xxhash64("page_id", "url").bitwiseAND(2**62 - 1)
-    share = min(2 * settings.sample_records / max(page_count, 1), 1)
+def _dictionary(pages: DataFrame, settings: ArchiveSettings) -> bytes:
     payload = F.substring("payload", 1, settings.sample_record_bytes).alias("payload")
-    sample = (
-        pages.where(draw <= int(share * 2**62))
-        .select("page_id", "url", payload)
-        .orderBy(draw, "payload")
-        .limit(settings.sample_records)
-    )
+    openings = pages.select("page_id", "url", payload)
+    sample = bounded_draw(openings, F.xxhash64(*openings.columns), settings.sample_records)
     records = [warc_format.serialize(page, settings.date) for page in sample.toArrow().to_pylist()]
     return warc_format.train_dictionary(records, settings.dictionary_bytes, settings.level)
 
@@ -136,7 +129,7 @@ def write_archives(
         }
     )
     contents = Step(pages.select("page", "content", F.length("payload").alias("bytes")))
-    write = partial(_write_archive, folder, _dictionary(pages, contents.count, settings), settings)
+    write = partial(_write_archive, folder, _dictionary(pages, settings), settings)
     revisits = Step(_revisits(contents.rows, settings))
     index = (
         pages.join(revisits.rows, ["page", "content"], "left")
