@@ -80,7 +80,7 @@ def distinct_requests(deliveries: DataFrame) -> DataFrame:
     return deliveries.distinct()
 
 
-def _validate(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def _with_fields(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``is_valid``, ``error`` and one column per field, which is null on invalid rows."""
     body, document, sent, typed = map(F.col, ("body", "_document", "_sent", "_typed"))
 
@@ -96,7 +96,7 @@ def _validate(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
     values = per_field(lambda field: field.value(sent[field.column], typed[field.column]))
     is_valid = F.col("error").isNull()
-    checked = (
+    return (
         requests.withColumn("_document", json_values.parse_enclosed(body))
         .withColumn("_document", json_values.enclosed_value(document, body))
         .withColumn("_sent", per_field(lambda field: json_values.member(document, field.path)))
@@ -110,9 +110,13 @@ def _validate(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
             "error",
         )
     )
+
+
+def _validate(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Parse every body once, now."""
     # Spark offers no option on the parse function itself to let the last of repeated keys count.
     with switched_on(requests.sparkSession, "spark.sql.variant.allowDuplicateKeys"):
-        return checkpointed(checked)
+        return checkpointed(_with_fields(requests, fields))
 
 
 def validate_basic(requests: DataFrame) -> DataFrame:
