@@ -35,21 +35,25 @@ class SubstringSettings:
 
 
 def _word_blocks(settings: SubstringSettings, batches) -> Iterator[Stretches]:
-    size = settings.window_words
+    """Blocks in which every window is suspect. A very long text's windows fill several."""
+    size, most_windows = settings.window_words, settings.block_bytes // 2
     for batch in rechunked(batches, size=settings.block_bytes):
         words = Words.of(batch["text"])
-        suspect = np.zeros(len(words.starts), bool)
-        suspect[words.windows(size)[1]] = True
-        yield Stretches(
+        count, (_, windows) = len(words.starts), words.windows(size)
+        whole = Stretches(
             *key_arrays(batch),
             firsts=np.zeros(len(batch), np.int64),
             lengths=words.counts,
             words=words.hashes(),
-            names=np.full(len(suspect), PLAIN_WORD, np.uint8),
-            suspect=suspect,
-            lows=np.zeros(len(suspect), np.uint8),
-            highs=np.full(len(suspect), size),
+            names=np.full(count, PLAIN_WORD, np.uint8),
+            suspect=np.zeros(count, bool),
+            lows=np.zeros(count, np.uint8),
+            highs=np.full(count, size, np.int32),
         )
+        for first in range(0, len(windows), most_windows):
+            whole.suspect[:] = False
+            whole.suspect[windows[first : first + most_windows]] = True
+            yield whole.trimmed(size)
 
 
 def _rules(number: int, *state) -> Arrays:

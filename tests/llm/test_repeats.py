@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from boardcast.llm import queries
-from boardcast.llm.arrays import dense_ranks
-from boardcast.llm.blocks import BLOCK, pack, unpack
+from boardcast.llm.arrays import dense_ranks, mix
+from boardcast.llm.blocks import BLOCK, compare_columns, pack, unpack
+from boardcast.llm.recompression import Round, Stretches, signatures
 from boardcast.llm.substring_dedup import SubstringSettings, remove_repeated_words
 from boardcast.llm.suffix_array import sort_suffixes
 from boardcast.llm.suffix_dedup import SuffixSettings, remove_repeated_bytes
@@ -54,6 +55,26 @@ def test_suffixes_get_their_lexicographic_ranks_across_blocks(spark, depth):
     }
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(st.text("abc", max_size=9), min_size=1, max_size=4), st.integers(1, 24), st.randoms()
+)
+def test_recompression_keeps_repeated_windows_and_gives_them_one_signature(phrases, size, draw):
+    text = "".join(draw.choice(phrases) for _ in range(30)) + "z" * size
+    windows, count = [text[at : at + size] for at in range(len(text) - size + 1)], len(text)
+    suspect = np.arange(count) < len(windows)
+    per_word = [*map(ord, text)], [1] * count, suspect, [0] * count, [size] * count
+    state = Stretches(*map(np.array, ([0], [0], [0], [count], *per_word)))
+    state = state._replace(words=mix(state.words))
+    for number in range(5):
+        replacements = Round(state, number)
+        state = replacements.applied(*compare_columns(replacements.rules()), 5).trimmed(size)
+    starts = state.locate(np.flatnonzero(state.suspect))[2]
+    assert set(starts) >= {at for at, window in enumerate(windows) if windows.count(window) > 1}
+    named = set(zip((windows[at] for at in starts), zip(*signatures(state, size))))
+    assert all(len(set(side)) == len(named) for side in zip(*named))
+
+
 def outcomes(result):
     return Counter(
         (row.doc_id, tuple(map(tuple, row.removed)), row.kept)
