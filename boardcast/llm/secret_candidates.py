@@ -44,7 +44,9 @@ CANDIDATE = re.compile(
     | (?i:pass(?:word|wd|phrase)|pwd|secret|token|key)["']?[ \t]{0,8}[:=][ \t]{0,8}["']?
       (?P<assigned>[^\s"',;]{6,})
     | (?<![\w+/-])(?P<run>[\w+/-]{16,}(?:\.[\w-]{16,})*(?:={1,2}(?![\w"']))?)
-      (?![\w+/=-])(?!["']?[ \t]{0,8}=)(?<!(?i:key|ret|ken|ord|pwd))
+      (?![\w+/=-])
+      # A long name that is being assigned a credential is left to the branch above.
+      (?!(?<=(?i:ord|swd|ase|pwd|ret|ken|key))["']?[ \t]{0,8}[:=])
     """,
     re.ASCII | re.VERBOSE,
 )
