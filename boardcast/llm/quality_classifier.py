@@ -177,11 +177,10 @@ def fit_quality_model(
                 on_group(_shard_changes, start, settings),
                 "feature long, gradient double, square double",
             )
-            .groupBy("feature")
-            .agg(F.sum("gradient"), F.sum("square"))
         )
         with releasing_shuffles(spark):
-            features, *sums = (column.to_numpy() for column in changed.toArrow().columns)
+            summed = changed.groupBy("feature").sum("gradient", "square").toArrow()
+        features, *sums = (column.to_numpy() for column in summed.columns)
         state[:, features] += np.stack(sums) / shard_count
         start.destroy()
     examples.drop()

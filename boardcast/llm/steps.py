@@ -17,7 +17,10 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark free an action's shuffle files when it ends, not at some later collection."""
+    """Have Spark free an action's shuffle files when it ends, not at some later collection.
+
+    This holds for writes, and for collecting a DataFrame that is made within the block.
+    """
     return switched_on(spark, SHUFFLE_CLEANUP)
 
 
