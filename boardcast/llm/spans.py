@@ -1,6 +1,7 @@
 """Spans of documents, counted in bytes or in words, on their way from blocks back to the texts."""
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +63,13 @@ def placed(spans: pa.Array, offsets: np.ndarray) -> list[np.ndarray]:
     return [each.to_numpy() + shifts for each in spans.flatten().flatten()]
 
 
-def cut_out(docs: DataFrame, found: Step, cut: Callable[..., Column]) -> DataFrame:
-    """Add the fields of ``cut(text, its spans)``. ``found`` holds blocks of spans, and is dropped."""
+def cut_out(
+    docs: DataFrame, found: Step, cut: Callable[..., Column], *more_spans: DataFrame
+) -> DataFrame:
+    """Add the fields of ``cut(text, its spans)``. ``found``, blocks of spans, is then dropped."""
+    spans = reduce(DataFrame.unionByName, more_spans, spans_of(found.rows))
     listed = F.collect_set(F.struct("start", "end")).alias("spans")
-    by_document = Step(spans_of(found.rows).groupBy(*KEY).agg(listed))
+    by_document = Step(spans.groupBy(*KEY).agg(listed))
     found.drop()
     marked = with_findings(docs, by_document.rows, lambda row: {"removed": row["spans"]})
     return with_fields(marked, cut("text", "removed"))

@@ -3,7 +3,8 @@
 Sorting suffixes costs far more than reading them, and most text is plainly unique. So a first pass
 leaves out the suffixes that cannot have an equal. It picks *anchors*, short strings chosen by their
 own content alone; a string that contains an anchor found nowhere else is found nowhere else either.
-That pass only narrows the search. The suffix array of what remains decides, byte for byte.
+That pass only narrows the search. The suffix array of what remains decides, byte for byte. A text
+with exact copies enters it once, on behalf of them all.
 """
 
 from collections.abc import Iterator
@@ -38,6 +39,7 @@ from boardcast.llm.spans import (
 from boardcast.llm.steps import Step
 from boardcast.llm.suffix_array import prefix_counts, sort_suffixes
 from boardcast.llm.texts import Texts, rechunked, text_function
+from boardcast.operators.joins import salted_join
 
 # Anchors are sparse, so a block of them covers this many times the text of a block of bytes.
 ANCHOR_BLOCK_FACTOR = 16
@@ -101,10 +103,14 @@ def _suspect_regions(
     begins = np.insert(places[unique] + 1, bounds[:-1], offsets[:-1])
     ends = np.insert(places[unique] + settings.anchor_bytes - 1, bounds[1:], offsets[1:])
     wide = ends - begins >= settings.min_bytes
-    inside = [np.insert(unique + 1, bounds[:-1], firsts[:-1]), np.insert(unique, bounds[1:], firsts[1:])]
+    inside = [
+        np.insert(unique + 1, bounds[:-1], firsts[:-1]),
+        np.insert(unique, bounds[1:], firsts[1:]),
+    ]
     least = np.minimum.reduceat(np.append(names, 0), np.stack(inside, axis=1)[wide].ravel())[::2]
     rows = owners(np.diff(bounds) + 1)[wide]
-    return docs[rows], variants[rows], begins[wide] - offsets[rows], ends[wide] - offsets[rows], least
+    begins, ends = begins[wide] - offsets[rows], ends[wide] - offsets[rows]
+    return docs[rows], variants[rows], begins, ends, least
 
 
 def _region_rows(batches) -> Iterator[pa.RecordBatch]:
@@ -112,6 +118,18 @@ def _region_rows(batches) -> Iterator[pa.RecordBatch]:
         yield span_rows(*region).append_column("anchor", pa.array(least.astype(np.int64)))
 
 
+def _whole_copies(texts: DataFrame, settings: SuffixSettings) -> DataFrame:
+    """The full span of each text that occurs twice. All but one of its documents are ``spare``."""
+    size, content = F.octet_length("text").cast("long"), F.sha2("text", 256).alias("content")
+    digests = Step(texts.where(size >= settings.min_bytes).select(*KEY, size.alias("end"), content))
+    groups = digests.rows.groupBy("content").agg(
+        F.min("doc").alias("first"), F.count("*").alias("rows")
+    )
+    copies = salted_join(digests.rows, groups.where(F.col("rows") > 1), "content", "inner")
+    start, spare = F.lit(0).cast("long").alias("start"), F.col("doc") != F.col("first")
+    return Step(copies.select(*KEY, start, "end", spare.alias("spare")).distinct()).rows
+
+
 def _suspect_strings(texts: DataFrame, settings: SuffixSettings) -> Step:
     """The bytes of the suspect regions. Long ones are cut into pieces that share no suffix."""
     anchors = make_blocks(texts, partial(_anchor_blocks, settings))
@@ -136,7 +154,7 @@ def _suspect_strings(texts: DataFrame, settings: SuffixSettings) -> Step:
         texts.join(pieces.hint("shuffle_hash"), list(KEY))
         .select(*KEY, F.col("text").cast("binary"), "pieces")
         .select(*KEY, "text", F.inline("pieces"))
-        .select("anchor", *KEY, "start", F.substring("text", F.col("start") + 1, "size").alias("text"))
+        .withColumn("text", F.substring("text", F.col("start") + 1, "size"))
     )
     found.drop()
     return strings
@@ -162,7 +180,9 @@ def _without_bytes(column: pa.Array, found: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([removed, kept.to_arrow()], ["removed", "kept"])
 
 
-def remove_repeated_bytes(docs: DataFrame, settings: SuffixSettings = SuffixSettings()) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, settings: SuffixSettings = SuffixSettings()
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     Adds ``removed``, the maximal spans of the text's UTF-8 bytes that go, and ``kept``, the other
@@ -174,7 +194,9 @@ def remove_repeated_bytes(docs: DataFrame, settings: SuffixSettings = SuffixSett
     """
     if settings.min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    suspects = _suspect_strings(keyed_texts(docs), settings)
+    copies = _whole_copies(keyed_texts(docs), settings)
+    spares = copies.where("spare").hint("shuffle_hash")
+    suspects = _suspect_strings(keyed_texts(docs).join(spares, list(KEY), "left_anti"), settings)
     # Regions that share an anchor become neighbours, so most equal keys meet within a block.
     order = ["anchor", *KEY, "start"]
     blocks = make_blocks(
@@ -194,4 +216,4 @@ def remove_repeated_bytes(docs: DataFrame, settings: SuffixSettings = SuffixSett
     strings.drop()
     layout.drop()
     cut = text_function(lambda: _without_bytes, f"removed {SPAN_LIST}, kept binary")
-    return cut_out(docs, found, cut)
+    return cut_out(docs, found, cut, copies.drop("spare"))
