@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ Arrays = Sequence[np.ndarray]
 Compare = Callable[[Arrays], tuple[np.ndarray, np.ndarray]]
 
 SAMPLES_PER_RANGE = 16
-# The range under which a block sends on what it alone needs to know.
+# What a block alone needs to know passes the sort under this number, escorted by some range.
 OWN_RANGE = -1
 BLOCK = "block long, arrays binary"
 PIECE = "block long, range int, data binary"
@@ -204,20 +205,21 @@ def _send(sorting: Sorting, plan: Broadcast, batches) -> Iterator[pa.RecordBatch
         )
 
 
-def _answer(compare: Compare, widths: list[int], pieces: pa.Table) -> pa.Table:
+def _answer(compare: Compare, widths: list[int], rows: pa.Table) -> pa.Table:
     """Replace each key of a range by its rank in the range, as a step, and its flag."""
-    if pieces["range"][0].as_py() == OWN_RANGE:
-        return pieces.select(["block", "range", "data"]).append_column("names", pa.array([0]))
+    is_own = pc.field("range") == OWN_RANGE
+    passing, pieces = rows.filter(is_own).select(["block", "range", "data"]), rows.filter(~is_own)
     records = Texts.of(pieces["data"].combine_chunks())
     ranks, flags = compare(_from_records(records, widths))
     offsets = records.offsets // sum(widths)
     steps = np.diff(ranks, prepend=0)
     steps[offsets[:-1]] = ranks[offsets[:-1]]
     answers = Texts((steps << 1 | flags).astype("<u4").view(np.uint8), offsets * 4).to_arrow()
-    names = np.full(len(pieces), ranks.max() + 1)
-    return pa.table(
+    names = np.full(len(pieces), ranks.max(initial=-1) + 1)
+    answered = pa.table(
         {"block": pieces["block"], "range": pieces["range"], "data": answers, "names": names}
     )
+    return pa.concat_tables([answered, passing], promote_options="default")
 
 
 def _receive(finish: Callable[..., Arrays], first_names: Broadcast, rows: pa.Table) -> pa.Table:
@@ -251,15 +253,18 @@ def name_keys(
     context = blocks.sparkSession.sparkContext
     bounds, widths = _range_plan(blocks, sorting, keys_per_task)
     plan = context.broadcast((bounds, widths))
+    counts = np.zeros(len(bounds[0]) + 1 if bounds else 1, np.int64)
+    escort = F.pmod(F.xxhash64("block"), F.lit(len(counts)))
+    task = F.when(F.col("range") == OWN_RANGE, escort).otherwise(F.col("range"))
     answers = Step(
         blocks.mapInArrow(partial(_send, sorting, plan), PIECE)
-        .groupBy("range", F.when(F.col("range") == OWN_RANGE, F.col("block")).alias("owner"))
+        .groupBy(task.alias("task"))
         .applyInArrow(on_group(_answer, sorting.compare, widths), f"{PIECE}, names long"),
         LARGE_CELLS | {"compression": "zstd"},
     )
-    counts = np.zeros(len(bounds[0]) + 1 if bounds else 1, np.int64)
     if len(counts) > 1:
-        for number, count in answers.rows.where("names > 0").groupBy("range").max("names").collect():
+        per_range = answers.rows.where(F.col("names") > 0).groupBy("range").max("names")
+        for number, count in per_range.collect():
             counts[number] = count
     first_names = context.broadcast(offsets_of(counts))
     finished = Step(
