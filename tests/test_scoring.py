@@ -244,6 +244,9 @@ def test_imports_are_scored_on_their_cleaned_inputs(spark, source, awkward, exte
     scores = ("import_id", "risk", "effort_days")
     found = score_imports(source.read("task_imports"), bundle)
     assert_same_rows(found.select(*scores), bundle.score(inputs).select(*scores))
+    people = spark.createDataFrame([(1, 1), (2, 404)], "import_id long, assigned_to long")
+    known = score_imports(people, bundle).select("import_id", "known_assignee")
+    assert dict(known.collect()) == {1: True, 2: False}
 
 
 def test_the_basic_stream_equals_the_batch_job(spark, awkward, basic, tmp_path):
