@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from boardcast.llm.secret_candidates import Finding, candidate_spans, finding_at
+from boardcast.llm.steps import bounded_draw
 
 LABELLED = pa.schema({**dict.fromkeys(Finding._fields, pa.string()), "is_secret": pa.bool_()})
 
@@ -121,10 +122,11 @@ def starter_findings(
     Where there are fewer documents, empty passages make up the number.
     """
     draw = F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")
-    found = docs.select(F.lit(0).alias("spare"), draw, F.left("text", F.lit(2_000)), F.col(path))
+    openings = docs.select(F.lit(0), draw, F.make_valid_utf8(F.left("text", F.lit(2_000))), path)
     spare = docs.sparkSession.range(passages, numPartitions=1).select(
         F.lit(1), F.xxhash64("id", F.lit(seed)), F.lit(""), F.lit("")
     )
+    found = bounded_draw(openings, F.col("draw"), passages)
     drawn = found.union(spare).toDF("spare", "draw", "prose", "path")
 
     def plant(batches):

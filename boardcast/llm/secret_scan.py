@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,9 @@ from boardcast.llm.secret_candidates import (
     candidate_spans,
     finding_at,
 )
-from boardcast.llm.steps import releasing_shuffles
+from boardcast.llm.steps import Step, bounded_draw
 from boardcast.llm.texts import rechunked, text_function
+from boardcast.models.ensembles import ForestClassifier
 from boardcast.sources.scratch import checkpointed, scratch_path
 
 REDACTION = "[REDACTED]"
@@ -76,19 +77,19 @@ def forest_of(spark: SparkSession, model: RandomForestClassificationModel) -> Fo
     path = scratch_path(spark, "forest")
     model.save(path)
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = sorted(saved.collect(), key=lambda node: (node.treeID, node.id))
-    roots = np.flatnonzero([node.id == 0 for node in nodes])
-    children = [
-        [roots[node.treeID] + max(child, node.id) for child in (node.leftChild, node.rightChild)]
-        for node in nodes
-    ]
-    return Forest(
-        roots,
-        np.array([max(node.split.featureIndex, 0) for node in nodes]),
-        np.array([(node.split.leftCategoriesOrThreshold or [0.0])[0] for node in nodes]),
-        np.array(children),
-        np.array([node.impurityStats[1] / sum(node.impurityStats) for node in nodes]),
+    counts = F.col("impurityStats")
+    nodes = saved.select(
+        "treeID",
+        "id",
+        F.greatest("split.featureIndex", F.lit(0)),
+        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)),
+        counts[1] / (counts[0] + counts[1]),
+        *(F.greatest(child, "id") for child in ("leftChild", "rightChild")),
     )
+    in_order = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    trees, ids, features, thresholds, shares, *children = map(np.array, in_order.columns)
+    roots = np.flatnonzero(ids == 0)
+    return Forest(roots, features, thresholds, (roots[trees] + children).T, shares)
 
 
 def _word_counts(batches):
@@ -102,9 +103,15 @@ def _word_counts(batches):
 def corpus_dictionary(docs: DataFrame, size: int) -> list[str]:
     """The most frequent words of 4 to 15 ASCII letters, counted over all documents."""
     counts = docs.select("text").mapInArrow(_word_counts, "word string, count long")
-    ranked = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    with releasing_shuffles(docs.sparkSession):
-        return [row.word for row in ranked.orderBy(F.desc("count"), "word").limit(size).collect()]
+    words = Step(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    # Only the words in the highest bands of frequency are gathered to be ranked.
+    band, lowest, reached = F.floor(8 * F.log2("count")), 0, 0
+    for lowest, count in sorted(words.rows.groupBy(band).count().collect(), reverse=True):
+        if (reached := reached + count) >= size:
+            break
+    common = words.rows.where(band >= lowest).orderBy(F.desc("count"), "word").limit(size).collect()
+    words.drop()
+    return [row.word for row in common]
 
 
 def _scan(describe: Describer, forest: Forest, threshold: float, texts, paths) -> pa.Array:
@@ -183,18 +190,17 @@ def fit_secret_model(
 
     figures = text_function(prepare, "array<double>")(*Finding._fields)
     draw = F.xxhash64(*Finding._fields, "is_secret", F.lit(settings.seed)).alias("draw")
+    label = F.col("is_secret").cast("double").alias("label")
+    labelled = findings.select(*Finding._fields, label, draw).dropna(subset=["label"])
     examples = checkpointed(
-        findings.dropna(subset=["is_secret"])
-        .select(*Finding._fields, F.col("is_secret").cast("double").alias("label"), draw)
-        .orderBy("draw")
-        .limit(settings.most_findings)
+        bounded_draw(Step(labelled).rows, F.col("draw"), settings.most_findings)
         .repartitionById(FOREST_PARTITIONS, F.hash("draw"))
         .sortWithinPartitions("draw")
         .select("label", array_to_vector(figures).alias("features"))
     )
     if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
         raise NotEnoughData("the findings must hold both secrets and false positives")
-    model = RandomForestClassifier(
+    model = ForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.depth,
         featureSubsetStrategy="onethird",
