@@ -5,8 +5,11 @@ share a *bucket*, and two nodes of a bucket are linked if their exact similarity
 Classes are the connected components, which takes far fewer comparisons than a bucket has pairs:
 
 1. Every node is compared with one pivot per bucket. That settles a bucket of true near copies.
-2. Where a bucket's other members still lie in several components, those outside its largest are
-   compared with all the rest, in tiles of bounded size that return only the links that connect.
+2. Where that leaves a crowd, exact bounds thin it out (:mod:`boardcast.llm.crowds`). That settles
+   a bucket of texts that only share boilerplate.
+3. The other members form *parties*, within which no link is left to find. Those outside a bucket's
+   largest are compared with all the rest, in tiles of bounded size that return only the links that
+   connect.
 
 No bucket is capped, so the classes are those that comparing all its pairs would give.
 """
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from boardcast.llm.arrays import combine, mix
 from boardcast.llm.components import connected_components
+from boardcast.llm.crowds import thinned_out
 from boardcast.llm.dart_minhash import (
     WeightedSets,
     dart_signatures,
@@ -40,6 +44,8 @@ class NearSettings:
 
     With the default bands, a pair right at the threshold shares no bucket once in 17,000 times.
     A tile's side holds about ``tile_shingles`` shingles, and at most about ``tile_nodes`` nodes.
+    A bucket is thinned out first if its strays fill more than ``crowd_chunks`` such sides. These
+    three settings change the cost, never the result.
     """
 
     shingle_words: int = 5
@@ -48,6 +54,7 @@ class NearSettings:
     band_rows: int = 6
     tile_nodes: int = 512
     tile_shingles: int = 2**18
+    crowd_chunks: int = 4
 
 
 def _sketch(settings: NearSettings, texts: pa.Array) -> pa.Array:
@@ -92,26 +99,18 @@ def _pivot_links(members: DataFrame, texts: DataFrame, settings: NearSettings) -
     )
 
 
-def _tiles(members: DataFrame, roots: DataFrame, settings: NearSettings) -> DataFrame:
-    """Each ``node``, with its ``root``, once for every ``tile`` in which it must be compared."""
-    least_load = settings.tile_shingles // settings.tile_nodes
-    placed = Step(
-        members.where(F.col("size") > 2)
-        .join(roots, "node", "left")
-        .select(
-            "bucket",
-            "node",
-            F.coalesce("root", "node").alias("root"),
-            F.greatest("shingles", F.lit(least_load)).alias("load"),
-        )
-    ).rows
-    # Strays fill a bucket's first chunks, and the members of its main component the others.
-    unsettled = (
-        placed.groupBy("bucket", "root")
-        .agg(F.sum("load").alias("load"), F.bit_xor(F.xxhash64("node")).alias("cast"))
+def _unsettled(members: DataFrame, settings: NearSettings) -> DataFrame:
+    """The members of the buckets with several parties, and how those buckets are cut into chunks.
+
+    The largest party is a bucket's ``main`` one, and all its other members are strays.
+    """
+    load = F.greatest("shingles", F.lit(settings.tile_shingles // settings.tile_nodes))
+    buckets = (
+        members.groupBy("bucket", "party")
+        .agg(F.sum(load).alias("load"), F.bit_xor(F.xxhash64("node")).alias("cast"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("load", "root"))["root"].alias("main"),
+            F.max(F.struct("load", "party"))["party"].alias("main"),
             F.ceil((F.sum("load") - F.max("load")) / settings.tile_shingles).alias("stray_chunks"),
             F.ceil(F.max("load") / settings.tile_shingles).alias("main_chunks"),
             F.bit_xor("cast").alias("cast"),
@@ -119,16 +118,40 @@ def _tiles(members: DataFrame, roots: DataFrame, settings: NearSettings) -> Data
         .where(F.col("stray_chunks") > 0)
     )
     # Buckets of different bands often have the very same members.
-    once = unsettled.groupBy("cast").agg(F.min(F.struct(*unsettled.columns)).alias("first"))
+    once = buckets.groupBy("cast").agg(F.min(F.struct(*buckets.columns)).alias("first"))
+    return salted_join(members, once.select("first.*"), "bucket", "inner")
+
+
+def _contenders(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, settings: NearSettings
+) -> DataFrame:
+    """The members that must still be compared. At first, each component is a party."""
+    root = F.coalesce("root", "node")
+    placed = Step(
+        members.where(F.col("size") > 2)
+        .join(roots, "node", "left")
+        .select("bucket", "node", root.alias("root"), "shingles", root.alias("party"))
+    )
+    is_crowded = F.col("stray_chunks") > settings.crowd_chunks
+    unsettled = Step(_unsettled(placed.rows, settings), crowded=F.count_if(is_crowded))
+    placed.drop()
+    if not unsettled.totals["crowded"]:
+        return unsettled.rows
+    crowds = unsettled.rows.where(is_crowded)
+    remaining = thinned_out(crowds, texts, settings.shingle_words, settings.threshold)
+    return unsettled.rows.where(~is_crowded).unionByName(_unsettled(remaining, settings))
+
+
+def _tiles(contenders: DataFrame) -> DataFrame:
+    """Each ``node``, with its ``root``, once for every ``tile`` in which it must be compared."""
     strays, mains, draw = F.col("stray_chunks"), F.col("main_chunks"), F.xxhash64("node")
-    is_stray = F.col("root") != F.col("main")
+    is_stray = F.col("party") != F.col("main")
+    # Strays fill a bucket's first chunks, and the members of its main party the others.
     chunk = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
     tile = F.array("bucket", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    return (
-        salted_join(placed, once.select("first.*"), "bucket", "inner")
-        .withColumns({"chunk": chunk, "partner": F.explode(partners)})
-        .select(F.xxhash64(tile).alias("tile"), "node", "root")
+    return contenders.withColumns({"chunk": chunk, "partner": F.explode(partners)}).select(
+        F.xxhash64(tile).alias("tile"), "node", "root"
     )
 
 
@@ -161,7 +184,7 @@ def _node_roots(texts: DataFrame, nodes: DataFrame, settings: NearSettings) -> D
     compared = Step(texts.join(wanted.hint("shuffle_hash"), list(KEY)).select("node", "text"))
     roots = connected_components(_pivot_links(others.rows, compared.rows, settings))
     further = Step(
-        _tiles(others.rows, roots, settings)
+        _tiles(_contenders(others.rows, roots, compared.rows, settings))
         .join(compared.rows, "node")
         .groupBy("tile")
         .applyInArrow(on_group(_tile_links, settings), "node long, root long")

@@ -9,6 +9,7 @@ import pytest
 
 from boardcast.llm import queries
 from boardcast.llm.components import connected_components
+from boardcast.llm.crowds import DISTANT, thinned_out
 from boardcast.llm.dart_minhash import (
     WeightedSets,
     dart_signatures,
@@ -56,7 +57,8 @@ def classes(result):
     return dict(result.select("doc_id", "class_id").collect())
 
 
-def test_crowded_buckets_near_the_threshold_lose_no_link(spark, as_on_a_cluster):
+@pytest.mark.parametrize("crowd_chunks", [1, 1_000], ids=["thinned out", "all in tiles"])
+def test_crowded_buckets_near_the_threshold_lose_no_link(spark, as_on_a_cluster, crowd_chunks):
     story = prose("story", 150)
     texts = [edited(story, seed, 1 + seed % 4) for seed in range(120)]
     for step in range(12):
@@ -64,12 +66,34 @@ def test_crowded_buckets_near_the_threshold_lose_no_link(spark, as_on_a_cluster)
         texts.append(story)
     random.Random(1).shuffle(texts)
     rows = list(enumerate(texts + texts[:1] * 50))
-    settings = NearSettings(bands=16, band_rows=2, tile_nodes=24)
+    settings = NearSettings(bands=16, band_rows=2, tile_nodes=24, crowd_chunks=crowd_chunks)
     expected = brute_force.near_classes(rows)
     assert 10 < len(set(expected.values())) < 100
     assert classes(near_duplicate_classes(table(spark, rows), settings)) == expected
 
 
+def test_a_crowd_around_a_template_leaves_only_the_template_to_compare_with(spark):
+    template = prose("template", 104)
+    # With 25 more words, a text is exactly at the threshold from the template's 100 shingles.
+    own_words = [0, *[15] * 10, *[25] * 10, *[26] * 10]
+    texts = [
+        " ".join([template, *(f"w{node}x{at}" for at in range(count))])
+        for node, count in enumerate(own_words)
+    ]
+    # What a text shares with its own component alone does not keep it in the crowd.
+    texts, roots = [*texts, texts[-1] + " more"], [*range(len(texts)), len(texts) - 1]
+    members = spark.createDataFrame(
+        [
+            (1, node, root, brute_force.shingles(text).total(), text)
+            for node, (root, text) in enumerate(zip(roots, texts))
+        ],
+        "bucket long, node long, root long, shingles long, text string",
+    )
+    remaining = thinned_out(members.drop("text"), members.select("node", "text"), 5, 0.8)
+    parties = dict(remaining.select("node", "party").collect())
+    assert parties == {0: 0} | dict.fromkeys(range(1, 21), DISTANT)
+
+
 def test_odd_rows_keep_one_document_of_each_class(spark):
     rows = sorted(odd_rows(), key=lambda row: (row[0] is None, row[0]))
     firsts = set(brute_force.near_classes([(n, row[1]) for n, row in enumerate(rows)]).values())
