@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from boardcast.llm.arrays import owners, ranges
 from boardcast.llm.steps import Step
 
-# Vectors up to this squared norm have inner products that fit 64 bits.
-MOST_MASS = 2.0**62
-# Up to this one they are exact in doubles, which multiply faster.
-MOST_MASS_IN_DOUBLES = 2.0**52
+LARGEST_SCORE = 2**63 - 1
+# Number types from the fastest on, each with the product of two norms up to which it is exact.
+EXACT_TYPES = ((np.float64, 2.0**52), (np.int64, 2.0**62), (object, math.inf))
 # Bounds are computed in doubles, and widened by this share of the largest possible score.
 ROUNDING_ALLOWANCE = 1e-12
 # Once fewer pairs of a tile survive, a list of them is cheaper than the matrix.
@@ -68,8 +67,10 @@ def score_survivors(
     queries: Columns, tile: Columns, to_beat: np.ndarray, block: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, candidate and full score of the pairs that may score above ``to_beat``."""
-    slack = ROUNDING_ALLOWANCE * queries.remaining[0] * tile.remaining[0].max()
-    needed, dimensions = to_beat + 1 - slack, len(tile.values)
+    reach = queries.remaining[0] * tile.remaining[0].max()
+    exact = next(kind for kind, limit in EXACT_TYPES if reach.max() <= limit)
+    queries, tile = (side._replace(values=side.values.astype(exact)) for side in (queries, tile))
+    needed, dimensions = to_beat + 1 - ROUNDING_ALLOWANCE * reach, len(tile.values)
     others = queries.ids[:, None] != tile.ids
     scores, alive, done = np.zeros(others.shape, tile.values.dtype), others, 0
     while done < dimensions and np.count_nonzero(alive) > SPARSE_SHARE * alive.size:
@@ -79,13 +80,13 @@ def score_survivors(
         alive = others & (bounds >= needed[:, None])
     query, candidate = np.nonzero(alive)
     scores = scores[query, candidate]
-    while done < dimensions:
+    while done < dimensions and len(scores):
         step, done = slice(done, done + block), min(done + block, dimensions)
         scores += np.einsum("dp,dp->p", queries.values[step, query], tile.values[step, candidate])
         bounds = scores + queries.remaining[done, query] * tile.remaining[done, candidate]
         alive = bounds >= needed[query]
         query, candidate, scores = query[alive], candidate[alive], scores[alive]
-    return query, candidate, scores.astype(np.int64)
+    return query, candidate, np.clip(scores, -LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
 
 
 def _tiles(candidates: Columns, first: int, largest: int) -> Iterator[Columns]:
@@ -116,8 +117,6 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, layout: Search
     tables = (queries, candidates)
     dimensions = max(pc.max(pc.list_value_length(each["vector"])).as_py() for each in tables)
     sides = [Columns.of(each, dimensions) for each in tables]
-    if max(side.remaining.max() for side in sides) ** 2 <= MOST_MASS_IN_DOUBLES:
-        sides = [side._replace(values=side.values.astype(np.float64)) for side in sides]
     return pa.concat_tables(
         _best(sides[0].part(start, start + layout.tile_queries), sides[1], k, layout)
         for start in range(0, len(queries), layout.tile_queries)
@@ -129,7 +128,7 @@ def quantized(vector: Column | str, scale: int) -> Column:
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < MOST_MASS, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     return F.transform(vector, component)
 
@@ -138,8 +137,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(
         F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>")
     )
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    return vectors.where(F.col("id").isNotNull() & (mass <= MOST_MASS)).distinct()
+    is_whole = F.forall("vector", lambda value: value.isNotNull())
+    return vectors.where(F.col("id").isNotNull() & is_whole).distinct()
 
 
 def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
@@ -157,8 +156,8 @@ def top_k_inner_product(
     Both sides have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query is
     not matched with its own id, and ties go to the smaller id. Shorter vectors count as padded
     with zeros, and a repeated row counts once. Rows take no part if the id, the vector or a
-    component is null, or if the norm is above 2**31, where scores could overflow. With fewer than
-    ``k`` candidates a query gets them all; with none, no row.
+    component is null. A score beyond 64 bits counts as ``LARGEST_SCORE``, with its sign. With fewer
+    than ``k`` candidates a query gets them all; with none, no row.
 
     Every group of queries meets every shard of candidates in a task of bounded size, so neither
     side is broadcast.

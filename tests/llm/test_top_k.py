@@ -9,6 +9,7 @@ import pytest
 
 from boardcast.llm import queries
 from boardcast.llm.top_k import (
+    LARGEST_SCORE,
     Columns,
     SearchLayout,
     quantized,
@@ -32,6 +33,25 @@ def test_any_layout_gives_the_exact_result(spark, largest):
     assert sorted(found.collect()) == best_matches(asked, vectors, 5)
 
 
+def test_huge_vectors_take_part(spark):
+    draw = random.Random(5)
+    vectors = {n: [draw.randint(-99, 99) for _ in range(11)] for n in range(200)}
+    vectors |= {n: [draw.randint(-(2**52), 2**52) for _ in range(11)] for n in (3, 101, 199)}
+    rows = spark.createDataFrame(vectors.items(), "vec_id long, vector array<long>")
+    found = top_k_inner_product(rows.where("vec_id % 10 = 0"), rows, 5, SMALL_TASKS)
+    asked = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 10 == 0}
+    assert sorted(found.collect()) == best_matches(asked, vectors, 5)
+
+
+def test_scores_are_exact_where_their_terms_overflow_and_stop_at_64_bits(spark):
+    big = 2**40
+    vectors = {0: [big, 0, 3, big], 1: [big, 0, 5, -big], 2: [big], 3: [-big], 4: [big, 0, 0, big]}
+    rows = spark.createDataFrame(vectors.items(), "vec_id long, vector array<long>")
+    found = top_k_inner_product(rows.where("vec_id = 0"), rows, 5, SMALL_TASKS)
+    expected = [(2, LARGEST_SCORE), (4, LARGEST_SCORE), (1, 15), (3, -LARGEST_SCORE)]
+    assert [row[2:] for row in sorted(found.collect())] == expected
+
+
 def test_candidates_that_cannot_win_are_dropped():
     vectors = np.random.default_rng(0).integers(-50, 50, (500, 32))
     tile = Columns.of(pa.table({"id": range(500), "vector": vectors.tolist()}), 32)
