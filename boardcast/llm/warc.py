@@ -25,6 +25,8 @@ from boardcast.operators.joins import salted_join
 from boardcast.sources.files import OwnFolder, qualified
 
 SUFFIX = ".warc.zst"
+# Hadoop's URI schemes that Arrow knows by another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 INDEX = pa.schema(
     {"page_id": pa.int64(), "archive": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 )
@@ -57,6 +59,12 @@ class ArchiveSettings:
     sample_record_bytes: int = 16_384
 
 
+def arrow_uri(uri: str) -> str:
+    """The URI under which Arrow finds what Spark knows as ``uri``."""
+    scheme, colon, rest = uri.partition(":")
+    return ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
 def _dictionary(pages: DataFrame, settings: ArchiveSettings) -> bytes:
     payload = F.substring("payload", 1, settings.sample_record_bytes).alias("payload")
     openings = pages.select("page_id", "url", payload)
@@ -88,7 +96,7 @@ def _write_archive(
     batches = rechunked(batches, "payload")
     if (first := next(batches, None)) is None:
         return
-    system, root = FileSystem.from_uri(folder)
+    system, root = FileSystem.from_uri(arrow_uri(folder))
     name = f"archive-{TaskContext.get().partitionId():06d}{SUFFIX}"
     draft = f"{root}/.{name}.{uuid4().hex}"
     compress = warc_format.compressor(dictionary, settings.level).compress
@@ -167,7 +175,7 @@ def _as_row(record: warc_format.Record) -> dict:
 
 def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
-        system, path = FileSystem.from_uri(uri)
+        system, path = FileSystem.from_uri(arrow_uri(uri))
         rows, held = [], 0
         with system.open_input_file(path) as file:
             for record in warc_format.read_records(file):

@@ -9,7 +9,7 @@ import pytest
 import zstandard
 
 from boardcast.llm import queries, warc_format
-from boardcast.llm.warc import ArchiveSettings, read_archives, write_archives
+from boardcast.llm.warc import ArchiveSettings, arrow_uri, read_archives, write_archives
 from tests.llm.corpora import CLASHING_NAMES, prose, sample_rows
 
 PAGES = "page_id long, url string, html string"
@@ -71,6 +71,11 @@ def test_any_record_is_read_from_its_offset_with_the_leading_dictionary(spark, m
     assert not pages and with_dictionary < 0.8 * without
 
 
+def test_hadoop_schemes_get_the_names_that_arrow_knows():
+    assert arrow_uri("s3a://example/s3a:crawl") == "s3://example/s3a:crawl"
+    assert arrow_uri("hdfs://example:8020/crawl") == "hdfs://example:8020/crawl"
+
+
 def test_a_cut_off_archive_is_an_error():
     record = warc_format.serialize({"page_id": 1, "url": None, "payload": b"text"}, "2025-01-01")
     in_two_frames = zstandard.compress(record[:-6]) + zstandard.compress(record[-6:])
