@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardcast.llm import mixing, near_dedup, pieces, queries
-from boardcast.llm.steps import Step
+from boardcast.sources.steps import Step
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 

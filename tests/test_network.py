@@ -1,11 +1,15 @@
 """The effort network: its arithmetic, and its training across partitions."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from boardcast.models.effort import EffortModel, NetworkSettings
+from boardcast.models import effort
+from boardcast.models.effort import EffortModel, NetworkSettings, Scaling, _Trainer
 from boardcast.models.network import Network
+from boardcast.sources.scratch import shared_folder
 from tests.comparison import records
 
 NETWORK = Network(widths=(3, 5, 4, 1))
@@ -94,3 +98,29 @@ def test_training_stops_at_the_most_passes_and_extreme_inputs_stay_finite(spark,
     scored = records(model.score(spark.createDataFrame(extremes, "points double, user_index int")))
     assert model.passes == 2
     assert np.isfinite([row["effort_days"] for row in scored]).all()
+
+
+def test_further_passes_take_no_further_disk(spark, tasks):
+    shuffled = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    folders = [Path(name.removeprefix("file:")) for name in (shared_folder(spark), *shuffled)]
+
+    def on_disk():
+        return {path for folder in folders for path in folder.rglob("*") if path.is_file()}
+
+    before = on_disk()
+    trainer = _Trainer(tasks, Scaling.fit(tasks), NetworkSettings(shard_rows=1000))
+    trainer.run_pass(0)
+    after_one = len(on_disk() - before)
+    for number in range(1, 7):
+        trainer.run_pass(number)
+    # Shuffle files go in the background, so those of the last pass may still be there.
+    assert len(on_disk() - before) <= after_one + 30
+
+
+def test_how_shards_are_shared_among_tasks_changes_no_weight(tasks, monkeypatch):
+    def weights(task_count):
+        monkeypatch.setattr(effort, "TRAINING_TASKS", task_count)
+        model = EffortModel.fit(tasks, NetworkSettings(most_passes=2, shard_rows=500))
+        return np.concatenate([model.layers, *(row[1] for row in sorted(model.flags.collect()))])
+
+    assert weights(1) == pytest.approx(weights(4), abs=1e-6)
