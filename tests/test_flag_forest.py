@@ -1,6 +1,7 @@
 """Forests over very many assignees: their splits, their scores and their saved form."""
 
 import shutil
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardcast.errors import MissingModel
+from boardcast.models import flag_forest
 from boardcast.models.flag_trees import NODE, OPEN, Growth, mean_votes
 from boardcast.models.forest import ForestSettings, ForestTrainer, RiskModel
 from boardcast.models.saved import require_pieces
@@ -59,6 +61,44 @@ def test_nodes_hold_exactly_the_draws_that_a_plain_descent_brings_them():
     assert mean_votes([tree], numbers[::-1].T, flags[::-1]).tolist() == votes[::-1]
 
 
+def test_a_level_that_tries_only_flags_spends_nothing_on_the_other_rows():
+    random, size = np.random.default_rng(2), 1_000_000
+    flags, keys = 2 + np.arange(size) // 10, random.integers(2**64, size=size, dtype=np.uint64)
+    block = block_of(np.zeros((size, 2)), flags, (flags % 2).astype(np.uint8), keys)
+    growth, tree = Growth(EDGES, 100_002, 2, np.ones(2), 42), np.zeros(1, NODE)
+    tree["feature"] = OPEN
+    tree = growth.deepen(0, tree, growth.count(0, tree, block))
+    tracemalloc.start()
+    try:
+        counts = growth.count(0, tree, block)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts.any() and peak_bytes < size / 2
+
+
+def test_blocks_part_only_busy_assignees_and_their_number_changes_no_tree(spark, monkeypatch):
+    person = F.when(F.col("id") < 3000, 7).when(F.col("id") < 5900, F.col("id") % 50).cast("int")
+    rows = spark.range(6000).select(
+        F.col("id").alias("task_id"),
+        person.alias("user_index"),
+        (F.col("id") % 7).alias("points"),
+        F.lit(0).alias("fold"),
+        (F.hash(person, F.col("id") % 7) % 3 == 0).cast("int").alias("is_late"),
+    )
+
+    def grown(block_count):
+        monkeypatch.setattr(flag_forest, "block_count", lambda _: block_count)
+        grower = flag_forest.FlagForestGrower(rows, 6000, 59, 42)
+        [forest] = grower.grow([flag_forest.NO_FOLD], 5, 3)
+        flags = grower._blocks.map(lambda block: block.flags.tolist()).collect()
+        return np.concatenate(forest.trees).tolist(), flags
+
+    (whole, _), (parted, blocks) = grown(1), grown(6)
+    assert parted == whole
+    assert max(map(len, blocks)) < 2000 and sum(len(set(flags)) for flags in blocks) < 51 + 6
+
+
 @pytest.fixture(scope="module")
 def crowd(spark):
     """A few busy people among 200,000 flags. Spelled out, the flags would take 32 GB."""
