@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boardcast.models import effort
 from boardcast.models.effort import EffortModel, NetworkSettings, Scaling, _Trainer
-from boardcast.models.network import Network
+from boardcast.models.network import Network, shuffled_batches
 from boardcast.sources.scratch import shared_folder
 from tests.comparison import records
 
@@ -53,6 +53,29 @@ def test_only_the_flags_of_a_batch_are_trained(example):
     assert NETWORK.parts(trained - weights)[1].any(axis=1).tolist() == [True, True, True, False]
 
 
+@pytest.mark.parametrize("sizes", [(50, 32, 41), (17, 1)])
+def test_shards_trained_in_step_learn_exactly_what_each_learns_alone(example, sizes):
+    weights, inputs, flags, targets = example
+    layers, flag_rows = NETWORK.parts(weights)
+
+    def alone(size):
+        order = np.random.default_rng([7]).permutation(size)
+        cuts = np.split(order, range(8, size, 8))
+        batches = [(inputs[rows], flags[rows], targets[rows]) for rows in cuts]
+        trained, error = NETWORK.train(weights, batches, 0.01)
+        return *NETWORK.parts(trained), error
+
+    own_layers, own_flags, errors = zip(*map(alone, sizes))
+    shards = [
+        (inputs[:size], flags[:size] + copy * len(flag_rows), targets[:size])
+        for copy, size in enumerate(sizes)
+    ]
+    start = np.concatenate([np.tile(part.ravel(), len(sizes)) for part in (layers, flag_rows)])
+    trained, error = NETWORK.train(start, shuffled_batches(shards, 8, [7]), 0.01, len(sizes))
+    assert trained.tolist() == np.concatenate([*own_layers, *own_flags], axis=None).tolist()
+    assert error == pytest.approx(sum(errors))
+
+
 @pytest.fixture
 def tasks(spark):
     """Tasks whose duration bends with their size, and is longer for every other assignee."""
