@@ -7,6 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from boardcast.operators import sampling
+from boardcast.operators.ordering import with_row_number
 from boardcast.operators.sampling import TEST_SHARE, ClassBalance, at_most, hold_out, stratify
 from boardcast.plans import training_data, training_data_sql
 from tests.comparison import assert_same_rows, duck, executed_plan, keyed, records
@@ -66,6 +68,19 @@ def test_wide_rows_get_the_same_split_without_being_shuffled(spark, on_time, lat
     assert "Exchange" not in executed_plan(split.rows)
 
 
+def test_only_the_ids_near_the_cut_are_sorted(spark, monkeypatch):
+    rows, sorted_counts = labels(spark, 30_000, 10_000), []
+    expected = stratify(rows).rows.drop("fold")
+
+    def counting(lined_up, *arguments):
+        sorted_counts.append(lined_up.count())
+        return with_row_number(lined_up, *arguments)
+
+    monkeypatch.setattr(sampling, "with_row_number", counting)
+    assert_same_rows(hold_out(rows).rows, expected)
+    assert sum(sorted_counts) < 400
+
+
 def test_a_bounded_draw_keeps_the_labels_in_proportion(spark):
     rows, balance = labels(spark, 900, 100), ClassBalance(900, 100)
     assert ClassBalance.of(at_most(rows, balance, 50)) == ClassBalance(45, 5)
