@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from boardcast.errors import MissingModel
 from boardcast.models import flag_forest
-from boardcast.models.flag_trees import NODE, OPEN, Growth, mean_votes
+from boardcast.models.flag_trees import LEAF, NODE, OPEN, Growth, mean_votes
 from boardcast.models.forest import ForestSettings, ForestTrainer, RiskModel
 from boardcast.models.saved import require_pieces
 from boardcast.operators.sampling import ClassBalance, Split
+from tests import costs
 from tests.comparison import keyed
 
 EDGES = [np.array([0.5, 1.5, 2.5]), np.array([1.5])]
@@ -135,3 +136,18 @@ def test_a_saved_forest_scores_the_same_and_names_its_missing_pieces(spark, crow
     shutil.copytree(whole, damaged, ignore=shutil.ignore_patterns("data"))
     with pytest.raises(MissingModel, match="lacks: forest-0/data$"):
         require_pieces(spark, damaged, RiskModel.pieces(spark, damaged))
+
+
+def test_splits_on_flags_cost_no_steps_of_their_own_in_scoring():
+    def chain(first_flag):
+        tree = np.zeros(25, NODE)
+        tree["feature"], tree["vote"] = LEAF, np.arange(25)
+        splits = [0, *range(1, 23, 2)]
+        tree["feature"][splits], tree["left"][splits] = first_flag + np.arange(12), range(1, 25, 2)
+        return tree
+
+    trees, flags = [chain(2 + 12 * number) for number in range(200)], 2 + np.arange(2401)
+    numbers = np.zeros((2, len(flags)))
+    own_votes = np.append(np.tile(np.arange(2, 25, 2), 200), 23)
+    assert mean_votes(trees, numbers, flags).tolist() == ((199 * 23 + own_votes) / 200).tolist()
+    assert costs.calls_made(lambda: mean_votes(trees, numbers, flags)) < 200 * 12
