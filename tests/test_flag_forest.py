@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardcast.errors import MissingModel
-from boardcast.models import flag_forest
+from boardcast.models import flag_forest, flag_trees
 from boardcast.models.flag_trees import LEAF, NODE, OPEN, Growth, mean_votes
 from boardcast.models.forest import ForestSettings, ForestTrainer, RiskModel
 from boardcast.models.saved import require_pieces
@@ -151,3 +151,23 @@ def test_splits_on_flags_cost_no_steps_of_their_own_in_scoring():
     own_votes = np.append(np.tile(np.arange(2, 25, 2), 200), 23)
     assert mean_votes(trees, numbers, flags).tolist() == ((199 * 23 + own_votes) / 200).tolist()
     assert costs.calls_made(lambda: mean_votes(trees, numbers, flags)) < 200 * 12
+
+
+def test_a_block_counts_for_many_trees_at_once_and_from_bins_alone(monkeypatch):
+    random, size = np.random.default_rng(4), 3000
+    numbers, flags = random.integers(0, 4, (size, 2)) * 1.0, np.sort(random.integers(2, 400, size))
+    labels = (numbers.sum(axis=1) + flags % 2 + random.normal(size=size) > 3).astype(np.uint8)
+    block = block_of(numbers, flags, labels, random.integers(2**64, size=size, dtype=np.uint64))
+    del block.numbers, block.rows
+    plans, alone = [], []
+    for number in range(100):
+        growth, tree = Growth(EDGES, 400, number % 5, np.ones(2), 42), np.zeros(1, NODE)
+        tree["feature"] = OPEN
+        for _ in range(number % 7):
+            tree = growth.deepen(number, tree, growth.count(number, tree, block))
+        plans.append(growth.plan(number, tree))
+        alone += growth.count(number, tree, block).tolist()
+    level = flag_trees.Level.of(plans, EDGES)
+    assert costs.calls_made(lambda: level.count(block)) < 20 * len(plans)
+    monkeypatch.setattr(flag_trees, "ROWS_AT_ONCE", 50)
+    assert level.count(block).tolist() == alone
