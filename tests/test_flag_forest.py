@@ -171,3 +171,10 @@ def test_a_block_counts_for_many_trees_at_once_and_from_bins_alone(monkeypatch):
     assert costs.calls_made(lambda: level.count(block)) < 20 * len(plans)
     monkeypatch.setattr(flag_trees, "ROWS_AT_ONCE", 50)
     assert level.count(block).tolist() == alone
+
+
+def test_further_forests_take_no_further_jobs(spark, crowd):
+    grower = flag_forest.FlagForestGrower(crowd[0], 40_000, 200_009, 42)
+    for_one = costs.jobs_run(spark, lambda: grower.grow([0], 2, 2))
+    assert costs.jobs_run(spark, lambda: grower.grow([0, 1, 2, 3, 4], 2, 2)) == for_one == 2
+    assert grower._growth(0).label_weights.tolist() == [32_000 / 48_000, 32_000 / 16_000]
