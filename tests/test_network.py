@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from boardcast.models import effort
 from boardcast.models.effort import EffortModel, NetworkSettings, Scaling, _Trainer
-from boardcast.models.network import Network, shuffled_batches
+from boardcast.models.network import Network, _Adam, shuffled_batches
 from boardcast.sources.scratch import shared_folder
+from tests import costs
 from tests.comparison import records
 
 NETWORK = Network(widths=(3, 5, 4, 1))
@@ -147,3 +148,10 @@ def test_how_shards_are_shared_among_tasks_changes_no_weight(tasks, monkeypatch)
         return np.concatenate([model.layers, *(row[1] for row in sorted(model.flags.collect()))])
 
     assert weights(1) == pytest.approx(weights(4), abs=1e-6)
+
+
+def test_a_step_needs_only_one_spare_copy_of_its_weights():
+    weights, gradient = np.zeros((100, 100)), np.ones((100, 100))
+    steps = _Adam(weights, 0.01)
+    assert costs.most_bytes(lambda: steps.step(1, slice(None), gradient)) < 1.5 * weights.nbytes
+    assert weights == pytest.approx(-0.01, rel=1e-5)
