@@ -155,3 +155,16 @@ def test_a_step_needs_only_one_spare_copy_of_its_weights():
     steps = _Adam(weights, 0.01)
     assert costs.most_bytes(lambda: steps.step(1, slice(None), gradient)) < 1.5 * weights.nbytes
     assert weights == pytest.approx(-0.01, rel=1e-5)
+
+
+def test_few_assignees_weights_are_exchanged_once_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    enough, settings = max(cores, effort.TRAINING_TASKS), NetworkSettings(shard_rows=4)
+    ids = spark.range(3 * enough * effort.MOST_SHARDS_PER_CREW * 4).toDF("task_id")
+
+    def crew_count(person):
+        rows = ids.withColumns({"user_index": person.cast("int"), "actual_days": F.lit(1.0)})
+        return _Trainer(rows, Scaling.fit(rows), settings)._crews.count
+
+    assert crew_count(F.col("task_id") % 100) < enough + cores
+    assert crew_count(F.col("task_id")) == 3 * enough
