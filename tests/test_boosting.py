@@ -10,6 +10,7 @@ from boardcast.models.boosting import fit_boosted_trees
 from boardcast.models.ensembles import BoostedTrees, BoostingClassifier
 from boardcast.operators.partitioning import laid_out_for_training
 from boardcast.operators.sampling import ClassBalance
+from tests import costs
 
 
 def draw(salt, count):
@@ -48,3 +49,19 @@ def test_any_number_of_priorities_can_be_learned_from(spark):
     model = BasicModel.fit(rows, ClassBalance.of(rows), BoostingSettings(trees=2))
     assert model.classifier.numFeatures == 48_001 + 3 + 1
     assert model.score(rows).where((F.col("risk") > 0.5) != (F.col("is_late") == 1)).isEmpty()
+
+
+def test_trees_that_begin_alike_take_one_job_each(spark):
+    values = [draw(salt, 10) for salt in range(3)]
+    is_late = (values[0] > 6) & (values[1] > 3) & (values[2] > 1)
+    rows = spark.range(2000).toDF("task_id").select(
+        "task_id",
+        is_late.cast("int").alias("is_late"),
+        sparse_features(3, F.lit([0, 1, 2]), F.array(*values)),
+    )
+    rows = laid_out_for_training(rows, 2000)
+
+    def jobs(tree_count):
+        return costs.jobs_run(spark, lambda: fit_boosted_trees(rows, 2000, tree_count, 3, 0.1, 42))
+
+    assert jobs(7) - jobs(2) == 5
