@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from boardcast.errors import MissingModel
 from boardcast.models import flag_forest, flag_trees
+from boardcast.models.bundle import ModelBundle
+from boardcast.models.effort import EffortModel, NetworkSettings
 from boardcast.models.flag_trees import LEAF, NODE, OPEN, Growth, mean_votes
 from boardcast.models.forest import ForestSettings, ForestTrainer, RiskModel
 from boardcast.models.saved import require_pieces
@@ -178,3 +180,17 @@ def test_further_forests_take_no_further_jobs(spark, crowd):
     for_one = costs.jobs_run(spark, lambda: grower.grow([0], 2, 2))
     assert costs.jobs_run(spark, lambda: grower.grow([0, 1, 2, 3, 4], 2, 2)) == for_one == 2
     assert grower._growth(0).label_weights.tolist() == [32_000 / 48_000, 32_000 / 16_000]
+
+
+@pytest.fixture(scope="module")
+def bundle(spark, crowd):
+    rows, risk = crowd
+    assignees = spark.range(200_000).selectExpr("id AS assignee_id", "int(id) AS user_index")
+    return ModelBundle(risk, EffortModel.fit(rows, NetworkSettings(most_passes=1)), assignees)
+
+
+def test_rows_are_scored_where_they_lie(spark, crowd, bundle):
+    rows = crowd[0].where("task_id < 3000")
+    assert costs.jobs_run(spark, lambda: bundle.score(rows)) == 0
+    dealt_out = bundle.risk.score(bundle.effort.score(rows).repartition(3))
+    assert keyed(bundle.score(rows), "task_id") == keyed(dealt_out, "task_id")
