@@ -186,7 +186,8 @@ def test_further_forests_take_no_further_jobs(spark, crowd):
 def bundle(spark, crowd):
     rows, risk = crowd
     assignees = spark.range(200_000).selectExpr("id AS assignee_id", "int(id) AS user_index")
-    return ModelBundle(risk, EffortModel.fit(rows, NetworkSettings(most_passes=1)), assignees)
+    timed = rows.withColumn("actual_days", 1.0 + F.col("is_late"))
+    return ModelBundle(risk, EffortModel.fit(timed, NetworkSettings(most_passes=1)), assignees)
 
 
 def test_rows_are_scored_where_they_lie(spark, crowd, bundle):
@@ -194,3 +195,10 @@ def test_rows_are_scored_where_they_lie(spark, crowd, bundle):
     assert costs.jobs_run(spark, lambda: bundle.score(rows)) == 0
     dealt_out = bundle.risk.score(bundle.effort.score(rows).repartition(3))
     assert keyed(bundle.score(rows), "task_id") == keyed(dealt_out, "task_id")
+
+
+def test_repeated_inputs_get_equal_scores_without_being_stored_first(spark, crowd, bundle):
+    rows = crowd[0].where("task_id < 6000")
+    assert costs.jobs_run(spark, lambda: bundle.score_repeating(rows)) == 0
+    scores = bundle.score_repeating(rows).groupBy("user_index", "risk", "effort_days").count()
+    assert [row["count"] for row in scores.collect()] == [3] * 2000
