@@ -1,5 +1,7 @@
 """Boosting on sparse rows gives MLlib's trees, at any number of features."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from boardcast.functions.vectors import sparse_features
 from boardcast.models.basic import BasicModel, BoostingSettings
 from boardcast.models.boosting import fit_boosted_trees
 from boardcast.models.ensembles import BoostedTrees, BoostingClassifier
+from boardcast.models.network import to_lists
+from boardcast.models.sparse_trees import Bins, Node
 from boardcast.operators.partitioning import laid_out_for_training
 from boardcast.operators.sampling import ClassBalance
 from tests import costs
@@ -65,3 +69,16 @@ def test_trees_that_begin_alike_take_one_job_each(spark):
         return costs.jobs_run(spark, lambda: fit_boosted_trees(rows, 2000, tree_count, 3, 0.1, 42))
 
     assert jobs(7) - jobs(2) == 5
+
+
+def test_adding_up_a_block_holds_no_residual_for_each_of_its_entries():
+    random = np.random.default_rng(5)
+    values, labels = random.integers(1, 3, (5000, 400)) * 1.0, random.integers(0, 2, 5000)
+    indices = to_lists(np.tile(np.arange(400), (5000, 1)))
+    bins = Bins.between([np.array([0.5, 1.5])] * 400)
+    block = bins.pack(pa.table({"is_late": labels, "indices": indices, "values": to_lists(values)}))
+    tree, in_bin = [Node(last_left_bin=1, left=1), Node(), Node()], values[..., None] == range(3)
+    for sums, inside in zip(bins.sums(block, tree, [0, 1]), (values[:, 0] > 0, values[:, 0] == 1)):
+        held = in_bin[inside].reshape(inside.sum(), -1)
+        assert sums[3:].tolist() == [*held.sum(axis=0), *((2 * labels[inside] - 1) @ held)]
+    assert costs.most_bytes(lambda: bins.sums(block, tree, [0, 1])) < values.size
