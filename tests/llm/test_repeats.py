@@ -141,3 +141,17 @@ def test_the_queries_on_the_sample_documents(spark, small):
         for (doc_id, text), (_, kept) in zip(rows, brute_force.without_repeated_words(rows, 20))
         for size in [len(brute_force.words_of(text))]
     )
+
+
+def test_a_shared_passage_is_removed_by_its_bytes_not_by_its_words(spark, tmp_path):
+    # Made-up texts: two share 51 long words, two share 51 short ones, and one shares nothing.
+    long, short, own = (
+        " ".join(f"{stem}{place}" for place in range(51)) for stem in ("passage", "w", "unshared")
+    )
+    texts = [f"a{long}b", f"c{long}d", f"e{short}f", f"g{short}h", own]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.suffix_array_dedup(spark, str(tmp_path)).collect())
+    assert len(short) < 400 <= len(long)
+    assert [row.n_removed for row in found] == [len(long), len(long), 0, 0, 0]
+    assert [row.n_bytes for row in found] == list(map(len, texts))
