@@ -168,3 +168,34 @@ def test_few_assignees_weights_are_exchanged_once_per_core(spark):
 
     assert crew_count(F.col("task_id") % 100) < enough + cores
     assert crew_count(F.col("task_id")) == 3 * enough
+
+
+def test_broadcast_and_shuffled_weights_give_exactly_the_same_model(tasks, monkeypatch):
+    def fitted():
+        model = EffortModel.fit(tasks, NetworkSettings(most_passes=3, shard_rows=500))
+        return model.layers.tolist(), sorted(model.flags.collect()), model.losses
+
+    # With so many assignees, each crew meets only some of them.
+    tasks = tasks.withColumn("user_index", (F.col("task_id") % 900).cast("int"))
+    *broadcast, losses = fitted()
+    monkeypatch.setattr(effort, "MOST_HASHED_BYTES", 0)
+    assert fitted() == (*broadcast, pytest.approx(losses, rel=1e-12))
+
+
+def test_a_pass_with_few_weights_does_not_shuffle_the_train_rows(spark, tasks):
+    trainer = _Trainer(tasks, Scaling.fit(tasks), NetworkSettings(shard_rows=1000))
+    trainer.run_pass(0)
+    assert costs.jobs_run(spark, lambda: trainer.run_pass(1)) == 2
+
+
+def test_rows_that_take_one_step_move_the_same_without_keeping_moments():
+    random = np.random.default_rng(5)
+    weights = random.normal(size=(6, 4)).astype(np.float32)
+    full, lean = _Adam(weights.copy(), 0.01), _Adam(weights, 0.01, recurring=np.array([1, 4]))
+    for number, rows in enumerate([[4, 0, 1], [2], [1, 5, 4], [4]], 1):
+        gradient = random.normal(size=(len(rows), 4)).astype(np.float32)
+        for place, row in enumerate(rows):
+            full.step(number, slice(row, row + 1), gradient[[place]])
+        lean.step(number, np.array(rows), gradient)
+    assert lean.weights.tolist() == full.weights.tolist()
+    assert len(lean.mean) == len(lean.square) == 2
