@@ -4,7 +4,9 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from boardcast.functions import json_values
 from boardcast.jobs.score import check_requests
 from boardcast.operators.requests import accepted, validate_basic, validate_extended
 from boardcast.plans import assignees_sql, features, features_sql, requests, text_sql
@@ -165,3 +167,16 @@ def test_extended_request_features(spark, request, tables):
         for slot, person in enumerate([sent["assignee_id"], *(sent["candidates"] or [])])
     ]
     assert_same_rows(features.extended_request_features(spark, folder), expected)
+
+
+def test_a_list_of_plain_numbers_is_not_read_item_by_item(spark, monkeypatch):
+    expected = {
+        "[7, -1, 7, 100.0]": [7, -1, 7, 100],
+        f"[{2**63 - 1}, {-(2**63)}]": [2**63 - 1, -(2**63)],
+        f"[1, {2**63}]": None,
+        str(list(range(20_000))): list(range(20_000)),
+    }
+    monkeypatch.setattr(json_values, "as_integer", lambda item: F.raise_error("item").cast("long"))
+    sent = spark.createDataFrame([(text,) for text in expected], "text string")
+    found = sent.select("text", json_values.as_integers(F.parse_json("text")))
+    assert dict(found.collect()) == expected
