@@ -37,6 +37,7 @@ from boardcast.sources import files
 from boardcast.sources.folder import FolderSource
 from boardcast.sources.versions import Draft, current_folder
 from boardcast.streaming import moves as move_streams
+from boardcast.streaming import scoring as scoring_streams
 from boardcast.streaming.intake import QUARANTINE
 from boardcast.streaming.moves import track_assignee_history
 from boardcast.streaming.scoring import serve_basic, serve_extended, serve_extended_live
@@ -318,6 +319,21 @@ def test_live_answers_use_the_history_of_their_moment(spark, awkward, extended,
     assert_same_rows(found.select("request_id", "for_user.risk", "for_user.effort_days"), scores)
 
 
+def test_a_live_requests_slots_are_scored_in_one_task(
+    source, extended, as_on_a_cluster, tmp_path, monkeypatch
+):
+    places = set()
+
+    def noting_places(slots, bundle):
+        places.update(slots.select("request_id", F.spark_partition_id()).collect())
+        return score_slots(slots, bundle)
+
+    monkeypatch.setattr(scoring_streams, "score_slots", noting_places)
+    answers = serve_extended_live(source, extended.path, str(tmp_path))
+    assert len(places) == answers.count()
+    assert len({partition for _, partition in places}) > 1
+
+
 def test_the_extended_stream_reads_each_move_once_and_sees_new_ones(
     spark, extended, tmp_path, monkeypatch
 ):
