@@ -334,6 +334,25 @@ def test_a_live_requests_slots_are_scored_in_one_task(
     assert len({partition for _, partition in places}) > 1
 
 
+def test_publishing_a_bundle_leaves_the_train_rows_to_be_scored_when_read(
+    source, tmp_path, monkeypatch
+):
+    scored, score = source.spark.sparkContext.accumulator(0), ModelBundle.score
+
+    @F.udf("double")
+    def counted(risk):
+        scored.add(1)
+        return risk
+
+    def counting(bundle, rows):
+        return score(bundle, rows).withColumn("risk", counted.asNondeterministic()("risk"))
+
+    monkeypatch.setattr(ModelBundle, "score", counting)
+    trained = publish_bundle(source, str(tmp_path), SMALL_FOREST, SHORT_TRAINING)
+    assert scored.value == trained.inputs.where("split = 'test'").count()
+    assert len(records(trained.predictions)) == scored.value == trained.inputs.count()
+
+
 def test_the_extended_stream_reads_each_move_once_and_sees_new_ones(
     spark, extended, tmp_path, monkeypatch
 ):
